@@ -1,0 +1,13 @@
+"""Keeping a costly expression from being computed more than once per row."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def evaluated_once(value: Column) -> Column:
+    """The value as a column that later filters and projections read instead of recomputing.
+
+    Spark pushes a filter down by copying the expressions it depends on. It cannot do that through
+    an unnesting, even of a list with one element.
+    """
+    return F.explode(F.array(value))
