@@ -36,6 +36,11 @@ def micros(time: Column) -> Column:
     return F.call_function("div", time - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
+def from_micros(count: Column) -> Column:
+    """The instant that lies so many microseconds after the start of 1970."""
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * count
+
+
 def days_between(earlier: Column, later: Column) -> Column:
     """The time from one instant to another in days, with the fraction."""
     return (micros(later) - micros(earlier)) / DAY

@@ -123,5 +123,5 @@ def video_topics(videos: DataFrame, max_topics: int = 24) -> DataFrame:
         counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
         described = counter.transform(join_skewed(worded, _pool_topics(uses, counter, max_topics, scratch), "pool", "left"))
         model = NaiveBayes(labelCol="pool_topic", smoothing=0.5).fit(described.dropna(subset=["pool_topic"]))
-        best = _best_topics(model, described)
-        return materialize(best.withColumn("topic_words", F.lit(_leading_words(model, vocabulary))[F.col("topic")]))
+        topic_words = F.get(F.lit(_leading_words(model, vocabulary)), "topic")
+        return materialize(_best_topics(model, described).withColumn("topic_words", topic_words))

@@ -8,6 +8,7 @@ from channelmill.harvest.linking import accepted_harvests, all_rejects, link_res
 from channelmill.harvest.paging import comment_pages
 from channelmill.session import run_together
 from channelmill.sources.dataset import Dataset, Responses
+from channelmill.sources.lake_json import import_documents
 from channelmill.sources.scratch import Scratch
 from channelmill.sources.table import Table
 
@@ -27,6 +28,10 @@ def record_rejects(rejects: Table, linked: DataFrame, pages: DataFrame) -> None:
     rejects.replace(others.unionByName(all_rejects(linked, pages)))
 
 
+def _unseen(rows: DataFrame, lake: Table) -> DataFrame:
+    return rows.join(lake.read().select("harvest_id").distinct(), "harvest_id", "left_anti")
+
+
 def build_lake(spark: SparkSession, responses: str, lake: str, rejects: str) -> DataFrame:
     """Append a document for each accepted harvest that the lake lacks, and record the rejects.
 
@@ -36,10 +41,17 @@ def build_lake(spark: SparkSession, responses: str, lake: str, rejects: str) ->
     documents.create()
     with Scratch(spark) as scratch:
         linked, pages = parse_once(Dataset(spark, responses).responses, scratch)
-        unseen = linked.join(documents.read().select("harvest_id").distinct(), "harvest_id", "left_anti")
         appended, _ = run_together(
             spark,
-            lambda: documents.append(nest_documents(accepted_harvests(unseen), pages)),
+            lambda: documents.append(nest_documents(accepted_harvests(_unseen(linked, documents)), pages)),
             lambda: record_rejects(Table(spark, rejects, schemas.REJECTS), linked, pages),
         )
     return appended
+
+
+def import_lake(spark: SparkSession, export: str, lake: str) -> DataFrame:
+    """Append the documents of a JSON Lines export that the lake lacks, and return them."""
+    documents = Table(spark, lake, schemas.LAKE)
+    documents.create()
+    exported = import_documents(spark, export).dropDuplicates(["harvest_id"])
+    return documents.append(_unseen(exported, documents))

@@ -1,54 +1,78 @@
 """Jobs that rewrite a table. Readers see the old table or the new one, never a mix."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill import schemas
 from channelmill.functions.times import month_of
 from channelmill.harvest.paging import comment_pages, requested_listings
-from channelmill.lake.snapshots import unnest
+from channelmill.lake.snapshots import channel_snapshots, video_snapshots
 from channelmill.schemas import TableSpec
+from channelmill.sources.dataset import Dataset
 from channelmill.sources.scratch import Scratch, materialize
-from channelmill.sources.table import Table
+from channelmill.sources.table import existing_table
 from channelmill.sources.warehouse import Warehouse
 from channelmill.warehouse import refreshing
 
 
-def compact_lake(lake: Table) -> DataFrame:
-    """Rewrite the lake with each harvest once, in one folder per ``harvest_month``, and return it.
+def compact_lake(spark: SparkSession, lake: str) -> DataFrame:
+    """Rewrite the lake with each harvest once, in one folder per ``harvest_month``.
 
-    The rebalance gives every month evenly sized files, however uneven the months are.
+    The rebalance gives every month evenly sized files, however uneven the months are. Returns the
+    new lake.
     """
-    documents = lake.read().dropDuplicates(["harvest_id"])
+    table = existing_table(spark, lake, schemas.LAKE)
+    documents = table.read().dropDuplicates(["harvest_id"])
     dated = documents.withColumn("harvest_month", month_of(F.col("harvested_at")))
-    return lake.replace(dated.hint("rebalance", "harvest_month"), partition_by=["harvest_month"])
+    return table.replace(dated.hint("rebalance", "harvest_month"), partition_by=["harvest_month"])
 
 
-def refresh_from_lake(lake: DataFrame, warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """Put each id's newest usable snapshot into a table. Returns the table with each row's ``action``."""
-    table = warehouse.table(spec)
-    return table.replace(refreshing.merge_latest(getattr(unnest(lake), spec.name), table.read(), spec))
+def _refresh(snapshots: DataFrame, warehouse: str, spec: TableSpec) -> DataFrame:
+    table = Warehouse(snapshots.sparkSession, warehouse).table(spec)
+    return table.replace(refreshing.merge_latest(snapshots, table.read(), spec))
 
 
-def sync_comments(comment_responses: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Match stored comments to each video's newest complete listing. Returns the changes made."""
-    table = warehouse.table(schemas.COMMENTS)
-    with Scratch(warehouse.spark) as scratch:
-        pages = scratch.materialize(comment_pages(comment_responses))
-        changes = materialize(refreshing.comment_changes(requested_listings(comment_responses), pages, table.read()))
+def refresh_channels(spark: SparkSession, lake: str, warehouse: str) -> DataFrame:
+    """Put each channel's newest usable snapshot into the warehouse.
+
+    Returns the whole table with the ``action`` taken on each row.
+    """
+    snapshots = channel_snapshots(existing_table(spark, lake, schemas.LAKE).read())
+    return _refresh(snapshots, warehouse, schemas.CHANNELS)
+
+
+def refresh_videos(spark: SparkSession, lake: str, warehouse: str) -> DataFrame:
+    """Put each video's newest usable snapshot into the warehouse.
+
+    Returns the whole table with the ``action`` taken on each row.
+    """
+    snapshots = video_snapshots(existing_table(spark, lake, schemas.LAKE).read())
+    return _refresh(snapshots, warehouse, schemas.VIDEOS)
+
+
+def sync_comments(spark: SparkSession, responses: str, warehouse: str) -> DataFrame:
+    """Match stored comments to each video's newest complete listing: insert, update and delete.
+
+    Returns the changes. If there are none, the table is not rewritten.
+    """
+    landed = Dataset(spark, responses).responses_of("comment")
+    table = Warehouse(spark, warehouse).table(schemas.COMMENTS)
+    with Scratch(spark) as scratch:
+        pages = scratch.materialize(comment_pages(landed))
+        changes = materialize(refreshing.comment_changes(requested_listings(landed), pages, table.read()))
     if not changes.isEmpty():
         table.replace(refreshing.apply_changes(table.read(), changes, schemas.COMMENTS.key))
     return changes
 
 
-def purge_unavailable_videos(video_responses: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Delete the videos that the platform no longer serves, with their comments. Returns the losses.
+def purge_unavailable_videos(spark: SparkSession, responses: str, warehouse: str) -> DataFrame:
+    """Delete the videos that the platform no longer serves, with their comments.
 
     Comments go first, so a stop in between leaves no orphans. The ids come from the responses and
-    not from either table, so the next run finishes whatever is left.
+    not from either table, so the next run finishes whatever is left. Returns each video's losses.
     """
-    videos, comments = warehouse.table(schemas.VIDEOS), warehouse.table(schemas.COMMENTS)
-    unavailable = refreshing.unavailable_videos(video_responses)
+    videos, comments = map(Warehouse(spark, warehouse).table, (schemas.VIDEOS, schemas.COMMENTS))
+    unavailable = refreshing.unavailable_videos(Dataset(spark, responses).responses_of("video"))
     losses = materialize(refreshing.purge_losses(unavailable, videos.read(), comments.read()))
     for table, deleted in ((comments, "comments_deleted"), (videos, "videos_deleted")):
         doomed = losses.where(F.col(deleted) > 0)

@@ -208,30 +208,29 @@ def load_sql_database(spark: SparkSession, folder: str) -> DataFrame:
 def compact_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the lake by harvest month, and list the size of each document in the new lake."""
     lake = Dataset(spark, folder).lake_table.copy_to(new_folder(spark, "lake"))
-    compacted = maintenance.compact_lake(lake).withColumns(document_sizes())
+    compacted = maintenance.compact_lake(spark, lake.path).withColumns(document_sizes())
     return compacted.select("harvest_id", "harvest_month", channel_field("channel_id"), "video_count", "comment_count")
 
 
 def upsert_latest_channels(spark: SparkSession, folder: str) -> DataFrame:
     """The channel table refreshed from each channel's newest snapshot, with the action on each row."""
     data = Dataset(spark, folder)
-    return maintenance.refresh_from_lake(data.lake, trial_warehouse(data, [CHANNELS]), CHANNELS)
+    return maintenance.refresh_channels(spark, data.lake_table.path, trial_warehouse(data, [CHANNELS]).location)
 
 
 def upsert_latest_videos(spark: SparkSession, folder: str) -> DataFrame:
     """The video table refreshed from each video's newest snapshot, with the action on each row."""
     data = Dataset(spark, folder)
-    return maintenance.refresh_from_lake(data.lake, trial_warehouse(data, [VIDEOS]), VIDEOS)
+    return maintenance.refresh_videos(spark, data.lake_table.path, trial_warehouse(data, [VIDEOS]).location)
 
 
 def sync_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Match stored comments to each video's newest complete listing, and list the changes."""
-    data = Dataset(spark, folder)
-    return maintenance.sync_comments(data.responses_of("comment"), trial_warehouse(data, [COMMENTS]))
+    warehouse = trial_warehouse(Dataset(spark, folder), [COMMENTS])
+    return maintenance.sync_comments(spark, folder, warehouse.location)
 
 
 def purge_unavailable_videos(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the videos that are no longer served, with their comments, and list what each lost."""
-    data = Dataset(spark, folder)
-    warehouse = trial_warehouse(data, [VIDEOS, COMMENTS])
-    return maintenance.purge_unavailable_videos(data.responses_of("video"), warehouse)
+    warehouse = trial_warehouse(Dataset(spark, folder), [VIDEOS, COMMENTS])
+    return maintenance.purge_unavailable_videos(spark, folder, warehouse.location)

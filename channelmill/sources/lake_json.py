@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from channelmill import schemas
+from channelmill.functions.times import SECOND, from_micros
 from channelmill.sources.landing import JSON_TIMES
 
 
@@ -22,5 +24,17 @@ def import_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read an export with the lake's schema. A line that is not a document stops the job.
 
     Stores mix JSON numbers and strings in the counters; both come back as text.
+
+    A store's own documents have no harvest number or time, only an ``_id`` of 24 hex digits that
+    starts with the second of the insert and ends with a counter. Both are then taken from it. Such
+    harvest numbers are negative, so these documents come before all that the fetcher numbers.
     """
-    return spark.read.schema(schemas.LAKE).json(folder, mode="FAILFAST")
+    schema = StructType([*schemas.LAKE, *schemas.record(_id=schemas.TEXT)])
+    object_id = F.regexp_substr("_id", F.lit("[0-9a-f]{24}"))
+    second, counter = (F.conv(F.substring(object_id, start, 8), 16, 10).cast("bigint") for start in (1, 17))
+    unnumbered = F.raise_error("A document has neither a harvest_id nor an object id.")
+    derived = {
+        "harvest_id": F.coalesce("harvest_id", (second - 2**32) * 2**31 + counter.bitwiseAND(2**31 - 1), unnumbered),
+        "harvested_at": F.coalesce("harvested_at", from_micros(second * SECOND)),
+    }
+    return spark.read.schema(schema).json(folder, mode="FAILFAST").withColumns(derived).drop("_id")
