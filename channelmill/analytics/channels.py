@@ -9,7 +9,7 @@ from channelmill.functions.times import HOUR, micros, month_number, month_of, pu
 from channelmill.operators.joins import join_skewed
 from channelmill.operators.ordered import SlicedGroups, exact_median
 from channelmill.operators.ranking import top_per_group
-from channelmill.warehouse.relations import with_channel, with_playlist
+from channelmill.warehouse.relations import dated_videos, with_channel, with_playlist
 
 
 def channel_details(channels: DataFrame, videos: DataFrame, comments: DataFrame) -> DataFrame:
@@ -79,9 +79,9 @@ def publishing_rollup(channels: DataFrame, videos: DataFrame) -> DataFrame:
     summed = ("view_count", "like_count", "duration_seconds")
     levels = ("channel_id", "publish_year", "publish_month")
     monthly = (
-        videos.groupBy("playlist_id", month_of(publish_time("published_at")).alias("month"))
+        dated_videos(videos)
+        .groupBy("playlist_id", month_of(F.col("published")).alias("month"))
         .agg(F.count("*").alias("video_count"), *(F.sum(name).alias(name) for name in summed))
-        .dropna(subset=["month"])
         .withColumns({"publish_year": F.year("month"), "publish_month": F.month("month")})
     )
     totals = (
@@ -100,7 +100,7 @@ def publishing_rollup(channels: DataFrame, videos: DataFrame) -> DataFrame:
 
 def _longest_streaks(uploads: DataFrame) -> DataFrame:
     """Each playlist's longest run of months with an upload. The calendar bounds the window."""
-    months = uploads.select("playlist_id", month_of(F.col("time")).alias("month")).distinct()
+    months = uploads.select("playlist_id", month_of(F.col("published")).alias("month")).distinct()
     run = month_number(F.col("month")) - F.row_number().over(Window.partitionBy("playlist_id").orderBy("month"))
     runs = (
         months.withColumn("run", run)
@@ -115,11 +115,11 @@ def _longest_streaks(uploads: DataFrame) -> DataFrame:
 
 def upload_cadence(channels: DataFrame, videos: DataFrame) -> DataFrame:
     """For channels with two or more dated uploads: the gaps between them and the longest active run."""
-    uploads = videos.select("playlist_id", "video_id", publish_time("published_at").alias("time")).dropna()
-    timeline = SlicedGroups.by_range(uploads, ["playlist_id"], ["time", "video_id"])
+    uploads = dated_videos(videos.where("playlist_id IS NOT NULL")).select("playlist_id", "video_id", "published")
+    timeline = SlicedGroups.by_range(uploads, ["playlist_id"], ["published", "video_id"])
     gaps = (
-        timeline.look_back(latest={"previous": F.col("time")})
-        .select("playlist_id", (micros(F.col("time")) - micros(F.col("previous"))).alias("gap"))
+        timeline.look_back(latest={"previous": F.col("published")})
+        .select("playlist_id", (micros(F.col("published")) - micros(F.col("previous"))).alias("gap"))
         .dropna()
     )
     cadence = (

@@ -8,7 +8,7 @@ from channelmill.functions.text import author, plain_text
 from channelmill.functions.times import MINUTE, day_of, floor_time, micros, publish_time
 from channelmill.operators.joins import join_skewed
 from channelmill.sources.scratch import materialize
-from channelmill.warehouse.relations import with_channel, with_playlist
+from channelmill.warehouse.relations import dated_comments, with_channel, with_playlist
 
 # Shorter comments, such as "great video", repeat by chance.
 LONG_COMMENT_CHARACTERS = 30
@@ -21,16 +21,14 @@ def comment_bursts(comments: DataFrame, quiet_minutes: int = 30) -> DataFrame:
     are first summed up per cell, and the window sees at most one row per video and cell.
     """
     quiet = quiet_minutes * MINUTE
-    timed = (
-        comments.select("video_id", author().alias("author"), publish_time("comment_published_date").alias("time"))
-        .where("video_id IS NOT NULL AND time IS NOT NULL")
-        .withColumn("cell", floor_time(F.col("time"), quiet))
+    timed = dated_comments(comments.where("video_id IS NOT NULL")).select(
+        "video_id", "written", author().alias("author"), floor_time(F.col("written"), quiet).alias("cell")
     )
     timeline = Window.partitionBy("video_id").orderBy("cell")
     gap = micros(F.col("first")) - micros(F.lag("last").over(timeline))
     cells = (
         timed.groupBy("video_id", "cell")
-        .agg(F.min("time").alias("first"), F.max("time").alias("last"))
+        .agg(F.min("written").alias("first"), F.max("written").alias("last"))
         .withColumn("opens", gap > quiet)
         .select("video_id", "cell", F.count_if("opens").over(timeline).alias("burst"))
     )
@@ -38,8 +36,8 @@ def comment_bursts(comments: DataFrame, quiet_minutes: int = 30) -> DataFrame:
         join_skewed(timed, cells, ["video_id", "cell"])
         .groupBy("video_id", "burst")
         .agg(
-            F.min("time").alias("burst_start"),
-            F.max("time").alias("burst_end"),
+            F.min("written").alias("burst_start"),
+            F.max("written").alias("burst_end"),
             F.count("*").alias("comment_count"),
             F.count_distinct("author").alias("author_count"),
         )
@@ -52,8 +50,7 @@ def daily_trend(channels: DataFrame, videos: DataFrame, comments: DataFrame) ->
 
     The windows run over one row per day, so the calendar bounds them.
     """
-    day = day_of(publish_time("comment_published_date")).alias("comment_day")
-    per_video = comments.groupBy("video_id", day).count().dropna(subset=["comment_day"])
+    per_video = dated_comments(comments).groupBy("video_id", day_of(F.col("written")).alias("comment_day")).count()
     daily = (
         with_playlist(per_video, videos)
         .groupBy("playlist_id", "comment_day")

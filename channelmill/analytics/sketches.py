@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from channelmill.functions.numbers import or_zero
 from channelmill.functions.text import has_author
-from channelmill.functions.times import day_of, publish_time
+from channelmill.functions.times import day_of
 from channelmill.operators.joins import join_skewed
-from channelmill.warehouse.relations import with_playlist
+from channelmill.warehouse.relations import dated_comments, dated_videos, with_playlist
 
 # 2**14 HyperLogLog registers: a standard error of 0.8% in at most 16 KiB, and less for small sets.
 HLL_BITS = 14
@@ -42,8 +42,8 @@ def channel_audience(channels: DataFrame, videos: DataFrame, comments: DataFrame
 
 def daily_summaries(comments: DataFrame) -> DataFrame:
     """One row per UTC day: its number of signed comments and a mergeable sketch of their ``authors``."""
-    day = day_of(publish_time("comment_published_date")).alias("comment_day")
-    return comments.where(has_author()).groupBy(day).agg(*_comments_and_authors()).dropna(subset=["comment_day"])
+    day = day_of(F.col("written")).alias("comment_day")
+    return dated_comments(comments.where(has_author())).groupBy(day).agg(*_comments_and_authors())
 
 
 def rolling_audience(summaries: DataFrame, days: int = 28) -> DataFrame:
@@ -67,9 +67,9 @@ def video_percentiles(videos: DataFrame, percents: Sequence[int] = PERCENTS) ->
     The sketch holds 64-bit integers. ``percentile_approx`` goes through doubles, which can turn a
     very large counter into a value that no video has.
     """
-    dated = videos.select(F.year(publish_time("published_at")).alias("publish_year"), *VIDEO_METRICS)
     sketches = (
-        dated.dropna(subset=["publish_year"])
+        dated_videos(videos)
+        .withColumn("publish_year", F.year("published"))
         .unpivot("publish_year", list(VIDEO_METRICS), "metric", "value")
         .dropna(subset=["value"])
         .groupBy("publish_year", "metric")

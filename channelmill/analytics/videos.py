@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.functions.numbers import or_zero, ratio, wide_sum
-from channelmill.functions.times import DAY, SECOND, micros, publish_time
+from channelmill.functions.times import DAY, SECOND, micros
 from channelmill.operators.joins import join_skewed
 from channelmill.operators.ordered import exact_median
 from channelmill.sources.scratch import materialize
-from channelmill.warehouse.relations import with_comments_held
+from channelmill.warehouse.relations import dated_comments, dated_videos, with_comments_held
 
 SHORT_BELOW_SECONDS = 4 * 60
 LONG_ABOVE_SECONDS = 20 * 60
@@ -50,12 +50,12 @@ def comment_latency(videos: DataFrame, comments: DataFrame) -> DataFrame:
 
     Comments older than their video, as on a premiere, are counted apart and not timed.
     """
-    published = videos.select("video_id", micros(publish_time("published_at")).alias("published")).dropna()
-    written = comments.select("video_id", micros(publish_time("comment_published_date")).alias("written"))
+    published = dated_videos(videos).select("video_id", "published")
+    written = dated_comments(comments).select("video_id", "written")
     delay = F.col("delay")
     delays = materialize(
         join_skewed(written, published, "video_id").select(
-            "video_id", (F.col("written") - F.col("published")).alias("delay")
+            "video_id", (micros(F.col("written")) - micros(F.col("published"))).alias("delay")
         )
     )
     counts = {

@@ -1,57 +1,59 @@
 """Search, hashtags and keywords over video titles and descriptions."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from channelmill.functions.evaluation import evaluated_once
 from channelmill.functions.numbers import or_zero
 from channelmill.functions.text import hashtags, words
-from channelmill.functions.times import month_number, month_of, publish_time
+from channelmill.functions.times import month_number, month_of
 from channelmill.operators.joins import join_skewed
 from channelmill.operators.ranking import top_per_group
 from channelmill.sources.scratch import materialize
-from channelmill.warehouse.relations import with_channel
+from channelmill.warehouse.relations import dated_videos, with_channel
+
+
+def _search_terms(spark: SparkSession, searches: Sequence[str]) -> dict[str, list[str]]:
+    """The distinct words of each search, split by the very rule that splits the videos' texts."""
+    terms = F.array(*(F.array_distinct(words(F.lit(text))) for text in searches))
+    return dict(zip(searches, spark.range(1).select(terms).first()[0]))
 
 
 def search(videos: DataFrame, searches: Sequence[str], count: int = 10) -> DataFrame:
     """The best matches of each search: videos that have all its words in the title or description.
 
     Those with more of the words in the title come first, then the more viewed. All searches are
-    answered in one scan, and only the leading matches of each task are shuffled.
+    answered in one scan. A text is split into words only if it holds a search's words as substrings.
     """
-    texts = F.explode(F.lit(list(dict.fromkeys(searches))).cast("array<string>")).alias("search_text")
-    parsed = videos.sparkSession.range(1).select(texts).withColumn("terms", F.array_distinct(words(F.col("search_text"))))
-    all_searches = parsed.agg(F.collect_list(F.struct("search_text", "terms"))).scalar()
+    terms_of = _search_terms(videos.sparkSession, searches)
+    if isinstance(searches, str) or not terms_of or not all(terms_of.values()):
+        raise ValueError("Give a list of searches that each have at least one word.")
 
-    worded = videos.select(
-        "video_id",
-        "video_name",
-        "view_count",
-        all_searches.alias("searches"),
-        evaluated_once(words(F.concat_ws(" ", "video_name", "video_description"))).alias("words"),
-    )
-    answered = F.filter("searches", lambda one: F.forall(one["terms"], lambda term: F.array_contains("words", term)))
-    matches = worded.select("video_id", "video_name", "view_count", F.inline(answered)).withColumn(
-        "title_hits", F.size(F.array_intersect("terms", words(F.col("video_name"))))
+    def hit(search_text: str, terms: list[str]) -> Column:
+        worth_splitting = reduce(and_, map(F.col("text").contains, terms))
+        has_all = worth_splitting & (F.size(F.array_except(F.lit(terms), words(F.col("text")))) == 0)
+        title_hits = F.size(F.array_intersect(F.lit(terms), words(F.col("video_name"))))
+        return F.when(has_all, F.struct(F.lit(search_text).alias("search_text"), title_hits.alias("title_hits")))
+
+    hits = F.array_compact(F.array(*(hit(search_text, terms) for search_text, terms in terms_of.items())))
+    matches = videos.withColumn("text", F.lower(F.concat_ws(" ", "video_name", "video_description"))).select(
+        "video_id", "video_name", "view_count", F.inline(hits)
     )
     order = [F.desc("title_hits"), F.desc_nulls_last("view_count"), "video_id"]
-    return top_per_group(matches.drop("terms"), ["search_text"], order, count).select(
+    return top_per_group(matches, ["search_text"], order, count).select(
         "search_text", "place", "video_id", "video_name", "title_hits", "view_count"
     )
 
 
 def hashtag_trends(videos: DataFrame) -> DataFrame:
     """The videos and views of each hashtag per month, and the change in videos since the month before."""
-    tagged = videos.select(
-        month_of(publish_time("published_at")).alias("publish_month"),
-        "view_count",
-        F.explode(hashtags(F.col("video_description"))).alias("hashtag"),
-    )
     monthly = (
-        tagged.dropna(subset=["publish_month"])
-        .groupBy("hashtag", "publish_month")
+        dated_videos(videos.where(F.col("video_description").contains("#")))
+        .withColumn("hashtag", F.explode(hashtags(F.col("video_description"))))
+        .groupBy("hashtag", month_of(F.col("published")).alias("publish_month"))
         .agg(F.count("*").alias("video_count"), or_zero(F.sum("view_count")).alias("view_count"))
     )
     month_before = Window.partitionBy("hashtag").orderBy(month_number(F.col("publish_month"))).rangeBetween(-1, -1)

@@ -14,6 +14,7 @@ from channelmill.reports.menu import REPORTS
 from channelmill.session import start_session
 from channelmill.sources.database import SETTINGS_PREFIX, Database
 from channelmill.sources.dataset import Dataset
+from channelmill.sources.editions import FORMATS
 from channelmill.sources.lake_json import export_documents
 from channelmill.sources.table import Table, existing_table, save_result
 from channelmill.sources.warehouse import Warehouse
@@ -119,6 +120,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif name == "numbers":
             numbers = [report.number for report in REPORTS]
             command.add_argument("--numbers", type=int, nargs="+", choices=numbers, help="default: all")
+        elif name == "file_format":
+            command.add_argument("--file-format", choices=FORMATS, default=parameter.default)
 
 
 def _parser() -> argparse.ArgumentParser:

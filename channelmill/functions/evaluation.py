@@ -1,9 +1,18 @@
-"""Keeping a costly expression from being computed more than once per row."""
+"""Small helpers for building expressions."""
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def all_present(values: Iterable[Column]) -> Column:
+    """Whether none of the values is null. Empty text and empty objects are present."""
+    return reduce(and_, (value.isNotNull() for value in values))
+
+
 def evaluated_once(value: Column) -> Column:
     """The value as a column that later filters and projections read instead of recomputing.
 

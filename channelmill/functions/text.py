@@ -10,8 +10,7 @@ _BLANKS = r"[ \t\r\n]+"
 
 
 def _lowered_matches(text: Column, pattern: str, group: int) -> Column:
-    matches = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), group)
-    return F.transform(matches, F.lower)
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), group)
 
 
 def words(text: Column) -> Column:

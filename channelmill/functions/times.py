@@ -4,6 +4,8 @@ Everything stays in ``timestamp_ntz``. Functions such as ``date_trunc`` and ``ti
 through the session's zone and shift instants that fall into a daylight-saving gap there.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,12 @@ def published_in(column: str, year: int) -> Column:
     return F.col(column).startswith(f"{year:04d}-") & publish_time(column).isNotNull()
 
 
+def instant(moment: datetime) -> Column:
+    """A UTC time as a literal. ``lit`` would read it in the machine's own zone."""
+    in_utc = moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+    return F.lit(in_utc.isoformat()).cast("timestamp_ntz")
+
+
 def micros(time: Column) -> Column:
     """Microseconds since 1970."""
     return F.call_function("div", time - F.expr(_EPOCH), F.expr(_MICROSECOND))

@@ -63,8 +63,8 @@ def distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
         frontier = scratch.materialize(starts.toDF("node").withColumns({"start": F.col("node"), "hops": F.lit(0)}))
         layers = [frontier]
         for hops in count(1):
-            neighbours = join_skewed(edges, frontier, "node").groupBy("target").agg(F.min("start")).toDF("node", "start")
-            unseen = neighbours.join(union_all(layers).select("node"), "node", "left_anti")
+            neighbours = join_skewed(edges, frontier, "node").groupBy("target").agg(F.min("start"))
+            unseen = neighbours.toDF("node", "start").join(union_all(layers).select("node"), "node", "left_anti")
             frontier, found = scratch.measure(unseen.withColumn("hops", F.lit(hops)), nodes=F.count("*"))
             if not found["nodes"]:
                 return materialize(union_all(layers).select("node", "hops", "start"))
@@ -92,6 +92,14 @@ def compose_labels(steps: list[DataFrame]) -> DataFrame:
     return final
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours has the lowest hash."""
+    ends = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("source", "target")
+    )
+    return both_ways(edges).groupBy("source").agg(F.min(F.least(*ends))["node"].alias("label"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with an edge, the smallest node of its ``component`` and the component's ``size``.
 
@@ -102,9 +110,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         edges, merges = scratch.materialize(edges), []
         for step in count():
-            source, target = (F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node")) for end in ("source", "target"))
-            lowest = both_ways(edges).groupBy("source").agg(F.min(F.least(source, target))["node"].alias("label"))
-            merges.append(scratch.materialize(lowest))
+            merges.append(scratch.materialize(_lowest_neighbours(edges, seed=step)))
             merged = relabel(edges, merges[-1]).select(F.least("source", "target"), F.greatest("source", "target"))
             edges, left = scratch.measure(merged.toDF("source", "target").distinct(), edges=F.count("*"))
             if not left["edges"]:

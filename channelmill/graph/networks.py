@@ -15,7 +15,8 @@ from channelmill.warehouse.relations import channel_commenters, with_channel
 def channel_links(channels: DataFrame, videos: DataFrame) -> DataFrame:
     """One edge from a channel to each other stored channel that its video descriptions link to."""
     mentions = videos.select("playlist_id", F.explode(linked_channels(F.col("video_description"))).alias("target"))
-    known = join_skewed(mentions.distinct(), channels.select(F.col("channel_id").alias("target")), "target", "left_semi")
+    stored_ids = channels.select(F.col("channel_id").alias("target"))
+    known = join_skewed(mentions.distinct(), stored_ids, "target", "left_semi")
     return with_channel(known, channels).select(F.col("channel_id").alias("source"), "target").where("source != target")
 
 

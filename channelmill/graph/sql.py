@@ -7,7 +7,8 @@ LINKS = f"""
 links AS MATERIALIZED (
     SELECT DISTINCT source, target FROM (
         SELECT channel_id AS source,
-               regexp_extract(unnest(string_split(video_description, '/channel')[2:]), '^/([A-Za-z0-9_-]+)', 1) AS target
+               regexp_extract(unnest(string_split(video_description, '/channel')[2:]), '^/([A-Za-z0-9_-]+)', 1)
+                   AS target
         FROM {PAIRS}
     )
     WHERE target NOT IN (source, '') AND target IN (SELECT channel_id FROM stored_channels)

@@ -2,42 +2,23 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from channelmill.schemas import FLAG, TEXT, record
+from channelmill.functions.json_text import with_parsed
 
 CALL = ("harvest_id", "request_key", "page_no")
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
-
 
 def good_rows(responses: DataFrame, body: StructType) -> DataFrame:
     """The attempts without an error whose body is one JSON object with an ``items`` list.
 
     The parsed ``items`` and ``nextPageToken`` take the place of the body.
-
-    ``from_json`` alone is too lax in one way and too strict in another. It ignores whatever
-    follows the first value, so the body is parsed inside a frame that must be read to its end. And
-    it drops a whole list for one member of the wrong type, so a body that it cannot take gets a
-    second, slower reading as a variant, in which only the mistyped value is missing.
     """
-    framed = F.concat(F.lit('{"pages":['), "body", F.lit('],"ended":true}'))
-    frame = record(pages=ArrayType(body), ended=FLAG, unparsed=TEXT)
-    reread = F.try_variant_get(F.try_parse_json(framed), "$.pages", ArrayType(body).simpleString())
-    pages = F.when(F.col("frame.unparsed").isNotNull(), reread).when(F.col("frame.ended"), F.col("frame.pages"))
-    good_page = F.filter("pages", lambda page: page["items"].isNotNull() & (F.size("pages") == 1))
-    # Unnesting the zero or one good pages acts as a filter that cannot be pushed below the parse,
-    # where it would make Spark parse each body once more.
-    return (
-        responses.where("error IS NULL AND harvest_id IS NOT NULL AND request_key IS NOT NULL")
-        .withColumn("frame", F.from_json(framed, frame, _STRICT_JSON))
-        .withColumn("pages", pages)
-        .select(*CALL, "fetched_at", F.inline(good_page))
-    )
+    # Spark adds the null tests by itself, but only on some branches of a plan. Stating them here
+    # keeps all branches alike, so that they can share one parse and one shuffle.
+    succeeded = responses.where("error IS NULL AND harvest_id IS NOT NULL AND request_key IS NOT NULL")
+    pages = with_parsed(succeeded, "body", body, allow_mistyped=True).select(*CALL, "fetched_at", "parsed.*")
+    return pages.where(F.col("items").isNotNull())
 
 
 def answers(responses: DataFrame, body: StructType, **values: Column) -> DataFrame:

@@ -34,13 +34,17 @@ def _reached(pages: DataFrame, leads_on: Column) -> DataFrame:
     return counted.where(F.col("pages_passed") == F.col("page_no")).drop("pages_passed")
 
 
-def comment_pages(responses: DataFrame) -> DataFrame:
+def comment_pages(responses: DataFrame, with_values: bool = True) -> DataFrame:
     """The comment pages that reading gets to.
 
     A page is ``broken`` if one of its comments is incomplete. Its ``entries`` then stop before
-    that comment, and no later page is read.
+    that comment, and no later page is read. Jobs that only count comments turn ``with_values``
+    off, so that no text is shuffled.
     """
-    pages = _answered_pages(responses, schemas.COMMENT_BODY, F.transform("items", comment_record))
+    entries = F.transform("items", comment_record)
+    if not with_values:
+        entries = F.transform(entries, lambda entry: F.when(entry.isNotNull(), True))
+    pages = _answered_pages(responses, schemas.COMMENT_BODY, entries)
     first_gap = F.array_position(F.transform("entries", F.isnull), True).cast("int")
     broken = F.col("gap") > 0
     whole_entries = F.when(broken, F.slice("entries", 1, F.col("gap") - 1)).otherwise(F.col("entries"))

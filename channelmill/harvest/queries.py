@@ -12,9 +12,9 @@ def parse_channel_responses(spark: SparkSession, folder: str) -> DataFrame:
     return records.channel_records(Dataset(spark, folder).responses_of("channel"))
 
 
-def list_playlist_videos(spark: SparkSession, folder: str) -> DataFrame:
+def list_playlist_videos(spark: SparkSession, folder: str, count: int = records.VIDEOS_PER_HARVEST) -> DataFrame:
     """The videos that each harvest takes from its playlist: the first 50 of the first page."""
-    return records.playlist_records(Dataset(spark, folder).responses_of("playlist"))
+    return records.playlist_records(Dataset(spark, folder).responses_of("playlist"), count)
 
 
 def list_full_playlists(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +35,8 @@ def read_comment_pages(spark: SparkSession, folder: str) -> DataFrame:
 def comment_paging_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Where and why reading a video's comments broke off, and how many were kept."""
     responses = Dataset(spark, folder).responses_of("comment")
-    return paging.paging_failures(paging.requested_listings(responses), paging.comment_pages(responses))
+    pages = paging.comment_pages(responses, with_values=False)
+    return paging.paging_failures(paging.requested_listings(responses), pages)
 
 
 def harvest_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

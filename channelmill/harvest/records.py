@@ -1,14 +1,11 @@
 """Flat channel, playlist, video and comment records, picked out of parsed API items."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill import schemas
 from channelmill.functions.durations import duration_clock, duration_seconds, is_duration
+from channelmill.functions.evaluation import all_present
 from channelmill.functions.numbers import counter_text_or_zero
 from channelmill.harvest.answers import answers, first_item, first_pages
 
@@ -16,11 +13,6 @@ from channelmill.harvest.answers import answers, first_item, first_pages
 VIDEOS_PER_HARVEST = 50
 
 
-def all_present(values: Iterable[Column]) -> Column:
-    """Whether none of the values is null. Empty text and empty objects are present."""
-    return reduce(and_, (value.isNotNull() for value in values))
-
-
 def channel_answers(responses: DataFrame) -> DataFrame:
     """Every answered channel call with the channel's fields; ``complete`` if none is missing."""
     item = first_item()
@@ -49,15 +41,15 @@ def listed_video_ids(count: int | None = VIDEOS_PER_HARVEST) -> Column:
     return video_ids if count is None else F.slice(video_ids, 1, count)
 
 
-def playlist_answers(responses: DataFrame) -> DataFrame:
+def playlist_answers(responses: DataFrame, count: int = VIDEOS_PER_HARVEST) -> DataFrame:
     """Every answered first playlist page, with the ``video_ids`` that a harvest takes from it."""
-    answered = answers(first_pages(responses), schemas.PLAYLIST_BODY, video_ids=listed_video_ids())
+    answered = answers(first_pages(responses), schemas.PLAYLIST_BODY, video_ids=listed_video_ids(count))
     return answered.select("harvest_id", F.col("request_key").alias("playlist_id"), "video_ids")
 
 
-def playlist_records(responses: DataFrame) -> DataFrame:
+def playlist_records(responses: DataFrame, count: int = VIDEOS_PER_HARVEST) -> DataFrame:
     """One row per video that a harvest takes from a playlist, with its place in the list."""
-    return playlist_answers(responses).select(
+    return playlist_answers(responses, count).select(
         "harvest_id", "playlist_id", F.posexplode("video_ids").alias("item_pos", "video_id")
     )
 

@@ -1,23 +1,28 @@
 """Forecasting a video's views at its next harvest from how views grew between earlier ones.
 
-Views rise roughly as a power of a video's age. So the log of the views is modelled as moving with
-the log of the age, and the slope is learned from the videos that were seen more than once.
+Videos of very different size grow alike at the same age: a burst in the first days, then a long
+trickle. The model is one growth curve, piecewise linear between the log of the age and the log of
+the views. Each piece takes the median slope of the videos observed there, so recounts and one-off
+surges do not bend it.
 """
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.functions.numbers import or_zero
-from channelmill.functions.times import days_between, publish_time
+from channelmill.functions.times import days_between, instant, publish_time
 from channelmill.lake.history import view_counts
 from channelmill.sources.scratch import materialize
 
 # A video without a readable publish time is taken to be this old when it is first seen.
 ASSUMED_AGE_DAYS = 365
-# Counts are whole numbers, so a video's own slope counts half when it rests on a gain this small.
-TELLING_GAIN = 3
+# The pieces of the curve in ln(1 + days). Together they reach an age of sixty years.
+PIECE_WIDTH = 0.25
+PIECES = 40
+# A piece with fewer observed videos takes its slope from its neighbours.
+ENOUGH_VIDEOS = 3
 
 
 def _log_age(sighting: str) -> Column:
@@ -27,10 +32,10 @@ def _log_age(sighting: str) -> Column:
 
 
 def _histories(lake: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per video its ``first`` and ``last`` sighting before the cutoff, the ``slope`` between, and the ``next``."""
-    early = F.col("harvested_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    """Per video its ``first`` and ``last`` sighting before the cutoff and the ``next`` one, with their log ages."""
+    early = F.col("harvested_at") < instant(cutoff)
     sighting = F.struct("harvest_id", "video_pos", "harvested_at", "view_count")
-    videos = (
+    return (
         view_counts(lake, "published_at")
         .groupBy("video_id")
         .agg(
@@ -39,31 +44,41 @@ def _histories(lake: DataFrame, cutoff: datetime) -> DataFrame:
             F.min(F.when(~early, sighting)).alias("next"),
             F.min(F.when(early, publish_time("published_at"))).alias("published"),
         )
+        .dropna(subset=["last"])
+        .withColumns({f"{name}_age": _log_age(name) for name in ("first", "last", "next")})
     )
-    ageing = _log_age("last") - _log_age("first")
-    growth = F.log1p("last.view_count") - F.log1p("first.view_count")
-    return videos.dropna(subset=["last"]).withColumn("slope", F.when(ageing > 0, growth / ageing))
 
 
-def forecast_views(lake: DataFrame, cutoff: datetime) -> DataFrame:
-    """For videos seen on both sides of the cutoff, the forecast and actual views at the first later harvest.
+def _learn_slopes(videos: DataFrame) -> list[float]:
+    """The slope of each piece of the curve, from the videos that were seen at two ages."""
+    slope = (F.log1p("last.view_count") - F.log1p("first.view_count")) / (F.col("last_age") - F.col("first_age"))
+    piece = F.floor((F.col("first_age") + F.col("last_age")) / 2 / PIECE_WIDTH)
+    observed = sorted(
+        videos.where("last_age > first_age")
+        .groupBy(F.least(piece, F.lit(PIECES)).alias("piece"))
+        .agg(F.percentile_approx(slope, 0.5).alias("slope"), F.count("*").alias("videos"))
+        .collect()
+    )
+    trusted = [row for row in observed if row.videos >= ENOUGH_VIDEOS] or observed
+    if not trusted:
+        return [0.0] * PIECES
+    return np.interp(range(PIECES), [row.piece for row in trusted], [max(row.slope, 0) for row in trusted]).tolist()
 
-    A video's own slope is kept within the usual range and drawn towards the median of all, so that
-    a recount or a one-off surge is not carried forward.
-    """
-    videos = materialize(_histories(lake, cutoff))
-    usual = videos.agg(F.percentile_approx("slope", [0.05, 0.5, 0.99])).first()[0]
-    low, typical, high = (max(slope, 0.0) for slope in usual or (0.0, 0.0, 0.0))
 
-    gain = F.greatest(F.col("last.view_count") - F.col("first.view_count"), F.lit(0))
-    own_slope = F.least(F.greatest("slope", F.lit(low)), F.lit(high))
-    trust = or_zero(F.when(F.col("slope").isNotNull(), gain / (gain + TELLING_GAIN)))
-    ageing = F.greatest(_log_age("next") - _log_age("last"), F.lit(0.0))
-    log_views = F.log1p("last.view_count") + (typical + trust * (own_slope - typical)) * ageing
+def _growth_within(slope: Column, piece: Column) -> Column:
+    start = piece * PIECE_WIDTH
+    overlap = F.least("next_age", start + PIECE_WIDTH) - F.greatest("last_age", start)
+    return slope * F.greatest(overlap, F.lit(0.0))
+
+
+def forecast_views(lake: DataFrame, cutoff: datetime) -> DataFrame:
+    """For videos seen on both sides of the cutoff, the forecast and actual views at the first later harvest."""
+    videos = materialize(_histories(lake, cutoff))
+    growth = F.aggregate(F.transform(F.lit(_learn_slopes(videos)), _growth_within), F.lit(0.0), lambda a, b: a + b)
     return videos.dropna(subset=["next"]).select(
         "video_id",
         F.col("next.harvested_at").alias("target_at"),
         F.col("last.view_count").alias("last_views"),
         F.col("next.view_count").alias("actual_views"),
-        F.least(F.expm1(log_views), F.lit(1e18)).alias("predicted_views"),
+        F.least(F.expm1(F.log1p("last.view_count") + growth), F.lit(1e18)).alias("predicted_views"),
     )

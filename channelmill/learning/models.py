@@ -10,7 +10,7 @@ SEED = 7
 
 
 def is_held_out(time: Column) -> Column:
-    """Rows dated the 5th, 10th, ... 30th of a month are kept from training, to judge a model on."""
+    """Rows dated the 5th, 10th, ... 30th of a month are kept from training, to test a model on."""
     return F.coalesce(F.dayofmonth(time).isin(5, 10, 15, 20, 25, 30), F.lit(False))
 
 

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.functions.text import has_author
-from channelmill.functions.times import publish_time
+from channelmill.functions.times import instant
 from channelmill.graph.algorithms import both_ways
 from channelmill.operators.joins import join_skewed
 from channelmill.operators.ordered import SlicedGroups
 from channelmill.operators.ranking import top_per_group
 from channelmill.sources.scratch import materialize
-from channelmill.warehouse.relations import with_channel, with_playlist
+from channelmill.warehouse.relations import dated_comments, with_channel, with_playlist
 
 # Two channels are related if an author found them at most this many channels apart.
 CONTEXT = 3
@@ -30,11 +30,11 @@ POPULARITY_WEIGHT = 0.4
 
 def _visits(channels: DataFrame, videos: DataFrame, comments: DataFrame, cutoff: datetime) -> DataFrame:
     """Each author's channels before the cutoff, with the ``step`` from 0 at which they found each."""
-    time = publish_time("comment_published_date")
     per_video = (
-        comments.where(has_author() & (time < F.lit(cutoff.isoformat()).cast("timestamp_ntz")))
+        dated_comments(comments.where(has_author()))
+        .where(F.col("written") < instant(cutoff))
         .groupBy("video_id", "comment_author")
-        .agg(F.min(time).alias("found"))
+        .agg(F.min("written").alias("found"))
     )
     per_channel = (
         with_channel(with_playlist(per_video, videos), channels)
@@ -56,7 +56,8 @@ def _related_channels(visits: DataFrame) -> DataFrame:
     relations = both_ways(earlier.join(later, ["comment_author", "step"])).groupBy("source", "target").count()
     totals = relations.groupBy("source").agg(F.sum("count").alias("total"))
     closest = top_per_group(relations, ["source"], [F.desc("count"), "target"], NEIGHBOURS)
-    return closest.join(totals, "source").select("source", "target", (F.col("count") / (F.col("total") + DOUBT)).alias("share"))
+    share = F.col("count") / (F.col("total") + DOUBT)
+    return closest.join(totals, "source").select("source", "target", share.alias("share"))
 
 
 def _popularity(visits: DataFrame) -> DataFrame:

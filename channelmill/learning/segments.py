@@ -18,9 +18,9 @@ def _points(channels: DataFrame) -> DataFrame:
     counted = channels.where(" AND ".join(f"{axis} >= 0" for axis in AXES))
     logs = counted.select("channel_id", *(F.log1p(axis).alias(axis) for axis in AXES))
     scales = logs.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in AXES)).first()
-    return logs.withColumns(
-        {axis: (F.col(axis) - mean) / spread if varies else F.lit(0.0) for axis, (mean, spread, varies) in zip(AXES, scales)}
-    )
+    for axis, (mean, spread, varies) in zip(AXES, scales):
+        logs = logs.withColumn(axis, (F.col(axis) - mean) / spread if varies else F.lit(0.0))
+    return logs
 
 
 def _distances(centres: list[Point]) -> Column:

@@ -51,7 +51,9 @@ def score_comments(comments: DataFrame, verdicts: DataFrame, model_path: str | N
         if 0 < seen["spam"] < seen["comments"]:
             stages = [
                 HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True),
-                LogisticRegression(labelCol="is_spam", regParam=3 / seen["comments"], standardization=False, maxIter=30, tol=1e-4),
+                LogisticRegression(
+                    labelCol="is_spam", regParam=3 / seen["comments"], standardization=False, maxIter=30, tol=1e-4
+                ),
             ]
             scored = fit_and_reload(stages, training, model_path).transform(described.withColumn("clues", _clues()))
             score = vector_to_array(F.col("probability"))[1]

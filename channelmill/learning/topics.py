@@ -115,13 +115,16 @@ def video_topics(videos: DataFrame, max_topics: int = 24) -> DataFrame:
     pool = F.coalesce("playlist_id", "video_id").alias("pool")
     with Scratch(videos.sparkSession) as scratch:
         worded = scratch.materialize(videos.select("video_id", pool, F.array_distinct(words(text)).alias("words")))
-        uses = scratch.materialize(worded.select("pool", F.explode("words").alias("word")).groupBy("pool", "word").count())
+        mentions = worded.select("pool", F.explode("words").alias("word"))
+        uses = scratch.materialize(mentions.groupBy("pool", "word").count())
         vocabulary = _vocabulary(worded, uses, max_topics)
         if not vocabulary:
-            return videos.selectExpr("video_id", "int(NULL) topic", "double(NULL) topic_share", "string(NULL) topic_words")
+            unknown = ("int(NULL) AS topic", "double(NULL) AS topic_share", "string(NULL) AS topic_words")
+            return videos.selectExpr("video_id", *unknown)
 
         counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        described = counter.transform(join_skewed(worded, _pool_topics(uses, counter, max_topics, scratch), "pool", "left"))
+        pool_topics = _pool_topics(uses, counter, max_topics, scratch)
+        described = counter.transform(join_skewed(worded, pool_topics, "pool", "left"))
         model = NaiveBayes(labelCol="pool_topic", smoothing=0.5).fit(described.dropna(subset=["pool_topic"]))
         topic_words = F.get(F.lit(_leading_words(model, vocabulary)), "topic")
         return materialize(_best_topics(model, described).withColumn("topic_words", topic_words))

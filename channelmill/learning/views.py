@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from channelmill.functions.numbers import or_zero, ratio
 from channelmill.functions.text import words
-from channelmill.functions.times import days_between, publish_time
+from channelmill.functions.times import days_between
 from channelmill.learning.models import fit_and_reload, is_held_out
 from channelmill.operators.joins import join_skewed
 from channelmill.sources.scratch import materialize
+from channelmill.warehouse.relations import dated_videos
 
 
 def _log(value: Column) -> Column:
@@ -20,8 +21,8 @@ def _log(value: Column) -> Column:
 def _with_context(channels: DataFrame, videos: DataFrame) -> DataFrame:
     """The dated videos with known views, with figures of their channel and of its training videos."""
     examples = (
-        videos.withColumns({"published": publish_time("published_at"), "log_views": _log(F.col("view_count"))})
-        .dropna(subset=["published", "log_views"])
+        dated_videos(videos.where(F.col("view_count") >= 0))
+        .withColumn("log_views", F.log1p("view_count"))
         .withColumn("held_out", is_held_out(F.col("published")))
         .withColumn("taught_views", F.when(~F.col("held_out"), F.col("log_views")))
     )
@@ -31,7 +32,7 @@ def _with_context(channels: DataFrame, videos: DataFrame) -> DataFrame:
     owners = channels.groupBy("playlist_id").agg(
         *(F.avg(_log(F.col(name))).alias(f"channel_{name}") for name in ("subscribers", "views", "total_videos"))
     )
-    newest = examples.agg(F.max("published")).scalar()
+    newest = examples.where("NOT held_out").agg(F.max("published")).scalar()
     with_siblings = join_skewed(examples.withColumn("newest", newest), siblings, "playlist_id", "left")
     return join_skewed(with_siblings, owners, "playlist_id", "left")
 
@@ -41,8 +42,8 @@ def _features() -> dict[str, Column]:
     # A training video is left out of its own channel's mean, which would otherwise give it away.
     siblings = or_zero(F.col("sibling_count") - F.col("taught_views").isNotNull().cast("int"))
     trust = siblings / (siblings + 1)
-    title, age = F.col("video_name"), days_between(F.col("published"), F.col("newest"))
-    length = _log(F.col("duration_seconds"))
+    title, length = F.col("video_name"), _log(F.col("duration_seconds"))
+    age = F.greatest(days_between(F.col("published"), F.col("newest")), F.lit(0.0))
     values = {
         "sibling_views": trust * ratio(F.col("sibling_sum") - or_zero("taught_views"), siblings),
         "age": F.log1p(age),

@@ -16,7 +16,7 @@ from channelmill.operators.ordered import SlicedGroups
 from channelmill.sources.scratch import materialize
 
 # The sets that meet through one member are paired in blocks of about this many.
-SETS_PER_BLOCK = 512
+SETS_PER_BLOCK = 256
 
 
 def _ceil_times(count: Column, share: Fraction) -> Column:

@@ -181,7 +181,10 @@ def publish_reports(
     """Write the reports and describe each written column: its label, rows and nulls."""
 
     def cells(number: int, report: DataFrame) -> DataFrame:
-        nulls = (F.struct(F.lit(c).alias("label"), F.count_if(report[c].isNull()).alias("nulls")) for c in report.columns)
+        nulls = (
+            F.struct(F.lit(label).alias("label"), F.count_if(report[label].isNull()).alias("nulls"))
+            for label in report.columns
+        )
         counted = report.agg(F.count("*").alias("row_count"), F.array(*nulls).alias("columns"))
         return counted.select(F.lit(number).alias("report_no"), "row_count", F.posexplode("columns"))
 

@@ -195,3 +195,5 @@ QUARANTINE = record(
 )
 
 COMMENT_LABELS = record(comment_id=TEXT, is_spam=FLAG)
+
+LEADERBOARD = record(comment_month=DATE, place=INT, video_id=TEXT, video_name=TEXT, comment_count=LONG)

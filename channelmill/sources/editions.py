@@ -1,0 +1,47 @@
+"""Report folders that any tool can read: ``<report>/edition=<n>`` holds plain Parquet or CSV files.
+
+Publishing adds an edition and overwrites nothing. An edition counts once it has its ``_SUCCESS`` file.
+"""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from channelmill.sources.filesystem import Location
+
+_EDITION = re.compile(r"edition=([0-9]+)")
+
+# CSV as spreadsheets read it, with text left untrimmed and null kept apart from empty text.
+FORMATS = {
+    "parquet": {},
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        "nullValue": r"\N",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    },
+}
+
+
+def _edition_numbers(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(int(found[1]) for found in map(_EDITION.fullmatch, Location(spark, folder).names()) if found)
+
+
+def write_edition(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
+    """Write the next edition and return it read back. Sorted rows keep their order by file name."""
+    spark, options = rows.sparkSession, FORMATS[file_format]
+    path = f"{folder}/edition={max(_edition_numbers(spark, folder), default=0) + 1}"
+    rows.write.save(path, file_format, **options)
+    # A cluster can be set not to write the marker itself.
+    Location(spark, f"{path}/_SUCCESS").publish_text("")
+    return spark.read.load(path, file_format, rows.schema, **options)
+
+
+def latest_edition(spark: SparkSession, folder: str) -> str:
+    """The path of the newest edition that was written to its end."""
+    for number in reversed(_edition_numbers(spark, folder)):
+        if Location(spark, f"{folder}/edition={number}/_SUCCESS").exists():
+            return f"{folder}/edition={number}"
+    raise FileNotFoundError(f"Nothing has been published in {folder}.")

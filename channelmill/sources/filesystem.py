@@ -24,6 +24,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def has_visible_files(self) -> bool:
+        """Whether this folder holds anything that Spark would read, which skips names with _ or . in front."""
+        return len(self._files.globStatus(self._path.suffix("/[^_.]*"))) > 0
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is missing."""
         if not self.exists():

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from channelmill import schemas
+from channelmill.functions.json_text import JSON_TIMES
 from channelmill.functions.times import SECOND, from_micros
-from channelmill.sources.landing import JSON_TIMES
 
 
 def document_lines(lake: DataFrame) -> DataFrame:

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from channelmill import schemas
-
-# Spark's default for JSON would cut times to milliseconds.
-JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+from channelmill.functions.evaluation import all_present
+from channelmill.functions.json_text import with_parsed
 
 DAMAGED_LINES = schemas.record(kind=schemas.TEXT, file_name=schemas.TEXT, line=schemas.TEXT)
 
@@ -24,18 +22,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def parse_envelopes(lines: DataFrame) -> DataFrame:
     """Add the envelope's columns to each ``line``, and whether the line is ``damaged``.
 
-    A line is damaged if it is not an envelope or does not say which attempt it records. Its
-    envelope columns are all null, even where a part of it could be read.
+    A line is damaged if it is not one envelope or does not say which attempt it records.
     """
-    schema = StructType([*schemas.RESPONSE, *schemas.record(unparsed=schemas.TEXT)])
-    options = {"columnNameOfCorruptRecord": "unparsed", "allowSingleQuotes": "false"}
-    damaged = F.col("envelope.unparsed").isNotNull()
-    for name in _REQUIRED:
-        damaged |= F.col(f"envelope.{name}").isNull()
-    values = {name: F.when(~F.col("damaged"), F.col(f"envelope.{name}")) for name in schemas.RESPONSE.names}
-    return (
-        lines.withColumn("envelope", F.from_json("line", schema, options))
-        .withColumn("damaged", damaged)
-        .withColumns(values)
-        .drop("envelope")
-    )
+    envelopes = with_parsed(lines, "line", schemas.RESPONSE).select(*lines.columns, "parsed.*")
+    return envelopes.withColumn("damaged", ~all_present(map(F.col, _REQUIRED)))

@@ -5,7 +5,7 @@ new ones exist. Here every write goes to a folder of its own, and a small number
 the folders that make up the table::
 
     comments/
-        data-<id>/part-*.parquet
+        _data/batch-<id>/part-*.parquet
         _versions/00000002.json
 
 Readers follow the highest number, so a write that was stopped is never seen. No data is moved or
@@ -27,7 +27,6 @@ from channelmill.sources.filesystem import Location, OwnFolder
 from channelmill.sources.scratch import new_folder
 
 _VERSION_FILE = re.compile(r"[0-9]{8}\.json")
-_DATA_FOLDER = re.compile(r"data-[0-9a-f]{32}")
 _CHANGE_MARKS = record(_version=LONG, _deleted=FLAG)
 
 # A file that is skipped would make stored ids look new, so the session may not turn these on.
@@ -59,10 +58,11 @@ class Table:
         self.path = root.uri
         self.schema = schema
         self.version = 0
+        self._home = f"{self.path}.table" if root.is_file() else self.path
         self._changes: list[str] = []
         self._key: list[str] = []
 
-        versions = list(filter(_VERSION_FILE.fullmatch, Location(spark, f"{self.path}/_versions").names()))
+        versions = list(filter(_VERSION_FILE.fullmatch, Location(spark, f"{self._home}/_versions").names()))
         if versions:
             self.version = int(versions[-1].removesuffix(".json"))
             listing = json.loads(self._version_file(self.version).read_text())
@@ -70,10 +70,8 @@ class Table:
             self._data, self._changes, self._key = listing["data"], listing["changes"], listing["key"]
         elif schema is None:
             raise FileNotFoundError(f"{path} has no versions, so its schema must be given.")
-        elif root.is_file():
-            self._data = [self.path]
         else:
-            self._data = [n for n in root.names() if n[0] not in "_." and not _DATA_FOLDER.fullmatch(n)]
+            self._data = [self.path] if root.is_file() or root.has_visible_files() else []
 
     @property
     def data_paths(self) -> list[str]:
@@ -107,7 +105,7 @@ class Table:
 
     def prepare(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Batch:
         """Write rows without showing them yet, so that several tables can commit in order."""
-        folder = OwnFolder(self.spark, self.path, "data")
+        folder = OwnFolder(self.spark, f"{self._home}/_data", "batch")
         rows.write.partitionBy(*partition_by).parquet(folder.path)
         return Batch(folder, self.spark.read.schema(rows.schema).parquet(folder.path))
 
@@ -149,7 +147,7 @@ class Table:
         self.replace(self.read().hint("rebalance"))
 
     def _absolute(self, entries: Sequence[str]) -> list[str]:
-        return [entry if "/" in entry else f"{self.path}/{entry}" for entry in entries]
+        return [entry if "/" in entry else f"{self._home}/_data/{entry}" for entry in entries]
 
     def _scan(self, entries: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).options(recursiveFileLookup="true", **_STRICT_READ)
@@ -159,7 +157,7 @@ class Table:
         return self.spark.range(1).select(*nulls).limit(0)
 
     def _version_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self.path}/_versions/{version:08d}.json")
+        return Location(self.spark, f"{self._home}/_versions/{version:08d}.json")
 
     def _publish(self, data: Sequence[str], changes: Sequence[str] = (), key: Sequence[str] = ()) -> None:
         listing = {"data": data, "changes": changes, "key": key, "schema": self.schema.jsonValue()}

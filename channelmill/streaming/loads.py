@@ -34,9 +34,8 @@ def build_lake(spark: SparkSession, landing: str, lake: str, progress: Progress)
     def rebuild_touched(batch: DataFrame) -> None:
         received = Table(spark, f"{progress.checkpoint}/received", stream.schema)
         with Scratch(spark) as scratch:
-            touched, span = scratch.measure(
-                received.append(batch).select("harvest_id").distinct(), low=F.min("harvest_id"), high=F.max("harvest_id")
-            )
+            harvests = received.append(batch).select("harvest_id").distinct()
+            touched, span = scratch.measure(harvests, low=F.min("harvest_id"), high=F.max("harvest_id"))
             # Harvest ids rise with time, so the range lets the scan skip the files of older harvests.
             recent = received.read().where(F.col("harvest_id").between(span["low"], span["high"]))
             rows = join_skewed(recent, touched, "harvest_id", "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from channelmill import schemas
 from channelmill.functions.numbers import counter
-from channelmill.functions.times import HOUR, MINUTE, floor_time, micros, month_of, publish_time
+from channelmill.functions.times import HOUR, MINUTE, floor_time, micros, month_of
 from channelmill.harvest.answers import CALL, first_pages, good_rows
 from channelmill.harvest.records import is_available, listed_video_ids, video_counters
 from channelmill.operators.keyed import last_per_key
@@ -17,10 +17,7 @@ from channelmill.sources.dataset import Dataset
 from channelmill.sources.scratch import Scratch
 from channelmill.sources.table import Table
 from channelmill.streaming.files import Progress, for_each_batch, read_folder, read_responses
-
-LEADERBOARD = schemas.record(
-    comment_month=schemas.DATE, place=schemas.INT, video_id=schemas.TEXT, video_name=schemas.TEXT, comment_count=schemas.LONG
-)
+from channelmill.warehouse.relations import dated_comments
 
 
 def _keep_current(figures: DataFrame, key: Sequence[str], output: str, progress: Progress) -> StreamingQuery:
@@ -82,7 +79,8 @@ def link_video_responses(
     """
     wait = wait_minutes * MINUTE
     span = micros(floor_time(F.col("fetched_at"), wait))
-    playlists, videos = (first_pages(read_responses(spark, landing, progress, [kind])) for kind in ("playlist", "video"))
+    playlists = first_pages(read_responses(spark, landing, progress, ["playlist"]))
+    videos = first_pages(read_responses(spark, landing, progress, ["video"]))
     listings = good_rows(playlists, schemas.PLAYLIST_BODY).select(
         "harvest_id",
         F.explode(F.array_compact(listed_video_ids())).alias("video_id"),
@@ -114,23 +112,20 @@ def top_commented(
     Counts only rise, so a video can enter the board only in a batch that changes its count. The
     new board is therefore the best of the old board and the changed counts.
     """
-    month = month_of(publish_time("comment_published_date")).alias("comment_month")
     counts = (
-        read_folder(spark, comments, schemas.COMMENTS.schema, progress)
-        .select(month, "video_id")
-        .dropna()
-        .groupBy("comment_month", "video_id")
+        dated_comments(read_folder(spark, comments, schemas.COMMENTS.schema, progress))
+        .groupBy(month_of(F.col("written")).alias("comment_month"), "video_id")
         .agg(F.count("*").alias("comment_count"))
     )
-    Table(spark, output, LEADERBOARD).create()
+    Table(spark, output, schemas.LEADERBOARD).create()
 
     def refresh(changed: DataFrame) -> None:
-        board = Table(spark, output, LEADERBOARD)
+        board = Table(spark, output, schemas.LEADERBOARD)
         with Scratch(spark) as scratch:
             names = Dataset(spark, warehouse).videos.select("video_id", "video_name")
             contenders = scratch.materialize(changed).join(names, "video_id").unionByName(board.read().drop("place"))
             current = last_per_key(contenders, ["comment_month", "video_id"], ["comment_count"])
             leaders = top_per_group(current, ["comment_month"], [F.desc("comment_count"), "video_id"], count)
-            board.replace(leaders.select(*LEADERBOARD.names))
+            board.replace(leaders.select(*schemas.LEADERBOARD.names))
 
     return for_each_batch(counts, progress, refresh)

@@ -8,11 +8,24 @@ link, so that a hot video or channel arrives at the join as one row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelmill.functions.evaluation import evaluated_once
 from channelmill.functions.numbers import or_zero
 from channelmill.functions.text import has_author
+from channelmill.functions.times import publish_time
 from channelmill.operators.joins import join_skewed
 
 
+def dated_videos(videos: DataFrame) -> DataFrame:
+    """The videos with a readable publish time, which is added as ``published``."""
+    return videos.withColumn("published", evaluated_once(publish_time("published_at"))).where("published IS NOT NULL")
+
+
+def dated_comments(comments: DataFrame) -> DataFrame:
+    """The comments with a readable publish time, which is added as ``written``."""
+    written = evaluated_once(publish_time("comment_published_date"))
+    return comments.withColumn("written", written).where("written IS NOT NULL")
+
+
 def with_channel(rows: DataFrame, channels: DataFrame, *columns: str) -> DataFrame:
     """Pair rows that have a ``playlist_id`` with the id and ``columns`` of each of its channels."""
     return join_skewed(rows, channels.select("playlist_id", "channel_id", *columns), "playlist_id")

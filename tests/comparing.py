@@ -76,3 +76,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str, ordered: bool =
         expected = result.fetchall()
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
     assert_same_rows(frame, expected, ordered)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run the frame and describe the physical plan that adaptive execution ended up with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
