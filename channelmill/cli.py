@@ -5,6 +5,7 @@ import importlib
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from channelmill.sources.lake_json import export_documents
 from channelmill.sources.table import Table, existing_table, save_result
 from channelmill.sources.warehouse import Warehouse
 from channelmill.streaming import loads, monitors
-from channelmill.streaming.files import Progress
+from channelmill.streaming.files import StreamSettings
 
 QUERY_PACKAGES = ("harvest", "lake", "warehouse", "reports", "analytics", "graph", "learning", "plans")
 
@@ -113,10 +114,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation is str and parameter.default is parameter.empty:
             command.add_argument(f"--{name}", required=True)
-        elif parameter.annotation is Progress:
+        elif parameter.annotation is StreamSettings:
             command.add_argument("--checkpoint", required=True, help="where the stream saves its progress")
             command.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
             command.add_argument("--files-per-batch", type=int)
+            command.add_argument("--partitions", type=int, help="of the stream's state; fixed by its first run")
+            command.add_argument("--json-lines", action="store_true", help="responses land as JSON, not Parquet")
         elif name == "numbers":
             numbers = [report.number for report in REPORTS]
             command.add_argument("--numbers", type=int, nargs="+", choices=numbers, help="default: all")
@@ -156,7 +159,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = options.pop("job")
     spark = SparkSession.getActiveSession() or start_session()
     if "checkpoint" in options:
-        progress = Progress(options.pop("checkpoint"), options.pop("interval"), options.pop("files_per_batch"))
-        job(spark, progress=progress, **options).awaitTermination()
+        settings = StreamSettings(**{field.name: options.pop(field.name) for field in fields(StreamSettings)})
+        job(spark, settings=settings, **options).awaitTermination()
     else:
         job(spark, **options)

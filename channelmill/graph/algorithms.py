@@ -3,7 +3,7 @@
 No adjacency list is ever built, so a node may have any number of edges.
 """
 
-from itertools import count
+from itertools import batched, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ from channelmill.operators.joins import join_skewed
 from channelmill.operators.keyed import union_all
 from channelmill.sources.scratch import Scratch, materialize
 
+# How many PageRank steps run in one job, and how many layers of a search are read side by side.
+_STEPS_PER_JOB = 5
 _MAX_LAYERS = 8
 
 
@@ -22,33 +24,54 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(ends, *edges.drop("source", "target").columns)
 
 
+def _walks(shares: DataFrame, longest: int, scratch: Scratch) -> DataFrame:
+    """For each ``length``, the ``weight`` that arrives at each node if every node sends out 1."""
+    shares = shares.where("source IS NOT NULL AND target IS NOT NULL")
+    arrived = shares.select("source").distinct().withColumn("weight", F.lit(1.0))
+    stored = []
+    for lengths in batched(range(1, longest + 1), _STEPS_PER_JOB):
+        steps = []
+        for length in lengths:
+            passed_on = F.sum(F.col("weight") * F.col("share"))
+            arrived = join_skewed(shares, arrived, "source").groupBy("target").agg(passed_on).toDF("source", "weight")
+            steps.append(arrived.withColumn("length", F.lit(length)))
+        stored.append(scratch.materialize(union_all(steps)))
+        arrived = stored[-1].where(F.col("length") == lengths[-1]).drop("length")
+    return union_all(stored)
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score``, ``links_in`` and ``links_out`` of every ``node``, given distinct edges between them.
 
-    A score is what flows in along edges plus a base that is the same for all nodes. Scores sum to
-    1, so the base is the even share of whatever did not flow: that covers both the random jump and
-    the nodes without outgoing edges. An iteration thus touches only nodes that have edges.
+    Each iteration passes scores along the edges and gives all nodes the same base: the even share
+    of what was not passed on, which covers the random jump and the nodes without outgoing edges.
+    A final score is therefore a sum over walks, each weighted by the base that it set out with.
+    The walks do not depend on the bases, so several steps run in one job and share one shuffle of
+    the edges. The bases follow afterwards from one total per step.
     """
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration.")
     node_count = max(nodes.count(), 1)
     with Scratch(nodes.sparkSession) as scratch:
         edges = scratch.materialize(edges)
         links_out = edges.groupBy("source").agg(F.count("*").alias("links_out"))
         links_in = edges.groupBy(F.col("target").alias("source")).agg(F.count("*").alias("links_in"))
-        shares = scratch.materialize(join_skewed(edges, links_out, "source"))
+        shares = join_skewed(edges, links_out, "source").withColumn("share", damping / F.col("links_out"))
+        walks = _walks(scratch.materialize(shares), iterations, scratch)
 
-        inflows, base = links_in.select("source", F.lit(0.0).alias("inflow")).limit(0), 1 / node_count
+        totals = dict(walks.groupBy("length").sum("weight").collect())
+        bases = [1 / node_count]  # Newest first, so that a walk's length is the index of its base.
         for _ in range(iterations):
-            sent = damping * (base + or_zero("inflow")) / F.col("links_out")
-            received = join_skewed(shares, inflows, "source", "left").groupBy("target").agg(F.sum(sent))
-            inflows, flowed = scratch.measure(received.toDF("source", "inflow"), total=F.sum("inflow"))
-            base = (1 - (flowed["total"] or 0.0)) / node_count
+            passed_on = sum(base * totals.get(length, 0.0) for length, base in enumerate(bases, start=1))
+            bases.insert(0, (1 - passed_on) / node_count)
 
+        inflows = walks.groupBy("source").agg(F.sum(F.col("weight") * F.get(F.lit(bases), "length")).alias("inflow"))
         ranked = (
             nodes.toDF("source")
             .join(links_in, "source", "left")
             .join(links_out, "source", "left")
             .join(inflows, "source", "left")
-            .select("source", or_zero("links_in"), or_zero("links_out"), base + or_zero("inflow"))
+            .select("source", or_zero("links_in"), or_zero("links_out"), bases[0] + or_zero("inflow"))
         )
         return materialize(ranked.toDF("node", "links_in", "links_out", "score"))
 

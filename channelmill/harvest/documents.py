@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill import schemas
-from channelmill.harvest.linking import kept_videos
-from channelmill.operators.joins import join_skewed
 
 
 def _as_fields(fields: Mapping[str, str]) -> list[Column]:
@@ -29,12 +27,22 @@ def _lake_comment(entry: Column) -> Column:
     )
 
 
-def nest_comments(accepted: DataFrame, comment_pages: DataFrame) -> DataFrame:
-    """The ``comments`` of each kept video in reading order. Whole pages are collected, not comments."""
-    listing = ["harvest_id", "video_id"]
-    wanted = join_skewed(comment_pages, kept_videos(accepted).select(*listing), listing, "left_semi")
-    comments = F.flatten(_collect_in_order("page_no", F.transform("entries", _lake_comment)))
-    return wanted.groupBy(*listing).agg(comments.alias("comments"))
+def nest_comments(harvests: DataFrame, comment_pages: DataFrame) -> DataFrame:
+    """Per harvest, a map of ``threads`` from each of its ``video_ids`` to the comments in reading order.
+
+    The join and both aggregates share one shuffle by harvest, and move whole pages, not comments.
+    """
+    same_harvest = F.col("harvest_id") == F.col("wanted_in")
+    wanted = harvests.select(F.col("harvest_id").alias("wanted_in"), "video_ids")
+    return (
+        comment_pages.select("harvest_id", "video_id", "page_no", F.transform("entries", _lake_comment).alias("page"))
+        .repartition("harvest_id")
+        .join(wanted, same_harvest & F.array_contains("video_ids", F.col("video_id")), "left_semi")
+        .groupBy("harvest_id", "video_id")
+        .agg(F.flatten(_collect_in_order("page_no", F.col("page"))).alias("comments"))
+        .groupBy("harvest_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("video_id", "comments"))).alias("threads"))
+    )
 
 
 def nest_documents(accepted: DataFrame, comment_pages: DataFrame) -> DataFrame:
@@ -43,13 +51,15 @@ def nest_documents(accepted: DataFrame, comment_pages: DataFrame) -> DataFrame:
     The lake's format puts a harvest into one row, which must fit into an executor's memory.
     ``channelmill.harvest.snapshots`` takes harvests of any size to the warehouse without nesting.
     """
-    video = F.struct(*_as_fields(schemas.VIDEO_FIELDS), F.coalesce("comments", F.array()).alias("comments"))
-    return (
-        accepted.join(nest_comments(accepted, comment_pages), ["harvest_id", "video_id"], "left")
-        .groupBy("harvest_id")
-        .agg(
-            F.first(F.struct(*_as_fields(schemas.CHANNEL_FIELDS))).alias("channel"),
-            _collect_in_order("video_pos", video).alias("videos"),
-            F.first("harvested_at").alias("harvested_at"),
-        )
+    harvests = accepted.groupBy("harvest_id").agg(
+        F.first(F.struct(*_as_fields(schemas.CHANNEL_FIELDS))).alias("channel"),
+        _collect_in_order("video_pos", F.struct(*_as_fields(schemas.VIDEO_FIELDS))).alias("videos"),
+        F.first("harvested_at").alias("harvested_at"),
     )
+
+    def with_comments(video: Column) -> Column:
+        return video.withField("comments", F.coalesce(F.try_element_at("threads", video["Video_Id"]), F.array()))
+
+    threads = nest_comments(harvests.withColumn("video_ids", F.col("videos.Video_Id")), comment_pages)
+    documents = harvests.join(threads.hint("merge"), "harvest_id", "left")
+    return documents.withColumn("videos", F.transform("videos", with_comments)).drop("threads")

@@ -1,5 +1,8 @@
 """Clustering channels by their subscribers, views and number of videos."""
 
+import math
+from itertools import count
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -9,6 +12,9 @@ from channelmill.learning.models import SEED
 from channelmill.sources.scratch import materialize
 
 AXES = ("subscribers", "views", "total_videos")
+MAX_ITERATIONS = 50
+# Centres have settled once none moves by more than this many standard deviations.
+TOLERANCE = 0.005
 
 Point = list[float]
 
@@ -35,25 +41,27 @@ def _assign(points: DataFrame, centres: list[Point]) -> DataFrame:
     )
 
 
-def _use_every_segment(points: DataFrame, centres: list[Point], segments: int) -> tuple[list[Point], list[Point]]:
+def _settle(points: DataFrame, centres: list[Point], segments: int) -> tuple[list[Point], list[Point]]:
     """Centres that each attract a point, as many as wanted or as there are points, and their clusters' means.
 
-    K-means can end with fewer, mostly when many channels are alike. The point that lies farthest
-    from its centre then becomes a further centre.
+    Usually one pass confirms the centres. K-means can end with too few, mostly when many channels
+    are alike; the point farthest from its centre then becomes another, and the centres move on.
     """
-    while True:
-        clusters = (
+    for passes in count(1):
+        clusters = sorted(
             _assign(points, centres)
             .groupBy("nearest")
             .agg(F.array(*map(F.avg, AXES)).alias("mean"), F.max(F.struct("gap", F.array(*AXES))).alias("outlier"))
             .collect()
         )
-        clusters.sort()
-        centres = [centres[cluster.nearest] for cluster in clusters]
+        centres, means = [centres[cluster.nearest] for cluster in clusters], [cluster.mean for cluster in clusters]
         gap, outlier = max(cluster.outlier for cluster in clusters)
-        if len(centres) == segments or gap == 0:
-            return centres, [cluster.mean for cluster in clusters]
-        centres.append(outlier)
+        if len(centres) < segments and gap > 0:
+            centres.append(outlier)
+        elif passes < MAX_ITERATIONS and max(map(math.dist, centres, means)) > 2 * TOLERANCE:
+            centres = means
+        else:
+            return centres, means
 
 
 def segment_channels(channels: DataFrame, segments: int = 5) -> DataFrame:
@@ -62,8 +70,8 @@ def segment_channels(channels: DataFrame, segments: int = 5) -> DataFrame:
     if points.isEmpty():
         return points.select("channel_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
-    model = KMeans(k=segments, seed=SEED, maxIter=50, tol=0.005).fit(vectors)
-    centres, means = _use_every_segment(points, [centre.tolist() for centre in model.clusterCenters()], segments)
+    model = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
+    centres, means = _settle(points, [centre.tolist() for centre in model.clusterCenters()], segments)
     numbers = F.lit([sorted(means).index(mean) for mean in means])
     nearest = F.col("nearest")
     return _assign(points, centres).select(

@@ -24,6 +24,8 @@ LEADING_WORDS = 8
 TOPICAL_SPREAD = 0.75
 # Clusters whose centres have at least this cosine are one topic.
 SAME_TOPIC_COSINE = 0.55
+# A cluster with less than this share of the pools joins the nearest topic.
+SMALLEST_TOPIC = 0.005
 # The log odds that a video's own words must beat to leave the topic of its playlist.
 PLAYLIST_PRIOR = 6.0
 
@@ -57,7 +59,7 @@ def _merged_topics(centres: list[np.ndarray], sizes: list[int]) -> list[int]:
     topic_of, leaders = [0] * len(centres), []
     for cluster in sorted(np.flatnonzero(sizes), key=lambda index: -sizes[index]):
         cosines = [centres[cluster] @ centres[leader] for leader in leaders]
-        if cosines and max(cosines) >= SAME_TOPIC_COSINE:
+        if cosines and (max(cosines) >= SAME_TOPIC_COSINE or sizes[cluster] < SMALLEST_TOPIC * sum(sizes)):
             topic_of[cluster] = int(np.argmax(cosines))
         else:
             topic_of[cluster] = len(leaders)

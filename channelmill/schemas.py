@@ -189,11 +189,15 @@ COMMENTS = TableSpec(
 
 # Parents first: the order in which a load commits them.
 WAREHOUSE = (CHANNELS, PLAYLISTS, VIDEOS, COMMENTS)
+# The tables that are filled from lake documents. Playlists derive from the channel table.
+UNNESTED = (CHANNELS, VIDEOS, COMMENTS)
 
 QUARANTINE = record(
     table_name=TEXT, harvest_id=LONG, video_pos=INT, comment_pos=INT, row_key=TEXT, reason=TEXT, snapshot=TEXT
 )
 
+MIGRATED_HARVESTS = record(harvest_id=LONG)
+
 COMMENT_LABELS = record(comment_id=TEXT, is_spam=FLAG)
 
 LEADERBOARD = record(comment_month=DATE, place=INT, video_id=TEXT, video_name=TEXT, comment_count=LONG)

@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 # No result depends on these settings. Joins on hot keys rely on the first two to stay balanced.
+# The code cache and the shared class loader let iterations and restarted streams reuse compiled code.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -27,6 +27,10 @@ class Warehouse:
     def quarantine(self) -> Table:
         return Table(self.spark, f"{self.location}/quarantine", schemas.QUARANTINE)
 
+    def migrated_harvests(self) -> Table:
+        """The harvests whose documents have reached all four tables."""
+        return Table(self.spark, f"{self.location}/migrated_harvests", schemas.MIGRATED_HARVESTS)
+
     def read(self) -> Stored:
         return Stored(*(self.table(spec).read() for spec in schemas.WAREHOUSE))
 

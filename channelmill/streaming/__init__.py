@@ -1,4 +1,4 @@
-"""Structured Streaming jobs that follow folders of Parquet files as they land.
+"""Structured Streaming jobs that follow folders as files land in them.
 
 Responses can land days late and must still count, so no job uses a watermark. Each one saves its
 progress in a ``checkpoint`` folder, and a batch that is replayed after a stop changes nothing.

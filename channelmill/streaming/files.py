@@ -2,54 +2,79 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from channelmill import schemas
 from channelmill.operators.keyed import union_all
+from channelmill.sources.landing import parse_envelopes
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
-class Progress:
-    """Where a stream saves its progress and how fast it goes.
+class StreamSettings:
+    """Where a stream saves its progress, what it reads and how fast it goes.
 
     Without an ``interval`` (such as ``"1 minute"``) the stream takes what has landed and stops.
+    ``partitions`` overrides the session's number of shuffle partitions for this stream. A stream
+    with state keeps the number that it first ran with, and writes a file per partition and batch.
+    With ``json_lines``, responses are read as the fetcher lands them instead of from Parquet.
+    Damaged lines are then passed over; the ingestion job is the one that quarantines them.
     """
 
     checkpoint: str
     interval: str | None = None
     files_per_batch: int | None = None
+    partitions: int | None = None
+    json_lines: bool = False
 
 
-def read_folder(spark: SparkSession, folder: str, schema: StructType, progress: Progress) -> DataFrame:
-    """The rows of the Parquet files under a folder, oldest file first, as they land."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if progress.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", progress.files_per_batch)
+def _reader(spark: SparkSession, settings: StreamSettings) -> DataStreamReader:
     # By default a file dated a week before the newest one would be passed over without a word.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", settings.files_per_batch) if settings.files_per_batch else reader
+
+
+def read_folder(spark: SparkSession, folder: str, schema: StructType, settings: StreamSettings) -> DataFrame:
+    """The rows of the Parquet files under a folder, oldest file first, as they land."""
+    return _reader(spark, settings).schema(schema).parquet(folder)
 
 
 def read_responses(
-    spark: SparkSession, landing: str, progress: Progress, kinds: Iterable[str] = schemas.RESPONSE_KINDS
+    spark: SparkSession, landing: str, settings: StreamSettings, kinds: Iterable[str] = schemas.RESPONSE_KINDS
 ) -> DataFrame:
     """The responses in ``<landing>/<kind>`` as one stream, each with its ``kind``."""
-    return union_all(
-        read_folder(spark, f"{landing}/{kind}", schemas.RESPONSE, progress).withColumn("kind", F.lit(kind))
-        for kind in kinds
-    )
+
+    def read(folder: str) -> DataFrame:
+        if not settings.json_lines:
+            return read_folder(spark, folder, schemas.RESPONSE, settings)
+        lines = _reader(spark, settings).text(folder).toDF("line")
+        return parse_envelopes(lines).where("NOT damaged").select(*schemas.RESPONSE.names)
+
+    return union_all(read(f"{landing}/{kind}").withColumn("kind", F.lit(kind)) for kind in kinds)
 
 
-def for_each_batch(stream: DataFrame, progress: Progress, handle: Callable[[DataFrame], None]) -> StreamingQuery:
+def for_each_batch(stream: DataFrame, settings: StreamSettings, handle: Callable[[DataFrame], None]) -> StreamingQuery:
     """Start the stream. ``handle`` gets each batch's rows or, after an aggregate, the changed groups."""
-    trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    return (
+    trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
+    writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", progress.checkpoint)
+        .option("checkpointLocation", settings.checkpoint)
         .trigger(**trigger)
         .foreachBatch(lambda batch, _: handle(batch))
-        .start()
     )
+    # A stream copies the session's settings as it starts, so the session gets its own back at once.
+    session = stream.sparkSession.conf
+    with _STARTING:
+        usual = session.get(_PARTITIONS)
+        session.set(_PARTITIONS, settings.partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            session.set(_PARTITIONS, usual)

@@ -18,21 +18,21 @@ from channelmill.sources.dataset import Dataset, Responses
 from channelmill.sources.scratch import Scratch
 from channelmill.sources.table import Table
 from channelmill.sources.warehouse import Warehouse
-from channelmill.streaming.files import Progress, for_each_batch, read_folder, read_responses
+from channelmill.streaming.files import StreamSettings, for_each_batch, read_folder, read_responses
 
 
-def build_lake(spark: SparkSession, landing: str, lake: str, progress: Progress) -> StreamingQuery:
+def build_lake(spark: SparkSession, landing: str, lake: str, settings: StreamSettings) -> StreamingQuery:
     """Keep one current document per accepted harvest in ``lake``, whatever order responses land in.
 
     A late row can complete a harvest, change its document or spoil it. So responses are kept in a
     table beside the checkpoint, and each batch judges the harvests that it touches anew from all
     their rows. Other harvests and their documents are not read or rewritten.
     """
-    stream = read_responses(spark, landing, progress)
+    stream = read_responses(spark, landing, settings)
     Table(spark, lake, schemas.LAKE).create()
 
     def rebuild_touched(batch: DataFrame) -> None:
-        received = Table(spark, f"{progress.checkpoint}/received", stream.schema)
+        received = Table(spark, f"{settings.checkpoint}/received", stream.schema)
         with Scratch(spark) as scratch:
             harvests = received.append(batch).select("harvest_id").distinct()
             touched, span = scratch.measure(harvests, low=F.min("harvest_id"), high=F.max("harvest_id"))
@@ -44,10 +44,10 @@ def build_lake(spark: SparkSession, landing: str, lake: str, progress: Progress)
             documents = touched.join(nest_documents(accepted_harvests(linked), pages), "harvest_id", "left")
             Table(spark, lake, schemas.LAKE).upsert(documents, ["harvest_id"], delete_if=F.col("channel").isNull())
 
-    return for_each_batch(stream, progress, rebuild_touched)
+    return for_each_batch(stream, settings, rebuild_touched)
 
 
-def migrate_lake(spark: SparkSession, documents: str, warehouse: str, progress: Progress) -> StreamingQuery:
+def migrate_lake(spark: SparkSession, documents: str, warehouse: str, settings: StreamSettings) -> StreamingQuery:
     """Load lake documents into the warehouse as their files land in the folder ``documents``."""
     target = Warehouse(spark, warehouse)
     target.create()
@@ -57,13 +57,15 @@ def migrate_lake(spark: SparkSession, documents: str, warehouse: str, progress:
         with Scratch(spark) as scratch:
             load_snapshots(unnest(scratch.materialize(batch)), target)
 
-    return for_each_batch(read_folder(spark, documents, schemas.LAKE, progress), progress, load)
+    return for_each_batch(read_folder(spark, documents, schemas.LAKE, settings), settings, load)
 
 
-def new_comments(spark: SparkSession, landing: str, warehouse: str, output: str, progress: Progress) -> StreamingQuery:
+def new_comments(
+    spark: SparkSession, landing: str, warehouse: str, output: str, settings: StreamSettings
+) -> StreamingQuery:
     """Append each comment that the warehouse lacks to the table ``output``, once, as its page lands."""
     spec = schemas.COMMENTS
-    pages = good_rows(read_responses(spark, landing, progress, ["comment"]), schemas.COMMENT_BODY)
+    pages = good_rows(read_responses(spark, landing, settings, ["comment"]), schemas.COMMENT_BODY)
     sightings = pages.select(
         F.col("request_key").alias("video_id"),
         "fetched_at",
@@ -78,4 +80,4 @@ def new_comments(spark: SparkSession, landing: str, warehouse: str, output: str,
             earliest = scratch.materialize(first_per_key(batch, [spec.key], ["fetched_at", "video_id"]))
             emitted.append(without_stored(earliest.select(*spec.columns), known, spec.key))
 
-    return for_each_batch(sightings, progress, append_unseen)
+    return for_each_batch(sightings, settings, append_unseen)

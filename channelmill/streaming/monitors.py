@@ -16,18 +16,18 @@ from channelmill.operators.ranking import top_per_group
 from channelmill.sources.dataset import Dataset
 from channelmill.sources.scratch import Scratch
 from channelmill.sources.table import Table
-from channelmill.streaming.files import Progress, for_each_batch, read_folder, read_responses
+from channelmill.streaming.files import StreamSettings, for_each_batch, read_folder, read_responses
 from channelmill.warehouse.relations import dated_comments
 
 
-def _keep_current(figures: DataFrame, key: Sequence[str], output: str, progress: Progress) -> StreamingQuery:
+def _keep_current(figures: DataFrame, key: Sequence[str], output: str, settings: StreamSettings) -> StreamingQuery:
     """Upsert changed figures into a table. They are totals, not increments, so a replay does no harm."""
     spark = figures.sparkSession
     Table(spark, output, figures.schema).create()
-    return for_each_batch(figures, progress, lambda changed: Table(spark, output).upsert(changed, key))
+    return for_each_batch(figures, settings, lambda changed: Table(spark, output).upsert(changed, key))
 
 
-def latest_video_stats(spark: SparkSession, landing: str, output: str, progress: Progress) -> StreamingQuery:
+def latest_video_stats(spark: SparkSession, landing: str, output: str, settings: StreamSettings) -> StreamingQuery:
     """Keep each video's newest counters and availability. A late, older response overwrites nothing."""
     counters = video_counters()
     # Structs compare field by field, so the greatest one belongs to the newest response.
@@ -42,19 +42,19 @@ def latest_video_stats(spark: SparkSession, landing: str, output: str, progress:
         ),
     )
     newest = (
-        good_rows(read_responses(spark, landing, progress, ["video"]), schemas.VIDEO_BODY)
+        good_rows(read_responses(spark, landing, settings, ["video"]), schemas.VIDEO_BODY)
         .groupBy(F.col("request_key").alias("video_id"))
         .agg(F.max(reading).alias("reading"))
         .select("video_id", "reading.*")
         .select("video_id", "harvest_id", "fetched_at", "available", "view_count", "like_count", "comment_count")
     )
-    return _keep_current(newest, ["video_id"], output, progress)
+    return _keep_current(newest, ["video_id"], output, settings)
 
 
-def call_health(spark: SparkSession, landing: str, output: str, progress: Progress) -> StreamingQuery:
+def call_health(spark: SparkSession, landing: str, output: str, settings: StreamSettings) -> StreamingQuery:
     """Keep the attempts and failures of each kind of call per hour. A repeated row counts once."""
     hourly = (
-        read_responses(spark, landing, progress)
+        read_responses(spark, landing, settings)
         .select("kind", *CALL, "fetched_at", "error")
         .dropDuplicates(["kind", *CALL, "fetched_at"])
         .groupBy("kind", floor_time(F.col("fetched_at"), HOUR).alias("hour_start"))
@@ -65,11 +65,11 @@ def call_health(spark: SparkSession, landing: str, output: str, progress: Progre
         )
         .withColumn("failure_rate", F.col("failures") / F.col("attempts"))
     )
-    return _keep_current(hourly, ["kind", "hour_start"], output, progress)
+    return _keep_current(hourly, ["kind", "hour_start"], output, settings)
 
 
 def link_video_responses(
-    spark: SparkSession, landing: str, output: str, progress: Progress, wait_minutes: int = 10
+    spark: SparkSession, landing: str, output: str, settings: StreamSettings, wait_minutes: int = 10
 ) -> StreamingQuery:
     """Keep each listed video with the first detail response that followed within the wait, or null.
 
@@ -79,8 +79,8 @@ def link_video_responses(
     """
     wait = wait_minutes * MINUTE
     span = micros(floor_time(F.col("fetched_at"), wait))
-    playlists = first_pages(read_responses(spark, landing, progress, ["playlist"]))
-    videos = first_pages(read_responses(spark, landing, progress, ["video"]))
+    playlists = first_pages(read_responses(spark, landing, settings, ["playlist"]))
+    videos = first_pages(read_responses(spark, landing, settings, ["video"]))
     listings = good_rows(playlists, schemas.PLAYLIST_BODY).select(
         "harvest_id",
         F.explode(F.array_compact(listed_video_ids())).alias("video_id"),
@@ -101,11 +101,11 @@ def link_video_responses(
         .withColumn("listed_at", F.explode("listings"))
         .select("harvest_id", "video_id", "listed_at", F.array_min(in_time).alias("answered_at"))
     )
-    return _keep_current(links, ["harvest_id", "video_id", "listed_at"], output, progress)
+    return _keep_current(links, ["harvest_id", "video_id", "listed_at"], output, settings)
 
 
 def top_commented(
-    spark: SparkSession, comments: str, warehouse: str, output: str, progress: Progress, count: int = 10
+    spark: SparkSession, comments: str, warehouse: str, output: str, settings: StreamSettings, count: int = 10
 ) -> StreamingQuery:
     """Keep a leaderboard of each month's most commented stored videos as comment files land.
 
@@ -113,7 +113,7 @@ def top_commented(
     new board is therefore the best of the old board and the changed counts.
     """
     counts = (
-        dated_comments(read_folder(spark, comments, schemas.COMMENTS.schema, progress))
+        dated_comments(read_folder(spark, comments, schemas.COMMENTS.schema, settings))
         .groupBy(month_of(F.col("written")).alias("comment_month"), "video_id")
         .agg(F.count("*").alias("comment_count"))
     )
@@ -128,4 +128,4 @@ def top_commented(
             leaders = top_per_group(current, ["comment_month"], [F.desc("comment_count"), "video_id"], count)
             board.replace(leaders.select(*schemas.LEADERBOARD.names))
 
-    return for_each_batch(counts, progress, refresh)
+    return for_each_batch(counts, settings, refresh)

@@ -1,12 +1,15 @@
-"""Checks on the warehouse: links that do not hold, and how much of each channel is stored."""
+"""Checks on the warehouse: links that do not hold, rows lost to the quarantine, and how much of each channel is stored."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelmill import schemas
 from channelmill.functions.numbers import or_zero, ratio
+from channelmill.lake.snapshots import LAKE_ORDER, Snapshots
 from channelmill.operators.joins import join_skewed
 from channelmill.operators.keyed import union_all
 from channelmill.sources.dataset import Stored
+from channelmill.warehouse.loading import set_aside, usable_rows
 from channelmill.warehouse.relations import with_comments_held
 
 
@@ -41,6 +44,24 @@ def broken_links(stored: Stored) -> DataFrame:
     )
 
 
+def quarantine_losses(snapshots: Snapshots, stored: Stored) -> DataFrame:
+    """Each snapshot that a load sets aside, and whether that makes the warehouse lose a row.
+
+    It is ``lost`` unless its id is stored already or comes with another, usable snapshot.
+    """
+    row = ["table_name", "row_key"]
+    kept = union_all(
+        rows.select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_key"), F.lit(False).alias("lost"))
+        for spec in schemas.UNNESTED
+        for rows in (getattr(stored, spec.name), usable_rows(getattr(snapshots, spec.name), spec))
+        # Without counters, only snapshots that have no id at all are set aside.
+        if spec.counters
+    )
+    return join_skewed(set_aside(snapshots), kept.distinct(), row, "left").select(
+        *row, *LAKE_ORDER, "reason", F.col("lost").isNull().alias("lost")
+    )
+
+
 def coverage(channels: DataFrame, videos: DataFrame, comments: DataFrame) -> DataFrame:
     """Each channel's stored videos and comments against the totals that the platform reports."""
     measures = {

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from channelmill.lake.snapshots import unnest
 from channelmill.sources.dataset import Dataset
 from channelmill.sources.table import save_result
 from channelmill.warehouse import auditing, nesting
@@ -12,6 +13,12 @@ def warehouse_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return auditing.broken_links(Dataset(spark, folder).stored)
 
 
+def quarantined_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshots that a migration sets aside, and whether their id is in the warehouse all the same."""
+    data = Dataset(spark, folder)
+    return auditing.quarantine_losses(unnest(data.lake), data.stored)
+
+
 def harvest_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's stored videos and comments against the totals that the platform reports."""
     data = Dataset(spark, folder)

@@ -1,5 +1,9 @@
 """The warehouse checks and export stated in DuckDB SQL. The tests compare the Spark jobs with these."""
 
+from channelmill.functions.sql import no_bad_counter
+from channelmill.lake.sql import SNAPSHOTS
+from channelmill.schemas import UNNESTED
+
 BROKEN_LINKS = """
 SELECT 'channel_without_playlist' AS problem, channel_id AS row_key, playlist_id AS ref_key
 FROM stored_channels ANTI JOIN stored_playlists USING (playlist_id)
@@ -18,6 +22,23 @@ UNION ALL
 SELECT 'comment_without_video', comment_id, video_id FROM stored_comments ANTI JOIN stored_videos USING (video_id)
 """
 
+_JUDGED_SNAPSHOTS = " UNION ALL BY NAME ".join(
+    f"""
+    SELECT '{spec.name}' AS table_name, {spec.key} AS row_key, *,
+           row_key IS NOT NULL AND {no_bad_counter(*spec.counters) or "true"} AS usable,
+           {spec.key} IN (SELECT {spec.key} FROM stored_{spec.name}) AS is_stored
+    FROM lake_{spec.name}"""
+    for spec in UNNESTED
+)
+
+QUARANTINE_LOSSES = f"""
+WITH {SNAPSHOTS}
+SELECT table_name, row_key, harvest_id, video_pos, comment_pos,
+       if(row_key IS NULL, 'missing_id', 'bad_counter') AS reason,
+       (bool_or(usable OR is_stored) OVER (PARTITION BY table_name, row_key)) IS NOT TRUE AS lost
+FROM ({_JUDGED_SNAPSHOTS}) QUALIFY NOT usable
+"""
+
 COUNTED_VIDEOS = """
 counted_videos AS (
     SELECT *, (SELECT count(*) FROM stored_comments m WHERE m.video_id = v.video_id) AS held FROM stored_videos v

@@ -145,6 +145,14 @@ def test_unusable_snapshots_are_quarantined_once_and_their_children_still_load(s
     assert rows_of(loaded.read().comments.select("comment_id")) == [("c1",)]
 
 
+def test_a_later_run_takes_late_documents_but_brings_no_deleted_row_back(spark, tmp_path):
+    loaded = migrated(spark, tmp_path, [LAKE[1], LAKE[3]])
+    videos = loaded.table(schemas.VIDEOS)
+    videos.replace(videos.read().where("video_id != 'v3'"))
+    migration.migrate(spark, samples.write_file(tmp_path / "grown.parquet", schemas.LAKE, LAKE), loaded.location)
+    assert {row.video_id for row in loaded.read().videos.collect()} == {"v1", "v2", "v4", "v5", "v6"}
+
+
 def test_a_stopped_migration_shows_only_committed_tables_and_a_rerun_finishes_it(spark, warehouse, tmp_path):
     def stop(table: str) -> None:
         raise Stopped(table)

@@ -1,16 +1,17 @@
 """Streams fed by hand: late and repeated rows, restarts, and batches that are replayed after a crash."""
 
-from datetime import date, timedelta
+import json
+from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
 
 import pytest
 
-from channelmill import schemas
+from channelmill import cli, schemas
 from channelmill.sources.table import Table
 from channelmill.sources.warehouse import Warehouse
 from channelmill.streaming import loads, monitors
-from channelmill.streaming.files import Progress
+from channelmill.streaming.files import StreamSettings
 from tests import samples
 from tests.comparing import assert_same_rows
 from tests.samples import START, attempt, comment_item, document, harvest, lake_video, page, playlist_item, video_item
@@ -22,7 +23,7 @@ class Feed:
     def __init__(self, spark, root: Path):
         self.spark, self.root, self.files = spark, root, count()
         self.landing, self.output = str(root / "landing"), str(root / "output")
-        self.progress = Progress(str(root / "checkpoint"))
+        self.settings = StreamSettings(str(root / "checkpoint"))
         for kind in schemas.RESPONSE_KINDS:
             (root / "landing" / kind).mkdir(parents=True)
 
@@ -32,7 +33,7 @@ class Feed:
             samples.write_file(folder / f"{next(self.files)}.parquet", schema, rows)
 
     def run(self, job, *locations: str) -> None:
-        job(self.spark, self.landing, *locations, self.output, self.progress).awaitTermination()
+        job(self.spark, self.landing, *locations, self.output, self.settings).awaitTermination()
 
     def crash(self, job, *locations: str) -> None:
         """Run a batch whose rows reach the output but whose completion is never recorded."""
@@ -120,6 +121,16 @@ def test_call_health_counts_late_rows_in_their_hour_and_repeats_once(feed):
     assert_same_rows(feed.result(), expected)
 
 
+def test_a_stream_can_follow_the_fetchers_json_lines(feed):
+    line = json.dumps(attempt(1, "v1", page(video_item(viewCount=9))), default=datetime.isoformat)
+    # The cut-off line is made up for the test.
+    Path(feed.landing, "video", "landed.jsonl").write_text(f"{line[:20]}\n{line}")
+    locations = ["--landing", feed.landing, "--output", feed.output, "--checkpoint", feed.settings.checkpoint]
+    cli.main(["stream-video-stats", *locations, "--json-lines", "--partitions", "1"])
+    assert_same_rows(feed.result(), [("v1", 1, START, True, 9, 0, 0)])
+    assert feed.spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_listings_and_details_meet_whichever_lands_first(feed):
     listing = attempt(1, "UUa", page(*map(playlist_item, ["early", "edge", "slow", "before", None])), second=300)
     feed.land(video=[attempt(1, "early", page(), second=300), attempt(1, "before", page(), second=299)])
@@ -135,8 +146,8 @@ def test_listings_and_details_meet_whichever_lands_first(feed):
 def test_a_video_returns_to_the_leaderboard_with_its_full_count(spark, feed, tmp_path):
     videos = [{"video_id": "a", "video_name": "A"}, {"video_id": "b"}]
     warehouse = samples.write_folder(tmp_path / "warehouse", stored_videos=videos)
-    progress = Progress(feed.progress.checkpoint, interval="0 seconds")
-    stream = monitors.top_commented(spark, feed.landing, warehouse, feed.output, progress, count=1)
+    settings = StreamSettings(feed.settings.checkpoint, interval="0 seconds")
+    stream = monitors.top_commented(spark, feed.landing, warehouse, feed.output, settings, count=1)
     try:
         for video_ids, leader in [("aabxxx", ("a", "A", 2)), ("bb", ("b", None, 3)), ("a", ("a", "A", 3))]:
             comments = [{"video_id": one, "comment_published_date": samples.PUBLISHED} for one in video_ids]
