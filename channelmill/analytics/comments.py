@@ -24,25 +24,26 @@ def comment_bursts(comments: DataFrame, quiet_minutes: int = 30) -> DataFrame:
     timed = dated_comments(comments.where("video_id IS NOT NULL")).select(
         "video_id", "written", author().alias("author"), floor_time(F.col("written"), quiet).alias("cell")
     )
-    timeline = Window.partitionBy("video_id").orderBy("cell")
+    timeline, burst = Window.partitionBy("video_id").orderBy("cell"), Window.partitionBy("video_id", "burst")
     gap = micros(F.col("first")) - micros(F.lag("last").over(timeline))
-    cells = (
+    figures = {
+        "burst_start": F.min("first").over(burst),
+        "burst_end": F.max("last").over(burst),
+        "comment_count": F.sum("comments").over(burst),
+    }
+    busy_cells = (
         timed.groupBy("video_id", "cell")
-        .agg(F.min("written").alias("first"), F.max("written").alias("last"))
+        .agg(F.min("written").alias("first"), F.max("written").alias("last"), F.count("*").alias("comments"))
         .withColumn("opens", gap > quiet)
-        .select("video_id", "cell", F.count_if("opens").over(timeline).alias("burst"))
+        .withColumn("burst", F.count_if("opens").over(timeline))
+        .withColumns(figures)
+        .where(F.col("comment_count") >= 2)
     )
-    bursts = (
-        join_skewed(timed, cells, ["video_id", "cell"])
-        .groupBy("video_id", "burst")
-        .agg(
-            F.min("written").alias("burst_start"),
-            F.max("written").alias("burst_end"),
-            F.count("*").alias("comment_count"),
-            F.count_distinct("author").alias("author_count"),
-        )
+    return (
+        join_skewed(timed, busy_cells, ["video_id", "cell"])
+        .groupBy("video_id", *figures)
+        .agg(F.count_distinct("author").alias("author_count"))
     )
-    return bursts.where(F.col("comment_count") >= 2).drop("burst")
 
 
 def daily_trend(channels: DataFrame, videos: DataFrame, comments: DataFrame) -> DataFrame:

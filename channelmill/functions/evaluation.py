@@ -13,6 +13,12 @@ def all_present(values: Iterable[Column]) -> Column:
     return reduce(and_, (value.isNotNull() for value in values))
 
 
+def collect_in_order(position: str, value: Column) -> Column:
+    """An aggregate: the group's values by ascending position, leaving out rows that have none."""
+    placed = F.when(F.col(position).isNotNull(), F.struct(position, value.alias("value")))
+    return F.sort_array(F.collect_list(placed))["value"]
+
+
 def evaluated_once(value: Column) -> Column:
     """The value as a column that later filters and projections read instead of recomputing.
 

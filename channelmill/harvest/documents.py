@@ -6,18 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill import schemas
+from channelmill.functions.evaluation import collect_in_order
 
 
 def _as_fields(fields: Mapping[str, str]) -> list[Column]:
     return [F.col(column).alias(field) for column, field in fields.items()]
 
 
-def _collect_in_order(position: str, value: Column) -> Column:
-    """A group's values by ascending position, leaving out rows that have none."""
-    placed = F.when(F.col(position).isNotNull(), F.struct(position, value.alias("value")))
-    return F.sort_array(F.collect_list(placed))["value"]
-
-
 def _lake_comment(entry: Column) -> Column:
     return F.struct(
         *(
@@ -39,7 +34,7 @@ def nest_comments(harvests: DataFrame, comment_pages: DataFrame) -> DataFrame:
         .repartition("harvest_id")
         .join(wanted, same_harvest & F.array_contains("video_ids", F.col("video_id")), "left_semi")
         .groupBy("harvest_id", "video_id")
-        .agg(F.flatten(_collect_in_order("page_no", F.col("page"))).alias("comments"))
+        .agg(F.flatten(collect_in_order("page_no", F.col("page"))).alias("comments"))
         .groupBy("harvest_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("video_id", "comments"))).alias("threads"))
     )
@@ -53,7 +48,7 @@ def nest_documents(accepted: DataFrame, comment_pages: DataFrame) -> DataFrame:
     """
     harvests = accepted.groupBy("harvest_id").agg(
         F.first(F.struct(*_as_fields(schemas.CHANNEL_FIELDS))).alias("channel"),
-        _collect_in_order("video_pos", F.struct(*_as_fields(schemas.VIDEO_FIELDS))).alias("videos"),
+        collect_in_order("video_pos", F.struct(*_as_fields(schemas.VIDEO_FIELDS))).alias("videos"),
         F.first("harvested_at").alias("harvested_at"),
     )
 

@@ -17,6 +17,7 @@ from channelmill.operators.joins import join_skewed
 from channelmill.operators.keyed import first_per_key
 from channelmill.operators.ordered import SlicedGroups, as_of_join
 from channelmill.operators.ranking import top_overall, top_per_group
+from channelmill.sources.scratch import materialize
 
 
 def _harvests_by_channel(lake: DataFrame, state: Column) -> SlicedGroups:
@@ -132,7 +133,7 @@ def comment_edits(lake: DataFrame, comments: DataFrame) -> DataFrame:
         .where("comment_id IS NOT NULL AND comment_text IS NOT NULL")
     )
     texts_differ = (F.min("comment_text") != F.max("comment_text")).alias("edited")
-    edited = sightings.groupBy("comment_id").agg(texts_differ).where("edited").select("comment_id")
+    edited = materialize(sightings.groupBy("comment_id").agg(texts_differ).where("edited").select("comment_id"))
     trails = join_skewed(sightings, edited, "comment_id", "left_semi").distinct()
 
     steps = SlicedGroups.by_range(trails, ["comment_id"], LAKE_ORDER)

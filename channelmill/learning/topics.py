@@ -1,10 +1,12 @@
 """Topics of videos, learned from their titles and descriptions in any language.
 
-One video has too few words to cluster well. So the words of each playlist are pooled, the pools are
-clustered by cosine k-means, and a naive Bayes model learned from those clusters judges every video.
+One video has too few words to cluster well. So the words of each playlist are pooled and the pools are
+clustered by cosine k-means. A naive Bayes model learned from those clusters then weighs each video's
+own words, with the topics of the other videos in its playlist as the prior.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.functions.evaluation import evaluated_once
+from channelmill.functions.numbers import or_zero
 from channelmill.functions.text import words
 from channelmill.learning.models import SEED
 from channelmill.operators.joins import join_skewed
@@ -26,8 +29,8 @@ TOPICAL_SPREAD = 0.75
 SAME_TOPIC_COSINE = 0.55
 # A cluster with less than this share of the pools joins the nearest topic.
 SMALLEST_TOPIC = 0.005
-# The log odds that a video's own words must beat to leave the topic of its playlist.
-PLAYLIST_PRIOR = 6.0
+# Every topic starts with this many votes in every playlist, so that a video can be the first of its kind.
+SPARE_VOTES = 0.02
 
 _URL = r"(?i)https?://\S+"
 
@@ -67,9 +70,13 @@ def _merged_topics(centres: list[np.ndarray], sizes: list[int]) -> list[int]:
     return topic_of
 
 
-def _pool_topics(uses: DataFrame, counter: CountVectorizerModel, topics: int, scratch: Scratch) -> DataFrame:
-    """The ``pool_topic`` of each pool with a known word. The vocabulary bounds a pool's word list."""
-    vocabulary = uses.sparkSession.createDataFrame(np.array(counter.vocabulary, dtype=str), ["word"])
+def _learn_topics(uses: DataFrame, counter: CountVectorizerModel, topics: int, scratch: Scratch) -> NaiveBayesModel:
+    """A word distribution for each cluster of pools.
+
+    Counts are damped by a logarithm. That and the vocabulary bound a pool's word list, and keep a
+    huge playlist from outweighing the others.
+    """
+    vocabulary = uses.sparkSession.createDataFrame(pa.table({"word": counter.vocabulary}))
     damped = F.array_repeat("word", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
     pools = (
         uses.join(F.broadcast(vocabulary), "word", "left_semi")
@@ -77,9 +84,9 @@ def _pool_topics(uses: DataFrame, counter: CountVectorizerModel, topics: int, sc
         .agg(F.flatten(F.collect_list(damped)).alias("words"))
     )
     vectors = scratch.materialize(counter.transform(pools).drop("words").sortWithinPartitions("pool"))
-    model = KMeans(k=topics, distanceMeasure="cosine", seed=SEED, maxIter=15).fit(vectors)
-    topic_of = F.lit(_merged_topics(model.clusterCenters(), model.summary.clusterSizes))
-    return model.transform(vectors).select("pool", topic_of[F.col("prediction")].alias("pool_topic"))
+    clusters = KMeans(k=topics, distanceMeasure="cosine", seed=SEED, maxIter=15, predictionCol="cluster").fit(vectors)
+    topic_of = F.lit(_merged_topics(clusters.clusterCenters(), clusters.summary.clusterSizes))
+    return NaiveBayes(smoothing=0.5).fit(clusters.transform(vectors).withColumn("label", F.get(topic_of, "cluster")))
 
 
 def _leading_words(model: NaiveBayesModel, vocabulary: list[str]) -> list[str]:
@@ -89,20 +96,33 @@ def _leading_words(model: NaiveBayesModel, vocabulary: list[str]) -> list[str]:
     return [" ".join(vocabulary[index] for index in np.argsort(-row, kind="stable")[:LEADING_WORDS]) for row in telling]
 
 
-def _best_topics(model: NaiveBayesModel, described: DataFrame) -> DataFrame:
-    """Each video's likeliest ``topic`` and its probability, given its words and its pool's topic."""
+def _evidence(model: NaiveBayesModel, described: DataFrame) -> DataFrame:
+    """The log likelihood of each video's words under each topic; null if it has no known word."""
+    raw = vector_to_array(F.col("rawPrediction"))
+    likelihoods = F.zip_with(raw, F.lit(model.pi.toArray().tolist()), lambda score, prior: score - prior)
+    scored = model.transform(described).withColumn("evidence", evaluated_once(likelihoods))
+    return scored.select("video_id", "pool", F.when(F.col("evidence")[0] < 0, F.col("evidence")).alias("evidence"))
+
+
+def _best_topics(videos: DataFrame, topics: int) -> DataFrame:
+    """Each video's likeliest ``topic`` and its probability, given its ``evidence`` and its pool's votes."""
+    votes = (
+        videos.dropna(subset=["evidence"])
+        .groupBy("pool", (F.array_position("evidence", F.array_max("evidence")) - 1).cast("int").alias("topic"))
+        .count()
+        .groupBy("pool")
+        .agg(F.map_from_entries(F.collect_list(F.struct("topic", "count"))).alias("votes"))
+    )
 
-    def with_prior(evidence: Column, topic: Column) -> Column:
-        prior = F.when(topic == F.col("pool_topic"), PLAYLIST_PRIOR).otherwise(0.0)
-        return F.struct((evidence + prior).alias("score"), topic.alias("topic"))
+    def with_prior(likelihood: Column, topic: Column) -> Column:
+        prior = F.log(or_zero(F.try_element_at("votes", topic)) + SPARE_VOTES)
+        return F.struct((likelihood + prior).alias("score"), topic.alias("topic"))
 
-    # With no known word the evidence is nothing but each topic's overall share.
-    informed = F.col("pool_topic").isNotNull() | (F.col("evidence")[0] != float(model.pi[0]))
+    scores = F.transform(F.coalesce("evidence", F.when(F.col("votes").isNotNull(), F.lit([0.0] * topics))), with_prior)
     odds = F.aggregate("scores", F.lit(0.0), lambda total, one: total + F.exp(one["score"] - F.col("best.score")))
     return (
-        model.transform(described)
-        .withColumn("evidence", vector_to_array(F.col("rawPrediction")))
-        .withColumn("scores", evaluated_once(F.when(informed, F.transform("evidence", with_prior))))
+        join_skewed(videos, votes, "pool", "left")
+        .withColumn("scores", scores)
         .withColumn("best", F.array_max("scores"))
         .select("video_id", "best.topic", (1 / odds).alias("topic_share"))
     )
@@ -125,8 +145,6 @@ def video_topics(videos: DataFrame, max_topics: int = 24) -> DataFrame:
             return videos.selectExpr("video_id", *unknown)
 
         counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        pool_topics = _pool_topics(uses, counter, max_topics, scratch)
-        described = counter.transform(join_skewed(worded, pool_topics, "pool", "left"))
-        model = NaiveBayes(labelCol="pool_topic", smoothing=0.5).fit(described.dropna(subset=["pool_topic"]))
-        topic_words = F.get(F.lit(_leading_words(model, vocabulary)), "topic")
-        return materialize(_best_topics(model, described).withColumn("topic_words", topic_words))
+        model = _learn_topics(uses, counter, max_topics, scratch)
+        best = _best_topics(scratch.materialize(_evidence(model, counter.transform(worded))), model.numClasses)
+        return materialize(best.withColumn("topic_words", F.get(F.lit(_leading_words(model, vocabulary)), "topic")))

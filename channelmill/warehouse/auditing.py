@@ -1,4 +1,4 @@
-"""Checks on the warehouse: links that do not hold, rows lost to the quarantine, and how much of each channel is stored."""
+"""Checks on the warehouse: broken links, rows lost to the quarantine, and how much of each channel is stored."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

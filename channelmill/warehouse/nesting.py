@@ -1,8 +1,9 @@
 """Turning the flat warehouse back into documents of bounded size, one or more per video."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelmill.functions.evaluation import collect_in_order
 from channelmill.functions.numbers import or_zero
 from channelmill.operators.joins import join_skewed
 from channelmill.operators.ordered import SlicedGroups
@@ -14,28 +15,22 @@ COMMENTS_PER_PAGE = 5_000
 _COMMENT = ("comment_id", "comment_text", "comment_author", "comment_published_date")
 
 
-def _newest_first(left: Column, right: Column) -> Column:
-    """Compares two comments by time descending, nulls last, and then by id."""
-    time, key = "comment_published_date", "comment_id"
-    return F.when(F.array(right[time], left[key]) < F.array(left[time], right[key]), -1).otherwise(1)
-
-
 def _page_of(position: Column, page_size: int) -> Column:
     return F.floor(position / page_size).cast("int")
 
 
 def _comment_pages(comments: DataFrame, crowded: DataFrame, page_size: int) -> DataFrame:
-    """Each video's comments, newest first, cut into pages. Only ``crowded`` videos need numbering."""
-    numbered = SlicedGroups.by_range(
-        join_skewed(comments, crowded, "video_id", "left_semi"),
-        ["video_id"],
-        [F.desc_nulls_last("comment_published_date"), "comment_id"],
-    ).look_back(totals={"position": F.lit(1)})
+    """Each video's comments, newest first, cut into pages. Only ``crowded`` videos have more than one."""
+    newest_first = [F.desc_nulls_last("comment_published_date"), "comment_id"]
+    sliced = SlicedGroups.by_range(join_skewed(comments, crowded, "video_id", "left_semi"), ["video_id"], newest_first)
     on_one_page = join_skewed(comments, crowded, "video_id", "left_anti").withColumn("position", F.lit(0))
     return (
-        numbered.unionByName(on_one_page)
-        .groupBy("video_id", _page_of(F.col("position"), page_size).alias("page_no"))
-        .agg(F.array_sort(F.collect_list(F.struct(*_COMMENT)), _newest_first).alias("comments"))
+        sliced.look_back(totals={"position": F.lit(1)})
+        .unionByName(on_one_page)
+        .withColumn("page_no", _page_of(F.col("position"), page_size))
+        .withColumn("place", F.row_number().over(Window.partitionBy("video_id", "page_no").orderBy(*newest_first)))
+        .groupBy("video_id", "page_no")
+        .agg(collect_in_order("place", F.struct(*_COMMENT)).alias("comments"))
     )
 
 
