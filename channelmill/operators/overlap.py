@@ -1,4 +1,4 @@
-"""An exact set-similarity join by prefix filtering (Chaudhuri et al. 2006, Xiao et al. 2008).
+"""An exact set-similarity join by prefix and position filtering (Chaudhuri et al. 2006, Xiao et al. 2008).
 
 Pairing all sets that share a member costs the square of that member's popularity. But two sets
 that must share t members still share one after each has put its t - 1 most popular members aside.
@@ -6,6 +6,7 @@ So pairs are found through the rarer members only, and the popular ones are look
 for the pairs that can still qualify. No set is ever gathered into one row or task.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -15,47 +16,80 @@ from channelmill.operators.joins import join_skewed
 from channelmill.operators.ordered import SlicedGroups
 from channelmill.sources.scratch import materialize
 
-# The sets that meet through one member are paired in blocks of about this many.
+# A member of more sets than this is widespread. Its sets are paired in blocks of about this many.
 SETS_PER_BLOCK = 256
+# Putting more aside makes fewer pairs but more lookups for each. A set does so for this many
+# widespread members beyond what it always can. Neither number affects the result.
+WIDESPREAD_ASIDE = 32
+
+_PAIR = ("a", "b", "size_a", "size_b")
 
 
 def _ceil_times(count: Column, share: Fraction) -> Column:
     return F.call_function("div", count * share.numerator + (share.denominator - 1), F.lit(share.denominator))
 
 
-def _split_members(members: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
-    """The members that are in several sets, with their ``spread``, set ``size`` and an ``aside`` flag."""
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
-    spreads = members.groupBy("member").agg(F.count("*").alias("spread")).where(F.col("spread") > 1)
-    shareable = join_skewed(join_skewed(members, spreads, "member"), sizes, "owner")
-    popular_first = SlicedGroups.by_range(shareable, ["owner"], [F.desc("spread"), F.desc("member")])
-    least_overlap = F.greatest(F.lit(min_shared), _ceil_times(F.col("size"), min_jaccard))
-    ranked = popular_first.look_back(totals={"position": F.lit(1)})
-    return ranked.withColumn("aside", F.col("position") < least_overlap - 1).drop("position")
+@dataclass(frozen=True)
+class _Thresholds:
+    shared: int
+    jaccard: Fraction
+
+    def needed_by(self, size: Column) -> Column:
+        """How many members a set must share with any partner."""
+        return F.greatest(F.lit(self.shared), _ceil_times(size, self.jaccard))
+
+    def needed_by_pair(self) -> Column:
+        """How many members the sets ``a`` and ``b`` must share."""
+        sizes = F.col("size_a") + F.col("size_b")
+        return F.greatest(F.lit(self.shared), _ceil_times(sizes, self.jaccard / (1 + self.jaccard)))
 
+    def put_aside(self, side: str) -> Column:
+        """How many of its most popular members one set of a pair puts aside."""
+        return F.least(self.needed_by_pair() - 1, F.col(f"reserve_{side}"))
 
-def _count_meetings(rare: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """For each pair of sets of compatible sizes, the number of rare members that they share.
+
+def _ranked_members(members: DataFrame, thresholds: _Thresholds) -> DataFrame:
+    """The members that are in several sets, each with its ``spread`` and ``position``, popular ones first.
+
+    Each row also has its set's ``size`` and ``reserve``, the most members that the set puts aside.
+    """
+    spreads = members.groupBy("member").agg(F.count("*").alias("spread"))
+    counted = join_skewed(members, spreads, "member")
+    size, widespread = F.count("*"), F.count_if(F.col("spread") > SETS_PER_BLOCK)
+    reserve = F.greatest(thresholds.needed_by(size) - 1, F.least(widespread, F.lit(WIDESPREAD_ASIDE)))
+    sets = counted.groupBy("owner").agg(size.alias("size"), reserve.alias("reserve"))
+    shareable = join_skewed(counted.where("spread > 1"), sets.where(F.col("size") >= thresholds.shared), "owner")
+    popular_first = SlicedGroups.by_range(shareable, ["owner"], [F.desc("spread"), "member"])
+    return popular_first.look_back(totals={"position": F.lit(1)})
+
+
+def _candidates(ranked: DataFrame, thresholds: _Thresholds) -> DataFrame:
+    """The pairs that may qualify, with the number of members in which they ``met``: those neither put aside.
 
     The sets of a widespread member are dealt into blocks, and each pair of blocks is its own join
-    key, so that no task pairs them all.
+    key, so that no task compares them all.
     """
     blocks = F.ceil(F.col("spread") / SETS_PER_BLOCK)
-    dealt = rare.select(
+    dealt = ranked.where(F.col("position") >= thresholds.needed_by(F.col("size")) - 1).select(
         "member",
         "owner",
         "size",
+        "reserve",
+        "position",
         F.pmod(F.xxhash64("owner"), blocks).alias("own_block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
     )
-    left = dealt.toDF("member", "a", "size_a", "block_a", "block_b")
-    right = dealt.toDF("member", "b", "size_b", "block_b", "block_a")
-    compatible = F.least("size_a", "size_b") >= _ceil_times(F.greatest("size_a", "size_b"), min_jaccard)
+    left = dealt.toDF("member", "a", "size_a", "reserve_a", "position_a", "block_a", "block_b")
+    right = dealt.toDF("member", "b", "size_b", "reserve_b", "position_b", "block_b", "block_a")
+    aside_a, aside_b, needed = thresholds.put_aside("a"), thresholds.put_aside("b"), thresholds.needed_by_pair()
     return (
         left.join(right.hint("merge"), ["member", "block_a", "block_b"])
-        .where((F.col("a") < F.col("b")) & compatible)
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.count("*").alias("met"))
+        .where((F.col("position_a") >= aside_a) & (F.col("position_b") >= aside_b))
+        .where((F.least("size_a", "size_b") >= needed) & (F.col("a") < F.col("b")))
+        .groupBy(*_PAIR, aside_a.alias("aside_a"), aside_b.alias("aside_b"))
+        .agg(F.count("*").alias("met"), F.min(F.least("position_a", "position_b")).alias("room"))
+        # Any other common member was put aside and, in both sets, ranks before all that met.
+        .where(F.col("met") + F.least("room", F.greatest("aside_a", "aside_b")) >= needed)
     )
 
 
@@ -65,36 +99,23 @@ def similar_sets(members: DataFrame, min_shared: int, min_jaccard: Fraction) ->
     ``members`` has one row per distinct ``owner`` and ``member``. The result has the owners ``a``
     and ``b`` (a < b), the number ``shared`` and the ``jaccard`` index.
     """
-    members = materialize(members)
-    split = materialize(_split_members(members, min_shared, min_jaccard))
-    rare, aside = split.where("NOT aside"), split.where("aside")
-    cuts = split.groupBy("owner").agg(
-        F.struct(
-            F.max(F.when(~F.col("aside"), F.struct("spread", "member"))).alias("last_rare"),
-            F.count_if("aside").alias("put_aside"),
-            "owner",
-        ).alias("cut")
-    )
-
-    # Take the set whose rare members end first. A common member up to that point is rare in both
-    # sets and has been counted. Any other is among those that this set put aside.
-    required = F.greatest(
-        F.lit(min_shared), _ceil_times(F.col("size_a") + F.col("size_b"), min_jaccard / (1 + min_jaccard))
-    )
-    meetings = _count_meetings(rare, min_jaccard)
-    with_cuts = join_skewed(join_skewed(meetings, cuts.toDF("a", "cut_a"), "a"), cuts.toDF("b", "cut_b"), "b")
-    pair = ["a", "b", "size_a", "size_b", "met"]
-    candidates = (
-        with_cuts.withColumn("cut", F.least("cut_a", "cut_b"))
-        .where(F.col("met") + F.col("cut.put_aside") >= required)
-        .select(*pair, "cut.owner")
+    thresholds = _Thresholds(min_shared, min_jaccard)
+    ranked = materialize(_ranked_members(materialize(members), thresholds))
+
+    sides = F.expr("stack(2, a, b, aside_a, b, a, aside_b) AS (owner, partner, aside)")
+    positions = F.when(F.col("aside") > 0, F.sequence(F.lit(0), F.col("aside") - 1))
+    lookups = _candidates(ranked, thresholds).select(*_PAIR, "met", sides)
+    put_aside = join_skewed(
+        lookups.withColumn("position", F.explode_outer(positions)),
+        ranked.select("owner", "position", "member"),
+        ["owner", "position"],
+        "left",
     )
-    other_owner = F.when(F.col("owner") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    lookups = join_skewed(candidates, aside.select("owner", "member"), "owner", "left").withColumn("owner", other_owner)
+    in_partner = ranked.select(F.col("owner").alias("partner"), "member", F.col("member").alias("common"))
     return (
-        join_skewed(lookups, split.select("owner", "member", "aside"), ["owner", "member"], "left")
-        .groupBy(*pair)
-        .agg((F.col("met") + F.count("aside")).alias("shared"))
-        .where(F.col("shared") >= required)
+        join_skewed(put_aside, in_partner, ["partner", "member"], "left")
+        .groupBy(*_PAIR, "met")
+        .agg((F.col("met") + F.count_distinct("common")).alias("shared"))
+        .where(F.col("shared") >= thresholds.needed_by_pair())
         .select("a", "b", "shared", F.expr("shared / (size_a + size_b - shared)").alias("jaccard"))
     )

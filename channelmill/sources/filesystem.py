@@ -26,7 +26,12 @@ class Location:
 
     def has_visible_files(self) -> bool:
         """Whether this folder holds anything that Spark would read, which skips names with _ or . in front."""
-        return len(self._files.globStatus(self._path.suffix("/[^_.]*"))) > 0
+        return self.last_name("[^_.]*") is not None
+
+    def last_name(self, pattern: str) -> str | None:
+        """Of the names in this folder that match a glob pattern, the one that sorts last."""
+        matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is missing."""

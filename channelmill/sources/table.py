@@ -13,7 +13,6 @@ deleted, which also suits object stores. A Parquet file or folder without versio
 """
 
 import json
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ from channelmill.schemas import FLAG, LONG, record
 from channelmill.sources.filesystem import Location, OwnFolder
 from channelmill.sources.scratch import new_folder
 
-_VERSION_FILE = re.compile(r"[0-9]{8}\.json")
 _CHANGE_MARKS = record(_version=LONG, _deleted=FLAG)
 
 # A file that is skipped would make stored ids look new, so the session may not turn these on.
@@ -62,9 +60,9 @@ class Table:
         self._changes: list[str] = []
         self._key: list[str] = []
 
-        versions = list(filter(_VERSION_FILE.fullmatch, Location(spark, f"{self._home}/_versions").names()))
-        if versions:
-            self.version = int(versions[-1].removesuffix(".json"))
+        newest = Location(spark, f"{self._home}/_versions").last_name("*.json")
+        if newest:
+            self.version = int(newest.removesuffix(".json"))
             listing = json.loads(self._version_file(self.version).read_text())
             self.schema = schema or StructType.fromJson(listing["schema"])
             self._data, self._changes, self._key = listing["data"], listing["changes"], listing["key"]
@@ -143,8 +141,9 @@ class Table:
         self._publish(self._data, [*self._changes, batch.folder.name], key)
 
     def compact(self) -> None:
-        """Fold many small appends and upserts into evenly sized files."""
-        self.replace(self.read().hint("rebalance"))
+        """Fold many small appends and upserts into evenly sized files, by ranges of the first column."""
+        rows = self.read()
+        self.replace(rows.repartitionByRange(rows.columns[0], F.xxhash64(*rows.columns)))
 
     def _absolute(self, entries: Sequence[str]) -> list[str]:
         return [entry if "/" in entry else f"{self._home}/_data/{entry}" for entry in entries]
