@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmill.functions.evaluation import evaluated_once
+from channelmill.functions.expressions import evaluated_once
 from channelmill.functions.text import author, plain_text
 from channelmill.functions.times import MINUTE, day_of, floor_time, micros, publish_time
 from channelmill.operators.joins import join_skewed

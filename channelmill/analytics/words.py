@@ -61,18 +61,22 @@ def hashtag_trends(videos: DataFrame) -> DataFrame:
 
 
 def channel_keywords(channels: DataFrame, videos: DataFrame, count: int = 5) -> DataFrame:
-    """The title words that most set each channel apart, by TF-IDF with channels as the documents."""
+    """The title words that most set each channel apart, by TF-IDF with channels as the documents.
+
+    Channels that share a playlist have the same words, so playlists are scored, weighted by their channels.
+    """
+    owners = channels.groupBy("playlist_id").agg(F.count("*").alias("owners"))
     per_playlist = (
         videos.select("playlist_id", F.explode(words(F.col("video_name"))).alias("word"))
         .groupBy("playlist_id", "word")
         .agg(F.count("*").alias("uses"))
     )
-    uses = materialize(with_channel(per_playlist, channels).select("channel_id", "word", "uses"))
-    channel_count = uses.agg(F.count_distinct("channel_id")).scalar()
-    spread = uses.groupBy("word").agg(F.count("*").alias("channels_using"))
+    uses = materialize(join_skewed(per_playlist, owners, "playlist_id"))
+    channel_count = uses.select("playlist_id", "owners").distinct().agg(F.sum("owners")).scalar()
+    spread = uses.groupBy("word").agg(F.sum("owners").alias("channels_using"))
     scored = join_skewed(uses, spread, "word").withColumn(
         "score", F.col("uses") * F.log(channel_count / F.col("channels_using"))
     )
     # Rounding makes scores that are equal on paper, such as 2 ln 3 and ln 9, a real tie.
-    leaders = top_per_group(scored, ["channel_id"], [F.round("score", 9).desc(), "word"], count)
-    return leaders.select("channel_id", "place", "word", "uses", "score")
+    leaders = top_per_group(scored, ["playlist_id"], [F.round("score", 9).desc(), "word"], count)
+    return with_channel(leaders, channels).select("channel_id", "place", "word", "uses", "score")

@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -157,6 +158,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A stream runs until it has caught up or, with an interval, until it is stopped."""
     options = vars(_parser().parse_args(arguments))
     job = options.pop("job")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("channelmill").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session()
     if "checkpoint" in options:
         settings = StreamSettings(**{field.name: options.pop(field.name) for field in fields(StreamSettings)})

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from channelmill.functions.evaluation import evaluated_once
+from channelmill.functions.expressions import evaluated_once
 from channelmill.schemas import FLAG, TEXT, record
 
 # Spark's default for JSON would cut times to milliseconds.

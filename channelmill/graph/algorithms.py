@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from channelmill.functions.numbers import or_zero
 from channelmill.operators.joins import join_skewed
-from channelmill.operators.keyed import union_all
+from channelmill.operators.keyed import first_per_key, union_all
 from channelmill.sources.scratch import Scratch, materialize
 
-# How many PageRank steps run in one job, and how many layers of a search are read side by side.
+# This many steps along the edges run in one job, where they share one shuffle of the edges.
 _STEPS_PER_JOB = 5
-_MAX_LAYERS = 8
+# A search merges its stored results once it has this many.
+_MAX_STORED = 8
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -79,21 +80,27 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 def distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``node`` reachable from the starts, its least number of ``hops`` and the nearest ``start``.
 
-    Of equally near starts the smallest wins. Each step follows the edges of newly reached nodes only.
+    Of equally near starts the smallest wins. Each job sets out from the farthest nodes found so far.
     """
     with Scratch(starts.sparkSession) as scratch:
         edges = scratch.materialize(edges.withColumnRenamed("source", "node"))
-        frontier = scratch.materialize(starts.toDF("node").withColumns({"start": F.col("node"), "hops": F.lit(0)}))
-        layers = [frontier]
-        for hops in count(1):
-            neighbours = join_skewed(edges, frontier, "node").groupBy("target").agg(F.min("start"))
-            unseen = neighbours.toDF("node", "start").join(union_all(layers).select("node"), "node", "left_anti")
-            frontier, found = scratch.measure(unseen.withColumn("hops", F.lit(hops)), nodes=F.count("*"))
-            if not found["nodes"]:
-                return materialize(union_all(layers).select("node", "hops", "start"))
-            if len(layers) == _MAX_LAYERS:
-                layers = [scratch.materialize(union_all(layers))]
-            layers.append(frontier)
+        edges = edges.where("node IS NOT NULL AND target IS NOT NULL")
+        frontier = scratch.materialize(starts.toDF("node").withColumns({"hops": F.lit(0), "start": F.col("node")}))
+        found = [frontier]
+        for hop_counts in batched(count(1), _STEPS_PER_JOB):
+            steps = []
+            for hops in hop_counts:
+                arrivals = join_skewed(edges, frontier, "node").groupBy("target").agg(F.lit(hops), F.min("start"))
+                frontier = arrivals.toDF("node", "hops", "start")
+                steps.append(frontier)
+            nearest = first_per_key(union_all(steps), ["node"], ["hops"])
+            new, reach = scratch.measure(nearest.join(union_all(found), "node", "left_anti"), hops=F.max("hops"))
+            found.append(new)
+            if reach["hops"] != hop_counts[-1]:
+                return materialize(union_all(found))
+            if len(found) == _MAX_STORED:
+                found = [scratch.materialize(union_all(found))]
+            frontier = new.where(F.col("hops") == hop_counts[-1])
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:

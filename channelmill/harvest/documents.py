@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill import schemas
-from channelmill.functions.evaluation import collect_in_order
+from channelmill.functions.expressions import collect_in_order
 
 
 def _as_fields(fields: Mapping[str, str]) -> list[Column]:
@@ -56,5 +56,6 @@ def nest_documents(accepted: DataFrame, comment_pages: DataFrame) -> DataFrame:
         return video.withField("comments", F.coalesce(F.try_element_at("threads", video["Video_Id"]), F.array()))
 
     threads = nest_comments(harvests.withColumn("video_ids", F.col("videos.Video_Id")), comment_pages)
+    # Both sides are partitioned alike already, and lists make size estimates too low to broadcast on.
     documents = harvests.join(threads.hint("merge"), "harvest_id", "left")
     return documents.withColumn("videos", F.transform("videos", with_comments)).drop("threads")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from channelmill import schemas
 from channelmill.functions.durations import duration_clock, duration_seconds, is_duration
-from channelmill.functions.evaluation import all_present
+from channelmill.functions.expressions import all_present
 from channelmill.functions.numbers import counter_text_or_zero
 from channelmill.harvest.answers import answers, first_item, first_pages
 

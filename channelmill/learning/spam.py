@@ -12,6 +12,8 @@ from channelmill.learning.models import fit_and_reload, is_held_out
 from channelmill.sources.scratch import Scratch
 
 FEATURE_SLOTS = 2**17
+# The ridge penalty on the summed loss, so that it weighs less as verdicts accumulate.
+PENALTY = 3
 
 
 def majority_labels(verdicts: DataFrame) -> DataFrame:
@@ -52,7 +54,11 @@ def score_comments(comments: DataFrame, verdicts: DataFrame, model_path: str | N
             stages = [
                 HashingTF(inputCol="clues", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True),
                 LogisticRegression(
-                    labelCol="is_spam", regParam=3 / seen["comments"], standardization=False, maxIter=30, tol=1e-4
+                    labelCol="is_spam",
+                    regParam=PENALTY / seen["comments"],
+                    standardization=False,
+                    maxIter=30,
+                    tol=1e-4,
                 ),
             ]
             scored = fit_and_reload(stages, training, model_path).transform(described.withColumn("clues", _clues()))

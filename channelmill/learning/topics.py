@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.functions.evaluation import evaluated_once
+from channelmill.functions.expressions import evaluated_once
 from channelmill.functions.numbers import or_zero
 from channelmill.functions.text import words
 from channelmill.learning.models import SEED

@@ -8,9 +8,10 @@ from channelmill.plans.publishing import publish_reports
 
 
 def harvest_to_reports(spark: SparkSession, responses: str, lake: str, warehouse: str, reports: str) -> None:
-    """Run the three stages. Rejected harvests go to ``<warehouse>/rejects``.
+    """Build the lake, migrate it into the warehouse and publish the ten reports.
 
-    Each stage works out from storage what is left to do, so after a stop the job is just run again.
+    Rejected harvests go to ``<warehouse>/rejects``. Each stage works out from storage what is left
+    to do, so after a stop the job is just run again.
     """
     build_lake(spark, responses, lake, rejects=f"{warehouse}/rejects")
     migrate(spark, lake, warehouse)

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
@@ -15,6 +15,7 @@ from channelmill.schemas import TableSpec
 from channelmill.sources.dataset import Stored
 
 SETTINGS_PREFIX = "spark.channelmill.jdbc."
+CONNECTIONS = 8
 
 _PLAIN_ID = re.compile(r"[A-Za-z0-9_.-]+")
 _DATABASE_DROPPED = "08006"
@@ -22,11 +23,12 @@ _DATABASE_DROPPED = "08006"
 
 @dataclass(frozen=True)
 class Dialect:
-    """Column types under which ids compare exactly and no text is cut."""
+    """Column types under which ids compare exactly and no text is cut, and how names are kept."""
 
     id_type: str
     text_type: str
     unique_id: str = "PRIMARY KEY ({key})"
+    stored_name: Callable[[str], str] = str.lower
 
 
 DIALECTS = {
@@ -35,6 +37,7 @@ DIALECTS = {
         "VARCHAR(4000)",
         "CLOB",
         "id_length GENERATED ALWAYS AS (LENGTH({key})), PRIMARY KEY ({key}, id_length)",
+        stored_name=str.upper,
     ),
     "mysql": Dialect("VARCHAR(768) COLLATE utf8mb4_0900_bin", "LONGTEXT COLLATE utf8mb4_0900_bin"),
     "postgresql": Dialect('TEXT COLLATE "C"', 'TEXT COLLATE "C"'),
@@ -53,7 +56,7 @@ class Database:
     """A database at a JDBC ``url``. A table is read or written over up to ``connections`` at once."""
 
     def __init__(
-        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8
+        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = CONNECTIONS
     ):
         product = url.split(":")[1]
         if product not in DIALECTS:
@@ -67,18 +70,18 @@ class Database:
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
         """The database that ``spark.channelmill.jdbc.{url,user,password,connections}`` name, if any."""
-        found = {
-            name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("url", "user", "password", "connections")
-        }
-        url, connections = found.pop("url"), int(found.pop("connections") or 8)
-        return cls(spark, url, {k: v for k, v in found.items() if v is not None}, connections) if url else None
+        url = spark.conf.get(f"{SETTINGS_PREFIX}url", None)
+        if not url:
+            return None
+        login = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in ("user", "password")}
+        connections = int(spark.conf.get(f"{SETTINGS_PREFIX}connections", str(CONNECTIONS)))
+        return cls(spark, url, {name: value for name, value in login.items() if value is not None}, connections)
 
     def create(self, spec: TableSpec) -> None:
         """Create a table unless it exists. Spark's own writer cannot declare a key."""
         with closing(self._connect(self.url)) as connection:
-            catalog = connection.getMetaData()
-            name = spec.name.upper() if catalog.storesUpperCaseIdentifiers() else spec.name
-            with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)) as found:
+            place = (connection.getCatalog(), connection.getSchema(), self.dialect.stored_name(spec.name))
+            with closing(connection.getMetaData().getTables(*place, None)) as found:
                 if found.next():
                     return
             with closing(connection.createStatement()) as statement:
@@ -87,8 +90,8 @@ class Database:
     def insert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert rows in batches. Each connection takes one range of ids, as one transaction."""
         ranges = rows.select(*spec.columns).repartitionByRange(self.connections, spec.key)
-        writer = ranges.sortWithinPartitions(spec.key).write.option("batchsize", 5_000)
-        writer.jdbc(self.url, spec.name, "append", self.properties)
+        named = ranges.sortWithinPartitions(spec.key).toDF(*map(self.dialect.stored_name, spec.columns))
+        named.write.option("batchsize", 5_000).jdbc(self.url, spec.name, "append", self.properties)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rows, read in parallel by ranges of ids."""

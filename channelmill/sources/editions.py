@@ -3,12 +3,15 @@
 Publishing adds an edition and overwrites nothing. An edition counts once it has its ``_SUCCESS`` file.
 """
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from channelmill.sources.filesystem import Location
 
+log = logging.getLogger(__name__)
+
 _EDITION = re.compile(r"edition=([0-9]+)")
 
 # CSV as spreadsheets read it, with text left untrimmed and null kept apart from empty text.
@@ -36,6 +39,7 @@ def write_edition(rows: DataFrame, folder: str, file_format: str = "parquet") ->
     rows.write.save(path, file_format, **options)
     # A cluster can be set not to write the marker itself.
     Location(spark, f"{path}/_SUCCESS").publish_text("")
+    log.info("Published %s", path)
     return spark.read.load(path, file_format, rows.schema, **options)
 
 

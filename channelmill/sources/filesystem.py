@@ -4,13 +4,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 class Location:
     """A path on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, _PATH_CLASS)(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     @property

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill import schemas
-from channelmill.functions.evaluation import all_present
+from channelmill.functions.expressions import all_present
 from channelmill.functions.json_text import with_parsed
 
 DAMAGED_LINES = schemas.record(kind=schemas.TEXT, file_name=schemas.TEXT, line=schemas.TEXT)

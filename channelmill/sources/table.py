@@ -13,22 +13,27 @@ deleted, which also suits object stores. A Parquet file or folder without versio
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from channelmill.operators.keyed import last_per_key
 from channelmill.schemas import FLAG, LONG, record
 from channelmill.sources.filesystem import Location, OwnFolder
 from channelmill.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 _CHANGE_MARKS = record(_version=LONG, _deleted=FLAG)
 
 # A file that is skipped would make stored ids look new, so the session may not turn these on.
 _STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+# Parquet looks at a row group's size every 100 to 10,000 rows. Rows with lists can be megabytes each.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "100"}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -71,6 +76,15 @@ class Table:
         else:
             self._data = [self.path] if root.is_file() or root.has_visible_files() else []
 
+    @property
+    def exists(self) -> bool:
+        return bool(self.version or self._data)
+
+    @property
+    def takes_upserts(self) -> bool:
+        """Whether any row has ever been upserted, so that a row seen before may have changed since."""
+        return bool(self._key)
+
     @property
     def data_paths(self) -> list[str]:
         """The Parquet files and folders that hold the rows, for tools that read them directly."""
@@ -90,7 +104,7 @@ class Table:
 
     def create(self) -> None:
         """Make the table exist with its schema. Rows that it has stay."""
-        if not self.version and not self._data:
+        if not self.exists:
             self._publish([])
 
     def copy_to(self, path: str) -> "Table":
@@ -104,7 +118,8 @@ class Table:
     def prepare(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Batch:
         """Write rows without showing them yet, so that several tables can commit in order."""
         folder = OwnFolder(self.spark, f"{self._home}/_data", "batch")
-        rows.write.partitionBy(*partition_by).parquet(folder.path)
+        nested = any(isinstance(field.dataType, ArrayType) for field in rows.schema)
+        rows.write.options(**_LARGE_ROWS if nested else {}).partitionBy(*partition_by).parquet(folder.path)
         return Batch(folder, self.spark.read.schema(rows.schema).parquet(folder.path))
 
     def commit(self, batch: Batch) -> DataFrame:
@@ -159,11 +174,13 @@ class Table:
         return Location(self.spark, f"{self._home}/_versions/{version:08d}.json")
 
     def _publish(self, data: Sequence[str], changes: Sequence[str] = (), key: Sequence[str] = ()) -> None:
+        key = key or self._key
         listing = {"data": data, "changes": changes, "key": key, "schema": self.schema.jsonValue()}
         if not self._version_file(self.version + 1).publish_text(json.dumps(listing)):
             raise ConcurrentWriteError(f"{self.path} has changed since version {self.version} was read.")
         self.version += 1
         self._data, self._changes, self._key = list(data), list(changes), list(key)
+        log.info("Committed version %d of %s", self.version, self.path)
 
 
 def existing_table(spark: SparkSession, path: str, schema: StructType) -> Table:

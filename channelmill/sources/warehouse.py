@@ -1,6 +1,5 @@
 """The warehouse: four tables with unique ids, and a quarantine for what a load could not take."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import SparkSession
 from channelmill import schemas
 from channelmill.schemas import TableSpec
 from channelmill.sources.dataset import Dataset, Stored, find_table
+from channelmill.sources.filesystem import Location
 from channelmill.sources.scratch import new_folder
 from channelmill.sources.table import Table
 
@@ -35,9 +35,12 @@ class Warehouse:
         return Stored(*(self.table(spec).read() for spec in schemas.WAREHOUSE))
 
     def create(self) -> None:
-        """Create the tables that are missing."""
-        for spec in schemas.WAREHOUSE:
-            self.table(spec).create()
+        """Create the tables that are missing. No harvest counts as migrated after that, so they get filled."""
+        missing = [table for table in map(self.table, schemas.WAREHOUSE) if not table.exists]
+        if missing and (migrated := self.migrated_harvests()).exists:
+            migrated.replace(migrated.read().limit(0))
+        for table in missing:
+            table.create()
 
     def register(self, database: str) -> None:
         """Make the tables readable in SQL, as ``videos`` and as ``<database>.videos``.
@@ -47,7 +50,7 @@ class Warehouse:
         """
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :place",
-            args={"place": f"{self.location}/_catalog"},
+            args={"place": Location(self.spark, f"{self.location}/_catalog").uri},
         )
         for spec in schemas.WAREHOUSE:
             view = f"{_quoted(database)}.{spec.name}"
@@ -74,14 +77,9 @@ def _quoted(name: str) -> str:
 
 
 def _select_all(table: Table) -> str:
-    """SQL for the table's current rows, with one scan for all folders under the same parent."""
+    """SQL for the table's current rows."""
     if not table.data_paths:
         nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
         return f"SELECT {', '.join(nulls)} WHERE false"
-    names_by_parent = defaultdict(list)
-    for path in table.data_paths:
-        parent, name = path.rsplit("/", 1)
-        names_by_parent[parent].append(name)
-    columns = ", ".join(table.schema.fieldNames())
-    patterns = (parent + "/{" + ",".join(names) + "}" for parent, names in names_by_parent.items())
-    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{_quoted(pattern)}" for pattern in patterns)
+    columns = ", ".join(table.schema.names)
+    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{_quoted(path)}" for path in table.data_paths)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmill.functions.evaluation import collect_in_order
+from channelmill.functions.expressions import collect_in_order
 from channelmill.functions.numbers import or_zero
 from channelmill.operators.joins import join_skewed
 from channelmill.operators.ordered import SlicedGroups

@@ -8,7 +8,7 @@ link, so that a hot video or channel arrives at the join as one row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.functions.evaluation import evaluated_once
+from channelmill.functions.expressions import evaluated_once
 from channelmill.functions.numbers import or_zero
 from channelmill.functions.text import has_author
 from channelmill.functions.times import publish_time

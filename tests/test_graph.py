@@ -34,8 +34,8 @@ def test_page_rank_equals_the_dense_iteration(spark):
 
 
 def test_distances_follow_long_paths_and_prefer_the_smaller_start(spark):
-    edges = [(0, 2), (1, 2), (1, 0), (1, 50), (50, 3), *pairwise(range(2, 13)), (12, 2), (99, 0)]
-    expected = [(0, 0, 0), (1, 0, 1), (50, 1, 1), *((node, node - 1, 0) for node in range(2, 13))]
+    edges = [(0, 2), (1, 2), (1, 0), (1, 50), (50, 3), *pairwise(range(2, 42)), (41, 2), (99, 0)]
+    expected = [(0, 0, 0), (1, 0, 1), (50, 1, 1), *((node, node - 1, 0) for node in range(2, 42))]
     assert_same_rows(algorithms.distances(table(spark, "node int", [(0,), (1,)]), table(spark, EDGES, edges)), expected)
 
 

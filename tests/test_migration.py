@@ -12,6 +12,7 @@ from channelmill.reports import standard
 from channelmill.reports.menu import REPORTS
 from channelmill.sources.dataset import Dataset
 from channelmill.sources.editions import latest_edition
+from channelmill.sources.table import Table
 from channelmill.sources.warehouse import Warehouse, read_registered, trial_warehouse
 from tests import samples
 from tests.comparing import assert_same_rows, rows_of
@@ -153,6 +154,23 @@ def test_a_later_run_takes_late_documents_but_brings_no_deleted_row_back(spark,
     assert {row.video_id for row in loaded.read().videos.collect()} == {"v1", "v2", "v4", "v5", "v6"}
 
 
+def test_a_document_that_a_stream_changed_is_migrated_again(spark, tmp_path):
+    lake, target = Table(spark, str(tmp_path / "lake"), schemas.LAKE), Warehouse(spark, str(tmp_path / "warehouse"))
+    for comment_ids in ([], ["late"]):
+        changed = document(1, "UCa", "UUa", [lake_video("v1", comment_ids)])
+        lake.upsert(samples.frame(spark, schemas.LAKE, [changed]), ["harvest_id"])
+        lake.compact()
+        migration.migrate(spark, lake.path, target.location)
+    assert rows_of(target.read().comments.select("comment_id")) == [("late",)]
+
+
+def test_a_table_that_is_missing_is_filled_from_the_whole_lake(spark, warehouse, tmp_path):
+    partial = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.migrated_harvests().copy_to(partial.migrated_harvests().path)
+    warehouse.table(schemas.CHANNELS).copy_to(partial.table(schemas.CHANNELS).path)
+    assert_same_tables(migrated(spark, tmp_path, LAKE), warehouse)
+
+
 def test_a_stopped_migration_shows_only_committed_tables_and_a_rerun_finishes_it(spark, warehouse, tmp_path):
     def stop(table: str) -> None:
         raise Stopped(table)
