@@ -1,6 +1,7 @@
-"""What the learning jobs share: the held-out days, and scoring with a saved model."""
+"""What the learning jobs share: the held-out days, clustering, and scoring with a saved model."""
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,11 @@ def is_held_out(time: Column) -> Column:
     return F.coalesce(F.dayofmonth(time).isin(5, 10, 15, 20, 25, 30), F.lit(False))
 
 
+def k_means(clusters: int, **options) -> KMeans:
+    """Seeded k-means. The row solver is used because the block solver fails on fewer points than clusters."""
+    return KMeans(k=clusters, seed=SEED, solver="row", **options)
+
+
 def fit_and_reload(stages: list, training: DataFrame, model_path: str | None) -> PipelineModel:
     """Fit the stages, save the model to a new path and load it, so that scores come from what was saved."""
     path = model_path or new_folder(training.sparkSession, "model")

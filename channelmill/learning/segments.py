@@ -3,12 +3,11 @@
 import math
 from itertools import count
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.learning.models import SEED
+from channelmill.learning.models import k_means
 from channelmill.sources.scratch import materialize
 
 AXES = ("subscribers", "views", "total_videos")
@@ -70,7 +69,7 @@ def segment_channels(channels: DataFrame, segments: int = 5) -> DataFrame:
     if points.isEmpty():
         return points.select("channel_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
-    model = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
+    model = k_means(segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
     centres, means = _settle(points, [centre.tolist() for centre in model.clusterCenters()], segments)
     numbers = F.lit([sorted(means).index(mean) for mean in means])
     nearest = F.col("nearest")

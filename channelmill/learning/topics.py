@@ -8,7 +8,6 @@ own words, with the topics of the other videos in its playlist as the prior.
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -17,12 +16,14 @@ from pyspark.sql import functions as F
 from channelmill.functions.expressions import evaluated_once
 from channelmill.functions.numbers import or_zero
 from channelmill.functions.text import words
-from channelmill.learning.models import SEED
+from channelmill.learning.models import k_means
 from channelmill.operators.joins import join_skewed
 from channelmill.sources.scratch import Scratch, materialize
 
 VOCABULARY_SIZE = 20_000
 LEADING_WORDS = 8
+# A word must be in this many pools to be topical. With fewer playlists, each video is its own pool.
+ENOUGH_POOLS = 3
 # A word is topical if it occurs in less than this share of the pools that chance would put it in.
 TOPICAL_SPREAD = 0.75
 # Clusters whose centres have at least this cosine are one topic.
@@ -52,7 +53,7 @@ def _vocabulary(worded: DataFrame, uses: DataFrame, topics: int) -> list[str]:
     def most_used(candidates: DataFrame) -> list[str]:
         return [row.word for row in candidates.orderBy(F.desc("videos"), "word").take(VOCABULARY_SIZE)]
 
-    topical = most_used(counts.where((F.col("pools") >= 3) & (F.col("pools") < TOPICAL_SPREAD * by_chance)))
+    topical = most_used(counts.where(F.col("pools").between(ENOUGH_POOLS, TOPICAL_SPREAD * by_chance)))
     # Too few or too small playlists cannot show which words are topical.
     return topical if len(topical) >= topics * LEADING_WORDS else most_used(counts.where(absent >= 0.5))
 
@@ -84,7 +85,7 @@ def _learn_topics(uses: DataFrame, counter: CountVectorizerModel, topics: int, s
         .agg(F.flatten(F.collect_list(damped)).alias("words"))
     )
     vectors = scratch.materialize(counter.transform(pools).drop("words").sortWithinPartitions("pool"))
-    clusters = KMeans(k=topics, distanceMeasure="cosine", seed=SEED, maxIter=15, predictionCol="cluster").fit(vectors)
+    clusters = k_means(topics, distanceMeasure="cosine", maxIter=15, predictionCol="cluster").fit(vectors)
     topic_of = F.lit(_merged_topics(clusters.clusterCenters(), clusters.summary.clusterSizes))
     return NaiveBayes(smoothing=0.5).fit(clusters.transform(vectors).withColumn("label", F.get(topic_of, "cluster")))
 
@@ -134,7 +135,8 @@ def video_topics(videos: DataFrame, max_topics: int = 24) -> DataFrame:
     All three are null if neither the video nor its playlist has a word of the vocabulary.
     """
     text = F.regexp_replace(F.concat_ws(" ", "video_name", "video_description"), _URL, " ")
-    pool = F.coalesce("playlist_id", "video_id").alias("pool")
+    has_playlists = videos.select("playlist_id").distinct().limit(ENOUGH_POOLS).count() == ENOUGH_POOLS
+    pool = (F.coalesce("playlist_id", "video_id") if has_playlists else F.col("video_id")).alias("pool")
     with Scratch(videos.sparkSession) as scratch:
         worded = scratch.materialize(videos.select("video_id", pool, F.array_distinct(words(text)).alias("words")))
         mentions = worded.select("pool", F.explode("words").alias("word"))

@@ -166,6 +166,21 @@ def test_few_distinct_channels_each_get_their_own_segment(spark, distinct):
     assert_same_rows(found, [(str(n), segment, 0.0) for n, segment in enumerate(subscribers)])
 
 
+@pytest.mark.parametrize("count", [1, 2])
+def test_fewer_channels_than_segments(spark, count):
+    rows = [{"channel_id": str(n), "subscribers": n, "views": n, "total_videos": n} for n in range(count)]
+    found = segments.segment_channels(samples.frame(spark, schemas.CHANNELS.schema, rows))
+    assert_same_rows(found, [(str(n), n, 0.0) for n in range(count)])
+
+
+def test_a_single_channel_still_has_several_topics(spark):
+    titles = ["bread oven", "guitar chord", "garden seed"]
+    videos = [{"video_id": str(n), "playlist_id": "UUa", "video_name": title} for n, title in enumerate(titles * 4)]
+    found = topics.video_topics(samples.frame(spark, schemas.VIDEOS.schema, videos))
+    for video_id, _, _, leading_words in rows_of(found):
+        assert set(leading_words.split()[:2]) == set(videos[int(video_id)]["video_name"].split())
+
+
 def test_planted_topics_are_found_and_filler_words_lead_none(spark):
     draw, filler = random.Random(2), [f"filler{n}" for n in range(15)]
     planted = {theme: [f"{theme}{n}" for n in range(20)] for theme in ("bread", "гитара", "garden")}
