@@ -22,24 +22,28 @@ def _lake_comment(entry: Column) -> Column:
     )
 
 
-def nest_comments(harvests: DataFrame, comment_pages: DataFrame) -> DataFrame:
-    """Per harvest, a map of ``threads`` from each of its ``video_ids`` to the comments in reading order.
+def _gather_pages(harvests: DataFrame, comment_pages: DataFrame) -> DataFrame:
+    """Each harvest's ``pages`` of comments on its own ``videos``, by page number.
 
-    The join and both aggregates share one shuffle by harvest, and move whole pages, not comments.
+    The join and the aggregate share one shuffle by harvest, which moves whole pages, not comments.
     """
-    same_harvest = F.col("harvest_id") == F.col("wanted_in")
-    wanted = harvests.select(F.col("harvest_id").alias("wanted_in"), "video_ids")
+    wanted = harvests.select(F.col("harvest_id").alias("wanted_in"), F.col("videos.Video_Id").alias("video_ids"))
+    is_wanted = (F.col("harvest_id") == F.col("wanted_in")) & F.array_contains("video_ids", F.col("video_id"))
+    page = F.struct("video_id", F.transform("entries", _lake_comment).alias("comments"))
     return (
-        comment_pages.select("harvest_id", "video_id", "page_no", F.transform("entries", _lake_comment).alias("page"))
+        comment_pages.select("harvest_id", "video_id", "page_no", page.alias("page"))
         .repartition("harvest_id")
-        .join(wanted, same_harvest & F.array_contains("video_ids", F.col("video_id")), "left_semi")
-        .groupBy("harvest_id", "video_id")
-        .agg(F.flatten(collect_in_order("page_no", F.col("page"))).alias("comments"))
+        .join(wanted, is_wanted, "left_semi")
         .groupBy("harvest_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("video_id", "comments"))).alias("threads"))
+        .agg(collect_in_order("page_no", F.col("page")).alias("pages"))
     )
 
 
+def _with_comments(video: Column) -> Column:
+    own_pages = F.filter("pages", lambda page: page["video_id"] == video["Video_Id"])
+    return video.withField("comments", F.coalesce(F.flatten(own_pages["comments"]), F.array()))
+
+
 def nest_documents(accepted: DataFrame, comment_pages: DataFrame) -> DataFrame:
     """One document per harvest of ``accepted_harvests``. A parent without children gets an empty list.
 
@@ -51,11 +55,6 @@ def nest_documents(accepted: DataFrame, comment_pages: DataFrame) -> DataFrame:
         collect_in_order("video_pos", F.struct(*_as_fields(schemas.VIDEO_FIELDS))).alias("videos"),
         F.first("harvested_at").alias("harvested_at"),
     )
-
-    def with_comments(video: Column) -> Column:
-        return video.withField("comments", F.coalesce(F.try_element_at("threads", video["Video_Id"]), F.array()))
-
-    threads = nest_comments(harvests.withColumn("video_ids", F.col("videos.Video_Id")), comment_pages)
     # Both sides are partitioned alike already, and lists make size estimates too low to broadcast on.
-    documents = harvests.join(threads.hint("merge"), "harvest_id", "left")
-    return documents.withColumn("videos", F.transform("videos", with_comments)).drop("threads")
+    documents = harvests.join(_gather_pages(harvests, comment_pages).hint("merge"), "harvest_id", "left")
+    return documents.withColumn("videos", F.transform("videos", _with_comments)).drop("pages")

@@ -46,6 +46,7 @@ class Batch:
 
     folder: OwnFolder
     rows: DataFrame
+    is_empty: bool
 
 
 class Table:
@@ -115,16 +116,14 @@ class Table:
         copy._publish(self._absolute(self._data), self._absolute(self._changes), self._key)
         return copy
 
-    def prepare(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Batch:
+    def prepare(self, rows: DataFrame) -> Batch:
         """Write rows without showing them yet, so that several tables can commit in order."""
-        folder = OwnFolder(self.spark, f"{self._home}/_data", "batch")
-        nested = any(isinstance(field.dataType, ArrayType) for field in rows.schema)
-        rows.write.options(**_LARGE_ROWS if nested else {}).partitionBy(*partition_by).parquet(folder.path)
-        return Batch(folder, self.spark.read.schema(rows.schema).parquet(folder.path))
+        folder, written = self._write(rows)
+        return Batch(folder, written, written.isEmpty())
 
     def commit(self, batch: Batch) -> DataFrame:
         """Add a prepared batch to the table and return its rows. An empty one leaves no trace."""
-        if batch.rows.isEmpty():
+        if batch.is_empty:
             batch.folder.remove()
             return self._scan([], batch.rows.schema)
         if self._changes:
@@ -139,9 +138,9 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Swap the whole content for rows, which may derive from it, and return them as written."""
-        batch = self.prepare(rows, partition_by)
-        self._publish([batch.folder.name])
-        return batch.rows
+        folder, written = self._write(rows, partition_by)
+        self._publish([folder.name])
+        return written
 
     def upsert(self, rows: DataFrame, key: Sequence[str], delete_if: Column | None = None) -> None:
         """Insert, replace or delete one row per key, at a cost that depends only on those rows.
@@ -152,14 +151,20 @@ class Table:
             raise ValueError(f"{self.path} is keyed by {self._key}, not by {list(key)}.")
         deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
         marks = {"_version": F.lit(self.version + 1).cast("bigint"), "_deleted": deleted}
-        batch = self.prepare(rows.withColumns(marks))
-        self._publish(self._data, [*self._changes, batch.folder.name], key)
+        folder, _ = self._write(rows.withColumns(marks))
+        self._publish(self._data, [*self._changes, folder.name], key)
 
     def compact(self) -> None:
         """Fold many small appends and upserts into evenly sized files, by ranges of the first column."""
         rows = self.read()
         self.replace(rows.repartitionByRange(rows.columns[0], F.xxhash64(*rows.columns)))
 
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[OwnFolder, DataFrame]:
+        folder = OwnFolder(self.spark, f"{self._home}/_data", "batch")
+        nested = any(isinstance(field.dataType, ArrayType) for field in rows.schema)
+        rows.write.options(**_LARGE_ROWS if nested else {}).partitionBy(*partition_by).parquet(folder.path)
+        return folder, self.spark.read.schema(rows.schema).parquet(folder.path)
+
     def _absolute(self, entries: Sequence[str]) -> list[str]:
         return [entry if "/" in entry else f"{self._home}/_data/{entry}" for entry in entries]
 
