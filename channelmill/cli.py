@@ -124,6 +124,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif name == "numbers":
             numbers = [report.number for report in REPORTS]
             command.add_argument("--numbers", type=int, nargs="+", choices=numbers, help="default: all")
+        elif name == "since":
+            command.add_argument("--since", type=int, metavar="HARVEST_ID", help="leave older responses unread")
         elif name == "file_format":
             command.add_argument("--file-format", choices=FORMATS, default=parameter.default)
 

@@ -7,12 +7,14 @@ from channelmill.plans.migration import migrate
 from channelmill.plans.publishing import publish_reports
 
 
-def harvest_to_reports(spark: SparkSession, responses: str, lake: str, warehouse: str, reports: str) -> None:
+def harvest_to_reports(
+    spark: SparkSession, responses: str, lake: str, warehouse: str, reports: str, since: int | None = None
+) -> None:
     """Build the lake, migrate it into the warehouse and publish the ten reports.
 
     Rejected harvests go to ``<warehouse>/rejects``. Each stage works out from storage what is left
     to do, so after a stop the job is just run again.
     """
-    build_lake(spark, responses, lake, rejects=f"{warehouse}/rejects")
+    build_lake(spark, responses, lake, rejects=f"{warehouse}/rejects", since=since)
     migrate(spark, lake, warehouse)
     publish_reports(spark, warehouse, reports)

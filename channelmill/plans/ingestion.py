@@ -17,11 +17,12 @@ from channelmill.sources.table import Table
 _RESPONSE_WITH_FILE = StructType([*schemas.RESPONSE, *schemas.record(file_name=schemas.TEXT)])
 
 
-def _append_new_files(table: Table, rows: DataFrame) -> None:
-    """Append the rows of files that the table has no row of. A file's rows commit together."""
-    taken = table.read().select("file_name").distinct()
-    table.create()
-    table.append(join_skewed(rows, taken, "file_name", "left_anti").select(*table.schema.names))
+def _of_new_files(rows: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
+    """The rows of files that the table has no row of. A file's rows always commit together."""
+    if not table.data_paths:
+        return rows
+    taken = scratch.materialize(table.read().select("file_name").distinct())
+    return join_skewed(rows, taken, "file_name", "left_anti")
 
 
 def damaged_lines(spark: SparkSession, output: str) -> Table:
@@ -35,14 +36,22 @@ def ingest_landed_files(spark: SparkSession, landing: str, output: str) -> None:
     Damaged lines go to ``<output>/damaged_lines`` with their text and file. Repeated lines are
     kept, since later steps ignore them, but a file is taken only once however often the job runs.
     """
-    with Scratch(spark) as scratch:
+    kinds = schemas.RESPONSE_KINDS
+    tables = {kind: Table(spark, f"{output}/{kind}_responses", _RESPONSE_WITH_FILE) for kind in kinds}
+    quarantine = damaged_lines(spark, output)
+    for table in (*tables.values(), quarantine):
+        table.create()
 
-        def ingest(kind: str) -> DataFrame:
-            lines = parse_envelopes(read_lines(spark, f"{landing}/{kind}"))
-            parsed = scratch.materialize(lines.withColumn("line", F.when(F.col("damaged"), F.col("line"))))
-            table = Table(spark, f"{output}/{kind}_responses", _RESPONSE_WITH_FILE)
-            _append_new_files(table, parsed.where("NOT damaged"))
-            return parsed.where("damaged").withColumn("kind", F.lit(kind))
+    with Scratch(spark) as scratch:
 
-        damaged = run_together(spark, *(partial(ingest, kind) for kind in schemas.RESPONSE_KINDS))
-        _append_new_files(damaged_lines(spark, output), union_all(damaged))
+        def parse(kind: str) -> DataFrame:
+            lines = parse_envelopes(_of_new_files(read_lines(spark, f"{landing}/{kind}"), tables[kind], scratch))
+            raw_text = F.when(F.col("damaged"), F.col("line"))
+            return scratch.materialize(lines.withColumns({"kind": F.lit(kind), "line": raw_text}))
+
+        parsed = run_together(spark, *(partial(parse, kind) for kind in kinds))
+        # The quarantine commits first, so a file that a response table has needs no second look.
+        damaged = _of_new_files(union_all(parsed).where("damaged"), quarantine, scratch)
+        quarantine.append(damaged.select(*DAMAGED_LINES.names))
+        sound = (lines.where("NOT damaged").select(*_RESPONSE_WITH_FILE.names) for lines in parsed)
+        run_together(spark, *(partial(table.append, rows) for table, rows in zip(tables.values(), sound)))

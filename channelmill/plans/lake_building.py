@@ -32,15 +32,16 @@ def _unseen(rows: DataFrame, lake: Table) -> DataFrame:
     return rows.join(lake.read().select("harvest_id").distinct(), "harvest_id", "left_anti")
 
 
-def build_lake(spark: SparkSession, responses: str, lake: str, rejects: str) -> DataFrame:
+def build_lake(spark: SparkSession, responses: str, lake: str, rejects: str, since: int | None = None) -> DataFrame:
     """Append a document for each accepted harvest that the lake lacks, and record the rejects.
 
-    ``responses`` is the folder of the four response tables. Returns the appended documents.
+    ``responses`` is the folder of the four response tables. A regular run passes the oldest harvest
+    that may still get responses as ``since``. Returns the appended documents.
     """
     documents = Table(spark, lake, schemas.LAKE)
     documents.create()
     with Scratch(spark) as scratch:
-        linked, pages = parse_once(Dataset(spark, responses).responses, scratch)
+        linked, pages = parse_once(Dataset(spark, responses).responses.since(since), scratch)
         appended, _ = run_together(
             spark,
             lambda: documents.append(nest_documents(accepted_harvests(_unseen(linked, documents)), pages)),

@@ -21,6 +21,12 @@ class Responses(NamedTuple):
     video: DataFrame
     comment: DataFrame
 
+    def since(self, harvest_id: int | None) -> "Responses":
+        """The responses of this harvest and later ones, or all for None. Older files are skipped unread."""
+        if harvest_id is None:
+            return self
+        return Responses(*(rows.where(rows["harvest_id"] >= harvest_id) for rows in self))
+
 
 class Stored(NamedTuple):
     """The rows of the four warehouse tables, wherever they were read from."""

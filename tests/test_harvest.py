@@ -115,6 +115,12 @@ def test_documents_hold_every_field_and_a_retry_mends_a_reject(spark, tmp_path):
     assert three[2][0][-1] == ()
 
 
+def test_older_harvests_can_be_left_unread(spark, tmp_path):
+    folder = samples.write_folder(tmp_path, **samples.combined(harvest(1, "a", v1=[]), harvest(2, "b", v2=[])))
+    recent = Dataset(spark, folder).responses.since(2)
+    assert [rows_of(rows.select("request_key")) for rows in recent] == [[(key,)] for key in ("UCb", "UUb", "v2", "v2")]
+
+
 def test_ingestion_quarantines_damaged_lines_and_takes_each_file_once(spark, tmp_path):
     row = attempt(7, "UCa", 'cut "off\n é', second=0.000001)
     line = json.dumps(row, default=datetime.isoformat)
