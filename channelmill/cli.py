@@ -124,6 +124,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif name == "numbers":
             numbers = [report.number for report in REPORTS]
             command.add_argument("--numbers", type=int, nargs="+", choices=numbers, help="default: all")
+        elif parameter.annotation is int:
+            option = "--" + name.replace("_", "-")
+            command.add_argument(option, type=int, default=parameter.default, help="default: %(default)s")
         elif name == "since":
             command.add_argument("--since", type=int, metavar="HARVEST_ID", help="leave older responses unread")
         elif name == "file_format":

@@ -17,7 +17,7 @@ def is_duration(text: Column) -> Column:
 
 def _units(text: Column) -> list[Column]:
     """Hours, minutes and seconds as text of at least two digits."""
-    significant = [F.ltrim(F.regexp_extract(text, _UNITS, unit), F.lit("0")) for unit in (1, 2, 3)]
+    significant = [F.regexp_replace(F.regexp_extract(text, _UNITS, unit), "^0+", "") for unit in (1, 2, 3)]
     return [F.lpad(digits, F.greatest(F.length(digits), F.lit(2)), "0") for digits in significant]
 
 

@@ -37,8 +37,9 @@ def write_edition(rows: DataFrame, folder: str, file_format: str = "parquet") ->
     spark, options = rows.sparkSession, FORMATS[file_format]
     path = f"{folder}/edition={max(_edition_numbers(spark, folder), default=0) + 1}"
     rows.write.save(path, file_format, **options)
-    # A cluster can be set not to write the marker itself.
-    Location(spark, f"{path}/_SUCCESS").publish_text("")
+    marker = Location(spark, f"{path}/_SUCCESS")
+    if not marker.exists():  # A cluster can be set not to write it.
+        marker.publish_text("")
     log.info("Published %s", path)
     return spark.read.load(path, file_format, rows.schema, **options)
 

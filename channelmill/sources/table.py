@@ -93,6 +93,11 @@ class Table:
             raise ValueError(f"{self.path} has upserts that only read() applies; compact it first.")
         return self._absolute(self._data)
 
+    def unused_paths(self) -> list[str]:
+        """The batches that were replaced or never committed. Earlier readers and copies may still use some."""
+        written = Location(self.spark, f"{self._home}/_data").names()
+        return self._absolute(sorted(set(written).difference(self._data, self._changes)))
+
     def read(self) -> DataFrame:
         """The current rows."""
         rows = self._scan(self._data, self.schema)

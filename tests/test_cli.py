@@ -3,6 +3,7 @@
 import pytest
 
 from channelmill import cli
+from channelmill.sources.editions import latest_edition
 from channelmill.sources.table import Table
 from tests import samples
 from tests.comparing import rows_of
@@ -14,6 +15,10 @@ def test_commands_chain_from_responses_to_a_query(spark, tmp_path, capsys):
     cli.main(["build-lake", "--responses", responses, "--lake", lake, "--rejects", f"{data}/rejects"])
     cli.main(["migrate", "--lake", lake, "--warehouse", data])
 
+    cli.main(["publish-reports", "--warehouse", data, "--output", data, "--numbers", "8", "--year", "2022"])
+    published = spark.read.parquet(latest_edition(spark, f"{data}/08_published_in_year"))
+    assert published.columns == ["Channel Name", "Published At"] and published.isEmpty()
+
     cli.main(["query", "top_commented", "--data", data])
     assert "A channel" in capsys.readouterr().out
     cli.main(["query", "search_videos", "--data", data, "--set", 'searches=["V2"]', "--output", f"{data}/found"])

@@ -55,10 +55,11 @@ def test_a_write_that_fails_halfway_leaves_the_old_rows(spark, reopen, rows):
 
 def test_an_earlier_reader_keeps_its_rows_through_a_replace(reopen, rows):
     reopen().append(rows((1, "a")))
-    before = reopen().read()
+    before, old_paths = reopen().read(), reopen().data_paths
     reopen().replace(before.withColumn("value", F.upper("value")))
     assert_same_rows(before, [(1, "a")])
     assert_same_rows(reopen().read(), [(1, "A")])
+    assert reopen().unused_paths() == old_paths
 
 
 def test_the_second_of_two_writers_is_refused(reopen, rows):
