@@ -1,6 +1,7 @@
 """Trial runs: each job is run on a copy of a data folder's tables, and its outcome is returned.
 
 The copies live in the shared folder and share the original files, so making them costs nothing.
+Only ``load_sql_database`` writes elsewhere, to the database that the session names.
 """
 
 from collections.abc import Mapping
@@ -65,7 +66,8 @@ def build_lake(spark: SparkSession, folder: str) -> DataFrame:
             *map(channel_field, ("channel_id", "channel_name", "playlist_id")),
             F.posexplode_outer(video_list(video_columns)).alias("video_pos", "video"),
         )
-        .select("*", "video.*", F.posexplode_outer("video.comments").alias("comment_pos", "comment"))
+        .select("*", "video.*")
+        .select("*", F.posexplode_outer("comments").alias("comment_pos", "comment"))
         .withColumns({"comment_id": F.col("comment.Comment_Id"), "comment_text": F.col("comment.Comment_Text")})
         .drop("video", "comments", "comment")
     )
@@ -113,7 +115,10 @@ def load_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bootstrap_warehouse(spark: SparkSession, folder: str, database: str = "channelmill_trial") -> DataFrame:
-    """Fill a new warehouse from the lake, register it in the catalog and list its rows from there."""
+    """Fill a new warehouse from the lake, register it in the catalog and list its rows from there.
+
+    The bare table names in this session point to the new warehouse afterwards.
+    """
     location = new_folder(spark, "warehouse")
     migration.migrate(spark, Dataset(spark, folder).lake_table.path, location)
     Warehouse(spark, location).register(database)
