@@ -122,29 +122,35 @@ def compose_labels(steps: list[DataFrame]) -> DataFrame:
     return final
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the lowest hash."""
+def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, the lowest of itself and its neighbours: by value in step 0, later by a new hash each time."""
+    if step == 0:
+        return both_ways(edges).groupBy("source").agg(F.min(F.least("source", "target")).alias("label"))
     ends = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("source", "target")
+        F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node")) for end in ("source", "target")
     )
     return both_ways(edges).groupBy("source").agg(F.min(F.least(*ends))["node"].alias("label"))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with an edge, the smallest node of its ``component`` and the component's ``size``.
+def component_labels(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` of the stored edges, and as its ``label`` one node that stands for its component.
 
     Randomised contraction (Bögeholz et al. 2020): every node merges into whichever of itself and
     its neighbours has the lowest hash. The graph shrinks by a constant factor each time, so even a
-    long chain takes only a logarithmic number of steps.
+    long chain takes only a logarithmic number of steps. Stars around their smallest node take one.
     """
+    merges = []
+    for step in count():
+        merges.append(scratch.materialize(_lowest_neighbours(edges, step)))
+        merged = relabel(edges, merges[-1]).select(F.least("source", "target"), F.greatest("source", "target"))
+        edges, left = scratch.measure(merged.toDF("source", "target").distinct(), edges=F.count("*"))
+        if not left["edges"]:
+            return compose_labels(merges)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with an edge, the smallest node of its ``component`` and the component's ``size``."""
     with Scratch(edges.sparkSession) as scratch:
-        edges, merges = scratch.materialize(edges), []
-        for step in count():
-            merges.append(scratch.materialize(_lowest_neighbours(edges, seed=step)))
-            merged = relabel(edges, merges[-1]).select(F.least("source", "target"), F.greatest("source", "target"))
-            edges, left = scratch.measure(merged.toDF("source", "target").distinct(), edges=F.count("*"))
-            if not left["edges"]:
-                break
-        members = materialize(compose_labels(merges))
-    components = members.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return join_skewed(members, components, "label").drop("label")
+        members = scratch.materialize(component_labels(scratch.materialize(edges), scratch))
+        components = members.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+        return materialize(join_skewed(members, components, "label").drop("label"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from channelmill.functions.numbers import or_zero
-from channelmill.sources.scratch import materialize
+from channelmill.sources.scratch import Scratch, materialize
 
 _SLICE = "_slice"
 
@@ -30,14 +30,16 @@ class SlicedGroups:
     order: Sequence[Column | str]
 
     @classmethod
-    def by_range(cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> "SlicedGroups":
+    def by_range(
+        cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], scratch: Scratch | None = None
+    ) -> "SlicedGroups":
         """Slices of even size for any order: the partitions of a range shuffle.
 
         Small groups stay whole and a hot one spreads over as many slices as it needs. Spark picks
-        the bounds anew on each evaluation, so the sliced rows are written out once.
+        the bounds anew on each evaluation, so the sliced rows are written out once, to ``scratch`` if given.
         """
         sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), group, order)
+        return cls(scratch.materialize(sliced) if scratch else materialize(sliced), group, order)
 
     @classmethod
     def by_number(cls, rows: DataFrame, group: Sequence[str], number: str, size: int) -> "SlicedGroups":

@@ -7,11 +7,18 @@ Later steps also read only the columns they need, and Spark plans joins from the
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from channelmill.sources.filesystem import OwnFolder
 
+_collector: ContextVar["Scratch | None"] = ContextVar("collector", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
@@ -30,15 +37,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now. The files stay, because the result may be read at any later time."""
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute the rows now, with these writer options.
+
+    The files stay, because the result may be read at any later time, unless a caller that knows
+    better collects them: see ``keeps_result_only``.
+    """
+    if collector := _collector.get():
+        return collector.materialize(rows, **options)
     spark = rows.sparkSession
-    return _write_and_read(spark, rows, new_folder(spark, "step"))
+    return _write_and_read(spark, rows, new_folder(spark, "step"), **options)
 
 
 class Scratch:
@@ -47,16 +60,25 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
+        self._steps: dict[DataFrame, OwnFolder] = {}
 
-    def __enter__(self) -> "Scratch":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
         self._folder.remove()
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows now. The result can be read until the block ends."""
-        return _write_and_read(self._spark, rows, f"{self._folder.path}/{uuid.uuid4().hex}")
+    def materialize(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute the rows now, with these writer options. The result can be read until the block ends."""
+        folder = OwnFolder(self._spark, self._folder.path, "step")
+        stored = _write_and_read(self._spark, rows, folder.path, **options)
+        self._steps[stored] = folder
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        """Remove results of ``materialize`` before the block ends, once nothing reads them any more."""
+        for rows in stored:
+            self._steps.pop(rows).remove()
 
     def measure(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
         """Materialize the rows, and take aggregates of them in the same pass."""
@@ -64,3 +86,25 @@ class Scratch:
         observation = Observation()
         stored = self.materialize(rows.observe(observation, *named))
         return stored, observation.get
+
+    @contextmanager
+    def collecting(self) -> Iterator[None]:
+        """Meanwhile, also the results that ``materialize`` would keep for good end with this block."""
+        token = _collector.set(self)
+        try:
+            yield
+        finally:
+            _collector.reset(token)
+
+
+def keeps_result_only(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a session or a DataFrame store its result, and remove all that it stored on the way."""
+
+    @wraps(query)
+    def run(first: SparkSession | DataFrame, *arguments, **options) -> DataFrame:
+        with Scratch(first if isinstance(first, SparkSession) else first.sparkSession) as scratch:
+            with scratch.collecting():
+                result = query(first, *arguments, **options)
+            return materialize(result)
+
+    return run
