@@ -1,0 +1,83 @@
+"""Shuffling a few integers per token, in compressed packets.
+
+As Spark rows, the n-grams of a corpus take several times the space of its text. Here a task sends
+all its records for one shard as a single row. Records are the columns of an int64 matrix.
+"""
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from channelmill.llm.arrays import run_bounds
+
+PACKETS = "destination int, kind int, fields int, records int, data binary"
+
+_SCHEMA = pa.schema({**dict.fromkeys(("destination", "kind", "fields", "records"), pa.int32()), "data": pa.binary()})
+_RECORDS_AT_ONCE = 1 << 18
+
+
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """The kinds and matrices of packets. Neighbours of one kind are joined up to a bounded size."""
+    codec, waiting, waiting_kind, held = pa.Codec("zstd"), [], None, 0
+    for batch in batches:
+        headers = (batch[name].to_pylist() for name in ("kind", "fields", "records"))
+        for kind, fields, records, data in zip(*headers, batch["data"]):
+            if waiting and (kind != waiting_kind or held >= _RECORDS_AT_ONCE):
+                yield waiting_kind, np.hstack(waiting)
+                waiting, held = [], 0
+            planes = np.frombuffer(codec.decompress(data.as_buffer(), 8 * fields * records), np.uint8)
+            waiting.append(np.stack(planes.reshape(8, -1), axis=1).view(np.int64).reshape(fields, records))
+            waiting_kind, held = kind, held + records
+    if waiting:
+        yield waiting_kind, np.hstack(waiting)
+
+
+def _packed(kind: int, matrix: np.ndarray, shards: np.ndarray, stride: int) -> pa.RecordBatch:
+    """One packet per shard, or with a stride, per range of shards; then each record carries its shard along."""
+    if stride > 1:
+        matrix = np.vstack([shards, matrix])
+        shards = shards // stride * stride + TaskContext.get().partitionId() % stride
+    ordered = np.sort(shards << 32 | np.arange(len(shards)))
+    matrix, cuts = matrix.take(ordered & 0xFFFFFFFF, axis=1), run_bounds(ordered >> 32).tolist()
+    codec, rows = pa.Codec("zstd", 1), []
+    for start, end in zip(cuts, cuts[1:]):
+        # With all first bytes together, then all second bytes and so on, small numbers leave long runs of zeros.
+        planes = matrix[:, start:end].ravel().view(np.uint8).reshape(-1, 8).T
+        data = codec.compress(np.ascontiguousarray(planes), asbytes=True)
+        rows.append(dict(zip(_SCHEMA.names, (int(ordered[start] >> 32), kind, len(matrix), end - start, data))))
+    return pa.RecordBatch.from_pylist(rows, _SCHEMA)
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """A shuffle to ``shards`` partitions. Beyond ``fan_out`` of them it takes several hops, so that packets stay full."""
+
+    shards: int
+    fan_out: int = 1024
+
+    @property
+    def _strides(self) -> list[int]:
+        strides = [1]
+        while strides[0] * self.fan_out < self.shards:
+            strides.insert(0, strides[0] * self.fan_out)
+        return strides
+
+    def pack(self, kind: int, matrix: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        """In a task: the packets that take each record to the shard of its unsigned hash."""
+        return _packed(kind, matrix, ((hashes >> 32) * self.shards >> 32).view(np.int64), self._strides[0])
+
+    def deliver(self, packets: DataFrame) -> DataFrame:
+        """One partition per shard, with its packets by ascending kind."""
+        for stride, next_stride in zip(self._strides, self._strides[1:]):
+
+            def relay(batches: Iterator[pa.RecordBatch], stride: int = next_stride) -> Iterator[pa.RecordBatch]:
+                return (_packed(kind, matrix[1:], matrix[0], stride) for kind, matrix in unpacked(batches))
+
+            partitions = -(-self.shards // stride) * stride
+            packets = packets.repartitionById(partitions, "destination").sortWithinPartitions("kind")
+            packets = packets.mapInArrow(relay, PACKETS)
+        return packets.repartitionById(self.shards, "destination").sortWithinPartitions("kind")
