@@ -27,6 +27,10 @@ log = logging.getLogger(__name__)
 
 _SENTENCE_ENDS = b".?"
 _PROSE_MARKS = b".,;:?'\"()-"
+_LOGIT_CUTS = np.linspace(-25, 15, 2001)
+_BIN_ERROR_CHANCE = 0.1
+# Whether a good text is trusted is chance, so the first fit has more noise to resist than the second.
+_RANKING_RIDGE = 30
 
 # Given features and trusted flags of some rows, a matrix that adds up over all rows.
 _Statistic = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -143,25 +147,44 @@ def _minimise(evaluate: _Evaluation, point: np.ndarray, tolerance: float, max_pa
 
 
 def _trust_likelihood(mean: Callable[[_Statistic], np.ndarray], penalty: np.ndarray) -> _Evaluation:
-    """Fisher scoring for ``P(trusted | text) = rate * P(good | text)``. The last parameter is the rate's logit."""
-    penalty = np.append(penalty, penalty[-1])
+    """Logistic regression of trusted against other texts, with Newton steps. It ranks texts as quality does."""
 
     def evaluate(point: np.ndarray) -> tuple[float, np.ndarray]:
         def statistic(features: np.ndarray, trusted: np.ndarray) -> np.ndarray:
-            good, rate = _sigmoid(features @ point[:-1]), _sigmoid(point[-1])
-            chance = np.clip(rate * good, 1e-12, 1 - 1e-12)
-            slopes = np.column_stack([features * (1 - good)[:, None], np.full(len(good), 1 - rate)])
-            loss = -np.log(np.where(trusted, chance, 1 - chance)).sum()
-            gradient = (chance - trusted) / (1 - chance) @ slopes
-            return np.vstack([np.full(len(point), loss), gradient, slopes.T * (chance / (1 - chance)) @ slopes])
+            logits = features @ point
+            chance, loss = _sigmoid(logits), (np.logaddexp(0, logits) - trusted * logits).sum()
+            curvature = features.T * (chance * (1 - chance)) @ features
+            return np.vstack([np.full(len(point), loss), (chance - trusted) @ features, curvature])
 
-        loss, gradient, *information = mean(statistic)
-        step = -np.linalg.solve(information + np.diag(penalty), gradient + penalty * point)
-        return loss[0] + penalty @ point**2 / 2, step / max(1, abs(step[-1]))
+        loss, gradient, *curvature = mean(statistic)
+        step = -np.linalg.solve(curvature + np.diag(penalty), gradient + penalty * point)
+        return loss[0] + penalty @ point**2 / 2, step
 
     return evaluate
 
 
+def _shares_above(mean: Callable[[_Statistic], np.ndarray], point: np.ndarray) -> np.ndarray:
+    """For each of the logit cuts, the share of trusted texts and the share of all texts that reach it."""
+
+    def statistic(features: np.ndarray, trusted: np.ndarray) -> np.ndarray:
+        bins = _LOGIT_CUTS[1:].searchsorted(features @ point)
+        return np.vstack([np.bincount(own, minlength=len(_LOGIT_CUTS)) for own in (bins[trusted], bins)]).astype(float)
+
+    above = mean(statistic)[:, ::-1].cumsum(1)[:, ::-1]
+    return above / above[:, :1]
+
+
+def _best_bin_prior(trusted_above: np.ndarray, all_above: np.ndarray, trusted: int, count: int) -> float:
+    """The share of good texts, by best bin estimation (Garg et al., 2021).
+
+    Above any cut, the share of all texts over the share of trusted ones is at least the prior. The
+    cut with the lowest upper confidence bound of that ratio is taken.
+    """
+    margin = np.sqrt(np.log(4 / _BIN_ERROR_CHANCE) / 2) * (trusted**-0.5 + count**-0.5)
+    best = np.argmin((all_above + margin) / np.maximum(trusted_above, 1e-12))
+    return min(float(all_above[best] / trusted_above[best]), 1.0)
+
+
 def _non_negative_risk(
     mean: Callable[[_Statistic], np.ndarray], penalty: np.ndarray, prior: float, trusted_share: float
 ) -> _Evaluation:
@@ -188,20 +211,28 @@ def _non_negative_risk(
 
 
 def _fit(examples: DataFrame, prior: float | None, ridge: float, tolerance: float, max_passes: int) -> QualityModel:
-    count, trusted, width = examples.agg(F.count("*"), F.count_if("trusted"), F.max(F.size("features"))).first()
+    count, trusted = examples.agg(F.count("*"), F.count_if("trusted")).first()
     if trusted in (0, count):
         return QualityModel([], 10.0 if trusted else 0.0, 1.0 if trusted else 0.5)
     mean = _mean_over(examples.select("features", "trusted"), count)
-    penalty = np.append(np.full(width, ridge + 0.05 / count), ridge / 100)
-    trusted_share = trusted / count
+    first, second = mean(lambda features, _: np.vstack([features.sum(0), (features**2).sum(0)]))
+    # The penalty is that of standardised features, less so for nearly constant ones; small corpora get more.
+    penalty = (ridge + 0.2 / count) * (second - first**2 + 0.01)
+    penalty[-1] /= 100
 
-    start = np.append(np.zeros(width), [2.0, np.log(trusted / (count - trusted))])
-    likelihood = _trust_likelihood(mean, penalty * trusted_share)
-    *point, rate = _minimise(likelihood, start, tolerance * trusted_share, max_passes)
-    prior = prior or min(trusted_share / _sigmoid(rate), 1.0)
+    trusted_share = trusted / count
+    start = np.append(np.zeros(len(penalty) - 1), np.log(trusted / (count - trusted)))
+    likelihood = _trust_likelihood(mean, _RANKING_RIDGE * trusted_share * penalty)
+    ranking = _minimise(likelihood, start, tolerance * trusted_share, max_passes)
+    trusted_above, all_above = _shares_above(mean, ranking)
+    prior = prior or _best_bin_prior(trusted_above, all_above, trusted, count)
+
+    # The sigmoid loss is not convex, so the search starts from the cut of the ranking that has the least risk.
+    risks = prior * (1 - trusted_above) + np.maximum(all_above - prior * trusted_above, 0)
+    ranking[-1] -= np.median(_LOGIT_CUTS[risks <= risks.min() + 0.01])
     risk = _non_negative_risk(mean, penalty, prior, trusted_share)
-    *weights, intercept = _minimise(risk, np.array(point), tolerance, max_passes).tolist()
-    return QualityModel(weights, intercept, float(prior))
+    *weights, intercept = _minimise(risk, 2 * ranking, tolerance, max_passes).tolist()
+    return QualityModel(weights, intercept, prior)
 
 
 def score_quality(
