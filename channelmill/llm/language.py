@@ -32,12 +32,12 @@ _SPACE = 32
 
 def _present_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the presence matrix of a piece of texts: each text's distinct n-grams, and their bounds."""
-    data, bounds = flat_bytes(pc.binary_join_element_wise("  ", pc.utf8_lower(texts.cast(pa.string())), "", " "))
-    letters = np.where(is_letter(data), data, np.uint8(_SPACE))
+    data, bounds = flat_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), "", "    "))
+    letters = np.pad(np.where(is_letter(data), data, np.uint8(_SPACE)), (3, 0), constant_values=_SPACE)
     text_tags = np.arange(len(bounds), dtype=np.uint32) << _GRAM_BITS
-    # Every text starts with three spaces, so no n-gram reaches back to a letter of the text before.
+    # Every text ends with four spaces, so no n-gram reaches back to a letter of the text before.
     last_four = np.ndarray(len(letters) - 3, "<u4", letters, strides=(1,))
-    tags = np.repeat(text_tags[:-1], np.diff(bounds))[3:]
+    tags = np.repeat(text_tags[:-1], np.diff(bounds))
 
     present = np.empty(0, np.uint32)
     for start in range(0, len(tags), 2 * PIECE_BYTES):
