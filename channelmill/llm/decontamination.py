@@ -142,22 +142,28 @@ class _ItemSearch:
                     text = int(bounds.searchsorted(first + window, "right")) - 1
                     if first + window + size <= bounds[text + 1]:
                         item, offset = places[entry]
-                        starts[text, item].add(max(first + window - offset, int(bounds[text])))
+                        starts[text, item].add(max(first + window - offset - int(bounds[text]), 0))
         return starts
 
+    def _best_stretch(self, item: _Item, shingles: np.ndarray, starts: set[int]) -> tuple[int, float]:
+        """The start and the weighted Dice similarity of the best item-sized stretch at or next to the candidates."""
+        wanted, similarities = self._weighted(item.shingles), {}
+        while starts:
+            for start in starts:
+                found = self._weighted(shingles[start : start + len(item.shingles)])
+                similarities[start] = 2 * (wanted & found).total() / (wanted.total() + found.total())
+            best = max(sorted(similarities), key=similarities.get)
+            starts = {max(best - 1, 0), best + 1} - similarities.keys() if similarities[best] else set()
+        return best, similarities[best]
+
     def best_matches(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
-        """For each candidate text and item: text, item key, first word, words and weighted Dice similarity."""
+        """For each candidate text and item: text, item key, first word, words and similarity."""
         long_enough = np.where(words.counts >= self._width, words.bounds[1:], words.bounds[:-1])
         shingles, bounds = words.shingles(words.bounds[:-1], long_enough, self._width)
         for (text, number), starts in self._candidates(shingles, bounds).items():
-            item, matches = self._items[number], []
-            wanted = self._weighted(item.shingles)
-            for start in sorted(starts):
-                stretch = shingles[start : min(start + len(item.shingles), bounds[text + 1])]
-                found = self._weighted(stretch)
-                similarity = 2 * (wanted & found).total() / (wanted.total() + found.total())
-                matches.append((start - int(bounds[text]), len(stretch) + self._width - 1, similarity))
-            yield text, item.key, *max(matches, key=lambda match: match[-1])
+            item, own = self._items[number], shingles[bounds[text] : bounds[text + 1]]
+            start, similarity = self._best_stretch(item, own, starts)
+            yield text, item.key, start, min(len(item.shingles), len(own) - start) + self._width - 1, similarity
 
 
 def _items_by_width(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, _Item]]:
