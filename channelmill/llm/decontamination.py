@@ -10,7 +10,7 @@ the item's exact size at that place is then compared with the item shingle by sh
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +30,9 @@ from channelmill.sources.scratch import materialize
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 _TOP_WEIGHT = 4
-_WINDOWS_AT_ONCE = 8192
+_VOTES_AT_ONCE = 2048
+_WINDOWS_AT_ONCE = 1 << 16
+_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(256, 8)
 _HITS = pa.schema(
     {
         "doc_key": pa.int64(),
@@ -57,8 +59,10 @@ class HammingIndex:
         for block in self._blocks(fingerprints):
             near = (block[:, None] ^ flips).ravel()
             counts = np.bincount(near, minlength=_BLOCK_VALUES)
-            entries = (np.argsort(near, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, bounds_of(counts).astype(np.int32), entries))
+            bounds, entries = bounds_of(counts).astype(np.int32), (np.argsort(near) // len(flips)).astype(np.int32)
+            # Most values list one entry at most, so the first is kept in the table itself.
+            firsts = fingerprints[entries.take(bounds[:-1], mode="clip")]
+            self._tables.append((counts > 0, counts > 1, firsts, bounds, entries))
 
     @staticmethod
     def _blocks(fingerprints: np.ndarray) -> np.ndarray:
@@ -67,31 +71,44 @@ class HammingIndex:
     def search(self, queries: np.ndarray) -> set[tuple[int, int]]:
         """All pairs of a query's number and the number of a fingerprint within the radius."""
         found = set()
-        for block, (is_listed, bounds, entries) in zip(self._blocks(queries), self._tables):
-            block = block.astype(np.intp)
-            asking = np.flatnonzero(is_listed.take(block))
-            starts = bounds.take(block[asking])
-            counts = bounds.take(block[asking] + 1) - starts
-            query, entry = np.repeat(asking, counts), entries.take(ranges(starts, counts))
-            close = np.flatnonzero(np.bitwise_count(queries[query] ^ self._fingerprints.take(entry)) <= self._radius)
+        for block, (has_any, has_more, firsts, bounds, entries) in zip(self._blocks(queries), self._tables):
+            asking = np.flatnonzero(has_any.take(block))
+            values = block[asking].astype(np.intp)
+            near_first = np.bitwise_count(firsts.take(values) ^ queries.take(asking)) <= self._radius
+            asking = asking.compress(near_first | has_more.take(values))
+            starts = bounds[block[asking]]
+            counts = bounds[block[asking] + 1] - starts
+            query, entry = np.repeat(asking, counts), entries[ranges(starts, counts)]
+            close = np.bitwise_count(queries[query] ^ self._fingerprints[entry]) <= self._radius
             found.update(zip(query[close].tolist(), entry[close].tolist()))
         return found
 
 
-def running_votes(shingles: np.ndarray, weights: np.ndarray, longest: int) -> np.ndarray:
+def _running_votes(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Running sums of each shingle's weight, for or against each of the 64 bits.
 
-    The sums may wrap around: their type only has to hold the total of the ``longest`` window.
+    The sums start from the middle of their type, so none borrows from its neighbour when several
+    are added at once as a 64-bit number.
     """
-    votes = np.zeros((len(shingles) + 1, 64), np.int16 if longest * _TOP_WEIGHT < 1 << 15 else np.int32)
-    signs = np.unpackbits(shingles.view(np.uint8)).view(np.int8).reshape(-1, 64) * 2 - 1
-    votes[1:] = signs * weights[:, None]
-    return np.cumsum(votes, axis=0, dtype=votes.dtype, out=votes)
-
-
-def window_simhashes(votes: np.ndarray, size: int) -> np.ndarray:
-    """The SimHash of every window of ``size`` shingles, given their running votes."""
-    return np.packbits(votes[size:] - votes[:-size] > 0).view(np.uint64)
+    lane = np.dtype(np.uint16 if len(shingles) * _TOP_WEIGHT < 1 << 15 else np.uint32)
+    signs_of_byte = (2 * _BITS_OF_BYTE.astype(lane)).view(np.uint64) - np.ones(8, lane).view(np.uint64)
+    votes = np.empty((len(shingles) + 1, 8 * lane.itemsize), np.uint64)
+    votes[0].view(lane)[:] = 1 << 8 * lane.itemsize - 1
+    signs = signs_of_byte.take(shingles.view(np.uint8), axis=0).reshape(len(shingles), -1)
+    np.multiply(signs, weights.astype(np.uint64)[:, None], out=votes[1:])
+    return np.cumsum(votes, axis=0, out=votes).view(lane)
+
+
+def window_simhashes(shingles: np.ndarray, weights: np.ndarray, sizes: Collection[int]) -> dict[int, np.ndarray]:
+    """For each size, the SimHash of every window of that many shingles."""
+    step, parts = max(_VOTES_AT_ONCE, *sizes), {size: [] for size in sizes}
+    for first in range(0, len(shingles), step):
+        part = slice(first, first + step + max(sizes) - 1)
+        votes = _running_votes(shingles[part], weights[part])
+        for size, found in parts.items():
+            ends = votes[size : step + size]
+            found.append(np.packbits(ends > votes[: len(ends)]).view(np.uint64))
+    return {size: np.concatenate(found) for size, found in parts.items()}
 
 
 def _window_size(shingles: int) -> int:
@@ -115,10 +132,11 @@ class _ItemSearch:
         self._items, self._width = items, width
         self._shared = pd.Index(shared)
         self._weights = np.append(shared_weights, _TOP_WEIGHT).astype(np.int8)
+        self._weight_of = dict(zip(shared.tolist(), shared_weights.tolist()))
         places, fingerprints = defaultdict(list), defaultdict(list)
         for number, item in enumerate(items):
             size = _window_size(len(item.shingles))
-            windows = window_simhashes(running_votes(item.shingles, self._weigh(item.shingles), size), size)
+            windows = window_simhashes(item.shingles, self._weigh(item.shingles), [size])[size]
             for offset in {0, len(windows) - 1}:
                 places[size].append((number, offset))
                 fingerprints[size].append(windows[offset])
@@ -127,8 +145,8 @@ class _ItemSearch:
     def _weigh(self, shingles: np.ndarray) -> np.ndarray:
         return self._weights[self._shared.get_indexer(shingles)]
 
-    def _weighted(self, shingles: np.ndarray) -> Counter:
-        return Counter(np.repeat(shingles, self._weigh(shingles)).tolist())
+    def _total_weight(self, shingles: Counter) -> int:
+        return sum(count * self._weight_of.get(shingle, _TOP_WEIGHT) for shingle, count in shingles.items())
 
     def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
         """By text and item, the shingles at which the item would start if a close window is part of it."""
@@ -136,9 +154,9 @@ class _ItemSearch:
         step, starts = max(_WINDOWS_AT_ONCE, longest), defaultdict(set)
         for first in range(0, len(shingles), step):
             part = slice(first, first + step + longest - 1)
-            votes = running_votes(shingles[part], weights[part], longest)
+            windows = window_simhashes(shingles[part], weights[part], self._indexes.keys())
             for size, (index, places) in self._indexes.items():
-                for window, entry in index.search(window_simhashes(votes[: step + size], size)):
+                for window, entry in index.search(windows[size][:step]):
                     text = int(bounds.searchsorted(first + window, "right")) - 1
                     if first + window + size <= bounds[text + 1]:
                         item, offset = places[entry]
@@ -147,11 +165,15 @@ class _ItemSearch:
 
     def _best_stretch(self, item: _Item, shingles: np.ndarray, starts: set[int]) -> tuple[int, float]:
         """The start and the weighted Dice similarity of the best item-sized stretch at or next to the candidates."""
-        wanted, similarities = self._weighted(item.shingles), {}
+        for start in sorted(starts):
+            if np.array_equal(shingles[start : start + len(item.shingles)], item.shingles):
+                return start, 1.0
+        wanted, similarities = Counter(item.shingles.tolist()), {}
+        wanted_weight = self._total_weight(wanted)
         while starts:
             for start in starts:
-                found = self._weighted(shingles[start : start + len(item.shingles)])
-                similarities[start] = 2 * (wanted & found).total() / (wanted.total() + found.total())
+                found = Counter(shingles[start : start + len(item.shingles)].tolist())
+                similarities[start] = 2 * self._total_weight(wanted & found) / (wanted_weight + self._total_weight(found))
             best = max(sorted(similarities), key=similarities.get)
             starts = {max(best - 1, 0), best + 1} - similarities.keys() if similarities[best] else set()
         return best, similarities[best]

@@ -3,13 +3,7 @@
 import numpy as np
 import pytest
 
-from channelmill.llm.decontamination import (
-    HammingIndex,
-    drop_contaminated,
-    find_contamination,
-    running_votes,
-    window_simhashes,
-)
+from channelmill.llm.decontamination import HammingIndex, drop_contaminated, find_contamination, window_simhashes
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, edited, odd_documents, prose
 from tests.samples import table
@@ -27,11 +21,14 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     assert HammingIndex(stored, radius).search(queries) == set(map(tuple, within.tolist()))
 
 
-def test_sliding_fingerprints_survive_the_overflow_of_their_running_sums():
-    shingles = np.resize(np.random.default_rng(1).integers(1 << 64, size=7, dtype=np.uint64), 70_000)
-    windows = window_simhashes(running_votes(shingles, np.full(70_000, 4, np.int8), 5), 5)
-    majority = np.packbits(np.unpackbits(shingles[:5].view(np.uint8)).reshape(5, 64).sum(0) > 2).view(np.uint64)
-    assert set(windows[::7]) == set(majority)
+@pytest.mark.parametrize("sizes", [[1, 6, 50], [9000]])
+def test_sliding_fingerprints_are_the_weighted_majorities_of_their_windows(sizes):
+    draw = np.random.default_rng(1)
+    shingles, weights = draw.integers(1 << 64, size=10_000, dtype=np.uint64) | 1, draw.integers(1, 5, size=10_000)
+    votes = (np.unpackbits(shingles.view(np.uint8)).reshape(-1, 64) * 2.0 - 1) * weights[:, None]
+    sums = np.vstack([np.zeros(64), votes.cumsum(0)])
+    for size, windows in window_simhashes(shingles, weights, sizes).items():
+        assert np.array_equal(windows, np.packbits(sums[size:] - sums[:-size] > 0).view(np.uint64))
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 21, 1 << 14])
@@ -63,7 +60,7 @@ def test_a_template_that_all_items_share_is_no_leak(spark):
 
 
 def test_odd_rows_on_both_sides(spark):
-    across_a_cut = " ".join(LONG_TEXT.split()[8180:8210])
+    across_a_cut = " ".join(LONG_TEXT.split()[2030:2060])
     items = [(1, None), (2, " ?"), (3, across_a_cut), (3, across_a_cut), (4, across_a_cut), (None, prose("no id", 20))]
     docs, benchmark = odd_documents(spark), table(spark, BENCHMARK, items)
     leaks = {LONG_TEXT: [3, 4], prose("no id", 60): [None]}
