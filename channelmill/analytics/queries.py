@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelmill.analytics import audiences, channels, comments, sketches, videos, words
 from channelmill.sources.dataset import Dataset
+from channelmill.sources.scratch import keeps_result_only
 from channelmill.sources.table import save_result
 
 SEARCHES = ("bread recipe", "guitar chord", "easy garden", "laptop battery sensor")
@@ -35,18 +36,21 @@ def publishing_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return channels.publishing_rollup(data.channels, data.videos)
 
 
+@keeps_result_only
 def upload_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """The gaps between each channel's uploads and its longest run of active months."""
     data = Dataset(spark, folder)
     return channels.upload_cadence(data.channels, data.videos)
 
 
+@keeps_result_only
 def duration_band_engagement(spark: SparkSession, folder: str) -> DataFrame:
     """Views, likes and comments for short, medium and long videos, with and without captions."""
     data = Dataset(spark, folder)
     return videos.engagement_by_length(data.videos, data.comments)
 
 
+@keeps_result_only
 def comment_latency(spark: SparkSession, folder: str) -> DataFrame:
     """How soon after publication each video draws its comments."""
     data = Dataset(spark, folder)
@@ -65,6 +69,7 @@ def hashtag_trends(spark: SparkSession, folder: str) -> DataFrame:
     return words.hashtag_trends(Dataset(spark, folder).videos)
 
 
+@keeps_result_only
 def channel_keywords(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
     """The title words that most set each channel apart from the others."""
     data = Dataset(spark, folder)
@@ -82,6 +87,7 @@ def channel_comment_trend(spark: SparkSession, folder: str) -> DataFrame:
     return comments.daily_trend(data.channels, data.videos, data.comments)
 
 
+@keeps_result_only
 def pasted_comments(spark: SparkSession, folder: str, min_videos: int = 3) -> DataFrame:
     """Likely spam campaigns: the same long comment pasted under several videos."""
     return comments.pasted_comments(Dataset(spark, folder).comments, min_videos)
@@ -98,6 +104,7 @@ def commenter_retention(spark: SparkSession, folder: str) -> DataFrame:
     return audiences.retention(Dataset(spark, folder).comments)
 
 
+@keeps_result_only
 def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of channels that share at least three commenters and a twentieth of all they have."""
     data = Dataset(spark, folder)

@@ -11,13 +11,14 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from channelmill import schemas
-from channelmill.plans import end_to_end, ingestion, lake_building, maintenance, migration, publishing
+from channelmill.plans import end_to_end, importing, ingestion, lake_building, maintenance, migration, publishing
 from channelmill.reports.menu import REPORTS
 from channelmill.session import start_session
 from channelmill.sources.database import SETTINGS_PREFIX, Database
 from channelmill.sources.dataset import Dataset
-from channelmill.sources.editions import FORMATS
 from channelmill.sources.lake_json import export_documents
+from channelmill.sources.report_files import FORMATS
+from channelmill.sources.scratch import temporary_results
 from channelmill.sources.table import Table, existing_table, save_result
 from channelmill.sources.warehouse import Warehouse
 from channelmill.streaming import loads, monitors
@@ -26,16 +27,30 @@ from channelmill.streaming.files import StreamSettings
 QUERY_PACKAGES = ("harvest", "lake", "warehouse", "reports", "analytics", "graph", "learning", "plans")
 
 
-def publish_database(spark: SparkSession, warehouse: str) -> None:
-    """Insert the warehouse's new rows into the database that the session's settings name."""
+def _configured_database(spark: SparkSession) -> Database:
     database = Database.from_settings(spark)
     if database is None:
         raise SystemExit(f"Set {SETTINGS_PREFIX}url to the database's JDBC address.")
-    publishing.publish_to_database(Dataset(spark, warehouse).stored, database)
+    return database
+
+
+def publish_database(spark: SparkSession, warehouse: str) -> None:
+    """Insert the warehouse's new rows into the database that the session's settings name."""
+    publishing.publish_to_database(Dataset(spark, warehouse).stored, _configured_database(spark))
+
+
+def lake_to_database_reports(spark: SparkSession, lake: str, output: str, numbers: list[int] | None = None) -> None:
+    """Migrate the lake into the database that the session's settings name, and publish reports from it."""
+    publishing.lake_to_database_reports(spark, _configured_database(spark), lake, output, numbers)
+
+
+def database_reports(spark: SparkSession, output: str, numbers: list[int] | None = None) -> None:
+    """Publish reports from the database that the session's settings name."""
+    publishing.publish_reports(spark, _configured_database(spark), output, numbers)
 
 
 def register_warehouse(spark: SparkSession, warehouse: str, database: str) -> None:
-    """Make the warehouse's current tables readable as ``<database>.<table>`` in the catalog."""
+    """Make the warehouse's tables readable as ``<database>.<table>`` in the catalog."""
     Warehouse(spark, warehouse).register(database)
 
 
@@ -45,7 +60,7 @@ def export_lake(spark: SparkSession, lake: str, export: str) -> None:
 
 
 def compact_table(spark: SparkSession, table: str) -> None:
-    """Fold a table's many small appends and upserts into evenly sized files."""
+    """Fold a table's many small appends into evenly sized files."""
     Table(spark, table).compact()
 
 
@@ -57,8 +72,11 @@ JOBS = {
     "publish-reports": publishing.publish_reports,
     "harvest-to-reports": end_to_end.harvest_to_reports,
     "publish-database": publish_database,
+    "lake-to-database-reports": lake_to_database_reports,
+    "database-reports": database_reports,
     "register-warehouse": register_warehouse,
     "import-lake": lake_building.import_lake,
+    "import-document-export": importing.import_document_export,
     "export-lake": export_lake,
     "compact-lake": maintenance.compact_lake,
     "compact-table": compact_table,
@@ -66,6 +84,7 @@ JOBS = {
     "refresh-videos": maintenance.refresh_videos,
     "sync-comments": maintenance.sync_comments,
     "purge-videos": maintenance.purge_unavailable_videos,
+    "erase-authors": maintenance.erase_authors,
     "stream-build-lake": loads.build_lake,
     "stream-migrate": loads.migrate_lake,
     "stream-new-comments": loads.new_comments,
@@ -113,7 +132,7 @@ def _parameter(text: str) -> tuple[str, object]:
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     """An option for each location that the job requires, and for a stream's or report run's settings."""
     for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.annotation is str and parameter.default is parameter.empty:
+        if parameter.annotation in (str, str | Database) and parameter.default is parameter.empty:
             command.add_argument(f"--{name}", required=True)
         elif parameter.annotation is StreamSettings:
             command.add_argument("--checkpoint", required=True, help="where the stream saves its progress")
@@ -127,6 +146,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif parameter.annotation is int:
             option = "--" + name.replace("_", "-")
             command.add_argument(option, type=int, default=parameter.default, help="default: %(default)s")
+        elif name == "json_lines":
+            command.add_argument("--json-lines", action="store_true", help="read JSON Lines files, not a table")
         elif name == "since":
             command.add_argument("--since", type=int, metavar="HARVEST_ID", help="leave older responses unread")
         elif name == "file_format":
@@ -170,4 +191,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         settings = StreamSettings(**{field.name: options.pop(field.name) for field in fields(StreamSettings)})
         job(spark, settings=settings, **options).awaitTermination()
     else:
-        job(spark, **options)
+        with temporary_results(spark):
+            job(spark, **options)

@@ -4,6 +4,8 @@
 that it could read. So the text is parsed inside a frame that has to be read to its end.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -15,10 +17,15 @@ from channelmill.schemas import FLAG, TEXT, record
 JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unparsed"}
+# Under this setting a variant takes the last of the members that share a name.
+LAST_NAME_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# A text could close the frame and open one of its own, but it cannot know this name.
+_MARK = f"mark_{uuid.uuid4().hex}"
 
 
 def _framed(text: str) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"ended":true}'))
+    return F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}],"ended":true}}'))
 
 
 def with_parsed(rows: DataFrame, text: str, schema: StructType, allow_mistyped: bool = False) -> DataFrame:
@@ -27,14 +34,23 @@ def with_parsed(rows: DataFrame, text: str, schema: StructType, allow_mistyped:
     A value of the wrong type makes it null too. With ``allow_mistyped`` such rare text gets a
     second, slower reading as a variant, in which only the mistyped value is missing.
     """
-    frame = record(values=ArrayType(schema), ended=FLAG, unparsed=TEXT)
-    values = F.when(F.col("_frame.unparsed").isNull() & F.col("_frame.ended"), F.col("_frame.values"))
+    pair = ArrayType(StructType([*schema, *record(**{_MARK: FLAG})]))
+    frame = record(**{_MARK: pair}, ended=FLAG, unparsed=TEXT)
+    values = F.when(F.col("_frame.unparsed").isNull() & F.col("_frame.ended"), F.col("_frame")[_MARK])
     if allow_mistyped:
-        variant = F.try_parse_json(_framed(text))
-        values = values.otherwise(F.try_variant_get(variant, "$.values", ArrayType(schema).simpleString()))
+        values = values.otherwise(F.try_variant_get(F.try_parse_json(_framed(text)), f"$.{_MARK}", pair.simpleString()))
+    is_alone = (F.size("_values") == 2) & F.get("_values", 1)[_MARK]
     return (
         rows.withColumn("_frame", F.from_json(_framed(text), frame, _STRICT))
         .withColumn("_values", values)
-        .withColumn("parsed", evaluated_once(F.when(F.size("_values") == 1, F.get("_values", 0))))
+        .withColumn("parsed", evaluated_once(F.when(is_alone, F.get("_values", 0).dropFields(_MARK))))
         .drop("_frame", "_values")
     )
+
+
+def with_variant(rows: DataFrame, text: str) -> DataFrame:
+    """Add the variant ``parsed``, which is null unless the column ``text`` is one well-formed JSON value."""
+    pair = F.try_variant_get(F.try_parse_json(_framed(text)), f"$.{_MARK}", "array<variant>")
+    is_alone = (F.size("_values") == 2) & F.try_variant_get(F.get("_values", 1), f"$.{_MARK}", "boolean")
+    parsed = evaluated_once(F.when(is_alone, F.get("_values", 0)))
+    return rows.withColumn("_values", pair).withColumn("parsed", parsed).drop("_values")

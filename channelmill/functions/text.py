@@ -10,7 +10,8 @@ _BLANKS = r"[ \t\r\n]+"
 
 
 def _lowered_matches(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), group)
+    """Each match is lowered by itself, because the lower case of a sigma depends on the letters around it."""
+    return F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), group), F.lower)
 
 
 def words(text: Column) -> Column:

@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from channelmill import schemas
 from channelmill.functions.expressions import collect_in_order
+from channelmill.harvest.linking import kept_videos
+from channelmill.operators.joins import join_skewed
+
+PAGES_PER_RUN = 256
+
+_VIDEO = ("harvest_id", "video_id")
 
 
 def _as_fields(fields: Mapping[str, str]) -> list[Column]:
@@ -22,26 +28,21 @@ def _lake_comment(entry: Column) -> Column:
     )
 
 
-def _gather_pages(harvests: DataFrame, comment_pages: DataFrame) -> DataFrame:
-    """Each harvest's ``pages`` of comments on its own ``videos``, by page number.
+def _gather_comments(accepted: DataFrame, comment_pages: DataFrame) -> DataFrame:
+    """Each accepted harvest's ``runs``: the comments of consecutive pages of one of its videos, in page order.
 
-    The join and the aggregate share one shuffle by harvest, which moves whole pages, not comments.
+    Pages that no document wants are dropped first, and the runs are built and ordered in parallel.
+    All that is left for the task of a harvest is to put its few runs in a row.
     """
-    wanted = harvests.select(F.col("harvest_id").alias("wanted_in"), F.col("videos.Video_Id").alias("video_ids"))
-    is_wanted = (F.col("harvest_id") == F.col("wanted_in")) & F.array_contains("video_ids", F.col("video_id"))
-    page = F.struct("video_id", F.transform("entries", _lake_comment).alias("comments"))
-    return (
-        comment_pages.select("harvest_id", "video_id", "page_no", page.alias("page"))
-        .repartition("harvest_id")
-        .join(wanted, is_wanted, "left_semi")
-        .groupBy("harvest_id")
-        .agg(collect_in_order("page_no", F.col("page")).alias("pages"))
-    )
+    wanted = join_skewed(comment_pages, kept_videos(accepted).select(*_VIDEO), _VIDEO, "left_semi")
+    comments = F.flatten(collect_in_order("page_no", F.transform("entries", _lake_comment))).alias("comments")
+    runs = wanted.groupBy(*_VIDEO, F.floor(F.col("page_no") / PAGES_PER_RUN).alias("run_no")).agg(comments)
+    return runs.groupBy("harvest_id").agg(collect_in_order("run_no", F.struct("video_id", "comments")).alias("runs"))
 
 
 def _with_comments(video: Column) -> Column:
-    own_pages = F.filter("pages", lambda page: page["video_id"] == video["Video_Id"])
-    return video.withField("comments", F.coalesce(F.flatten(own_pages["comments"]), F.array()))
+    own_runs = F.filter("runs", lambda run: run["video_id"] == video["Video_Id"])
+    return video.withField("comments", F.coalesce(F.flatten(own_runs["comments"]), F.array()))
 
 
 def nest_documents(accepted: DataFrame, comment_pages: DataFrame) -> DataFrame:
@@ -56,5 +57,5 @@ def nest_documents(accepted: DataFrame, comment_pages: DataFrame) -> DataFrame:
         F.first("harvested_at").alias("harvested_at"),
     )
     # Both sides are partitioned alike already, and lists make size estimates too low to broadcast on.
-    documents = harvests.join(_gather_pages(harvests, comment_pages).hint("merge"), "harvest_id", "left")
+    documents = harvests.join(_gather_comments(accepted, comment_pages).hint("merge"), "harvest_id", "left")
     return documents.withColumn("videos", F.transform("videos", _with_comments)).drop("pages")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from channelmill.harvest import linking, paging, records, refetch
+from channelmill.harvest import drift, linking, paging, records, refetch
 from channelmill.sources.dataset import Dataset
+from channelmill.sources.scratch import temporary_results
 from channelmill.sources.table import save_result
 
 
@@ -47,4 +48,10 @@ def harvest_rejects(spark: SparkSession, folder: str, output: str | None = None)
 
 def refetch_list(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write a table of the calls that the fetcher must make again."""
-    return save_result(refetch.refetch_list(Dataset(spark, folder).responses), "refetch_list", output)
+    with temporary_results(spark):
+        return save_result(refetch.refetch_list(Dataset(spark, folder).responses), "refetch_list", output)
+
+
+def response_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every JSON path and type in the landed responses, to show fields that the API adds, drops or retypes."""
+    return drift.schema_drift(Dataset(spark, folder).responses)

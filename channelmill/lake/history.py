@@ -123,7 +123,7 @@ def trending_videos(lake: DataFrame, count: int = 10) -> DataFrame:
 def comment_edits(lake: DataFrame, comments: DataFrame) -> DataFrame:
     """Every change of a comment's text, from its stored row through its snapshots in lake order.
 
-    Most comments are never edited. An aggregate finds those that are, and only they are sorted.
+    Most comments are never edited. An aggregate of hashes finds those that are, and only their texts move.
     """
     # A stored row has no place in the lake, and nulls sort first.
     sightings = (
@@ -132,7 +132,7 @@ def comment_edits(lake: DataFrame, comments: DataFrame) -> DataFrame:
         .unionByName(comments.select("comment_id", "comment_text"), allowMissingColumns=True)
         .where("comment_id IS NOT NULL AND comment_text IS NOT NULL")
     )
-    texts_differ = (F.min("comment_text") != F.max("comment_text")).alias("edited")
+    texts_differ = (F.min(F.xxhash64("comment_text")) != F.max(F.xxhash64("comment_text"))).alias("edited")
     edited = materialize(sightings.groupBy("comment_id").agg(texts_differ).where("edited").select("comment_id"))
     trails = join_skewed(sightings, edited, "comment_id", "left_semi").distinct()
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelmill.lake import history, snapshots, validation
 from channelmill.sources.dataset import Dataset
+from channelmill.sources.scratch import keeps_result_only, temporary_results
 from channelmill.sources.table import save_result
 
 
@@ -19,9 +20,11 @@ def video_snapshots(spark: SparkSession, folder: str, output: str | None = None)
 
 def channel_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write every version of each channel's name, description and playlist, with its valid time."""
-    return save_result(history.channel_versions(Dataset(spark, folder).lake), "channel_history", output)
+    with temporary_results(spark):
+        return save_result(history.channel_versions(Dataset(spark, folder).lake), "channel_history", output)
 
 
+@keeps_result_only
 def channel_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's gain in subscribers, views and videos from one harvest to the next."""
     return history.channel_growth(Dataset(spark, folder).lake)
@@ -32,17 +35,20 @@ def trending_videos(spark: SparkSession, folder: str, count: int = 10) -> DataFr
     return history.trending_videos(Dataset(spark, folder).lake, count)
 
 
+@keeps_result_only
 def video_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The videos that were added, dropped or retitled between successive harvests of a channel."""
     return history.video_changes(Dataset(spark, folder).lake)
 
 
+@keeps_result_only
 def comment_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Every edit of a comment's text across the warehouse and later harvests."""
     data = Dataset(spark, folder)
     return history.comment_edits(data.lake, data.comments)
 
 
+@keeps_result_only
 def subscribers_at_upload(spark: SparkSession, folder: str) -> DataFrame:
     """The subscriber count that each video's channel was last known to have at its publish time."""
     return history.subscribers_at_upload(Dataset(spark, folder).lake)

@@ -7,26 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from channelmill import schemas
-from channelmill.operators.joins import join_skewed
-from channelmill.operators.keyed import union_all
 from channelmill.session import run_together
-from channelmill.sources.landing import DAMAGED_LINES, parse_envelopes, read_lines
+from channelmill.sources.landing import DAMAGED_LINES, parse_envelopes
 from channelmill.sources.scratch import Scratch
 from channelmill.sources.table import Table
+from channelmill.streaming.files import Append, take_new_lines
 
 _RESPONSE_WITH_FILE = StructType([*schemas.RESPONSE, *schemas.record(file_name=schemas.TEXT)])
 
 
-def _of_new_files(rows: DataFrame, table: Table, scratch: Scratch) -> DataFrame:
-    """The rows of files that the table has no row of. A file's rows always commit together."""
-    if not table.data_paths:
-        return rows
-    taken = scratch.materialize(table.read().select("file_name").distinct())
-    return join_skewed(rows, taken, "file_name", "left_anti")
-
-
 def damaged_lines(spark: SparkSession, output: str) -> Table:
-    """The quarantine that ``ingest_landed_files`` fills."""
+    """The quarantine that ``ingest_landed_files`` fills, or that of a stream given its checkpoint."""
     return Table(spark, f"{output}/damaged_lines", DAMAGED_LINES)
 
 
@@ -34,24 +25,17 @@ def ingest_landed_files(spark: SparkSession, landing: str, output: str) -> None:
     """Parse ``<landing>/<kind>`` into the table ``<output>/<kind>_responses``, for all four kinds.
 
     Damaged lines go to ``<output>/damaged_lines`` with their text and file. Repeated lines are
-    kept, since later steps ignore them, but a file is taken only once however often the job runs.
+    kept, since later steps ignore them. A file is taken once, and later runs do not open it again.
     """
-    kinds = schemas.RESPONSE_KINDS
-    tables = {kind: Table(spark, f"{output}/{kind}_responses", _RESPONSE_WITH_FILE) for kind in kinds}
+    tables = {kind: Table(spark, f"{output}/{kind}_responses", _RESPONSE_WITH_FILE) for kind in schemas.RESPONSE_KINDS}
     quarantine = damaged_lines(spark, output)
-    for table in (*tables.values(), quarantine):
-        table.create()
-
-    with Scratch(spark) as scratch:
-
-        def parse(kind: str) -> DataFrame:
-            lines = parse_envelopes(_of_new_files(read_lines(spark, f"{landing}/{kind}"), tables[kind], scratch))
-            raw_text = F.when(F.col("damaged"), F.col("line"))
-            return scratch.materialize(lines.withColumns({"kind": F.lit(kind), "line": raw_text}))
-
-        parsed = run_together(spark, *(partial(parse, kind) for kind in kinds))
-        # The quarantine commits first, so a file that a response table has needs no second look.
-        damaged = _of_new_files(union_all(parsed).where("damaged"), quarantine, scratch)
-        quarantine.append(damaged.select(*DAMAGED_LINES.names))
-        sound = (lines.where("NOT damaged").select(*_RESPONSE_WITH_FILE.names) for lines in parsed)
-        run_together(spark, *(partial(table.append, rows) for table, rows in zip(tables.values(), sound)))
+    run_together(spark, *(table.create for table in (*tables.values(), quarantine)))
+
+    def store(lines: DataFrame, append: Append) -> None:
+        damaged = F.col("damaged")
+        with Scratch(spark) as scratch:
+            parsed = scratch.materialize(parse_envelopes(lines).withColumn("line", F.when(damaged, F.col("line"))))
+            parts = {table: ~damaged & (F.col("kind") == kind) for kind, table in tables.items()} | {quarantine: damaged}
+            run_together(spark, *(partial(append, table, parsed.where(wanted)) for table, wanted in parts.items()))
+
+    take_new_lines(spark, landing, schemas.RESPONSE_KINDS, f"{output}/_ingested", store)

@@ -36,17 +36,21 @@ def build_lake(spark: SparkSession, responses: str, lake: str, rejects: str, sin
     """Append a document for each accepted harvest that the lake lacks, and record the rejects.
 
     ``responses`` is the folder of the four response tables. A regular run passes the oldest harvest
-    that may still get responses as ``since``. Returns the appended documents.
+    that may still get responses as ``since``. A document in the lake never changes, so the rejects
+    that say what it lacks stay too. Returns the appended documents.
     """
     documents = Table(spark, lake, schemas.LAKE)
-    documents.create()
     with Scratch(spark) as scratch:
         linked, pages = parse_once(Dataset(spark, responses).responses.since(since), scratch)
-        appended, _ = run_together(
+        unseen = _unseen(linked, documents)
+        batch, _ = run_together(
             spark,
-            lambda: documents.append(nest_documents(accepted_harvests(_unseen(linked, documents)), pages)),
-            lambda: record_rejects(Table(spark, rejects, schemas.REJECTS), linked, pages),
+            lambda: documents.prepare(nest_documents(accepted_harvests(unseen), pages)),
+            lambda: record_rejects(Table(spark, rejects, schemas.REJECTS), unseen, pages),
         )
+    # The lake commits last, because a harvest that it holds is never judged again.
+    appended = documents.commit(batch)
+    documents.create()
     return appended
 
 

@@ -1,35 +1,42 @@
 """Jobs that rewrite a table. Readers see the old table or the new one, never a mix."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelmill import schemas
-from channelmill.functions.times import month_of
 from channelmill.harvest.paging import comment_pages, requested_listings
 from channelmill.lake.snapshots import channel_snapshots, video_snapshots
 from channelmill.schemas import TableSpec
 from channelmill.sources.dataset import Dataset
 from channelmill.sources.scratch import Scratch, materialize
-from channelmill.sources.table import existing_table
+from channelmill.sources.table import Partitioning, existing_table
 from channelmill.sources.warehouse import Warehouse
-from channelmill.warehouse import refreshing
+from channelmill.warehouse import erasing, refreshing
+
+log = logging.getLogger(__name__)
 
 
 def compact_lake(spark: SparkSession, lake: str) -> DataFrame:
     """Rewrite the lake with each harvest once, in one folder per ``harvest_month``.
 
-    The rebalance gives every month evenly sized files, however uneven the months are. Returns the
-    new lake.
+    The rebalance gives every month evenly sized files, however uneven the months are. Later appends keep
+    to the layout. Returns the new lake with that column, on which a filter skips the other months.
     """
     table = existing_table(spark, lake, schemas.LAKE)
     documents = table.read().dropDuplicates(["harvest_id"])
-    dated = documents.withColumn("harvest_month", month_of(F.col("harvested_at")))
-    return table.replace(dated.hint("rebalance", "harvest_month"), partition_by=["harvest_month"])
+    key = table.partitioning.key if table.partitioning else ()
+    by_month = Partitioning("harvest_month", "trunc(date(harvested_at), 'month')", key)
+    table.replace(documents.select("*", by_month.column).hint("rebalance", by_month.name), by_month)
+    return table.read_partitions()
 
 
 def _refresh(snapshots: DataFrame, warehouse: str, spec: TableSpec) -> DataFrame:
     table = Warehouse(snapshots.sparkSession, warehouse).table(spec)
-    return table.replace(refreshing.merge_latest(snapshots, table.read(), spec))
+    merged = materialize(refreshing.merge_latest(snapshots, table.read(), spec))
+    table.replace(merged)
+    return merged
 
 
 def refresh_channels(spark: SparkSession, lake: str, warehouse: str) -> DataFrame:
@@ -79,3 +86,25 @@ def purge_unavailable_videos(spark: SparkSession, responses: str, warehouse: str
         if not doomed.isEmpty():
             table.replace(refreshing.without_videos(table.read(), doomed))
     return losses
+
+
+def erase_authors(spark: SparkSession, authors: str, lake: str, warehouse: str) -> list[str]:
+    """Erase every comment of the authors in a table from both the lake and the warehouse.
+
+    A comment also goes if its id occurs under a listed author anywhere. Those ids are recorded
+    first, so a run that stops between the tables loses none of them. No job deletes data, so the
+    replaced files still hold the comments. Their folders are returned, for the owner to delete.
+    """
+    documents, target = existing_table(spark, lake, schemas.LAKE), Warehouse(spark, warehouse)
+    comments, erased, quarantine = target.table(schemas.COMMENTS), target.erased_comments(), target.quarantine()
+    with Scratch(spark) as scratch:
+        listed = scratch.materialize(existing_table(spark, authors, schemas.AUTHORS).read().distinct())
+        found = erasing.ids_of_authors(documents.read(), comments.read(), listed)
+        erased.append(found.join(erased.read(), "comment_id", "left_anti"))
+        documents.replace(erasing.documents_without(documents.read(), listed, erased.read()))
+        comments.replace(erasing.comments_without(comments.read(), listed, erased.read()))
+        if quarantine.exists:
+            quarantine.replace(erasing.quarantine_without(quarantine.read(), listed))
+    retired = [path for table in (documents, comments, quarantine) for path in table.retired_paths()]
+    log.warning("The erased comments stay on disk until these folders are deleted: %s", ", ".join(retired))
+    return retired

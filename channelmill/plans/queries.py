@@ -1,23 +1,29 @@
 """Trial runs: each job is run on a copy of a data folder's tables, and its outcome is returned.
 
-The copies live in the shared folder and share the original files, so making them costs nothing.
-Only ``load_sql_database`` writes elsewhere, to the database that the session names.
+The copies live in the shared folder. Only ``load_sql_database`` and ``reports_from_database`` write
+elsewhere, to the database that the session names.
 """
 
 from collections.abc import Mapping
-from contextlib import nullcontext, suppress
+from contextlib import AbstractContextManager, nullcontext, suppress
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from channelmill import schemas
+from channelmill.functions.numbers import or_zero
+from channelmill.functions.times import instant
 from channelmill.lake.snapshots import channel_field, document_sizes, unnest, video_list
 from channelmill.operators.keyed import union_all
-from channelmill.plans import end_to_end, lake_building, maintenance, migration, publishing
+from channelmill.operators.ordered import SlicedGroups
+from channelmill.plans import end_to_end, importing, lake_building, maintenance, migration, publishing
 from channelmill.schemas import CHANNELS, COMMENTS, PLAYLISTS, VIDEOS, TableSpec
+from channelmill.session import run_together
 from channelmill.sources.database import Database, embedded_database
 from channelmill.sources.dataset import Dataset
-from channelmill.sources.scratch import materialize, new_folder
+from channelmill.sources.scratch import keeps_result_only, materialize, new_folder, temporary_results
 from channelmill.sources.table import Table
 from channelmill.sources.warehouse import Warehouse, read_registered, trial_warehouse
 from channelmill.warehouse.relations import with_channel, with_comments_held
@@ -29,6 +35,33 @@ _OVERVIEW = {
     "videos": ("playlist_id", "video_name", "view_count"),
     "comments": ("video_id", "comment_text", "NULL"),
 }
+# How the rows of all reports fit into one list: its columns, and the column of each label that is no counter.
+_LISTED_COLUMNS = {
+    "video_id": "string",
+    "video_name": "string",
+    "channel_name": "string",
+    "published_at": "string",
+    "amount": "bigint",
+    "avg_duration_in_minutes": "double",
+}
+_LISTED_AS = {
+    "Video ID": "video_id",
+    "Video Name": "video_name",
+    "Channel Name": "channel_name",
+    "Published At": "published_at",
+    "Average duration (in mins)": "avg_duration_in_minutes",
+}
+_RANKINGS = (2, 3, 5, 10)
+_MEASURED_TEXT = {"channels": "channel_name", "playlists": "channel_id", "videos": "video_name", "comments": "comment_text"}
+_SERVED = schemas.record(
+    stage=schemas.INT,
+    route=schemas.TEXT,
+    table_name=schemas.TEXT,
+    row_count=schemas.LONG,
+    distinct_keys=schemas.LONG,
+    text_length=schemas.LONG,
+    column_names=ArrayType(schemas.TEXT),
+)
 
 
 def overview(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
@@ -163,8 +196,8 @@ def migrate_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 def harvest_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole chain, and list each video and channel of the final warehouse."""
     data = Dataset(spark, folder)
-    warehouse, trial = trial_warehouse(data), new_folder(spark, "chain")
-    lake = data.lake_table.copy_to(f"{trial}/lake")
+    trial = new_folder(spark, "chain")
+    warehouse, lake = run_together(spark, lambda: trial_warehouse(data), lambda: data.lake_table.copy_to(f"{trial}/lake"))
     end_to_end.harvest_to_reports(spark, folder, lake.path, warehouse.location, f"{trial}/reports")
     final = warehouse.read()
     return with_channel(with_comments_held(final.videos, final.comments), final.channels, "channel_name").select(
@@ -199,6 +232,11 @@ def publish_reports(
     )
 
 
+def _trial_database(spark: SparkSession) -> AbstractContextManager[Database]:
+    configured = Database.from_settings(spark)
+    return nullcontext(configured) if configured else embedded_database(spark)
+
+
 def load_sql_database(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the warehouse twice to a relational database, and list the rows that it then holds.
 
@@ -206,16 +244,94 @@ def load_sql_database(spark: SparkSession, folder: str) -> DataFrame:
     used, which works only in a single-machine session.
     """
     stored = Dataset(spark, folder).stored
-    configured = Database.from_settings(spark)
-    with nullcontext(configured) if configured else embedded_database(spark) as database:
+    with _trial_database(spark) as database:
         publishing.publish_to_database(stored, database)
         publishing.publish_to_database(stored, database)
         return materialize(overview(database.read_all()._asdict(), "parent_key", "label", "view_count"))
 
 
+@keeps_result_only
+def reports_from_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the warehouse to a database, migrate the lake into it, and list the rows of its ten reports.
+
+    The database is chosen as for ``load_sql_database``. A report's counter is listed as ``amount``.
+    """
+    data = Dataset(spark, folder)
+    with _trial_database(spark) as database:
+        publishing.publish_to_database(data.stored, database)
+        written = publishing.lake_to_database_reports(spark, database, data.lake_table.path, new_folder(spark, "reports"))
+
+    def listed(number: int) -> DataFrame:
+        named = {_LISTED_AS.get(label, "amount"): written[number][label] for label in written[number].columns}
+        values = (named.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _LISTED_COLUMNS.items())
+        return written[number].select(F.lit(number).alias("report_no"), "_metadata.file_name", "_metadata.row_index", *values)
+
+    rankings = SlicedGroups.by_range(union_all(map(listed, _RANKINGS)), ["report_no"], ["file_name", "row_index"])
+    others = union_all(listed(number) for number in written if number not in _RANKINGS)
+    rows = rankings.look_back({"before": F.lit(1)}).unionByName(others, allowMissingColumns=True)
+    return rows.select("report_no", (F.col("before") + 1).cast("int").alias("place"), *_LISTED_COLUMNS)
+
+
+def serve_current_warehouse(
+    spark: SparkSession, folder: str, first_load_until: str = "2024-06-01", database: str = "channelmill_served"
+) -> DataFrame:
+    """A serving drill: name the tables once, load the lake in two steps, and measure what each kind of reader sees."""
+    data, reader = Dataset(spark, folder), spark.newSession()
+    warehouse = trial_warehouse(data)
+    Warehouse(reader, warehouse.location).register(database)
+    routes = {
+        "bare": reader.table,
+        "qualified": lambda name: reader.table(f"`{database}`.{name}"),
+        "files": lambda name: reader.read.parquet(f"{warehouse.location}/{name}"),
+    }
+
+    def seen(route: str, spec: TableSpec) -> DataFrame:
+        rows = routes[route](spec.name)
+        figures = F.count("*"), F.count_distinct(spec.key), or_zero(F.sum(F.length(_MEASURED_TEXT[spec.name])))
+        return rows.agg(F.lit(route), F.lit(spec.name), *figures, F.lit(sorted(rows.columns)))
+
+    def read_all(stage: int) -> list[tuple]:
+        reads = union_all(seen(route, spec).toDF(*_SERVED.names[1:]) for route in routes for spec in schemas.WAREHOUSE)
+        return [(stage, *row) for row in reads.collect()]
+
+    figures = read_all(0)
+    early = data.lake.where(F.col("harvested_at") < instant(datetime.fromisoformat(first_load_until)))
+    for stage, documents in enumerate([early, data.lake], start=1):
+        with temporary_results(spark):
+            migration.load_snapshots(unnest(documents), warehouse)
+        figures += read_all(stage)
+    return spark.createDataFrame(figures, _SERVED)
+
+
+def import_document_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Import a document store's export into the lake, and list its documents by comment or childless parent."""
+    data = Dataset(spark, folder)
+    lake = data.lake_table.copy_to(f"{new_folder(spark, 'imported')}/lake").path
+    importing.import_document_export(spark, data.document_export.path, lake)
+    videos = video_list(["video_id", "video_statistics", "like_count", "duration_seconds", "comments"])
+    return (
+        Table(spark, lake)
+        .read()
+        .join(importing.imported_objects(spark, lake).read(), "harvest_id")
+        .select(
+            "object_id",
+            "harvest_id",
+            "harvested_at",
+            *map(channel_field, ("channel_id", "channel_name")),
+            F.array_size("videos").alias("videos_listed"),
+            F.posexplode_outer(videos).alias("video_pos", "video"),
+        )
+        .select("*", "video.*", F.array_size("video.comments").alias("comments_listed"))
+        .select("*", F.posexplode_outer("comments").alias("comment_pos", "comment"))
+        .withColumns({"comment_id": F.col("comment.Comment_Id"), "comment_text": F.col("comment.Comment_Text")})
+        .withColumnRenamed("duration_seconds", "total_time")
+        .drop("video", "comments", "comment")
+    )
+
+
 def compact_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the lake by harvest month, and list the size of each document in the new lake."""
-    lake = Dataset(spark, folder).lake_table.copy_to(new_folder(spark, "lake"))
+    lake = Dataset(spark, folder).lake_table.copy_to(f"{new_folder(spark, 'compacted')}/lake")
     compacted = maintenance.compact_lake(spark, lake.path).withColumns(document_sizes())
     return compacted.select("harvest_id", "harvest_month", channel_field("channel_id"), "video_count", "comment_count")
 

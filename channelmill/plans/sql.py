@@ -5,7 +5,7 @@ from channelmill.harvest.sql import HARVESTS, LISTINGS
 from channelmill.lake.sql import SNAPSHOTS
 from channelmill.reports import sql as reports
 from channelmill.reports.menu import REPORTS
-from channelmill.schemas import CHANNELS, COMMENTS, VIDEOS, TableSpec
+from channelmill.schemas import CHANNELS, COMMENTS, VIDEOS, WAREHOUSE, TableSpec
 
 _LAKE_ORDER = {
     "channels": "harvest_id",
@@ -120,6 +120,49 @@ FROM ({getattr(reports, report.function.__name__.upper())})"""
     for position, label in enumerate(report.labels)
 )
 
+
+def _listed_report(number: int, sql: str, amount: str = "NULL") -> str:
+    place = "row_number() OVER ()" if "ORDER BY" in sql else "NULL"
+    migrated = sql.replace("stored_", "final_")
+    return f"SELECT {number} AS report_no, ({place})::INT AS place, {amount}::BIGINT AS amount, * FROM ({migrated})"
+
+
+_LISTED_REPORTS = (
+    _listed_report(1, reports.VIDEO_CHANNELS),
+    _listed_report(2, reports.CHANNELS_BY_VIDEO_COUNT, "total_videos"),
+    _listed_report(3, reports.TOP_VIEWED, "view_count"),
+    _listed_report(4, reports.COMMENTS_PER_VIDEO, "comment_count"),
+    _listed_report(5, reports.TOP_LIKED, "like_count"),
+    _listed_report(6, reports.LIKES_PER_VIDEO, "like_count"),
+    _listed_report(7, reports.CHANNEL_VIEWS, "total_views"),
+    _listed_report(8, reports.PUBLISHED_IN_YEAR),
+    _listed_report(9, reports.AVG_DURATION),
+    _listed_report(10, reports.TOP_COMMENTED, "comment_count"),
+)
+
+REPORTS_AFTER_MIGRATION = f"""
+WITH {MIGRATION}
+SELECT report_no, place, video_id, video_name, channel_name, published_at, amount, avg_duration_in_minutes
+FROM ({" UNION ALL BY NAME ".join(_LISTED_REPORTS)})
+"""
+
+
+def _served(stage: int, loaded_if: str) -> str:
+    snapshots = SNAPSHOTS.replace("FROM lake_documents", f"FROM lake_documents WHERE {loaded_if}")
+    tables = " UNION ALL ".join(
+        f"""
+SELECT '{spec.name}' AS table_name, count(*) AS row_count, count(DISTINCT {spec.key}) AS distinct_keys,
+       coalesce(sum(length({text})), 0)::BIGINT AS text_length, {sorted(spec.columns)} AS column_names
+FROM final_{spec.name}"""
+        for spec, text in zip(WAREHOUSE, ("channel_name", "channel_id", "video_name", "comment_text"))
+    )
+    return f"""(
+WITH {snapshots}, {_migration()}
+SELECT {stage} AS stage, unnest(['bare', 'qualified', 'files']) AS route, * FROM ({tables}))"""
+
+
+SERVED_TABLES = " UNION ALL ".join(map(_served, range(3), ("false", "harvested_at < '2024-06-01'", "true")))
+
 COMPACTED_LAKE = f"""
 WITH {SNAPSHOTS}
 SELECT harvest_id, date_trunc('month', c.harvested_at)::DATE AS harvest_month, c.channel_id,

@@ -198,6 +198,19 @@ QUARANTINE = record(
 
 MIGRATED_HARVESTS = record(harvest_id=LONG)
 
+AUTHORS = record(comment_author=TEXT)
+
+ERASED_COMMENTS = record(comment_id=TEXT)
+
 COMMENT_LABELS = record(comment_id=TEXT, is_spam=FLAG)
 
 LEADERBOARD = record(comment_month=DATE, place=INT, video_id=TEXT, video_name=TEXT, comment_count=LONG)
+
+
+# A document store's own export, what became of its documents, and the lines that were no documents.
+
+DOCUMENT_EXPORT = record(line_id=LONG, line=TEXT)
+
+IMPORTED_OBJECTS = record(object_id=TEXT, harvest_id=LONG)
+
+UNSOUND_LINES = record(line=TEXT, reason=TEXT)

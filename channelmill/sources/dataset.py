@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from channelmill import schemas
 from channelmill.sources.filesystem import Location
+from channelmill.sources.folders import Folder
 from channelmill.sources.table import Table
 
 LAKE_NAME = "lake_documents"
@@ -40,7 +41,7 @@ class Stored(NamedTuple):
 def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
     """The path of a table in a folder: as the jobs write it, or as a Parquet extract."""
     paths = (f"{folder}/{entry}" for entry in (name, f"{name}.parquet", f"stored_{name}.parquet"))
-    return next((path for path in paths if Location(spark, path).exists()), None)
+    return next((path for path in paths if Location(spark, Folder(spark, path).path).exists()), None)
 
 
 class Dataset:
@@ -96,6 +97,10 @@ class Dataset:
     def stored(self) -> Stored:
         return Stored(self.channels, self.playlists, self.videos, self.comments)
 
+    @cached_property
+    def document_export(self) -> Table:
+        return self.table("document_export", schemas.DOCUMENT_EXPORT)
+
     @cached_property
     def comment_labels(self) -> DataFrame:
         return self.table("comment_labels", schemas.COMMENT_LABELS).read()

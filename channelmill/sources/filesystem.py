@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
@@ -41,6 +42,35 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def highest_number(self) -> int | None:
+        """The highest of the names in this folder that are numbers."""
+        return max((int(name) for name in self.names() if name.isdigit()), default=None)
+
+    def visible_files(self) -> list[str]:
+        """The files that Spark would read under this folder, at any depth, by their relative paths."""
+        found = []
+        for entry in self._files.globStatus(self._path.suffix("/[^_.]*")):
+            name = entry.getPath().getName()
+            inner = [""] if entry.isFile() else Location(self._spark, entry.getPath().toString()).visible_files()
+            found += [f"{name}/{rest}".rstrip("/") for rest in inner]
+        return found
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def move_to(self, path: str) -> None:
+        """Rename this file or folder to a free path. It is no error if someone else has just done the same."""
+        target = Location(self._spark, path)
+        self._files.mkdirs(target._path.getParent())
+        try:
+            if self._files.rename(self._path, target._path):
+                return
+        except Py4JJavaError:
+            if self.exists():
+                raise
+        if self.exists() or not target.exists():
+            raise OSError(f"Could not move {self.uri} to {path}.")
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -1,6 +1,6 @@
 """The JSON Lines files that the fetcher lands, one folder per kind of response."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmill import schemas
@@ -12,9 +12,8 @@ DAMAGED_LINES = schemas.record(kind=schemas.TEXT, file_name=schemas.TEXT, line=s
 _REQUIRED = ("harvest_id", "request_key", "page_no", "fetched_at")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-blank lines of all files under a folder, each with its ``file_name``."""
-    files = spark.read.text(folder, recursiveFileLookup=True)
+def named_lines(files: DataFrame) -> DataFrame:
+    """Each non-blank ``line`` of a text source, with its ``file_name``."""
     lines = files.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
     return lines.where(F.trim("line") != "")
 

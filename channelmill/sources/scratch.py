@@ -97,6 +97,13 @@ class Scratch:
             _collector.reset(token)
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """A block that writes its outcome to tables, and needs nothing that ``materialize`` stored once it ends."""
+    with Scratch(spark) as scratch, scratch.collecting():
+        yield
+
+
 def keeps_result_only(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a session or a DataFrame store its result, and remove all that it stored on the way."""
 

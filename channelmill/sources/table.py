@@ -1,203 +1,164 @@
-"""Parquet tables whose writes become visible all at once.
-
-A plain Spark append shows its files one by one, and an overwrite deletes the old rows before the
-new ones exist. Here every write goes to a folder of its own, and a small numbered file then lists
-the folders that make up the table::
-
-    comments/
-        _data/batch-<id>/part-*.parquet
-        _versions/00000002.json
-
-Readers follow the highest number, so a write that was stopped is never seen. No data is moved or
-deleted, which also suits object stores. A Parquet file or folder without versions is a table too.
-"""
+"""Tables: plain Parquet folders with a declared schema, which never show an unfinished write."""
 
 import json
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from channelmill.operators.keyed import last_per_key
-from channelmill.schemas import FLAG, LONG, record
 from channelmill.sources.filesystem import Location, OwnFolder
+from channelmill.sources.folders import Folder
 from channelmill.sources.scratch import new_folder
 
-log = logging.getLogger(__name__)
-
-_CHANGE_MARKS = record(_version=LONG, _deleted=FLAG)
-
+_DESCRIPTION = "_table.json"
 # A file that is skipped would make stored ids look new, so the session may not turn these on.
 _STRICT_READ = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 # Parquet looks at a row group's size every 100 to 10,000 rows. Rows with lists can be megabytes each.
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "100"}
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table after this one opened it. Running the job again is safe."""
+@dataclass(frozen=True)
+class Partitioning:
+    """One folder per value of a SQL ``expression``, a date or a number. A table with a ``key`` takes upserts."""
+
+    name: str
+    expression: str
+    key: Sequence[str] = ()
+
+    @property
+    def column(self) -> Column:
+        return F.expr(self.expression).alias(self.name)
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Rows written into a table's folder that readers of the table do not see yet."""
+    """Rows that have been written for a table, and that its readers do not see yet."""
 
     folder: OwnFolder
-    rows: DataFrame
-    is_empty: bool
+    size: int
 
 
-class Table:
-    """A table as it was when opened, plus the writes made through this object.
-
-    A missing table is empty. Written rows may carry more columns than ``schema``, such as the
-    harvest that supplied them; those stay in the files and are left out when the table is read.
-    """
+class Table(Folder):
+    """A Parquet folder or file. A missing one is an empty table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        root = Location(spark, path)
-        self.spark = spark
-        self.path = root.uri
-        self.schema = schema
-        self.version = 0
-        self._home = f"{self.path}.table" if root.is_file() else self.path
-        self._changes: list[str] = []
-        self._key: list[str] = []
-
-        newest = Location(spark, f"{self._home}/_versions").last_name("*.json")
-        if newest:
-            self.version = int(newest.removesuffix(".json"))
-            listing = json.loads(self._version_file(self.version).read_text())
-            self.schema = schema or StructType.fromJson(listing["schema"])
-            self._data, self._changes, self._key = listing["data"], listing["changes"], listing["key"]
-        elif schema is None:
-            raise FileNotFoundError(f"{path} has no versions, so its schema must be given.")
-        else:
-            self._data = [self.path] if root.is_file() or root.has_visible_files() else []
+        super().__init__(spark, path)
+        described = Location(spark, f"{self.path}/{_DESCRIPTION}")
+        description = json.loads(described.read_text()) if described.exists() else {}
+        if schema is None and not description:
+            raise FileNotFoundError(f"{path} was not written as a table, so its schema must be given.")
+        self.schema = schema or StructType.fromJson(description["schema"])
+        self.partitioning = Partitioning(**description["partitioning"]) if description.get("partitioning") else None
 
     @property
     def exists(self) -> bool:
-        return bool(self.version or self._data)
+        root = Location(self.spark, self.path)
+        return bool(self.partitioning) or root.is_file() or root.has_visible_files()
 
     @property
     def takes_upserts(self) -> bool:
-        """Whether any row has ever been upserted, so that a row seen before may have changed since."""
-        return bool(self._key)
+        """Whether a row that was seen before may have changed since."""
+        return bool(self.partitioning and self.partitioning.key)
 
-    @property
-    def data_paths(self) -> list[str]:
-        """The Parquet files and folders that hold the rows, for tools that read them directly."""
-        if self._changes:
-            raise ValueError(f"{self.path} has upserts that only read() applies; compact it first.")
-        return self._absolute(self._data)
+    def read(self) -> DataFrame:
+        """The current rows. Using them after the table was replaced is an error, never a mix of old and new."""
+        if self.exists:
+            return self.spark.read.schema(self.schema).options(recursiveFileLookup="true", **_STRICT_READ).parquet(self.path)
+        return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
 
-    def unused_paths(self) -> list[str]:
-        """The batches that were replaced or never committed. Earlier readers and copies may still use some."""
-        written = Location(self.spark, f"{self._home}/_data").names()
-        return self._absolute(sorted(set(written).difference(self._data, self._changes)))
+    def read_partitions(self) -> DataFrame:
+        """The rows of a partitioned table with the partition column. A filter on it skips whole folders."""
+        schema = self.spark.createDataFrame([], self.schema).select("*", self.partitioning.column).schema
+        return self.spark.read.schema(schema).options(**_STRICT_READ).parquet(self.path)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        rows = self._scan(self._data, self.schema)
-        if not self._changes:
-            return rows
-        changes = self._scan(self._changes, StructType([*self.schema, *_CHANGE_MARKS]))
-        newest = last_per_key(changes, self._key, ["_version"]).where(~F.col("_deleted"))
-        untouched = rows.join(changes.select(*self._key), self._key, "left_anti")
-        return newest.select(*rows.columns).unionByName(untouched)
-
-    def create(self) -> None:
-        """Make the table exist with its schema. Rows that it has stay."""
-        if not self.exists:
-            self._publish([])
+    def create(self, partitioning: Partitioning | None = None) -> None:
+        """Make the table exist with its schema and, if given, this partitioning. Rows that it has stay."""
+        if not self.exists or (partitioning and partitioning.name != (self.partitioning and self.partitioning.name)):
+            self.replace(self.read(), partitioning)
 
     def copy_to(self, path: str) -> "Table":
-        """An independent copy. Files never change once written, so the copy shares them."""
+        """An independent copy."""
         if Location(self.spark, path).exists():
             raise FileExistsError(f"{path} exists already.")
         copy = Table(self.spark, path, self.schema)
-        copy._publish(self._absolute(self._data), self._absolute(self._changes), self._key)
+        copy.replace(self.read(), self.partitioning)
         return copy
 
     def prepare(self, rows: DataFrame) -> Batch:
-        """Write rows without showing them yet, so that several tables can commit in order."""
-        folder, written = self._write(rows)
-        return Batch(folder, written, written.isEmpty())
+        """Write the table's columns of some rows without showing them yet, so that tables can commit in order."""
+        staged, written = self.stage(), Observation()
+        partitions = [self.partitioning] if self.partitioning else []
+        own = rows.select(*(rows[f"`{name}`"] for name in self.schema.names), *(part.column for part in partitions))
+        nested = any(isinstance(field.dataType, ArrayType) for field in self.schema)
+        writer = own.observe(written, F.count("*").alias("rows")).write.options(**_LARGE_ROWS if nested else {})
+        writer.partitionBy(*(part.name for part in partitions)).parquet(staged.path)
+        return Batch(staged, written.get["rows"])
 
     def commit(self, batch: Batch) -> DataFrame:
         """Add a prepared batch to the table and return its rows. An empty one leaves no trace."""
-        if batch.is_empty:
+        if not batch.size:
             batch.folder.remove()
-            return self._scan([], batch.rows.schema)
-        if self._changes:
-            self.upsert(batch.rows, self._key)
+            return self.read().limit(0)
+        files = [f"{self.path}/{name}" for name in batch.folder.visible_files()]
+        if Location(self.spark, self.path).is_file():
+            self.read().write.parquet(batch.folder.path, "append")
+            self._swap_in(batch)
+        elif self.exists:
+            self.add(batch.folder)
+            self._describe(self.path)
         else:
-            self._publish([*self._data, batch.folder.name])
-        return batch.rows
+            self._swap_in(batch)
+        return self.spark.read.schema(self.schema).parquet(*files)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written."""
         return self.commit(self.prepare(rows))
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, partitioning: Partitioning | None = None) -> DataFrame:
         """Swap the whole content for rows, which may derive from it, and return them as written."""
-        folder, written = self._write(rows, partition_by)
-        self._publish([folder.name])
-        return written
+        self.partitioning = partitioning or self.partitioning
+        self._swap_in(self.prepare(rows))
+        return self.read()
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], delete_if: Column | None = None) -> None:
-        """Insert, replace or delete one row per key, at a cost that depends only on those rows.
+    def upsert(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+        """Put stored rows in place of those with their key. Only the partitions that they touch are read and rewritten.
 
-        The changes are stored beside the table and applied by ``read`` until it is compacted.
+        ``outdated`` names more rows to remove, by their key and the columns that give their partition.
         """
-        if self._changes and list(key) != self._key:
-            raise ValueError(f"{self.path} is keyed by {self._key}, not by {list(key)}.")
-        deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
-        marks = {"_version": F.lit(self.version + 1).cast("bigint"), "_deleted": deleted}
-        folder, _ = self._write(rows.withColumns(marks))
-        self._publish(self._data, [*self._changes, folder.name], key)
+        name, key = self.partitioning.name, list(self.partitioning.key)
+        changed = rows.select(*key, self.partitioning.column)
+        if outdated is not None:
+            changed = changed.union(outdated.select(*key, self.partitioning.column))
+        touched = [value for (value,) in changed.select(name).distinct().collect()]
+        if touched:
+            others = self.read_partitions().where(F.col(name).isin(touched)).join(changed, key, "left_anti")
+            merged = others.unionByName(rows.select(*self.schema.names, self.partitioning.column))
+            self.swap(self.prepare(merged.hint("rebalance", name)).folder, [f"{name}={value}" for value in touched])
 
     def compact(self) -> None:
-        """Fold many small appends and upserts into evenly sized files, by ranges of the first column."""
+        """Fold many small appends into evenly sized files, by ranges of the first column."""
         rows = self.read()
         self.replace(rows.repartitionByRange(rows.columns[0], F.xxhash64(*rows.columns)))
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[OwnFolder, DataFrame]:
-        folder = OwnFolder(self.spark, f"{self._home}/_data", "batch")
-        nested = any(isinstance(field.dataType, ArrayType) for field in rows.schema)
-        rows.write.options(**_LARGE_ROWS if nested else {}).partitionBy(*partition_by).parquet(folder.path)
-        return folder, self.spark.read.schema(rows.schema).parquet(folder.path)
-
-    def _absolute(self, entries: Sequence[str]) -> list[str]:
-        return [entry if "/" in entry else f"{self._home}/_data/{entry}" for entry in entries]
-
-    def _scan(self, entries: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).options(recursiveFileLookup="true", **_STRICT_READ)
-        if entries:
-            return reader.parquet(*self._absolute(entries))
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(1).select(*nulls).limit(0)
-
-    def _version_file(self, version: int) -> Location:
-        return Location(self.spark, f"{self._home}/_versions/{version:08d}.json")
+    def _describe(self, folder: str) -> None:
+        """Note the schema and the partitioning in a folder, unless it has them."""
+        partitioning = self.partitioning and asdict(self.partitioning)
+        description = json.dumps({"schema": self.schema.jsonValue(), "partitioning": partitioning})
+        Location(self.spark, f"{folder}/{_DESCRIPTION}").publish_text(description)
 
-    def _publish(self, data: Sequence[str], changes: Sequence[str] = (), key: Sequence[str] = ()) -> None:
-        key = key or self._key
-        listing = {"data": data, "changes": changes, "key": key, "schema": self.schema.jsonValue()}
-        if not self._version_file(self.version + 1).publish_text(json.dumps(listing)):
-            raise ConcurrentWriteError(f"{self.path} has changed since version {self.version} was read.")
-        self.version += 1
-        self._data, self._changes, self._key = list(data), list(changes), list(key)
-        log.info("Committed version %d of %s", self.version, self.path)
+    def _swap_in(self, batch: Batch) -> None:
+        self._describe(batch.folder.path)
+        self.swap(batch.folder)
 
 
 def existing_table(spark: SparkSession, path: str, schema: StructType) -> Table:
     """Open a table that a job needs as input, where a mistyped path must not pass as empty."""
+    table = Table(spark, path, schema)
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"There is no table at {path}.")
-    return Table(spark, path, schema)
+    return table
 
 
 def save_result(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
@@ -206,4 +167,4 @@ def save_result(rows: DataFrame, name: str, path: str | None = None) -> DataFram
     Without a ``path`` the table goes to a new place in the shared folder, labelled with ``name``.
     """
     spark = rows.sparkSession
-    return Table(spark, path or new_folder(spark, name), rows.schema).replace(rows)
+    return Table(spark, path or f"{new_folder(spark, name)}/{name}", rows.schema).replace(rows)

@@ -1,11 +1,13 @@
 """The warehouse: four tables with unique ids, and a quarantine for what a load could not take."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from channelmill import schemas
 from channelmill.schemas import TableSpec
+from channelmill.session import run_together
 from channelmill.sources.dataset import Dataset, Stored, find_table
 from channelmill.sources.filesystem import Location
 from channelmill.sources.scratch import new_folder
@@ -20,7 +22,7 @@ class Warehouse:
         self.location = location
 
     def table(self, spec: TableSpec) -> Table:
-        """Open the newest version of a table."""
+        """Open a table."""
         path = find_table(self.spark, self.location, spec.name) or f"{self.location}/{spec.name}"
         return Table(self.spark, path, spec.schema)
 
@@ -31,6 +33,10 @@ class Warehouse:
         """The harvests whose documents have reached all four tables."""
         return Table(self.spark, f"{self.location}/migrated_harvests", schemas.MIGRATED_HARVESTS)
 
+    def erased_comments(self) -> Table:
+        """The ids of the comments that were erased with their authors."""
+        return Table(self.spark, f"{self.location}/erased_comments", schemas.ERASED_COMMENTS)
+
     def read(self) -> Stored:
         return Stored(*(self.table(spec).read() for spec in schemas.WAREHOUSE))
 
@@ -39,22 +45,23 @@ class Warehouse:
         missing = [table for table in map(self.table, schemas.WAREHOUSE) if not table.exists]
         if missing and (migrated := self.migrated_harvests()).exists:
             migrated.replace(migrated.read().limit(0))
-        for table in missing:
-            table.create()
+        run_together(self.spark, *(table.create for table in missing))
 
     def register(self, database: str) -> None:
         """Make the tables readable in SQL, as ``videos`` and as ``<database>.videos``.
 
-        The names show the tables as they are now. Registering again after a load moves them on,
-        so SQL users never see a load that is half done.
+        The names are views of the tables' folders. Spark lists those anew for every query, so they
+        show each later load without a refresh.
         """
+        self.create()
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :place",
             args={"place": Location(self.spark, f"{self.location}/_catalog").uri},
         )
         for spec in schemas.WAREHOUSE:
             view = f"{_quoted(database)}.{spec.name}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_all(self.table(spec))}")
+            rows = f"SELECT {', '.join(spec.columns)} FROM parquet.{_quoted(self.table(spec).path)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {spec.name} AS SELECT * FROM {view}")
 
 
@@ -67,19 +74,10 @@ def read_registered(spark: SparkSession, database: str | None = None) -> Stored:
 def trial_warehouse(data: Dataset, specs: Sequence[TableSpec] = schemas.WAREHOUSE) -> Warehouse:
     """A copy of a data folder's tables in the shared folder, to run a job on without changing them."""
     location = new_folder(data.spark, "warehouse")
-    for spec in specs:
-        data.table(spec.name, spec.schema).copy_to(f"{location}/{spec.name}")
+    copies = (partial(data.table(spec.name, spec.schema).copy_to, f"{location}/{spec.name}") for spec in specs)
+    run_together(data.spark, *copies)
     return Warehouse(data.spark, location)
 
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
-
-
-def _select_all(table: Table) -> str:
-    """SQL for the table's current rows."""
-    if not table.data_paths:
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
-        return f"SELECT {', '.join(nulls)} WHERE false"
-    columns = ", ".join(table.schema.names)
-    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{_quoted(path)}" for path in table.data_paths)

@@ -1,6 +1,6 @@
 """Reading landed files as streams, and running a stream batch by batch."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
@@ -10,10 +10,23 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from channelmill import schemas
+from channelmill.operators.joins import join_skewed
 from channelmill.operators.keyed import union_all
-from channelmill.sources.landing import parse_envelopes
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
+from channelmill.session import session_settings
+from channelmill.sources.filesystem import Location
+from channelmill.sources.landing import DAMAGED_LINES, named_lines, parse_envelopes
+from channelmill.sources.scratch import temporary_results
+from channelmill.sources.table import Table
+
+Append = Callable[[Table, DataFrame], None]
+
+# State is kept for good, so it belongs on disk and not on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _STARTING = Lock()
 
 
@@ -25,7 +38,7 @@ class StreamSettings:
     ``partitions`` overrides the session's number of shuffle partitions for this stream. A stream
     with state keeps the number that it first ran with, and writes a file per partition and batch.
     With ``json_lines``, responses are read as the fetcher lands them instead of from Parquet.
-    Damaged lines are then passed over; the ingestion job is the one that quarantines them.
+    Damaged lines then go to the table ``<checkpoint>/damaged_lines``.
     """
 
     checkpoint: str
@@ -42,39 +55,81 @@ def _reader(spark: SparkSession, settings: StreamSettings) -> DataStreamReader:
 
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType, settings: StreamSettings) -> DataFrame:
-    """The rows of the Parquet files under a folder, oldest file first, as they land."""
-    return _reader(spark, settings).schema(schema).parquet(folder)
-
-
-def read_responses(
-    spark: SparkSession, landing: str, settings: StreamSettings, kinds: Iterable[str] = schemas.RESPONSE_KINDS
-) -> DataFrame:
-    """The responses in ``<landing>/<kind>`` as one stream, each with its ``kind``."""
-
-    def read(folder: str) -> DataFrame:
-        if not settings.json_lines:
-            return read_folder(spark, folder, schemas.RESPONSE, settings)
-        lines = _reader(spark, settings).text(folder).toDF("line")
-        return parse_envelopes(lines).where("NOT damaged").select(*schemas.RESPONSE.names)
+    """The rows of the Parquet files under a folder or table, oldest file first, as they land.
 
-    return union_all(read(f"{landing}/{kind}").withColumn("kind", F.lit(kind)) for kind in kinds)
+    A table shows only committed files. When it is rewritten, all its rows arrive again.
+    """
+    return _reader(spark, settings).schema(schema).parquet(folder)
 
 
 def for_each_batch(stream: DataFrame, settings: StreamSettings, handle: Callable[[DataFrame], None]) -> StreamingQuery:
     """Start the stream. ``handle`` gets each batch's rows or, after an aggregate, the changed groups."""
+
+    def handle_and_tidy(batch: DataFrame, _: int) -> None:
+        with temporary_results(stream.sparkSession):
+            handle(batch)
+
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", settings.checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(lambda batch, _: handle(batch))
-    )
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", settings.checkpoint)
+    partitions = {"spark.sql.shuffle.partitions": str(settings.partitions)} if settings.partitions else {}
     # A stream copies the session's settings as it starts, so the session gets its own back at once.
-    session = stream.sparkSession.conf
-    with _STARTING:
-        usual = session.get(_PARTITIONS)
-        session.set(_PARTITIONS, settings.partitions or usual)
-        try:
-            return writer.start()
-        finally:
-            session.set(_PARTITIONS, usual)
+    with _STARTING, session_settings(stream.sparkSession, _STATE_ON_DISK | partitions):
+        return writer.trigger(**trigger).foreachBatch(handle_and_tidy).start()
+
+
+def _read_lines(spark: SparkSession, landing: str, kinds: Sequence[str], settings: StreamSettings) -> DataFrame:
+    files = {kind: _reader(spark, settings).text(f"{landing}/{kind}") for kind in kinds}
+    return union_all(named_lines(own).withColumn("kind", F.lit(kind)) for kind, own in files.items())
+
+
+def take_new_lines(
+    spark: SparkSession, landing: str, kinds: Sequence[str], checkpoint: str, store: Callable[[DataFrame, Append], None]
+) -> None:
+    """Hand ``store`` the lines of the files that have landed since the last call, and wait for it.
+
+    It also gets a function that appends rows with a ``file_name`` to a table exactly once. Only after
+    a call that did not finish does that have to look at which files the table has rows of.
+    """
+    started, finished = (Location(spark, f"{checkpoint}/{log}").highest_number() for log in ("offsets", "commits"))
+
+    def append(table: Table, rows: DataFrame) -> None:
+        if finished is None or finished != started:
+            rows = join_skewed(rows, table.read().select("file_name").distinct(), "file_name", "left_anti")
+        table.append(rows)
+
+    settings = StreamSettings(checkpoint)
+    lines = _read_lines(spark, landing, kinds, settings)
+    for_each_batch(lines, settings, lambda batch: store(batch, append)).awaitTermination()
+
+
+@dataclass(frozen=True)
+class ResponseFeed:
+    """The responses of some ``kinds``, as they land in ``<landing>/<kind>``."""
+
+    spark: SparkSession
+    landing: str
+    settings: StreamSettings
+    kinds: Sequence[str] = schemas.RESPONSE_KINDS
+
+    def read(self, *kinds: str) -> DataFrame:
+        """The responses of these kinds, or of all, as one stream, each with its ``kind``."""
+        if self.settings.json_lines:
+            lines = _read_lines(self.spark, self.landing, kinds or self.kinds, self.settings)
+            return parse_envelopes(lines).where("NOT damaged").select(*schemas.RESPONSE.names, "kind")
+        return union_all(
+            read_folder(self.spark, f"{self.landing}/{kind}", schemas.RESPONSE, self.settings).withColumn("kind", F.lit(kind))
+            for kind in kinds or self.kinds
+        )
+
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], None]) -> StreamingQuery:
+        """Start a stream that derives from ``read``. Each batch also quarantines the damaged lines landed so far."""
+
+        def quarantine(lines: DataFrame, append: Append) -> None:
+            table = Table(self.spark, f"{self.settings.checkpoint}/damaged_lines", DAMAGED_LINES)
+            append(table, parse_envelopes(lines).where("damaged"))
+
+        def handle_both(batch: DataFrame) -> None:
+            handle(batch)
+            take_new_lines(self.spark, self.landing, self.kinds, f"{self.settings.checkpoint}/inspected", quarantine)
+
+        return for_each_batch(stream, self.settings, handle_both if self.settings.json_lines else handle)

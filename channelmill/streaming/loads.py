@@ -1,5 +1,7 @@
 """Streams that keep the lake and the warehouse up to date. Their tables are their only state."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,11 +16,25 @@ from channelmill.operators.joins import join_skewed
 from channelmill.operators.keyed import first_per_key, without_stored
 from channelmill.plans.lake_building import parse_once
 from channelmill.plans.migration import load_snapshots
+from channelmill.session import run_together
 from channelmill.sources.dataset import Dataset, Responses
-from channelmill.sources.scratch import Scratch
-from channelmill.sources.table import Table
+from channelmill.sources.scratch import Scratch, materialize
+from channelmill.sources.table import Partitioning, Table
 from channelmill.sources.warehouse import Warehouse
-from channelmill.streaming.files import StreamSettings, for_each_batch, read_folder, read_responses
+from channelmill.streaming.files import ResponseFeed, StreamSettings, for_each_batch, read_folder
+
+_BY_DAY = Partitioning("harvest_day", "date(harvested_at)", key=["harvest_id"])
+# The leading eight bits of an id give ranges of a useful width, however densely the fetcher numbers harvests.
+_SPARE_BITS = "greatest(length(bin(harvest_id)) - 8, 0)"
+_BY_HARVEST_RANGE = Partitioning("harvest_range", f"shiftleft(shiftright(harvest_id, {_SPARE_BITS}), {_SPARE_BITS})")
+
+
+def _responses_of(harvests: DataFrame, received: Table) -> Responses:
+    """All received responses of some harvests, read from their own partitions only."""
+    ranges = [value for (value,) in harvests.select(_BY_HARVEST_RANGE.column).distinct().collect()]
+    nearby = received.read_partitions().where(F.col(_BY_HARVEST_RANGE.name).isin(ranges))
+    rows = join_skewed(nearby, harvests, "harvest_id", "left_semi")
+    return Responses(*(rows.where(F.col("kind") == kind) for kind in schemas.RESPONSE_KINDS))
 
 
 def build_lake(spark: SparkSession, landing: str, lake: str, settings: StreamSettings) -> StreamingQuery:
@@ -26,36 +42,36 @@ def build_lake(spark: SparkSession, landing: str, lake: str, settings: StreamSet
 
     A late row can complete a harvest, change its document or spoil it. So responses are kept in a
     table beside the checkpoint, and each batch judges the harvests that it touches anew from all
-    their rows. Other harvests and their documents are not read or rewritten.
+    their rows. The lake has a folder per day, and only the days of those harvests are rewritten.
     """
-    stream = read_responses(spark, landing, settings)
-    Table(spark, lake, schemas.LAKE).create()
+    feed = ResponseFeed(spark, landing, settings)
+    stream = feed.read()
+    documents, received = Table(spark, lake, schemas.LAKE), Table(spark, f"{settings.checkpoint}/received", stream.schema)
+    received.create(_BY_HARVEST_RANGE)
+    if not documents.takes_upserts:
+        documents.create(_BY_DAY)
 
     def rebuild_touched(batch: DataFrame) -> None:
-        received = Table(spark, f"{settings.checkpoint}/received", stream.schema)
         with Scratch(spark) as scratch:
-            harvests = received.append(batch).select("harvest_id").distinct()
-            touched, span = scratch.measure(harvests, low=F.min("harvest_id"), high=F.max("harvest_id"))
-            # Harvest ids rise with time, so the range lets the scan skip the files of older harvests.
-            recent = received.read().where(F.col("harvest_id").between(span["low"], span["high"]))
-            rows = join_skewed(recent, touched, "harvest_id", "left_semi")
-            responses = Responses(*(rows.where(F.col("kind") == kind) for kind in schemas.RESPONSE_KINDS))
+            touched = scratch.materialize(received.append(batch).select("harvest_id").distinct())
+            responses = _responses_of(touched, received)
             linked, pages = parse_once(responses, scratch)
-            documents = touched.join(nest_documents(accepted_harvests(linked), pages), "harvest_id", "left")
-            Table(spark, lake, schemas.LAKE).upsert(documents, ["harvest_id"], delete_if=F.col("channel").isNull())
+            # A document is dated by one of its harvest's channel responses, so they lead to any earlier one.
+            earlier = responses.channel.selectExpr("harvest_id", "fetched_at AS harvested_at")
+            parts = nest_documents(accepted_harvests(linked), pages), earlier
+            Table(spark, lake).upsert(*run_together(spark, *(partial(scratch.materialize, rows) for rows in parts)))
 
-    return for_each_batch(stream, settings, rebuild_touched)
+    return feed.for_each_batch(stream, rebuild_touched)
 
 
 def migrate_lake(spark: SparkSession, documents: str, warehouse: str, settings: StreamSettings) -> StreamingQuery:
-    """Load lake documents into the warehouse as their files land in the folder ``documents``."""
+    """Load lake documents into the warehouse as they reach ``documents``, a lake or any Parquet folder."""
     target = Warehouse(spark, warehouse)
     target.create()
 
     def load(batch: DataFrame) -> None:
         # A batch is read whole each time it is used. From Parquet each table reads its own fields.
-        with Scratch(spark) as scratch:
-            load_snapshots(unnest(scratch.materialize(batch)), target)
+        load_snapshots(unnest(materialize(batch)), target)
 
     return for_each_batch(read_folder(spark, documents, schemas.LAKE, settings), settings, load)
 
@@ -64,8 +80,8 @@ def new_comments(
     spark: SparkSession, landing: str, warehouse: str, output: str, settings: StreamSettings
 ) -> StreamingQuery:
     """Append each comment that the warehouse lacks to the table ``output``, once, as its page lands."""
-    spec = schemas.COMMENTS
-    pages = good_rows(read_responses(spark, landing, settings, ["comment"]), schemas.COMMENT_BODY)
+    spec, feed = schemas.COMMENTS, ResponseFeed(spark, landing, settings, ["comment"])
+    pages = good_rows(feed.read(), schemas.COMMENT_BODY)
     sightings = pages.select(
         F.col("request_key").alias("video_id"),
         "fetched_at",
@@ -80,4 +96,4 @@ def new_comments(
             earliest = scratch.materialize(first_per_key(batch, [spec.key], ["fetched_at", "video_id"]))
             emitted.append(without_stored(earliest.select(*spec.columns), known, spec.key))
 
-    return for_each_batch(sightings, settings, append_unseen)
+    return feed.for_each_batch(sightings, append_unseen)

@@ -1,6 +1,4 @@
-"""Streams that keep running figures. Spark's state store holds them, and only changes are written."""
-
-from collections.abc import Sequence
+"""Streams that keep running figures. Spark's state store holds them, and only changed partitions are written."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,22 +12,26 @@ from channelmill.harvest.records import is_available, listed_video_ids, video_co
 from channelmill.operators.keyed import last_per_key
 from channelmill.operators.ranking import top_per_group
 from channelmill.sources.dataset import Dataset
-from channelmill.sources.scratch import Scratch
-from channelmill.sources.table import Table
-from channelmill.streaming.files import StreamSettings, for_each_batch, read_folder, read_responses
+from channelmill.sources.scratch import Scratch, materialize
+from channelmill.sources.table import Partitioning, Table
+from channelmill.streaming.files import ResponseFeed, StreamSettings, for_each_batch, read_folder
 from channelmill.warehouse.relations import dated_comments
 
 
-def _keep_current(figures: DataFrame, key: Sequence[str], output: str, settings: StreamSettings) -> StreamingQuery:
+def _keep_current(figures: DataFrame, partitioning: Partitioning, output: str, feed: ResponseFeed) -> StreamingQuery:
     """Upsert changed figures into a table. They are totals, not increments, so a replay does no harm."""
-    spark = figures.sparkSession
-    Table(spark, output, figures.schema).create()
-    return for_each_batch(figures, settings, lambda changed: Table(spark, output).upsert(changed, key))
+    Table(feed.spark, output, figures.schema).create(partitioning)
+    return feed.for_each_batch(figures, lambda changed: Table(feed.spark, output).upsert(materialize(changed)))
+
 
+def latest_video_stats(
+    spark: SparkSession, landing: str, output: str, settings: StreamSettings, buckets: int = 8
+) -> StreamingQuery:
+    """Keep each video's newest counters and availability. A late, older response overwrites nothing.
 
-def latest_video_stats(spark: SparkSession, landing: str, output: str, settings: StreamSettings) -> StreamingQuery:
-    """Keep each video's newest counters and availability. A late, older response overwrites nothing."""
-    counters = video_counters()
+    The first run divides the table into ``buckets`` by video. A batch rewrites those that it touches.
+    """
+    counters, feed = video_counters(), ResponseFeed(spark, landing, settings, ["video"])
     # Structs compare field by field, so the greatest one belongs to the newest response.
     reading = F.struct(
         "fetched_at",
@@ -42,19 +44,20 @@ def latest_video_stats(spark: SparkSession, landing: str, output: str, settings:
         ),
     )
     newest = (
-        good_rows(read_responses(spark, landing, settings, ["video"]), schemas.VIDEO_BODY)
+        good_rows(feed.read(), schemas.VIDEO_BODY)
         .groupBy(F.col("request_key").alias("video_id"))
         .agg(F.max(reading).alias("reading"))
         .select("video_id", "reading.*")
         .select("video_id", "harvest_id", "fetched_at", "available", "view_count", "like_count", "comment_count")
     )
-    return _keep_current(newest, ["video_id"], output, settings)
+    return _keep_current(newest, Partitioning("bucket", f"pmod(hash(video_id), {buckets})", ["video_id"]), output, feed)
 
 
 def call_health(spark: SparkSession, landing: str, output: str, settings: StreamSettings) -> StreamingQuery:
     """Keep the attempts and failures of each kind of call per hour. A repeated row counts once."""
+    feed = ResponseFeed(spark, landing, settings)
     hourly = (
-        read_responses(spark, landing, settings)
+        feed.read()
         .select("kind", *CALL, "fetched_at", "error")
         .dropDuplicates(["kind", *CALL, "fetched_at"])
         .groupBy("kind", floor_time(F.col("fetched_at"), HOUR).alias("hour_start"))
@@ -65,7 +68,7 @@ def call_health(spark: SparkSession, landing: str, output: str, settings: Stream
         )
         .withColumn("failure_rate", F.col("failures") / F.col("attempts"))
     )
-    return _keep_current(hourly, ["kind", "hour_start"], output, settings)
+    return _keep_current(hourly, Partitioning("day", "date(hour_start)", ["kind", "hour_start"]), output, feed)
 
 
 def link_video_responses(
@@ -79,8 +82,8 @@ def link_video_responses(
     """
     wait = wait_minutes * MINUTE
     span = micros(floor_time(F.col("fetched_at"), wait))
-    playlists = first_pages(read_responses(spark, landing, settings, ["playlist"]))
-    videos = first_pages(read_responses(spark, landing, settings, ["video"]))
+    feed = ResponseFeed(spark, landing, settings, ["playlist", "video"])
+    playlists, videos = (first_pages(feed.read(kind)) for kind in feed.kinds)
     listings = good_rows(playlists, schemas.PLAYLIST_BODY).select(
         "harvest_id",
         F.explode(F.array_compact(listed_video_ids())).alias("video_id"),
@@ -101,7 +104,8 @@ def link_video_responses(
         .withColumn("listed_at", F.explode("listings"))
         .select("harvest_id", "video_id", "listed_at", F.array_min(in_time).alias("answered_at"))
     )
-    return _keep_current(links, ["harvest_id", "video_id", "listed_at"], output, settings)
+    by_day = Partitioning("day", "date(listed_at)", ["harvest_id", "video_id", "listed_at"])
+    return _keep_current(links, by_day, output, feed)
 
 
 def top_commented(
@@ -110,10 +114,15 @@ def top_commented(
     """Keep a leaderboard of each month's most commented stored videos as comment files land.
 
     Counts only rise, so a video can enter the board only in a batch that changes its count. The
-    new board is therefore the best of the old board and the changed counts.
+    new board is therefore the best of the old board and the changed counts. ``comments`` may be the
+    warehouse's own table: an id counts once, also when a rewrite of that table delivers it again.
     """
+    dated = dated_comments(read_folder(spark, comments, schemas.COMMENTS.schema, settings))
+    dated = dated.select("comment_id", "video_id", "written")
     counts = (
-        dated_comments(read_folder(spark, comments, schemas.COMMENTS.schema, settings))
+        dated.where("comment_id IS NOT NULL")
+        .dropDuplicates(["comment_id"])
+        .union(dated.where("comment_id IS NULL"))
         .groupBy(month_of(F.col("written")).alias("comment_month"), "video_id")
         .agg(F.count("*").alias("comment_count"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelmill.lake.snapshots import unnest
 from channelmill.sources.dataset import Dataset
+from channelmill.sources.scratch import temporary_results
 from channelmill.sources.table import save_result
 from channelmill.warehouse import auditing, nesting
 
@@ -27,6 +28,7 @@ def harvest_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def nest_warehouse_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write nested video documents, each with its channels and a page of up to 5,000 comments."""
-    data = Dataset(spark, folder)
-    documents = nesting.video_documents(data.channels, data.videos, data.comments)
-    return save_result(documents, "video_documents", output)
+    with temporary_results(spark):
+        data = Dataset(spark, folder)
+        documents = nesting.video_documents(data.channels, data.videos, data.comments)
+        return save_result(documents, "video_documents", output)

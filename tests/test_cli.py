@@ -3,7 +3,6 @@
 import pytest
 
 from channelmill import cli
-from channelmill.sources.editions import latest_edition
 from channelmill.sources.table import Table
 from tests import samples
 from tests.comparing import rows_of
@@ -16,7 +15,7 @@ def test_commands_chain_from_responses_to_a_query(spark, tmp_path, capsys):
     cli.main(["migrate", "--lake", lake, "--warehouse", data])
 
     cli.main(["publish-reports", "--warehouse", data, "--output", data, "--numbers", "8", "--year", "2022"])
-    published = spark.read.parquet(latest_edition(spark, f"{data}/08_published_in_year"))
+    published = spark.read.parquet(f"{data}/08_published_in_year")
     assert published.columns == ["Channel Name", "Published At"] and published.isEmpty()
 
     cli.main(["query", "top_commented", "--data", data])

@@ -100,3 +100,15 @@ def test_json_must_be_exactly_one_object(spark):
     strict, lenient = (with_parsed(texts, "text", schema, allow).select("parsed").dropna() for allow in (False, True))
     assert rows_of(strict) == [((1, None),)]
     assert rows_of(lenient) == [((1, None),), ((None, "2"),)]
+
+
+def test_a_text_cannot_pass_as_json_by_closing_the_frame(spark):
+    texts = ['{"a": "b"}],"x":[1', '{"a": "b"},{}],"x":[1', '{"a": "b"},{}],"ended":true}', '{"a": "b"}']
+    for allow_mistyped in (False, True):
+        rows = table(spark, "value string", [(one,) for one in texts])
+        parsed = with_parsed(rows, VALUE, schemas.record(a=schemas.TEXT), allow_mistyped)
+        assert rows_of(parsed.where("parsed IS NOT NULL")) == [(texts[-1], ("b",))]
+
+
+def test_a_word_has_one_lower_case_whatever_follows_it(spark):
+    assert results(spark, ["ΟΔΟΣ.ΝΕΑ ΟΔΟΣ"], text.words(F.col(VALUE))) == {"ΟΔΟΣ.ΝΕΑ ΟΔΟΣ": ("οδος", "νεα", "οδος")}

@@ -6,9 +6,9 @@ from datetime import datetime
 import pytest
 
 from channelmill import schemas
-from channelmill.harvest import paging, queries
+from channelmill.harvest import drift, paging, queries
 from channelmill.lake.snapshots import comment_snapshots
-from channelmill.plans import ingestion, lake_building
+from channelmill.plans import importing, ingestion, lake_building
 from channelmill.sources.dataset import Dataset
 from channelmill.sources.lake_json import export_documents, import_documents
 from channelmill.sources.table import Table
@@ -133,6 +133,7 @@ def test_ingestion_quarantines_damaged_lines_and_takes_each_file_once(spark, tmp
 
     ingestion.ingest_landed_files(*locations)
     first_file.with_name("second.jsonl").write_text(line)
+    first_file.write_text(f"{line}\nnever read")
     ingestion.ingest_landed_files(*locations)
 
     responses = Dataset(spark, str(tmp_path / "tables")).responses
@@ -168,3 +169,69 @@ def test_a_document_stores_own_export_is_numbered_by_its_object_ids(spark, tmp_p
 def test_a_missing_response_table_stops_the_job(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="channel_responses"):
         lake_building.build_lake(spark, str(tmp_path), str(tmp_path / "lake"), str(tmp_path / "rejects"))
+
+
+def test_a_late_comment_page_does_not_erase_the_reject_of_the_document_that_lacks_it(spark, tmp_path):
+    lake, rejects = str(tmp_path / "lake"), str(tmp_path / "rejects")
+    pages = [attempt(1, "v1", page(comment_item("c1"), more=True)), attempt(1, "v1", page(comment_item("c2")), 1)]
+    for landed in (1, 2):
+        responses = harvest(1, "a", v1=[]) | {"comment_responses": pages[:landed]}
+        lake_building.build_lake(spark, samples.write_folder(tmp_path / str(landed), **responses), lake, rejects)
+    assert rows_of(comment_snapshots(Table(spark, lake).read()).select("comment_id")) == [("c1",)]
+    assert_same_rows(Table(spark, rejects).read(), [(1, "v1", "page_unanswered", False)])
+
+
+def test_statistics_must_be_an_object_but_may_be_empty(spark, tmp_path):
+    tables = samples.combined(*(harvest(number, "a", v1=[]) for number in (1, 2)))
+    tables["video_responses"][1] = attempt(2, "v1", page(video_item() | {"statistics": ""}))
+    assert_same_rows(queries.harvest_rejects(spark, samples.write_folder(tmp_path, **tables)), [(2, "v1", "video_incomplete")])
+
+
+def test_an_export_is_imported_in_insert_order_and_once(spark, tmp_path):
+    def exported(object_id, **fields):
+        return json.dumps({"_id": {"$oid": object_id}, "channel": {"Channel_Id": 7}, "other": [1.5]} | fields)
+
+    # Made-up object ids, and lines that are damaged on purpose.
+    earlier, later, last = (f"6400000{second}" + digit * 16 for second, digit in enumerate("f0a"))
+    numbers = {"Like_Count": {"$numberInt": "0"}, "Total_Time": {"$numberLong": "761"}, "View_Count": "x", "comments": []}
+    unsound = {
+        exported(earlier)[:30]: "not_an_object",
+        exported(earlier) + "]": "not_an_object",
+        exported(earlier.upper()): "no_object_id",
+        exported(earlier, channel="UCa"): "no_channel",
+        exported(earlier, videos="none"): "malformed_field",
+        exported(earlier, videos=[{"Total_Time": "5"}]): "malformed_field",
+        exported(earlier, videos=[{"comments": [{"Comment_Text": 1.0}]}]): "malformed_field",
+    }
+    lines = [exported(later, videos=[numbers]), *unsound, exported(earlier, videos=None), exported(later)]
+    lake = samples.write_file(tmp_path / "lake.parquet", schemas.LAKE, [samples.document(40, "UCa", "UUa")])
+    imported = []
+    for name, own in (("first.jsonl", lines), ("second.jsonl", [exported(last), *lines])):
+        (tmp_path / name).write_text("\n".join(own))
+        added = importing.import_document_export(spark, str(tmp_path / name), lake, json_lines=True)
+        imported += rows_of(added.select("harvest_id", "harvested_at", "channel.Channel_Id", *(f"videos.{f}" for f in numbers)))
+
+    times = [datetime(2023, 3, 2, 1, 46, second) for second in (40, 41, 42)]
+    contents = [[None] * 4, [["0"], [761], ["x"], [[]]], [None] * 4]
+    assert_same_rows(imported, [(41 + n, times[n], "7", *contents[n]) for n in range(3)])
+    assert_same_rows(importing.imported_objects(spark, lake).read(), [(earlier, 41), (later, 42), (last, 43)])
+    assert_same_rows(importing.unsound_lines(spark, lake).read(), unsound.items())
+    assert Table(spark, lake).read().count() == 4
+
+
+def test_schema_drift_counts_values_at_any_depth(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(drift, "LEVELS_PER_JOB", 2)
+    first = attempt(1, "v1", '{"items": [{"n": "1"}, {"n": "2"}, {"n": true, "\\u006e": 2.5}], "a.b": [[null]]}')
+    ignored = [attempt(3, "v1", '{"items": {}}'), attempt(4, "v1", page(), error="500"), attempt(5, "v1", page() + "}")]
+    folder = samples.write_folder(tmp_path, video_responses=[first, first, attempt(2, "v1", page(), second=9), *ignored])
+    once = (1, 0.5, samples.START, samples.START)
+    expected = [
+        ("$.items", "array", 2, 2, 1.0, samples.START, samples.START.replace(second=9)),
+        ("$.items[]", "object", 3, *once),
+        ("$.items[].n", "string", 2, *once),
+        ("$.items[].n", "number", 1, *once),
+        ("$.a.b", "array", 1, *once),
+        ("$.a.b[]", "array", 1, *once),
+        ("$.a.b[][]", "null", 1, *once),
+    ]
+    assert_same_rows(queries.response_schema_drift(spark, folder), [("video", *row) for row in expected])

@@ -1,16 +1,14 @@
 """Jobs that rewrite tables: what they leave in storage, and that a second run finds nothing to do."""
 
-from pathlib import Path
-
 import pytest
 
 from channelmill import schemas
-from channelmill.plans import maintenance
+from channelmill.plans import maintenance, migration
 from channelmill.sources.dataset import Dataset
 from channelmill.sources.table import Table
 from channelmill.warehouse.nesting import video_documents
 from tests import samples
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, final_plan, rows_of
 from tests.samples import attempt, comment_item, document, lake_video, page, video_item
 
 
@@ -24,9 +22,12 @@ def test_compaction_keeps_each_document_once_in_the_folder_of_its_month(spark, o
     for _ in range(2):
         maintenance.compact_lake(spark, lake)
     assert_same_rows(Table(spark, lake).read(), set(rows_of(original)))
-    (folder,) = Table(spark, lake).data_paths
     months = {f"harvest_month={time:%Y-%m}-01" for (time,) in rows_of(original.select("harvested_at"))}
-    assert {path.name for path in Path(folder.removeprefix("file:")).glob("harvest_month=*")} == months
+    assert {path.name for path in (tmp_path / "lake").glob("harvest_month=*")} == months
+
+    Table(spark, lake).append(samples.frame(spark, schemas.LAKE, [document(4000, "UCa", "UUa")]))
+    one_month = Table(spark, lake).read_partitions().where("harvest_month = DATE '2035-06-01'").select("harvest_id")
+    assert rows_of(one_month) == [(4000,)] and "PartitionFilters: [isnotnull(harvest_month" in final_plan(one_month)
 
 
 def test_a_refresh_takes_the_newest_usable_snapshot(spark, tmp_path):
@@ -99,3 +100,30 @@ def test_video_documents_hold_every_comment_once_on_full_ordered_pages(spark, od
         expected += [(video_id, start // page_size, own[start : start + page_size]) for start in starts]
     documents = video_documents(data.channels, data.videos, data.comments, page_size)
     assert_same_rows(documents.select("video_id", "page_no", "comments"), expected)
+
+
+def test_an_erasure_that_stops_after_the_lake_still_reaches_ids_known_only_there(spark, tmp_path, monkeypatch):
+    def by(author, comment_id):
+        return {"Comment_Id": comment_id, "Comment_Author": author}
+
+    thread = [by("@bob", "renamed"), by("@Bob", "kept"), by("@bob", None), by("@ann", "stored"), by(None, None)]
+    videos = [{"comments": thread}, {"comments": None}, {"comments": [by("@bob", "only")]}]
+    stored = [stored_comment("renamed", "v1"), stored_comment("stored", "v1") | {"comment_author": "@bob"}]
+    folder = samples.write_folder(tmp_path, lake_documents=[document(1, "UCa", "UUa", videos)], stored_comments=stored)
+    authors = samples.write_file(tmp_path / "authors.parquet", schemas.AUTHORS, [{"comment_author": "@bob"}] * 2)
+    lake, replace = f"{folder}/lake_documents.parquet", Table.replace
+
+    def replace_only_the_lake(table, rows):
+        if table.schema != schemas.LAKE:
+            raise InterruptedError
+        return replace(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace", replace_only_the_lake)
+        maintenance.erase_authors(spark, authors, lake, folder)
+    retired = maintenance.erase_authors(spark, authors, lake, folder)
+
+    left = spark.read.parquet(lake).selectExpr("transform(videos, video -> video.comments.Comment_Id)")
+    assert rows_of(left) == [((("kept", None), None, ()),)] and len(retired) == 3
+    migration.migrate(spark, lake, folder)
+    assert rows_of(Dataset(spark, folder).comments.select("comment_id")) == [("kept",)]

@@ -11,8 +11,7 @@ from channelmill.plans import end_to_end, migration, publishing
 from channelmill.reports import standard
 from channelmill.reports.menu import REPORTS
 from channelmill.sources.dataset import Dataset
-from channelmill.sources.editions import latest_edition
-from channelmill.sources.table import Table
+from channelmill.sources.table import Partitioning, Table
 from channelmill.sources.warehouse import Warehouse, read_registered, trial_warehouse
 from tests import samples
 from tests.comparing import assert_same_rows, rows_of
@@ -42,6 +41,19 @@ LAKE = [
     channel(6, "UCb", "Beta", "UUx", 5, 2, video("v6", "Orphan", 5000, 500, "2023-06-01T12:00:00Z", 30, "c6 c7")),
 ]
 
+REPORT_LABELS = {
+    1: ["Video Name", "Channel Name"],
+    2: ["Channel Name", "Total Videos"],
+    3: ["Video Name", "View count", "Channel Name"],
+    4: ["Video ID", "Video Name", "Comment Count"],
+    5: ["Video Name", "Like count", "Channel Name"],
+    6: ["Video Name", "Like count"],
+    7: ["Total Views", "Channel Name"],
+    8: ["Channel Name", "Published At"],
+    9: ["Channel Name", "Average duration (in mins)"],
+    10: ["Channel Name", "Video Name", "Comment Count"],
+}
+
 REPORT_ROWS = {
     1: [("Intro", "Alpha"), ("Tour", "Alpha"), ("Intro", "Beta"), ("Sequel", "Alpha"), ("Twin", "Alpha")],
     2: [("Alpha", 120), ("Alpha", 7), ("Beta", 1), ("Empty", 0)],
@@ -96,7 +108,7 @@ def test_each_id_is_stored_once(warehouse):
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.folder_name)
 def test_reports_of_the_known_lake(warehouse, report):
     rows = report.run(warehouse.read())
-    assert tuple(rows.columns) == report.labels
+    assert rows.columns == REPORT_LABELS[report.number]
     assert_same_rows(rows, REPORT_ROWS[report.number], ordered=report.number in (2, 3, 5, 10))
 
 
@@ -108,12 +120,22 @@ def test_the_year_and_the_length_of_a_ranking_are_parameters(warehouse):
 
 def test_only_the_chosen_reports_are_published_and_they_keep_their_order(spark, warehouse, tmp_path, many_partitions):
     publishing.publish_reports(spark, warehouse.location, str(tmp_path), [9, 2], "csv")
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["02_channels_by_video_count", "09_avg_duration"]
-    edition = Path(latest_edition(spark, str(tmp_path / "02_channels_by_video_count")))
-    rows = [row for part in sorted(edition.glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
+    assert sorted(path.name for path in tmp_path.glob("[!_]*")) == ["02_channels_by_video_count", "09_avg_duration"]
+    parts = sorted(tmp_path.glob("02_channels_by_video_count/*.csv"))
+    rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     assert [(row["Channel Name"], int(row["Total Videos"])) for row in rows] == REPORT_ROWS[2]
 
 
+def test_after_two_runs_a_plain_read_of_each_folder_gives_its_labels_and_rows_once(spark, warehouse, tmp_path):
+    for _ in range(2):
+        publishing.publish_reports(spark, warehouse.location, str(tmp_path))
+    for number, labels in REPORT_LABELS.items():
+        (folder,) = tmp_path.glob(f"{number:02d}_*")
+        published = spark.read.parquet(str(folder))
+        assert published.columns == labels
+        assert_same_rows(published, REPORT_ROWS[number])
+
+
 def test_an_unknown_report_number_is_refused_before_anything_is_written(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match=r"\[0, 11\]"):
         publishing.publish_reports(spark, warehouse.location, str(tmp_path), [1, 11, 0])
@@ -121,10 +143,11 @@ def test_an_unknown_report_number_is_refused_before_anything_is_written(spark, w
 
 
 def test_batches_in_harvest_order_give_the_same_tables_under_either_name(spark, warehouse, tmp_path):
+    Warehouse(spark, str(tmp_path / "warehouse")).register("known_lake")
+    assert spark.table("known_lake.videos").isEmpty()
     in_batches = migrated(spark, tmp_path, LAKE[:2], LAKE[1:])
     assert_same_tables(in_batches, warehouse)
-    in_batches.register("known_lake")
-    for name in ("videos", "known_lake.videos"):
+    for name in ("videos", "known_lake.videos", f"parquet.`{tmp_path}/warehouse/videos`"):
         assert_same_rows(spark.sql(f"SELECT video_name, like_count FROM {name}"), REPORT_ROWS[6])
     assert rows_of(standard.top_commented(*read_registered(spark))) == REPORT_ROWS[10]
 
@@ -156,9 +179,10 @@ def test_a_later_run_takes_late_documents_but_brings_no_deleted_row_back(spark,
 
 def test_a_document_that_a_stream_changed_is_migrated_again(spark, tmp_path):
     lake, target = Table(spark, str(tmp_path / "lake"), schemas.LAKE), Warehouse(spark, str(tmp_path / "warehouse"))
+    lake.create(Partitioning("harvest_day", "date(harvested_at)", ["harvest_id"]))
     for comment_ids in ([], ["late"]):
         changed = document(1, "UCa", "UUa", [lake_video("v1", comment_ids)])
-        lake.upsert(samples.frame(spark, schemas.LAKE, [changed]), ["harvest_id"])
+        lake.upsert(samples.frame(spark, schemas.LAKE, [changed]))
         lake.compact()
         migration.migrate(spark, lake.path, target.location)
     assert rows_of(target.read().comments.select("comment_id")) == [("late",)]
@@ -196,7 +220,8 @@ def test_the_restarted_chain_ends_where_a_direct_load_does(spark, odd_folder, tm
     versions = [chained.table(spec).version for spec in schemas.WAREHOUSE]
     end_to_end.harvest_to_reports(*locations)
     assert [chained.table(spec).version for spec in schemas.WAREHOUSE] == versions
-    assert len(list((tmp_path / "reports").iterdir())) == len(REPORTS)
+    assert len(list(tmp_path.glob("reports/[!_]*"))) == len(REPORTS)
+    assert spark.read.parquet(f"{tmp_path}/reports/07_channel_views").count() == chained.read().channels.count()
 
     added = migration.load_responses(spark, odd_folder, direct.location, str(tmp_path / "rejects"))
     assert not added["comments"].isEmpty()

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from channelmill import schemas
 from channelmill.analytics import queries as analytics
 from channelmill.harvest import queries as harvest
 from channelmill.lake import queries as lake
-from channelmill.lake.snapshots import video_history
+from channelmill.lake.snapshots import comment_snapshots, video_history
 from channelmill.reports import queries as reports
 from channelmill.sources.dataset import Dataset
+from channelmill.warehouse.loading import news
 from tests.comparing import final_plan
 
 
@@ -63,3 +65,14 @@ def test_jobs_on_videos_leave_the_lakes_comment_texts_unread(plan_of):
 )
 def test_each_body_is_parsed_once(plan_of, query):
     assert plan_of(query).count("from_json(") == 1
+
+
+def test_a_load_reads_the_lakes_comments_once_and_joins_them_once(plan_of, configure):
+    def load(spark, folder):
+        data = Dataset(spark, folder)
+        return news(comment_snapshots(data.lake), data.comments, schemas.COMMENTS)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(load)
+    assert read_schemas(plan).count("Comment_Text") == 1 and "comment_text" not in read_schemas(plan)
+    assert (plan.count("Join"), plan.count("Exchange")) == (1, 2)

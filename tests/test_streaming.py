@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from channelmill import cli, schemas
+from channelmill.plans import ingestion, lake_building, migration
 from channelmill.sources.table import Table
 from channelmill.sources.warehouse import Warehouse
 from channelmill.streaming import loads, monitors
@@ -128,6 +129,9 @@ def test_a_stream_can_follow_the_fetchers_json_lines(feed):
     locations = ["--landing", feed.landing, "--output", feed.output, "--checkpoint", feed.settings.checkpoint]
     cli.main(["stream-video-stats", *locations, "--json-lines", "--partitions", "1"])
     assert_same_rows(feed.result(), [("v1", 1, START, True, 9, 0, 0)])
+    damaged = ingestion.damaged_lines(feed.spark, feed.settings.checkpoint).read()
+    assert_same_rows(damaged.select("kind", "line"), [("video", line[:20])])
+    assert any(Path(feed.settings.checkpoint, "state").rglob("*.changelog"))
     assert feed.spark.conf.get("spark.sql.shuffle.partitions") == "2"
 
 
@@ -156,3 +160,19 @@ def test_a_video_returns_to_the_leaderboard_with_its_full_count(spark, feed, tmp
             assert_same_rows(feed.result(), [(date(2023, 5, 1), 1, *leader)])
     finally:
         stream.stop()
+
+
+def test_streams_follow_the_committed_rows_of_the_lake_and_the_warehouse(spark, feed, tmp_path):
+    lake, streamed, batched, board = (str(tmp_path / name) for name in ("lake", "streamed", "batched", "board"))
+    for number, responses in enumerate([harvest(1, "a", v1=["c1", "c2"]), harvest(2, "a", v1=["c1", "c3"], v2=[])]):
+        lake_building.build_lake(spark, samples.write_folder(tmp_path / str(number), **responses), lake, f"{lake}_rejects")
+        Table(spark, lake).prepare(samples.frame(spark, schemas.LAKE, [document(9, "never committed", "UUx")]))
+        loads.migrate_lake(spark, lake, streamed, feed.settings).awaitTermination()
+        counting = StreamSettings(str(tmp_path / "counting"))
+        monitors.top_commented(spark, f"{streamed}/comments", streamed, board, counting).awaitTermination()
+        Table(spark, f"{streamed}/comments").compact()
+
+    migration.migrate(spark, lake, batched)
+    for got, wanted in zip(Warehouse(spark, streamed).read(), Warehouse(spark, batched).read()):
+        assert_same_rows(got, wanted)
+    assert_same_rows(Table(spark, board).read().select("video_id", "comment_count"), [("v1", 3)])

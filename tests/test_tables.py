@@ -1,4 +1,4 @@
-"""Tables, report editions and scratch space: what readers see, and what is never removed."""
+"""Tables, report folders and scratch space: what readers see, and what is never removed."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,10 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from channelmill import schemas
-from channelmill.sources.editions import latest_edition, write_edition
+from channelmill.analytics import queries as analytics
+from channelmill.sources.filesystem import Location
+from channelmill.sources.folders import ConcurrentWriteError
+from channelmill.sources.report_files import write_report
 from channelmill.sources.scratch import Scratch, shared_folder
-from channelmill.sources.table import ConcurrentWriteError, Table, existing_table
-from tests.comparing import assert_same_rows
+from channelmill.sources.table import Partitioning, Table, existing_table
+from tests.comparing import assert_same_rows, final_plan
 from tests.samples import table, write_file
 
 SCHEMA = schemas.record(key=schemas.INT, value=schemas.TEXT)
@@ -53,13 +56,36 @@ def test_a_write_that_fails_halfway_leaves_the_old_rows(spark, reopen, rows):
     assert_same_rows(reopen().read(), [(1, "a")])
 
 
-def test_an_earlier_reader_keeps_its_rows_through_a_replace(reopen, rows):
+def test_a_replace_retires_the_old_files_and_an_earlier_reader_never_gets_a_mix(spark, reopen, rows):
     reopen().append(rows((1, "a")))
-    before, old_paths = reopen().read(), reopen().data_paths
+    before = reopen().read()
     reopen().replace(before.withColumn("value", F.upper("value")))
-    assert_same_rows(before, [(1, "a")])
     assert_same_rows(reopen().read(), [(1, "A")])
-    assert reopen().unused_paths() == old_paths
+    assert_same_rows(spark.read.parquet(*reopen().retired_paths()), [(1, "a")])
+    with pytest.raises(SPARK_ERRORS):
+        before.collect()
+
+
+def test_any_tool_reads_a_table_as_plain_parquet_with_its_own_columns(spark, reopen, rows):
+    reopen().append(rows((1, "a")).withColumn("note", F.lit("left out")))
+    reopen().prepare(rows((9, "never committed")))
+    reopen().append(rows((2, "b")))
+    assert_same_rows(spark.read.parquet(reopen().path), [(1, "a"), (2, "b")])
+
+
+@pytest.mark.parametrize("change, expected", [("append", [1, 2, 3]), ("replace", [2, 3])])
+def test_a_change_that_stops_between_its_renames_is_completed_by_the_next_reader(reopen, rows, monkeypatch, change, expected):
+    reopen().append(rows((1, "a")))
+    move = Location.move_to
+
+    def move_and_stop(location: Location, path: str) -> None:
+        move(location, path)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_and_stop)
+        getattr(reopen(), change)(rows((2, "a"), (3, "a")).repartitionByRange(2, "key"))
+    assert_same_rows(reopen().read(), [(key, "a") for key in expected])
 
 
 def test_the_second_of_two_writers_is_refused(reopen, rows):
@@ -88,15 +114,26 @@ def test_plain_parquet_can_be_extended_and_copied(spark, tmp_path, rows, file):
 
 def test_upserts_apply_in_order_and_survive_compaction(reopen, rows):
     reopen().append(rows((1, "old"), (2, "old"), (3, "old")))
-    reopen().upsert(rows((1, "new"), (2, None), (4, "new")), ["key"], delete_if=F.col("value").isNull())
-    reopen().upsert(rows((4, "newer")), ["key"])
+    reopen().create(Partitioning("bucket", "key % 2", ["key"]))
+    reopen().upsert(rows((1, "new")), outdated=rows((2, None)))
+    reopen().upsert(rows((4, "new")))
+    reopen().upsert(rows((4, "newer")))
     assert_same_rows(reopen().read(), [(1, "new"), (3, "old"), (4, "newer")])
     reopen().append(rows((2, "back")))
     reopen().compact()
-    assert len(reopen().data_paths) == 1
+    assert reopen().takes_upserts
     assert_same_rows(reopen().read(), [(1, "new"), (2, "back"), (3, "old"), (4, "newer")])
 
 
+def test_upserts_leave_other_partitions_alone_and_make_no_read_dearer(reopen, rows):
+    reopen().replace(rows((1, "kept"), (2, "0")), Partitioning("bucket", "key % 2", ["key"]))
+    before = set(reopen().read().inputFiles())
+    for number in range(5):
+        reopen().upsert(rows((2, str(number))))
+    after = set(reopen().read().inputFiles())
+    assert (len(after), len(before & after)) == (2, 1) and "Exchange" not in final_plan(reopen().read())
+
+
 def test_a_damaged_file_is_an_error_whatever_the_session_says(configure, reopen, tmp_path):
     configure({"spark.sql.files.ignoreCorruptFiles": "true"})
     (tmp_path / "a table").mkdir()
@@ -106,12 +143,20 @@ def test_a_damaged_file_is_an_error_whatever_the_session_says(configure, reopen,
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_editions_keep_odd_text_and_skip_unfinished_writes(spark, tmp_path, rows, file_format):
-    odd = [(1, None), (2, ""), (3, ' a, "b"\nc\\ '), (None, "é😀")]
-    write_edition(rows((0, "first")), str(tmp_path), file_format)
-    assert_same_rows(write_edition(rows(*odd), str(tmp_path), file_format), odd)
-    (tmp_path / "edition=10").mkdir()
-    assert latest_edition(spark, str(tmp_path)) == f"{tmp_path}/edition=2"
+def test_a_report_keeps_odd_text_and_only_the_last_finished_run(tmp_path, rows, file_format):
+    odd, folder = [(1, None), (2, ""), (3, ' a, "b"\nc\\ '), (None, "é😀")], str(tmp_path / "report")
+    write_report(rows((0, "first")), folder, file_format)
+    published = write_report(rows(*odd), folder, file_format)
+    with pytest.raises(SPARK_ERRORS):
+        write_report(rows(*odd).withColumn("value", F.raise_error("stop").cast("string")), folder, file_format)
+    assert_same_rows(published, odd)
+
+
+def test_a_query_leaves_only_its_result_in_the_shared_folder(spark, odd_folder):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    assert not analytics.comment_latency(spark, odd_folder).isEmpty()
+    assert len(set(shared.iterdir()) - before) == 1
 
 
 def test_scratch_removes_its_own_files_and_nothing_else(spark, rows):
