@@ -18,11 +18,10 @@ from channelmill.sources.scratch import materialize
 
 # A video without a readable publish time is taken to be this old when it is first seen.
 ASSUMED_AGE_DAYS = 365
-# The pieces of the curve in ln(1 + days). Together they reach an age of sixty years.
+# The width of a piece of the curve in ln(1 + days).
 PIECE_WIDTH = 0.25
-PIECES = 40
-# A piece with fewer observed videos takes its slope from its neighbours.
-ENOUGH_VIDEOS = 3
+# A video observed one piece away counts for this much, so that thinly observed pieces lean on their neighbours.
+NEIGHBOUR_WEIGHT = 0.05
 
 
 def _log_age(sighting: str) -> Column:
@@ -53,16 +52,18 @@ def _learn_slopes(videos: DataFrame) -> list[float]:
     """The slope of each piece of the curve, from the videos that were seen at two ages."""
     slope = (F.log1p("last.view_count") - F.log1p("first.view_count")) / (F.col("last_age") - F.col("first_age"))
     piece = F.floor((F.col("first_age") + F.col("last_age")) / 2 / PIECE_WIDTH)
-    observed = sorted(
+    observed = (
         videos.where("last_age > first_age")
-        .groupBy(F.least(piece, F.lit(PIECES)).alias("piece"))
-        .agg(F.percentile_approx(slope, 0.5).alias("slope"), F.count("*").alias("videos"))
+        .groupBy(piece)
+        .agg(F.greatest(F.percentile_approx(slope, 0.5), F.lit(0.0)), F.count("*"))
         .collect()
     )
-    trusted = [row for row in observed if row.videos >= ENOUGH_VIDEOS] or observed
-    if not trusted:
-        return [0.0] * PIECES
-    return np.interp(range(PIECES), [row.piece for row in trusted], [max(row.slope, 0) for row in trusted]).tolist()
+    pieces = np.arange((videos.agg(F.max("next_age")).first()[0] or 0) // PIECE_WIDTH + 1)
+    if not observed:
+        return [0.0] * len(pieces)
+    places, slopes, counts = np.array(sorted(observed)).T
+    weights = counts * NEIGHBOUR_WEIGHT ** np.abs(pieces[:, None] - places)
+    return (weights @ slopes / weights.sum(axis=1)).tolist()
 
 
 def _growth_within(slope: Column, piece: Column) -> Column:

@@ -1,12 +1,17 @@
 """What the learning jobs share: the held-out days, clustering, and scoring with a saved model."""
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 SEED = 7
 
 
@@ -15,13 +20,24 @@ def is_held_out(time: Column) -> Column:
     return F.coalesce(F.dayofmonth(time).isin(5, 10, 15, 20, 25, 30), F.lit(False))
 
 
-def k_means(clusters: int, **options) -> KMeans:
+def report_unsettled(model: str, iterations: int, limit: int) -> None:
+    """Warn if a fit was ended by its limit and not by its tolerance."""
+    if iterations >= limit:
+        log.warning("%s has not settled after %d iterations; raise max_iterations.", model, limit)
+
+
+def fit_k_means(vectors: DataFrame, clusters: int, max_iterations: int = 100, tolerance: float = 0.005) -> KMeansModel:
     """Seeded k-means. The row solver is used because the block solver fails on fewer points than clusters."""
-    return KMeans(k=clusters, seed=SEED, solver="row", **options)
+    model = KMeans(k=clusters, seed=SEED, solver="row", maxIter=max_iterations, tol=tolerance).fit(vectors)
+    report_unsettled("K-means", model.summary.numIter, max_iterations)
+    return model
 
 
 def fit_and_reload(stages: list, training: DataFrame, model_path: str | None) -> PipelineModel:
     """Fit the stages, save the model to a new path and load it, so that scores come from what was saved."""
     path = model_path or new_folder(training.sparkSession, "model")
-    Pipeline(stages=stages).fit(training).save(path)
+    model = Pipeline(stages=stages).fit(training)
+    if isinstance(last := model.stages[-1], LogisticRegressionModel):
+        report_unsettled("The logistic regression", last.summary.totalIterations, last.getMaxIter())
+    model.save(path)
     return PipelineModel.load(path)

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelmill.learning import forecasting, recommending, segments, spam, topics, views
 from channelmill.sources.dataset import Dataset
+from channelmill.sources.scratch import keeps_result_only, temporary_results
 from channelmill.sources.table import save_result
 
 
+@keeps_result_only
 def predict_video_views(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Learn the views that a video can expect, and predict them for the held-out videos."""
     data = Dataset(spark, folder)
     return views.predict_views(data.channels, data.videos, model_path)
 
 
+@keeps_result_only
 def forecast_video_views(spark: SparkSession, folder: str, cutoff: str = "2024-06-01") -> DataFrame:
     """Learn how views grew before the cutoff, and forecast each video's count at its next harvest."""
     return forecasting.forecast_views(Dataset(spark, folder).lake, datetime.fromisoformat(cutoff))
@@ -30,11 +33,13 @@ def recommend_channels(
     spark: SparkSession, folder: str, cutoff: str = "2023-10-01", output: str | None = None
 ) -> DataFrame:
     """Learn from who commented where before the cutoff, and write five new channels per active author."""
-    data = Dataset(spark, folder)
-    best = recommending.recommend_channels(data.channels, data.videos, data.comments, datetime.fromisoformat(cutoff))
-    return save_result(best, "recommendations", output)
+    with temporary_results(spark):
+        data = Dataset(spark, folder)
+        best = recommending.recommend_channels(data.channels, data.videos, data.comments, datetime.fromisoformat(cutoff))
+        return save_result(best, "recommendations", output)
 
 
+@keeps_result_only
 def segment_channels(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
     """Cluster channels into segments that are alike in audience and output."""
     return segments.segment_channels(Dataset(spark, folder).channels, count)

@@ -1,100 +1,108 @@
-"""Recommending channels from where other commenters went before and after the same channels.
+"""Recommending channels by implicit matrix factorisation (Hu, Koren and Volinsky, 2008) of all visits.
 
-This is item-based collaborative filtering on sequences. The work grows with the number of
-(author, channel) pairs; no author is ever scored against all channels.
+No author is scored against all channels. Channels are put into buckets by the direction of their
+factors, and an author is scored against the channels of the buckets that suit their own factors best.
 """
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from channelmill.functions.expressions import evaluated_once
 from channelmill.functions.text import has_author
 from channelmill.functions.times import instant
-from channelmill.graph.algorithms import both_ways
+from channelmill.learning.models import SEED, fit_k_means
 from channelmill.operators.joins import join_skewed
 from channelmill.operators.ordered import SlicedGroups
 from channelmill.operators.ranking import top_per_group
 from channelmill.sources.scratch import materialize
 from channelmill.warehouse.relations import dated_comments, with_channel, with_playlist
 
-# Two channels are related if an author found them at most this many channels apart.
-CONTEXT = 3
-# The model keeps this many related channels for each channel.
-NEIGHBOURS = 30
-# Added to a channel's relations before they become shares, so that a few chance ones count little.
-DOUBT = 10
-# How much a channel's share of all authors adds to its score.
-POPULARITY_WEIGHT = 0.4
+FACTORS = 40
+# A visit counts for this many channels that the author has not visited.
+CONFIDENCE = 100.0
+# The ridge penalty per visit. It is strong, because most authors have only a few.
+PENALTY = 50.0
+# An author searches this many buckets, and more if those do not hold enough new channels.
+SEARCHED_BUCKETS = 6
 
 
 def _visits(channels: DataFrame, videos: DataFrame, comments: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each author's channels before the cutoff, with the ``step`` from 0 at which they found each."""
-    per_video = (
-        dated_comments(comments.where(has_author()))
-        .where(F.col("written") < instant(cutoff))
-        .groupBy("video_id", "comment_author")
-        .agg(F.min("written").alias("found"))
-    )
-    per_channel = (
-        with_channel(with_playlist(per_video, videos), channels)
-        .groupBy("comment_author", "channel_id")
-        .agg(F.min("found").alias("found"))
-    )
-    paths = SlicedGroups.by_range(per_channel, ["comment_author"], ["found", "channel_id"])
-    return materialize(paths.look_back(totals={"step": F.lit(1)}).drop("found"))
+    """Each author and channel with a comment before the cutoff."""
+    early = dated_comments(comments.where(has_author())).where(F.col("written") < instant(cutoff))
+    per_video = early.select("video_id", "comment_author").distinct()
+    return with_channel(with_playlist(per_video, videos), channels).select("comment_author", "channel_id").distinct()
+
+
+def _numbered(visits: DataFrame, name: str) -> DataFrame:
+    """Each author or channel with its number of ``visits`` and a dense integer ``id``, which the solver needs."""
+    counted = visits.groupBy(name).agg(F.count("*").alias("visits")).withColumn("everyone", F.lit(0))
+    numbered = SlicedGroups.by_range(counted, ["everyone"], [name]).look_back(totals={"id": F.lit(1)})
+    return materialize(numbered.select(name, "visits", F.col("id").cast("int")))
 
 
-def _related_channels(visits: DataFrame) -> DataFrame:
-    """For each ``source`` channel its closest ``target`` channels, with the ``share`` of its relations."""
-    later = visits.select("comment_author", "step", F.col("channel_id").alias("target")).where("step > 0")
-    earlier = visits.select(
-        "comment_author",
-        F.explode(F.sequence(F.col("step") + 1, F.col("step") + CONTEXT)).alias("step"),
-        F.col("channel_id").alias("source"),
+def _factors(visits: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
+    """The authors with their ``taste`` and the channels with their ``profile``, both lists of factors."""
+    authors, channels = _numbered(visits, "comment_author"), _numbered(visits, "channel_id")
+    pairs = join_skewed(visits, authors.selectExpr("comment_author", "id AS user"), "comment_author")
+    pairs = join_skewed(pairs, channels.selectExpr("channel_id", "id AS item"), "channel_id")
+    blocks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    solver = ALS(rank=FACTORS, maxIter=iterations, regParam=PENALTY, alpha=CONFIDENCE, implicitPrefs=True, seed=SEED)
+    model = solver.setNumBlocks(blocks).fit(materialize(pairs.select("user", "item", F.lit(1.0).alias("rating"))))
+    return (
+        materialize(authors.join(model.userFactors.toDF("id", "taste"), "id")),
+        materialize(channels.join(model.itemFactors.toDF("id", "profile"), "id").sortWithinPartitions("id")),
     )
-    relations = both_ways(earlier.join(later, ["comment_author", "step"])).groupBy("source", "target").count()
-    totals = relations.groupBy("source").agg(F.sum("count").alias("total"))
-    closest = top_per_group(relations, ["source"], [F.desc("count"), "target"], NEIGHBOURS)
-    share = F.col("count") / (F.col("total") + DOUBT)
-    return closest.join(totals, "source").select("source", "target", share.alias("share"))
 
 
-def _popularity(visits: DataFrame) -> DataFrame:
-    """Each channel's share of all visits as ``popularity``, and its ``rank`` from 0 by that."""
-    audiences = visits.groupBy("channel_id").count().withColumn("everyone", F.lit(0))
-    ranked = SlicedGroups.by_range(audiences, ["everyone"], [F.desc("count"), "channel_id"])
-    share = F.col("count") / visits.agg(F.count("*")).scalar()
-    return ranked.look_back(totals={"rank": F.lit(1)}).select("channel_id", "rank", share.alias("popularity"))
+def _dot(left: Column, right: Column) -> Column:
+    return sum(left[factor].cast("double") * right[factor] for factor in range(FACTORS))
+
+
+def _in_buckets(channels: DataFrame) -> DataFrame:
+    """The channels with one of about as many ``bucket`` numbers as a bucket has channels."""
+    profile = F.col("profile")
+    sized = channels.withColumn("length", evaluated_once(F.sqrt(_dot(profile, profile)) + 1e-12))
+    directions = sized.withColumn("features", array_to_vector(F.transform(profile, lambda one: one / F.col("length"))))
+    buckets = fit_k_means(directions, math.isqrt(channels.count()) + 1, tolerance=0.05)
+    return materialize(buckets.transform(directions).selectExpr("channel_id", "profile", "length", "prediction AS bucket"))
+
+
+def _searched_buckets(bucketed: DataFrame, count: int) -> Column:
+    """An author's best buckets, judged by their weightiest channels, until they must hold ``count`` new ones."""
+    leaders = bucketed.groupBy("bucket").agg(F.count("*").alias("size"), F.max_by("profile", "length").alias("leader"))
+    summary = leaders.agg(F.to_json(F.collect_list(F.struct("*")))).first()[0]
+    buckets = F.from_json(F.lit(summary), f"array<{leaders.schema.simpleString()}>")
+
+    def rated(one: Column) -> Column:
+        return F.struct(_dot(F.col("taste"), one["leader"]), one["bucket"].alias("bucket"), one["size"].alias("size"))
+
+    def take(so_far: Column, one: Column) -> Column:
+        wants_more = (F.size(so_far["buckets"]) < SEARCHED_BUCKETS) | (so_far["size"] < F.col("visits") + count)
+        more = F.array_append(so_far["buckets"], one["bucket"]).alias("buckets"), (so_far["size"] + one["size"]).alias("size")
+        return F.when(wants_more, F.struct(*more)).otherwise(so_far)
+
+    nothing = F.struct(F.array().cast("array<int>").alias("buckets"), F.lit(0).cast("bigint").alias("size"))
+    return F.aggregate(F.sort_array(F.transform(buckets, rated), asc=False), nothing, take)["buckets"]
 
 
 def recommend_channels(
-    channels: DataFrame, videos: DataFrame, comments: DataFrame, cutoff: datetime, count: int = 5
+    channels: DataFrame, videos: DataFrame, comments: DataFrame, cutoff: datetime, count: int = 5, iterations: int = 8
 ) -> DataFrame:
     """For each author with two or more channels before the cutoff, the best channels new to them."""
-    visits = _visits(channels, videos, comments, cutoff)
-    popularity = _popularity(visits)
-    active = visits.where("step > 0").groupBy("comment_author").agg((F.max("step") + 1).alias("known"))
-    known = join_skewed(visits, active, "comment_author")
-
-    related = join_skewed(known.withColumnRenamed("channel_id", "source"), _related_channels(visits), "source")
-    # An author who knows n channels finds ``count`` new ones among the n + count most popular.
-    # Each of their visits names one of those ranks, and the first visit names the rest.
-    last_rank = F.col("step") + count
-    ranks = F.sequence(F.when(F.col("step") == 0, 0).otherwise(last_rank), last_rank)
-    popular = join_skewed(known.select("comment_author", F.explode(ranks).alias("rank")), popularity, "rank")
-
-    candidates = (
-        related.select("comment_author", "target", F.col("share") / F.col("known"), F.lit(False))
-        .union(popular.select("comment_author", "channel_id", F.lit(0.0), F.lit(False)))
-        .union(known.select("comment_author", "channel_id", F.lit(0.0), F.lit(True)))
-        .toDF("comment_author", "channel_id", "affinity", "visited")
-        .groupBy("comment_author", "channel_id")
-        .agg(F.sum("affinity").alias("affinity"), F.bool_or("visited").alias("visited"))
-        .where("NOT visited")
-    )
-    scored = join_skewed(candidates, popularity, "channel_id").withColumn(
-        "score", F.round(F.col("affinity") + POPULARITY_WEIGHT * F.col("popularity"), 12)
-    )
-    best = top_per_group(scored, ["comment_author"], [F.desc("score"), "rank"], count)
+    visits = materialize(_visits(channels, videos, comments, cutoff))
+    if visits.isEmpty():
+        return visits.selectExpr("comment_author", "1 AS place", "channel_id", "0D AS score")
+    authors, profiled = _factors(visits, iterations)
+    bucketed = _in_buckets(profiled)
+
+    searches = authors.where("visits > 1").withColumn("bucket", F.explode(_searched_buckets(bucketed, count)))
+    score = _dot(F.col("taste"), F.col("profile")).alias("score")
+    scored = join_skewed(searches, bucketed, "bucket").select("comment_author", "channel_id", score)
+    new = scored.join(visits, ["comment_author", "channel_id"], "left_anti")
+    best = top_per_group(new, ["comment_author"], [F.desc("score"), "channel_id"], count)
     return best.select("comment_author", "place", "channel_id", "score")

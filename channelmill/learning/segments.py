@@ -7,11 +7,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.learning.models import k_means
+from channelmill.learning.models import fit_k_means, report_unsettled
 from channelmill.sources.scratch import materialize
 
 AXES = ("subscribers", "views", "total_videos")
-MAX_ITERATIONS = 50
 # Centres have settled once none moves by more than this many standard deviations.
 TOLERANCE = 0.005
 
@@ -40,7 +39,7 @@ def _assign(points: DataFrame, centres: list[Point]) -> DataFrame:
     )
 
 
-def _settle(points: DataFrame, centres: list[Point], segments: int) -> tuple[list[Point], list[Point]]:
+def _settle(points: DataFrame, centres: list[Point], segments: int, limit: int) -> tuple[list[Point], list[Point]]:
     """Centres that each attract a point, as many as wanted or as there are points, and their clusters' means.
 
     Usually one pass confirms the centres. K-means can end with too few, mostly when many channels
@@ -57,20 +56,21 @@ def _settle(points: DataFrame, centres: list[Point], segments: int) -> tuple[lis
         gap, outlier = max(cluster.outlier for cluster in clusters)
         if len(centres) < segments and gap > 0:
             centres.append(outlier)
-        elif passes < MAX_ITERATIONS and max(map(math.dist, centres, means)) > 2 * TOLERANCE:
+        elif passes < limit and max(map(math.dist, centres, means)) > 2 * TOLERANCE:
             centres = means
         else:
+            report_unsettled("The segmentation", passes, limit)
             return centres, means
 
 
-def segment_channels(channels: DataFrame, segments: int = 5) -> DataFrame:
+def segment_channels(channels: DataFrame, segments: int = 5, max_iterations: int = 200) -> DataFrame:
     """Each channel's k-means ``segment``, numbered by rising subscribers, and its distance to the mean."""
     points = materialize(_points(channels))
     if points.isEmpty():
         return points.select("channel_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
-    model = k_means(segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
-    centres, means = _settle(points, [centre.tolist() for centre in model.clusterCenters()], segments)
+    model = fit_k_means(vectors, segments, max_iterations, TOLERANCE)
+    centres, means = _settle(points, [centre.tolist() for centre in model.clusterCenters()], segments, max_iterations)
     numbers = F.lit([sorted(means).index(mean) for mean in means])
     nearest = F.col("nearest")
     return _assign(points, centres).select(

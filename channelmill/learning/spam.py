@@ -33,7 +33,9 @@ def _clues() -> Column:
     return F.concat(words(text), F.array_compact(marks))
 
 
-def score_comments(comments: DataFrame, verdicts: DataFrame, model_path: str | None = None) -> DataFrame:
+def score_comments(
+    comments: DataFrame, verdicts: DataFrame, model_path: str | None = None, max_iterations: int = 200
+) -> DataFrame:
     """Fit a logistic regression on the judged comments that are not held out, and score all comments.
 
     Clues are hashed, so the model has a fixed size and needs no vocabulary. With verdicts of only
@@ -57,11 +59,12 @@ def score_comments(comments: DataFrame, verdicts: DataFrame, model_path: str | N
                     labelCol="is_spam",
                     regParam=PENALTY / seen["comments"],
                     standardization=False,
-                    maxIter=30,
+                    maxIter=max_iterations,
                     tol=1e-4,
                 ),
             ]
-            scored = fit_and_reload(stages, training, model_path).transform(described.withColumn("clues", _clues()))
+            model = fit_and_reload(stages, training, model_path)
+            scored = model.transform(described.withColumn("clues", _clues()))
             score = vector_to_array(F.col("probability"))[1]
         else:
             scored, score = described, F.lit((seen["spam"] + 1) / (seen["comments"] + 2))

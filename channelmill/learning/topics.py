@@ -1,43 +1,42 @@
-"""Topics of videos, learned from their titles and descriptions in any language.
+"""Topics of videos, learned from all words of their titles and descriptions, in any language.
 
-One video has too few words to cluster well. So the words of each playlist are pooled and the pools are
-clustered by cosine k-means. A naive Bayes model learned from those clusters then weighs each video's
-own words, with the topics of the other videos in its playlist as the prior.
+One video has too few words to cluster well. So its hashed words are pulled towards those that set
+its playlist apart, and these vectors are clustered by k-means. Word counts per cluster then make a
+naive Bayes model, kept as a table, which weighs each video's own words with the topics of the other
+videos in its playlist as the prior. No word is dropped: filler words just get little weight.
 """
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmill.functions.expressions import evaluated_once
+from channelmill.functions.expressions import collect_in_order, evaluated_once
 from channelmill.functions.numbers import or_zero
 from channelmill.functions.text import words
-from channelmill.learning.models import k_means
+from channelmill.learning.models import fit_k_means
 from channelmill.operators.joins import join_skewed
+from channelmill.operators.ranking import top_per_group
 from channelmill.sources.scratch import Scratch, materialize
 
-VOCABULARY_SIZE = 20_000
 LEADING_WORDS = 8
-# A word must be in this many pools to be topical. With fewer playlists, each video is its own pool.
-ENOUGH_POOLS = 3
-# A word is topical if it occurs in less than this share of the pools that chance would put it in.
-TOPICAL_SPREAD = 0.75
+# Words are hashed into this many signed dimensions for the clustering.
+DIMENSIONS = 256
+# The weight of a word that spreads over the playlists just as chance would have it. The highest is about 1.
+FILLER_WEIGHT = 0.02
 # Clusters whose centres have at least this cosine are one topic.
 SAME_TOPIC_COSINE = 0.55
-# A cluster with less than this share of the pools joins the nearest topic.
+# A cluster with less than this share of the videos joins the nearest topic.
 SMALLEST_TOPIC = 0.005
-# Every topic starts with this many votes in every playlist, so that a video can be the first of its kind.
+# Every topic starts with this many uses of each word, and this many votes in each playlist.
+SPARE_USES = 0.5
 SPARE_VOTES = 0.02
 
 _URL = r"(?i)https?://\S+"
 
 
-def _vocabulary(worded: DataFrame, uses: DataFrame, topics: int) -> list[str]:
-    """The most used words that keep to some pools. Filler words spread evenly, so no stop list is needed."""
+def _word_weights(worded: DataFrame) -> DataFrame:
+    """Each word's ``weight``: by how much it is in fewer pools than chance would put it in. No stop list is needed."""
     size_classes = (
         worded.groupBy("pool")
         .count()
@@ -47,19 +46,50 @@ def _vocabulary(worded: DataFrame, uses: DataFrame, topics: int) -> list[str]:
     )
     video_count = max(sum(row.pools * row.size for row in size_classes), 1)
     absent = F.greatest(1 - F.col("videos") / video_count, F.lit(0.0))
-    by_chance = sum(row.pools * (1 - absent**row.size) for row in size_classes)
-    counts = uses.groupBy("word").agg(F.sum("count").alias("videos"), F.count("*").alias("pools"))
+    by_chance = sum((row.pools * (1 - absent**row.size) for row in size_classes), F.lit(0.0))
+    shortfall = F.greatest(by_chance - F.col("pools"), F.lit(0.0)) / (by_chance + 1)
+    uses = worded.select("pool", F.explode("words").alias("word"))
+    counts = uses.groupBy("word").agg(F.count("*").alias("videos"), F.count_distinct("pool").alias("pools"))
+    return counts.select("word", (FILLER_WEIGHT + F.tanh(3 * shortfall) ** 2).alias("weight"))
 
-    def most_used(candidates: DataFrame) -> list[str]:
-        return [row.word for row in candidates.orderBy(F.desc("videos"), "word").take(VOCABULARY_SIZE)]
 
-    topical = most_used(counts.where(F.col("pools").between(ENOUGH_POOLS, TOPICAL_SPREAD * by_chance)))
-    # Too few or too small playlists cannot show which words are topical.
-    return topical if len(topical) >= topics * LEADING_WORDS else most_used(counts.where(absent >= 0.5))
+def _as_map(key: str, value: Column | str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+
+def _vectors(mentions: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each worded video's ``features``: its own unit vector plus its pool's standard score, scaled to length 1.
+
+    The standard score grows with the pool's size, and is zero for a pool that is the whole corpus.
+    """
+    hashed, video = F.xxhash64("word"), Window.partitionBy("video_id")
+    value = F.when(hashed < 0, -1).otherwise(1) * F.col("weight") / F.sqrt(F.sum(F.col("weight") ** 2).over(video))
+    place = F.pmod(hashed, F.lit(DIMENSIONS)).cast("int").alias("place")
+    signed = mentions.select("video_id", "pool", place, value.alias("value"))
+    cells = scratch.materialize(signed.groupBy("video_id", "pool", "place").agg(F.sum("value").alias("value")))
+    own = cells.groupBy("video_id", "pool").agg(_as_map("place", "value").alias("own"))
+    pools = cells.groupBy("pool", "place").agg(F.sum("value").alias("value")).groupBy("pool").agg(_as_map("place", "value"))
+    pools = pools.toDF("pool", "pooled").join(own.groupBy("pool").count(), "pool")
+    sums, videos = dict(cells.groupBy("place").sum("value").collect()), own.count()
+    mean = F.lit([sums.get(place, 0.0) / videos for place in range(DIMENSIONS)])
+
+    def entry(average: Column, place: Column) -> Column:
+        standard_score = (or_zero(F.try_element_at("pooled", place)) - F.col("count") * average) / F.sqrt("count")
+        return or_zero(F.try_element_at("own", place)) + standard_score
+
+    length = F.sqrt(F.aggregate("vector", F.lit(1e-12), lambda total, one: total + one * one))
+    unit = F.transform("vector", lambda one: (one / F.col("length")).cast("float"))
+    return (
+        join_skewed(own, pools, "pool")
+        .select("video_id", evaluated_once(F.transform(mean, entry)).alias("vector"))
+        .withColumn("length", evaluated_once(length))
+        .select("video_id", array_to_vector(unit).alias("features"))
+    )
 
 
 def _merged_topics(centres: list[np.ndarray], sizes: list[int]) -> list[int]:
     """A topic number for each cluster, largest first. K-means splits a topic when it has clusters to spare."""
+    centres = [centre / max(np.linalg.norm(centre), 1e-12) for centre in centres]
     topic_of, leaders = [0] * len(centres), []
     for cluster in sorted(np.flatnonzero(sizes), key=lambda index: -sizes[index]):
         cosines = [centres[cluster] @ centres[leader] for leader in leaders]
@@ -71,38 +101,30 @@ def _merged_topics(centres: list[np.ndarray], sizes: list[int]) -> list[int]:
     return topic_of
 
 
-def _learn_topics(uses: DataFrame, counter: CountVectorizerModel, topics: int, scratch: Scratch) -> NaiveBayesModel:
-    """A word distribution for each cluster of pools.
+def _word_shares(mentions: DataFrame, clustered: DataFrame, topics: int, scratch: Scratch) -> DataFrame:
+    """Each ``word`` with its ``weight`` and its smoothed ``shares`` of the words of each topic."""
+    uses = (F.count_if(F.col("topic") == topic) + SPARE_USES for topic in range(topics))
+    counted = mentions.join(clustered, "video_id").groupBy("word", "weight").agg(F.array(*uses).alias("uses"))
+    counted, totals = scratch.measure(counted, **{str(topic): F.sum(F.col("uses")[topic]) for topic in range(topics)})
+    shares = F.array(*(F.col("uses")[topic] / totals[str(topic)] for topic in range(topics)))
+    return counted.select("word", "weight", shares.alias("shares"))
 
-    Counts are damped by a logarithm. That and the vocabulary bound a pool's word list, and keep a
-    huge playlist from outweighing the others.
-    """
-    vocabulary = uses.sparkSession.createDataFrame(pa.table({"word": counter.vocabulary}))
-    damped = F.array_repeat("word", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
-    pools = (
-        uses.join(F.broadcast(vocabulary), "word", "left_semi")
-        .groupBy("pool")
-        .agg(F.flatten(F.collect_list(damped)).alias("words"))
-    )
-    vectors = scratch.materialize(counter.transform(pools).drop("words").sortWithinPartitions("pool"))
-    clusters = k_means(topics, distanceMeasure="cosine", maxIter=15, predictionCol="cluster").fit(vectors)
-    topic_of = F.lit(_merged_topics(clusters.clusterCenters(), clusters.summary.clusterSizes))
-    return NaiveBayes(smoothing=0.5).fit(clusters.transform(vectors).withColumn("label", F.get(topic_of, "cluster")))
 
+def _leading_words(model: DataFrame) -> DataFrame:
+    """For each ``topic`` the ``topic_words`` that are both frequent in it and rarer in the others."""
+    usual = F.aggregate("shares", F.lit(0.0), lambda total, share: total + share) / F.size("shares")
+    shares = model.select("word", "weight", usual.alias("usual"), F.posexplode("shares").alias("topic", "share"))
+    telling = F.col("weight") * F.col("share") * F.log1p(F.col("share") / F.col("usual"))
+    leaders = top_per_group(shares.withColumn("telling", telling), ["topic"], [F.desc("telling"), "word"], LEADING_WORDS)
+    return leaders.groupBy("topic").agg(F.array_join(collect_in_order("place", F.col("word")), " ").alias("topic_words"))
 
-def _leading_words(model: NaiveBayesModel, vocabulary: list[str]) -> list[str]:
-    """For each topic the words that are both frequent in it and rarer in the others."""
-    shares = np.exp(model.theta.toArray())
-    telling = shares * np.log1p(shares / shares.mean(axis=0))
-    return [" ".join(vocabulary[index] for index in np.argsort(-row, kind="stable")[:LEADING_WORDS]) for row in telling]
 
-
-def _evidence(model: NaiveBayesModel, described: DataFrame) -> DataFrame:
-    """The log likelihood of each video's words under each topic; null if it has no known word."""
-    raw = vector_to_array(F.col("rawPrediction"))
-    likelihoods = F.zip_with(raw, F.lit(model.pi.toArray().tolist()), lambda score, prior: score - prior)
-    scored = model.transform(described).withColumn("evidence", evaluated_once(likelihoods))
-    return scored.select("video_id", "pool", F.when(F.col("evidence")[0] < 0, F.col("evidence")).alias("evidence"))
+def _evidence(worded: DataFrame, model: DataFrame, topics: int) -> DataFrame:
+    """The weighted log likelihood of each video's words under each topic; null if it has no word."""
+    known = join_skewed(worded.select("video_id", "pool", F.explode_outer("words").alias("word")), model, "word", "left")
+    # Relative to the video's weightiest word, so that its words decide even where none is topical.
+    sums = (F.sum(F.col("weight") * F.log(F.col("shares")[topic])) / F.max("weight") for topic in range(topics))
+    return known.groupBy("video_id", "pool").agg(F.when(F.count("word") > 0, F.array(*sums)).alias("evidence"))
 
 
 def _best_topics(videos: DataFrame, topics: int) -> DataFrame:
@@ -112,7 +134,7 @@ def _best_topics(videos: DataFrame, topics: int) -> DataFrame:
         .groupBy("pool", (F.array_position("evidence", F.array_max("evidence")) - 1).cast("int").alias("topic"))
         .count()
         .groupBy("pool")
-        .agg(F.map_from_entries(F.collect_list(F.struct("topic", "count"))).alias("votes"))
+        .agg(_as_map("topic", "count").alias("votes"))
     )
 
     def with_prior(likelihood: Column, topic: Column) -> Column:
@@ -129,24 +151,27 @@ def _best_topics(videos: DataFrame, topics: int) -> DataFrame:
     )
 
 
-def video_topics(videos: DataFrame, max_topics: int = 24) -> DataFrame:
+def video_topics(videos: DataFrame, max_topics: int = 24, max_iterations: int = 100) -> DataFrame:
     """Every video's main ``topic``, the model's ``topic_share`` for it and the ``topic_words``.
 
-    All three are null if neither the video nor its playlist has a word of the vocabulary.
+    All three are null only if neither the video nor its playlist has any word.
     """
     text = F.regexp_replace(F.concat_ws(" ", "video_name", "video_description"), _URL, " ")
-    has_playlists = videos.select("playlist_id").distinct().limit(ENOUGH_POOLS).count() == ENOUGH_POOLS
-    pool = (F.coalesce("playlist_id", "video_id") if has_playlists else F.col("video_id")).alias("pool")
+    pool = F.coalesce("playlist_id", "video_id").alias("pool")
     with Scratch(videos.sparkSession) as scratch:
         worded = scratch.materialize(videos.select("video_id", pool, F.array_distinct(words(text)).alias("words")))
-        mentions = worded.select("pool", F.explode("words").alias("word"))
-        uses = scratch.materialize(mentions.groupBy("pool", "word").count())
-        vocabulary = _vocabulary(worded, uses, max_topics)
-        if not vocabulary:
+        mentions = worded.select("video_id", "pool", F.explode("words").alias("word"))
+        mentions = scratch.materialize(join_skewed(mentions, _word_weights(worded), "word"))
+        if mentions.isEmpty():
             unknown = ("int(NULL) AS topic", "double(NULL) AS topic_share", "string(NULL) AS topic_words")
             return videos.selectExpr("video_id", *unknown)
 
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        model = _learn_topics(uses, counter, max_topics, scratch)
-        best = _best_topics(scratch.materialize(_evidence(model, counter.transform(worded))), model.numClasses)
-        return materialize(best.withColumn("topic_words", F.get(F.lit(_leading_words(model, vocabulary)), "topic")))
+        vectors = scratch.materialize(_vectors(mentions, scratch).sortWithinPartitions("video_id"))
+        clusters = fit_k_means(vectors, max_topics, max_iterations, tolerance=0.02)
+        topic_of = _merged_topics(clusters.clusterCenters(), clusters.summary.clusterSizes)
+        clustered = clusters.transform(vectors).select("video_id", F.get(F.lit(topic_of), "prediction").alias("topic"))
+
+        topics = max(topic_of) + 1
+        model = _word_shares(mentions, clustered, topics, scratch)
+        best = _best_topics(scratch.materialize(_evidence(worded, model, topics)), topics)
+        return materialize(join_skewed(best, _leading_words(model), "topic", "left").select(*best.columns, "topic_words"))

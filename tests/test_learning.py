@@ -199,3 +199,15 @@ def test_planted_topics_are_found_and_filler_words_lead_none(spark):
     for video_id, _, share, leading_words in found:
         if video_id != "nothing":
             assert 0.5 < share <= 1 and set(leading_words.split()) <= set(planted[video_id.split()[0]])
+
+
+def test_every_worded_video_gets_a_topic_however_many_words_there_are(spark):
+    videos = spark.range(31_000).selectExpr(
+        "string(id) AS video_id", "string(id) AS playlist_id", "'w' || id AS video_name", "'' AS video_description"
+    )
+    assert topics.video_topics(videos, max_topics=3).where("topic IS NOT NULL").count() == 31_000
+
+
+def test_a_fit_that_its_limit_ends_says_so(spark, small_folder, caplog):
+    segments.segment_channels(Dataset(spark, small_folder).channels, max_iterations=1)
+    assert "has not settled" in caplog.text
