@@ -22,6 +22,10 @@ SETS_PER_BLOCK = 256
 # widespread members beyond what it always can. Neither number affects the result.
 WIDESPREAD_ASIDE = 32
 
+# The sets of a widespread member are grouped by size, in classes that grow by this factor.
+SIZE_CLASS_RATIO = 1.5
+
+_BUCKET = ("member", "class_a", "class_b")
 _PAIR = ("a", "b", "size_a", "size_b")
 
 
@@ -29,15 +33,29 @@ def _ceil_times(count: Column, share: Fraction) -> Column:
     return F.call_function("div", count * share.numerator + (share.denominator - 1), F.lit(share.denominator))
 
 
+def _floor_times(count: Column, share: Fraction) -> Column:
+    return F.call_function("div", count * share.numerator, F.lit(share.denominator))
+
+
 @dataclass(frozen=True)
 class _Thresholds:
     shared: int
     jaccard: Fraction
 
     def needed_by(self, size: Column) -> Column:
-        """How many members a set must share with any partner."""
+        """How many members a set must share with any partner, and so the least size of one."""
         return F.greatest(F.lit(self.shared), _ceil_times(size, self.jaccard))
 
+    def needed_by_smaller(self, size: Column) -> Column:
+        """How many members a set must share with a partner that is at least as large."""
+        return F.greatest(F.lit(self.shared), _ceil_times(size, 2 * self.jaccard / (1 + self.jaccard)))
+
+    def largest_partner(self) -> Column:
+        """The size of the largest partner for which a set does not put the member at this ``position`` aside."""
+        size, position = F.col("size"), F.col("position")
+        by_position = _floor_times(position + 1, 1 + 1 / self.jaccard) - size
+        return F.least(_floor_times(size, 1 / self.jaccard), F.when(position < F.col("reserve"), by_position))
+
     def needed_by_pair(self) -> Column:
         """How many members the sets ``a`` and ``b`` must share."""
         sizes = F.col("size_a") + F.col("size_b")
@@ -56,36 +74,63 @@ def _ranked_members(members: DataFrame, thresholds: _Thresholds) -> DataFrame:
     spreads = members.groupBy("member").agg(F.count("*").alias("spread"))
     counted = join_skewed(members, spreads, "member")
     size, widespread = F.count("*"), F.count_if(F.col("spread") > SETS_PER_BLOCK)
-    reserve = F.greatest(thresholds.needed_by(size) - 1, F.least(widespread, F.lit(WIDESPREAD_ASIDE)))
+    reserve = F.greatest(thresholds.needed_by_smaller(size) - 1, F.least(widespread, F.lit(WIDESPREAD_ASIDE)))
     sets = counted.groupBy("owner").agg(size.alias("size"), reserve.alias("reserve"))
     shareable = join_skewed(counted.where("spread > 1"), sets.where(F.col("size") >= thresholds.shared), "owner")
     popular_first = SlicedGroups.by_range(shareable, ["owner"], [F.desc("spread"), "member"])
     return popular_first.look_back(totals={"position": F.lit(1)})
 
 
-def _candidates(ranked: DataFrame, thresholds: _Thresholds) -> DataFrame:
-    """The pairs that may qualify, with the number of members in which they ``met``: those neither put aside.
+def _in_buckets(ranked: DataFrame, thresholds: _Thresholds) -> DataFrame:
+    """Each member of a set once per bucket in which it could meet a partner, as the ``smaller`` set or the larger.
 
-    The sets of a widespread member are dealt into blocks, and each pair of blocks is its own join
-    key, so that no task compares them all.
+    A bucket is a member and the size classes of a pair; a member that is not widespread has one.
     """
-    blocks = F.ceil(F.col("spread") / SETS_PER_BLOCK)
-    dealt = ranked.where(F.col("position") >= thresholds.needed_by(F.col("size")) - 1).select(
-        "member",
-        "owner",
-        "size",
-        "reserve",
-        "position",
-        F.pmod(F.xxhash64("owner"), blocks).alias("own_block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
+    size, least, most = F.col("size"), thresholds.needed_by(F.col("size")), thresholds.largest_partner()
+
+    def size_class(members: Column) -> Column:
+        return F.when(F.col("spread") > SETS_PER_BLOCK, F.floor(F.log(SIZE_CLASS_RATIO, members))).otherwise(0)
+
+    def role(smaller: bool, low: Column, high: Column) -> Column:
+        return F.struct(F.lit(smaller).alias("smaller"), low.alias("low"), high.alias("high"))
+
+    own, partner = size_class(size), F.col("partner_class")
+    return (
+        ranked.where(F.col("position") >= least - 1)
+        .select("*", F.inline(F.array(role(True, size, most), role(False, least, F.least(size, most)))))
+        .where("low <= high")
+        .withColumn("partner_class", F.explode(F.sequence(size_class(F.col("low")), size_class(F.col("high")))))
+        .withColumns({"class_a": F.least(own, partner), "class_b": F.greatest(own, partner)})
+        .select(*_BUCKET, "smaller", "owner", "size", "reserve", "position")
     )
-    left = dealt.toDF("member", "a", "size_a", "reserve_a", "position_a", "block_a", "block_b")
-    right = dealt.toDF("member", "b", "size_b", "reserve_b", "position_b", "block_b", "block_a")
+
+
+def _candidates(ranked: DataFrame, thresholds: _Thresholds) -> DataFrame:
+    """The pairs that may qualify, ``a`` being the smaller set, with the number of members in which they ``met``.
+
+    Only buckets with sets in both roles are paired. Their sets are dealt into blocks, and each pair
+    of blocks is its own join key, so that no task compares them all.
+    """
+    entries, smaller = _in_buckets(ranked, thresholds), F.col("smaller")
+    blocks = (F.ceil(F.count_if(role) / SETS_PER_BLOCK) for role in (smaller, ~smaller))
+    buckets = entries.groupBy(*_BUCKET).agg(*blocks).toDF(*_BUCKET, "blocks_a", "blocks_b")
+    live = materialize(join_skewed(entries, buckets.where("blocks_a > 0 AND blocks_b > 0"), _BUCKET))
+
+    def dealt(rows: DataFrame, side: str, other: str) -> DataFrame:
+        return rows.select(
+            *_BUCKET,
+            F.col("owner").alias(side),
+            *(F.col(name).alias(f"{name}_{side}") for name in ("size", "reserve", "position")),
+            F.pmod(F.xxhash64("owner"), f"blocks_{side}").alias(f"block_{side}"),
+            F.explode(F.sequence(F.lit(0), F.col(f"blocks_{other}") - 1)).alias(f"block_{other}"),
+        )
+
     aside_a, aside_b, needed = thresholds.put_aside("a"), thresholds.put_aside("b"), thresholds.needed_by_pair()
     return (
-        left.join(right.hint("merge"), ["member", "block_a", "block_b"])
-        .where((F.col("position_a") >= aside_a) & (F.col("position_b") >= aside_b))
-        .where((F.least("size_a", "size_b") >= needed) & (F.col("a") < F.col("b")))
+        dealt(live.where(smaller), "a", "b")
+        .join(dealt(live.where(~smaller), "b", "a").hint("merge"), [*_BUCKET, "block_a", "block_b"])
+        .where((F.col("position_a") >= aside_a) & (F.col("position_b") >= aside_b) & (F.col("size_a") >= needed))
+        .where("size_a < size_b OR (size_a = size_b AND a < b)")
         .groupBy(*_PAIR, aside_a.alias("aside_a"), aside_b.alias("aside_b"))
         .agg(F.count("*").alias("met"), F.min(F.least("position_a", "position_b")).alias("room"))
         # Any other common member was put aside and, in both sets, ranks before all that met.
@@ -99,6 +144,8 @@ def similar_sets(members: DataFrame, min_shared: int, min_jaccard: Fraction) ->
     ``members`` has one row per distinct ``owner`` and ``member``. The result has the owners ``a``
     and ``b`` (a < b), the number ``shared`` and the ``jaccard`` index.
     """
+    if min_jaccard <= 0:
+        raise ValueError("min_jaccard must be positive.")
     thresholds = _Thresholds(min_shared, min_jaccard)
     ranked = materialize(_ranked_members(materialize(members), thresholds))
 
@@ -117,5 +164,5 @@ def similar_sets(members: DataFrame, min_shared: int, min_jaccard: Fraction) ->
         .groupBy(*_PAIR, "met")
         .agg((F.col("met") + F.count_distinct("common")).alias("shared"))
         .where(F.col("shared") >= thresholds.needed_by_pair())
-        .select("a", "b", "shared", F.expr("shared / (size_a + size_b - shared)").alias("jaccard"))
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
     )

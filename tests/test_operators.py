@@ -142,3 +142,11 @@ def test_similar_sets_finds_exactly_the_pairs_of_brute_force(spark, monkeypatch,
     members = table(spark, "owner int, member bigint", [(owner, one) for owner in sets for one in sets[owner]])
     assert len(expected) > 50
     assert_same_rows(overlap.similar_sets(members, min_shared, min_jaccard), expected)
+
+
+def test_members_of_all_sets_pair_none_that_they_cannot_make_similar(spark, monkeypatch):
+    stored, materialize = [], overlap.materialize
+    monkeypatch.setattr(overlap, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    members = spark.range(40 * 600).selectExpr("id div 40 AS owner", "if(id % 40 < 3, -1 - id % 40, id) AS member")
+    assert overlap.similar_sets(members, 3, Fraction(1, 20)).isEmpty()
+    assert stored[-1].isEmpty()
