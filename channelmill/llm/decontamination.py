@@ -77,7 +77,7 @@ class HammingIndex:
             near_first = np.bitwise_count(firsts.take(values) ^ queries.take(asking)) <= self._radius
             asking = asking.compress(near_first | has_more.take(values))
             starts = bounds[block[asking]]
-            counts = bounds[block[asking] + 1] - starts
+            counts = bounds[1:][block[asking]] - starts
             query, entry = np.repeat(asking, counts), entries[ranges(starts, counts)]
             close = np.bitwise_count(queries[query] ^ self._fingerprints[entry]) <= self._radius
             found.update(zip(query[close].tolist(), entry[close].tolist()))
@@ -173,7 +173,8 @@ class _ItemSearch:
         while starts:
             for start in starts:
                 found = Counter(shingles[start : start + len(item.shingles)].tolist())
-                similarities[start] = 2 * self._total_weight(wanted & found) / (wanted_weight + self._total_weight(found))
+                common_weight = self._total_weight(wanted & found)
+                similarities[start] = 2 * common_weight / (wanted_weight + self._total_weight(found))
             best = max(sorted(similarities), key=similarities.get)
             starts = {max(best - 1, 0), best + 1} - similarities.keys() if similarities[best] else set()
         return best, similarities[best]
@@ -211,8 +212,8 @@ def _weighted_items(items: DataFrame, width: int) -> DataFrame:
     uses = uses.select("item_key", F.explode("shingles").alias("shingle"))
     weight = F.greatest(F.lit(1), _TOP_WEIGHT - F.floor(F.log2("count"))).alias("weight")
     weights = uses.groupBy("shingle").count().where("count > 1").select("shingle", weight)
-    shared = join_skewed(uses, weights, "shingle").groupBy("item_key").agg(F.collect_list(F.struct("shingle", "weight")))
-    return items.join(shared.toDF("item_key", "shared"), "item_key", "left")
+    shared = join_skewed(uses, weights, "shingle").groupBy("item_key")
+    return items.join(shared.agg(F.collect_list(F.struct("shingle", "weight")).alias("shared")), "item_key", "left")
 
 
 def _scan(docs: DataFrame, items: pa.Table, width: int, radius: int, threshold: float) -> DataFrame:

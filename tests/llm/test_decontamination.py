@@ -15,6 +15,7 @@ BENCHMARK = "item_id bigint, text string"
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     draw = np.random.default_rng(radius)
     stored = draw.integers(1 << 64, size=50, dtype=np.uint64)
+    stored[:2] = 0, 2**64 - 1
     flips = [sum(1 << int(bit) for bit in draw.choice(64, n % 14, replace=False)) for n in range(3000)]
     queries = np.resize(stored, 3000) ^ np.array(flips, np.uint64)
     within = np.argwhere(np.bitwise_count(queries[:, None] ^ stored) <= radius)
