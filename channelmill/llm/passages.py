@@ -30,7 +30,7 @@ from channelmill.sources.scratch import materialize
 
 
 def tune_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
-    """The ``(bands, rows)`` with the most rows, so the fewest false collisions, that reach the recall at the threshold."""
+    """The ``(bands, rows)`` with the most rows, so the fewest false collisions, that reach the recall."""
     for rows in range(max_hashes, 0, -1):
         for bands in range(1, max_hashes // rows + 1):
             if 1 - (1 - threshold**rows) ** bands >= recall:
@@ -158,7 +158,8 @@ def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
         keepers = workspace.materialize(keepers.where("keeper < last").drop("last"))
         repeats = join_skewed(units.drop("bands"), keepers, "set_id").where("doc_id > keeper")
         edges = [F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")]
-        spans = repeats.select("doc_key", "start", "end").distinct().groupBy("doc_key").agg(F.struct(*edges).alias("all"))
+        distinct = repeats.select("doc_key", "start", "end").distinct()
+        spans = distinct.groupBy("doc_key").agg(F.struct(*edges).alias("all"))
         merged = let(F.col("all"), lambda edge: _merged(edge["start"], edge["end"]))
         return materialize(spans.select("doc_key", merged.alias("removed_spans")))
 
@@ -178,7 +179,9 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     kept_ends = F.concat(spans["start"], F.array(F.length(text)))
     kept = let(text, lambda whole: F.zip_with(kept_starts, kept_ends, lambda start, end: _between(whole, start, end)))
     removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    marked = join_skewed(docs.select("doc_id", "text", doc_key()), _repeated_spans(docs, passages), "doc_key", "left")
+    # Lists make a stored table look much smaller than it is in memory, so its size is no ground for a broadcast.
+    repeats = _repeated_spans(docs, passages).hint("merge")
+    marked = join_skewed(docs.select("doc_id", "text", doc_key()), repeats, "doc_key", "left")
     return marked.select(
         "doc_id",
         F.when(spans.isNull(), F.col("text")).otherwise(F.array_join(kept, "")).alias("text"),
