@@ -175,7 +175,7 @@ class Mix:
         packed = pieces.repartition("source_key", "block").groupBy("source_key", "block")
         packed = packed.agg(F.sort_array(F.collect_list(F.struct("start", "doc_id", "text"))).alias("pieces"))
         used = F.filter("pieces", lambda piece: piece["start"] < F.col("words"))
-        text = F.call_function("substring_index", F.array_join("pieces.text", " "), F.lit(" "), F.col("words").cast("int"))
+        text = F.expr("substring_index(array_join(pieces.text, ' '), ' ', int(words))")
         return packed.join(self.slots, ["source_key", "block"]).select(
             "shard",
             "slot",

@@ -54,7 +54,7 @@ def _packed(kind: int, matrix: np.ndarray, shards: np.ndarray, stride: int) -> p
 
 @dataclass(frozen=True)
 class Exchange:
-    """A shuffle to ``shards`` partitions. Beyond ``fan_out`` of them it takes several hops, so that packets stay full."""
+    """A shuffle to ``shards`` partitions. Beyond ``fan_out`` it takes several hops, so that packets stay full."""
 
     shards: int
     fan_out: int = 1024

@@ -38,7 +38,8 @@ def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark, spots):
 def test_a_menu_changes_no_fingerprint_and_empty_texts_are_alike(spark):
     story = "The cat is on a warm mat today"
     pairs = table(spark, "a string, b string", [(story, f"Home | News | {story} | Login"), (None, "?"), ("", story)])
-    assert rows_of(pairs.select(likeness(*(SpotSigs().fingerprint(pairs[side]) for side in "ab")))) == [(1,), (1,), (0,)]
+    prints = (SpotSigs().fingerprint(pairs[side]) for side in "ab")
+    assert rows_of(pairs.select(likeness(*prints))) == [(1,), (1,), (0,)]
 
 
 def test_lengths_that_are_too_unlike_are_not_compared(spark):

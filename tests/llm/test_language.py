@@ -39,7 +39,8 @@ def test_with_every_text_as_a_landmark_the_scores_are_those_of_exact_regression(
 
 
 def test_held_out_documents_get_their_language(spark, small_folder):
-    found = queries.predicted_languages(spark, small_folder).join(read_table(spark, small_folder, "documents"), "doc_id")
+    docs = read_table(spark, small_folder, "documents")
+    found = queries.predicted_languages(spark, small_folder).join(docs, "doc_id")
     right = [row.lang == row.lang_pred for row in found.where("held_out").collect()]
     assert 200 < len(right) < 300 and np.mean(right) >= 0.98
 

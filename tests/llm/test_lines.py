@@ -48,7 +48,8 @@ def test_of_the_odd_rows_only_the_copy_with_a_higher_id_loses_a_line(spark):
 
 
 def test_documents_keep_their_columns_and_go_when_no_word_is_left(spark):
-    docs = documents(spark, [(None, "menu\nunnamed"), (1, "Menu\nfirst"), (2, "menu\n\nsecond"), (3, "menu\n"), (4, "")])
+    rows = [(None, "menu\nunnamed"), (1, "Menu\nfirst"), (2, "menu\n\nsecond"), (3, "menu\n"), (4, "")]
+    docs = documents(spark, rows)
     expected = documents(spark, [(None, "unnamed"), (1, "Menu\nfirst"), (2, "\nsecond"), (4, "")])
     result = without_repeated_lines(docs)
     assert result.dtypes == docs.dtypes

@@ -33,7 +33,8 @@ def assert_targets_met(usage: list) -> None:
 
 
 def test_index_permutations_are_one_to_one_and_differ_by_key(spark):
-    indexes = spark.sql("SELECT size, key, explode(sequence(0, size - 1)) n FROM VALUES (1,1), (2,1), (97,1), (97,2) t(size, key)")
+    permutations = table(spark, "size int, key int", [(1, 1), (2, 1), (97, 1), (97, 2)])
+    indexes = permutations.selectExpr("*", "explode(sequence(0, size - 1)) AS n")
     moved = rows_of(indexes.select(F.struct("size", "key"), mixing.permute(F.col("n"), F.col("size"), F.col("key"))))
     orders = grouped(moved)
     assert all(sorted(order) == list(range(size)) for (size, _), order in orders.items())
