@@ -1,28 +1,27 @@
 """Communities of a weighted graph by the Louvain method (Blondel et al. 2008), run in parallel.
 
 Nodes move to the neighbouring community that raises modularity most. Each community then becomes
-one node of a smaller graph, and the moving starts again there.
+one node of a smaller graph, and the moving starts again there. Both go on until modularity stops rising.
 """
 
+import math
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelmill.functions.numbers import or_zero
 from channelmill.graph.algorithms import both_ways, compose_labels, relabel
 from channelmill.operators.joins import join_skewed
 from channelmill.sources.scratch import Scratch, materialize
 
-MAX_LEVELS = 10
-SWEEPS_PER_LEVEL = 4
-# If all nodes moved at once, neighbours would keep swapping places. Each sweep moves this share.
+# If all nodes moved at once, neighbours would keep swapping places. A level starts by moving this share per sweep.
 MOVING_SHARE = 0.7
-# A level is settled when less than this share of its nodes would gain by moving.
-SETTLED_SHARE = 0.05
 
 
-def _sweep(nodes: DataFrame, edges: DataFrame, total_degree: float, seed: int) -> DataFrame:
-    """The nodes after one sweep of moves, each marked ``restless`` if it had a better community."""
+def _choices(nodes: DataFrame, edges: DataFrame, total_degree: float) -> DataFrame:
+    """Each node with its ``best`` community, its part of the ``modularity`` and the ``gain`` if it alone moved."""
     neighbours = join_skewed(edges, nodes.select(F.col("node").alias("target"), "community"), "target")
     pulls = (
         neighbours.select("source", "community", "weight")
@@ -35,43 +34,64 @@ def _sweep(nodes: DataFrame, edges: DataFrame, total_degree: float, seed: int) -
     degree, stays = F.col("degree"), F.col("option") == F.col("community")
     others = F.col("volume") - F.when(stays, degree).otherwise(0.0)
     # Rounded, so that the order in which weights were summed cannot decide a tie.
-    gain = F.round(F.col("pull") - degree * others / total_degree, 9)
-    choices = (
+    worth = F.round(F.col("pull") - degree * others / total_degree, 9)
+    staying = F.max(F.when(stays, worth))
+    return (
         join_skewed(join_skewed(pulls, volumes, "option"), nodes, "node")
         .groupBy("node", "degree", "community")
-        .agg(F.max_by("option", F.struct(gain, stays, F.xxhash64("node", "option"))).alias("best"))
-    )
-    its_turn = F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(1000)) < MOVING_SHARE * 1000
-    return choices.select(
-        "node",
-        "degree",
-        F.when(its_turn, F.col("best")).otherwise(F.col("community")).alias("community"),
-        (F.col("best") != F.col("community")).alias("restless"),
+        .agg(
+            F.max_by("option", F.struct(worth, stays, F.xxhash64("node", "option"))).alias("best"),
+            ((staying - degree * degree / total_degree) / total_degree).alias("modularity"),
+            (2 * (F.max(worth) - staying) / total_degree).alias("gain"),
+        )
     )
 
 
+def _settle(
+    nodes: DataFrame, edges: DataFrame, total_degree: float, tolerance: float, seeds: Iterator[int], scratch: Scratch
+) -> tuple[DataFrame, float]:
+    """Sweep until the moves that are left promise no more than the tolerance. Returns the nodes and the rise.
+
+    Moves that are made together can undo each other. A sweep that does not raise modularity is
+    dropped, and fewer nodes move in the next.
+    """
+
+    def judge(state: DataFrame) -> tuple[DataFrame, dict]:
+        totals = {name: or_zero(F.sum(name)) for name in ("modularity", "gain")}
+        return scratch.measure(_choices(state.select("node", "degree", "community"), edges, total_degree), **totals)
+
+    nodes, now = judge(nodes)
+    start, share = now["modularity"], MOVING_SHARE
+    while share * now["gain"] > tolerance:
+        its_turn = F.pmod(F.xxhash64("node", F.lit(next(seeds))), F.lit(1000)) < math.ceil(share * 1000)
+        chosen = F.when(its_turn, F.col("best")).otherwise(F.col("community"))
+        moved, then = judge(nodes.withColumn("community", chosen))
+        if then["modularity"] > now["modularity"] + 1e-12:
+            nodes, moved, now = moved, nodes, then
+        else:
+            share *= MOVING_SHARE
+        scratch.release(moved)
+    return nodes, now["modularity"] - start
+
+
 def _summed(edges: DataFrame) -> DataFrame:
     return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def louvain(ties: DataFrame) -> DataFrame:
-    """A ``label`` for each ``node`` of the undirected ties (``source``, ``target``, ``weight``)."""
+def louvain(ties: DataFrame, tolerance: float = 0.002) -> DataFrame:
+    """A ``label`` for each ``node`` of the undirected ties (``source``, ``target``, ``weight``).
+
+    A rise in modularity of at most ``tolerance`` counts as none.
+    """
     with Scratch(ties.sparkSession) as scratch:
         edges, graph = scratch.measure(_summed(both_ways(ties)), degree=F.sum("weight"))
         members = edges.select(F.col("source").alias("community"), F.col("weight").alias("degree"))
         levels, seeds = [], count()
-        for _ in range(MAX_LEVELS):
+        while True:
             degrees = members.groupBy("community").agg(F.sum("degree").alias("degree"))
-            nodes = scratch.materialize(degrees.withColumn("node", F.col("community")))
-            for sweep in range(SWEEPS_PER_LEVEL):
-                nodes, mood = scratch.measure(
-                    _sweep(nodes, edges, graph["degree"] or 1.0, next(seeds)),
-                    restless=F.avg(F.col("restless").cast("int")),
-                )
-                if (mood["restless"] or 0.0) < SETTLED_SHARE:
-                    break
-            levels.append(nodes.select("node", "community"))
-            if sweep == 0:
-                break
-            members, edges = nodes, scratch.materialize(_summed(relabel(edges, levels[-1])))
-        return materialize(compose_labels(levels))
+            alone = scratch.materialize(degrees.withColumn("node", F.col("community")))
+            members, rise = _settle(alone, edges, graph["degree"] or 1.0, tolerance, seeds, scratch)
+            levels.append(members.select("node", "community"))
+            if rise <= tolerance:
+                return materialize(compose_labels(levels))
+            edges = scratch.materialize(_summed(relabel(edges, levels[-1])))

@@ -1,6 +1,6 @@
 """The networks in the warehouse: channels that link to each other or share commenters, and comment rings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.analytics.comments import repeated_long_comments
@@ -47,35 +47,33 @@ def comment_rings(comments: DataFrame) -> DataFrame:
 
 
 def audience_ties(commenters: DataFrame) -> DataFrame:
-    """Weighted ties between channels that share commenters, given the ``channel_commenters``.
+    """A tie from each author to each of their channels, given the ``channel_commenters``.
 
-    An author ties the channel they comment on most to each of their other channels, so every
-    author counts and none costs more edges than they have channels. The weights of an author with
-    n channels add up to n / 2, as they would if each of the pairs weighed 1 / (n - 1).
+    Through the author every two of those channels are connected, with one edge per channel. An
+    author of a single channel connects nothing and is left out.
     """
-    favourite = F.struct("comment_count", F.xxhash64("comment_author", "channel_id"))
-    homes = commenters.groupBy("comment_author").agg(
-        F.max_by("channel_id", favourite).alias("target"), F.count("*").alias("channels")
-    )
-    return (
-        join_skewed(commenters, homes.where("channels > 1"), "comment_author")
-        .where("channel_id != target")
-        .selectExpr("channel_id AS source", "target", "channels / (2 * (channels - 1)) AS weight")
+    connecting = commenters.groupBy("comment_author").count().where("count > 1")
+    return join_skewed(commenters, connecting, "comment_author").select(
+        _node("author", "comment_author").alias("source"), _node("channel", "channel_id").alias("target")
     )
 
 
+def _node(kind: str, name: str) -> Column:
+    return F.xxhash64(F.lit(kind), name)
+
+
 def channel_communities(channels: DataFrame, videos: DataFrame, comments: DataFrame) -> DataFrame:
     """Every channel's community, named after its smallest channel id, and the community's size.
 
-    A link weighs as much as a commenter whom only the two channels share. A channel with no tie
-    of either kind is a community of its own.
+    The graph has channels and authors as nodes, and a link weighs as much as an author's tie to a
+    channel. A channel with no tie of either kind is a community of its own.
     """
     with Scratch(channels.sparkSession) as scratch:
         commenters = scratch.materialize(channel_commenters(channels, videos, comments))
-        links = channel_links(channels, videos).withColumn("weight", F.lit(1.0))
-        labels = louvain(audience_ties(commenters).unionByName(links)).toDF("channel_id", "label")
-    members = channels.select("channel_id").join(labels, "channel_id", "left")
-    members = members.withColumn("label", F.coalesce("label", "channel_id"))
+        links = channel_links(channels, videos).select(*(_node("channel", end) for end in ("source", "target")))
+        labels = louvain(audience_ties(commenters).union(links).withColumn("weight", F.lit(1.0)))
+    members = channels.select("channel_id", _node("channel", "channel_id").alias("node")).join(labels, "node", "left")
+    members = members.select("channel_id", F.coalesce("label", "node").alias("label"))
     communities = members.groupBy("label").agg(
         F.min("channel_id").alias("community_id"), F.count("*").alias("community_size")
     )

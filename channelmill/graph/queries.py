@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from channelmill.graph import networks
 from channelmill.sources.dataset import Dataset
+from channelmill.sources.scratch import keeps_result_only
 
 
 def channel_link_rank(spark: SparkSession, folder: str, iterations: int = 20) -> DataFrame:
@@ -18,11 +19,13 @@ def channel_link_distance(spark: SparkSession, folder: str, starts: int = 10) ->
     return networks.link_distance(data.channels, data.videos, starts)
 
 
+@keeps_result_only
 def comment_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Rings of accounts that are tied together by posting the same long comments."""
     return networks.comment_rings(Dataset(spark, folder).comments)
 
 
+@keeps_result_only
 def channel_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Communities of channels that share commenters and link to each other."""
     data = Dataset(spark, folder)
