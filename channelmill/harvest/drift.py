@@ -16,26 +16,25 @@ LEVELS_PER_JOB = 8
 
 _ATTEMPT = ("kind", *CALL, "fetched_at")
 _BODY = "$"
+_SCALAR = "decode(schema_of_variant(value), 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number')"
 
 
 def _node(path: Column, json_type: Column | None = None, value: Column | None = None) -> Column:
-    return F.struct(
-        path.alias("path"), F.lit(json_type).cast("string").alias("json_type"), F.lit(value).cast("variant").alias("value")
-    )
+    typed = F.lit(json_type).cast("string").alias("json_type"), F.lit(value).cast("variant").alias("value")
+    return F.struct(path.alias("path"), *typed)
 
 
 def _open_level(nodes: DataFrame) -> DataFrame:
     """Give each node that still has a ``value`` its ``json_type`` instead, and add a node for each value inside."""
-    path, members, elements = F.col("path"), F.col("members"), F.col("elements")
-    scalar = F.expr("decode(schema_of_variant(value), 'STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'number')")
-    json_type = F.when(members.isNotNull(), "object").when(elements.isNotNull(), "array").otherwise(scalar)
+    path, value, members, elements = map(F.col, ("path", "value", "members", "elements"))
+    json_type = F.when(members.isNotNull(), "object").when(elements.isNotNull(), "array").otherwise(F.expr(_SCALAR))
     inside = F.coalesce(
-        F.transform(F.map_entries(members), lambda one: _node(F.concat(path, F.lit("."), one["key"]), value=one["value"])),
+        F.transform(members, lambda one: _node(F.concat(path, F.lit("."), one["key"]), value=one["value"])),
         F.transform(elements, lambda one: _node(F.concat(path, F.lit("[]")), value=one)),
         F.array(),
     )
     opened = nodes.withColumns(
-        {"members": F.col("value").try_cast("map<string, variant>"), "elements": F.col("value").try_cast("array<variant>")}
+        {"members": F.map_entries(value.try_cast("map<string, variant>")), "elements": value.try_cast("array<variant>")}
     )
     itself = F.array(_node(path, F.coalesce("json_type", json_type)))
     return opened.select(*_ATTEMPT, "count", F.inline(F.concat(itself, inside)))
@@ -46,7 +45,8 @@ def _values_per_body(responses: Responses, scratch: Scratch) -> DataFrame:
     landed = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in responses._asdict().items())
     bodies = with_variant(landed.where("error IS NULL").dropDuplicates(list(_ATTEMPT)), "body")
     good = bodies.where(F.try_variant_get("parsed", "$.items", "array<variant>").isNotNull())
-    nodes = good.select(*_ATTEMPT, F.lit(1).alias("count"), F.inline(F.array(_node(F.lit(_BODY), value=F.col("parsed")))))
+    root = _node(F.lit(_BODY), value=F.col("parsed"))
+    nodes = good.select(*_ATTEMPT, F.lit(1).alias("count"), F.inline(F.array(root)))
     counted = []
     while True:
         for _ in range(LEVELS_PER_JOB):

@@ -34,8 +34,8 @@ def recommend_channels(
 ) -> DataFrame:
     """Learn from who commented where before the cutoff, and write five new channels per active author."""
     with temporary_results(spark):
-        data = Dataset(spark, folder)
-        best = recommending.recommend_channels(data.channels, data.videos, data.comments, datetime.fromisoformat(cutoff))
+        data, until = Dataset(spark, folder), datetime.fromisoformat(cutoff)
+        best = recommending.recommend_channels(data.channels, data.videos, data.comments, until)
         return save_result(best, "recommendations", output)
 
 

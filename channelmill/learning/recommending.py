@@ -68,8 +68,8 @@ def _in_buckets(channels: DataFrame) -> DataFrame:
     profile = F.col("profile")
     sized = channels.withColumn("length", evaluated_once(F.sqrt(_dot(profile, profile)) + 1e-12))
     directions = sized.withColumn("features", array_to_vector(F.transform(profile, lambda one: one / F.col("length"))))
-    buckets = fit_k_means(directions, math.isqrt(channels.count()) + 1, tolerance=0.05)
-    return materialize(buckets.transform(directions).selectExpr("channel_id", "profile", "length", "prediction AS bucket"))
+    buckets = fit_k_means(directions, math.isqrt(channels.count()) + 1, tolerance=0.05).transform(directions)
+    return materialize(buckets.selectExpr("channel_id", "profile", "length", "prediction AS bucket"))
 
 
 def _searched_buckets(bucketed: DataFrame, count: int) -> Column:
@@ -83,8 +83,8 @@ def _searched_buckets(bucketed: DataFrame, count: int) -> Column:
 
     def take(so_far: Column, one: Column) -> Column:
         wants_more = (F.size(so_far["buckets"]) < SEARCHED_BUCKETS) | (so_far["size"] < F.col("visits") + count)
-        more = F.array_append(so_far["buckets"], one["bucket"]).alias("buckets"), (so_far["size"] + one["size"]).alias("size")
-        return F.when(wants_more, F.struct(*more)).otherwise(so_far)
+        taken, size = F.array_append(so_far["buckets"], one["bucket"]), so_far["size"] + one["size"]
+        return F.when(wants_more, F.struct(taken.alias("buckets"), size.alias("size"))).otherwise(so_far)
 
     nothing = F.struct(F.array().cast("array<int>").alias("buckets"), F.lit(0).cast("bigint").alias("size"))
     return F.aggregate(F.sort_array(F.transform(buckets, rated), asc=False), nothing, take)["buckets"]

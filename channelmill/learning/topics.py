@@ -68,8 +68,9 @@ def _vectors(mentions: DataFrame, scratch: Scratch) -> DataFrame:
     signed = mentions.select("video_id", "pool", place, value.alias("value"))
     cells = scratch.materialize(signed.groupBy("video_id", "pool", "place").agg(F.sum("value").alias("value")))
     own = cells.groupBy("video_id", "pool").agg(_as_map("place", "value").alias("own"))
-    pools = cells.groupBy("pool", "place").agg(F.sum("value").alias("value")).groupBy("pool").agg(_as_map("place", "value"))
-    pools = pools.toDF("pool", "pooled").join(own.groupBy("pool").count(), "pool")
+    pools = cells.groupBy("pool", "place").agg(F.sum("value").alias("value"))
+    pools = pools.groupBy("pool").agg(_as_map("place", "value").alias("pooled"))
+    pools = pools.join(own.groupBy("pool").count(), "pool")
     sums, videos = dict(cells.groupBy("place").sum("value").collect()), own.count()
     mean = F.lit([sums.get(place, 0.0) / videos for place in range(DIMENSIONS)])
 
@@ -115,13 +116,13 @@ def _leading_words(model: DataFrame) -> DataFrame:
     usual = F.aggregate("shares", F.lit(0.0), lambda total, share: total + share) / F.size("shares")
     shares = model.select("word", "weight", usual.alias("usual"), F.posexplode("shares").alias("topic", "share"))
     telling = F.col("weight") * F.col("share") * F.log1p(F.col("share") / F.col("usual"))
-    leaders = top_per_group(shares.withColumn("telling", telling), ["topic"], [F.desc("telling"), "word"], LEADING_WORDS)
-    return leaders.groupBy("topic").agg(F.array_join(collect_in_order("place", F.col("word")), " ").alias("topic_words"))
+    leaders = top_per_group(shares, ["topic"], [telling.desc(), "word"], LEADING_WORDS).groupBy("topic")
+    return leaders.agg(F.array_join(collect_in_order("place", F.col("word")), " ").alias("topic_words"))
 
 
 def _evidence(worded: DataFrame, model: DataFrame, topics: int) -> DataFrame:
     """The weighted log likelihood of each video's words under each topic; null if it has no word."""
-    known = join_skewed(worded.select("video_id", "pool", F.explode_outer("words").alias("word")), model, "word", "left")
+    known = join_skewed(worded.withColumn("word", F.explode_outer("words")), model, "word", "left")
     # Relative to the video's weightiest word, so that its words decide even where none is topical.
     sums = (F.sum(F.col("weight") * F.log(F.col("shares")[topic])) / F.max("weight") for topic in range(topics))
     return known.groupBy("video_id", "pool").agg(F.when(F.count("word") > 0, F.array(*sums)).alias("evidence"))
@@ -174,4 +175,5 @@ def video_topics(videos: DataFrame, max_topics: int = 24, max_iterations: int =
         topics = max(topic_of) + 1
         model = _word_shares(mentions, clustered, topics, scratch)
         best = _best_topics(scratch.materialize(_evidence(worded, model, topics)), topics)
-        return materialize(join_skewed(best, _leading_words(model), "topic", "left").select(*best.columns, "topic_words"))
+        described = join_skewed(best, _leading_words(model), "topic", "left")
+        return materialize(described.select(*best.columns, "topic_words"))

@@ -164,5 +164,6 @@ def similar_sets(members: DataFrame, min_shared: int, min_jaccard: Fraction) ->
         .groupBy(*_PAIR, "met")
         .agg((F.col("met") + F.count_distinct("common")).alias("shared"))
         .where(F.col("shared") >= thresholds.needed_by_pair())
-        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
+        .withColumn("jaccard", F.expr("shared / (size_a + size_b - shared)"))
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared", "jaccard")
     )

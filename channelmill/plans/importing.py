@@ -39,13 +39,17 @@ def import_document_export(spark: SparkSession, export: str, lake: str, json_lin
     out. The numbers are recorded before the lake is written, so a rerun keeps them. Returns the
     appended documents.
     """
-    lines = read_export_files(spark, export) if json_lines else existing_table(spark, export, schemas.DOCUMENT_EXPORT).read()
-    documents, ledger, quarantine = Table(spark, lake, schemas.LAKE), imported_objects(spark, lake), unsound_lines(spark, lake)
+    if json_lines:
+        lines = read_export_files(spark, export)
+    else:
+        lines = existing_table(spark, export, schemas.DOCUMENT_EXPORT).read()
+    ledger, quarantine = imported_objects(spark, lake), unsound_lines(spark, lake)
+    documents = Table(spark, lake, schemas.LAKE)
     documents.create()
     with Scratch(spark) as scratch:
         with session_settings(spark, LAST_NAME_WINS):
             parsed = scratch.materialize(parse_export(lines))
-        quarantine.append(parsed.where("reason IS NOT NULL").select("line", "reason").distinct().subtract(quarantine.read()))
+        quarantine.append(parsed.where("reason IS NOT NULL").select("line", "reason").subtract(quarantine.read()))
 
         sound = parsed.where("reason IS NULL").drop("line", "reason")
         _number_new_objects(sound, ledger, documents, scratch)

@@ -35,7 +35,8 @@ def ingest_landed_files(spark: SparkSession, landing: str, output: str) -> None:
         damaged = F.col("damaged")
         with Scratch(spark) as scratch:
             parsed = scratch.materialize(parse_envelopes(lines).withColumn("line", F.when(damaged, F.col("line"))))
-            parts = {table: ~damaged & (F.col("kind") == kind) for kind, table in tables.items()} | {quarantine: damaged}
+            parts = {table: ~damaged & (F.col("kind") == kind) for kind, table in tables.items()}
+            parts[quarantine] = damaged
             run_together(spark, *(partial(append, table, parsed.where(wanted)) for table, wanted in parts.items()))
 
     take_new_lines(spark, landing, schemas.RESPONSE_KINDS, f"{output}/_ingested", store)

@@ -52,7 +52,8 @@ _LISTED_AS = {
     "Average duration (in mins)": "avg_duration_in_minutes",
 }
 _RANKINGS = (2, 3, 5, 10)
-_MEASURED_TEXT = {"channels": "channel_name", "playlists": "channel_id", "videos": "video_name", "comments": "comment_text"}
+# The column of each table whose length shows that a reader got the values and not just the rows.
+_MEASURED_TEXT = dict(zip(_OVERVIEW, ("channel_name", "channel_id", "video_name", "comment_text")))
 _SERVED = schemas.record(
     stage=schemas.INT,
     route=schemas.TEXT,
@@ -197,7 +198,9 @@ def harvest_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole chain, and list each video and channel of the final warehouse."""
     data = Dataset(spark, folder)
     trial = new_folder(spark, "chain")
-    warehouse, lake = run_together(spark, lambda: trial_warehouse(data), lambda: data.lake_table.copy_to(f"{trial}/lake"))
+    warehouse, lake = run_together(
+        spark, lambda: trial_warehouse(data), lambda: data.lake_table.copy_to(f"{trial}/lake")
+    )
     end_to_end.harvest_to_reports(spark, folder, lake.path, warehouse.location, f"{trial}/reports")
     final = warehouse.read()
     return with_channel(with_comments_held(final.videos, final.comments), final.channels, "channel_name").select(
@@ -256,15 +259,16 @@ def reports_from_database(spark: SparkSession, folder: str) -> DataFrame:
 
     The database is chosen as for ``load_sql_database``. A report's counter is listed as ``amount``.
     """
-    data = Dataset(spark, folder)
+    data, output = Dataset(spark, folder), new_folder(spark, "reports")
     with _trial_database(spark) as database:
         publishing.publish_to_database(data.stored, database)
-        written = publishing.lake_to_database_reports(spark, database, data.lake_table.path, new_folder(spark, "reports"))
+        written = publishing.lake_to_database_reports(spark, database, data.lake_table.path, output)
 
     def listed(number: int) -> DataFrame:
         named = {_LISTED_AS.get(label, "amount"): written[number][label] for label in written[number].columns}
         values = (named.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _LISTED_COLUMNS.items())
-        return written[number].select(F.lit(number).alias("report_no"), "_metadata.file_name", "_metadata.row_index", *values)
+        position = "_metadata.file_name", "_metadata.row_index"
+        return written[number].select(F.lit(number).alias("report_no"), *position, *values)
 
     rankings = SlicedGroups.by_range(union_all(map(listed, _RANKINGS)), ["report_no"], ["file_name", "row_index"])
     others = union_all(listed(number) for number in written if number not in _RANKINGS)

@@ -153,7 +153,7 @@ def _served(stage: int, loaded_if: str) -> str:
         f"""
 SELECT '{spec.name}' AS table_name, count(*) AS row_count, count(DISTINCT {spec.key}) AS distinct_keys,
        coalesce(sum(length({text})), 0)::BIGINT AS text_length, {sorted(spec.columns)} AS column_names
-FROM final_{spec.name}"""
+FROM {"final" if stage else "stored"}_{spec.name}"""
         for spec, text in zip(WAREHOUSE, ("channel_name", "channel_id", "video_name", "comment_text"))
     )
     return f"""(

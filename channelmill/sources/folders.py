@@ -64,7 +64,8 @@ class Folder:
         return [f"{self._work}/retired/{name}" for name in Location(self.spark, f"{self._work}/retired").names()]
 
     def _claim(self, **change) -> None:
-        if not Location(self.spark, f"{self._work}/versions/{self.version + 1:08d}.json").publish_text(json.dumps(change)):
+        next_version = Location(self.spark, f"{self._work}/versions/{self.version + 1:08d}.json")
+        if not next_version.publish_text(json.dumps(change)):
             raise ConcurrentWriteError(f"{self.path} has changed since version {self.version} was read.")
         self.version += 1
         log.info("Committed version %d of %s", self.version, self.path)

@@ -25,7 +25,7 @@ _WRAPPED_NUMBER = r'\A\{"\$number(?:Int|Long)":"(-?[0-9]+)"\}\z'
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``line`` of the files under a folder, with a ``line_id`` that sorts by file name and position."""
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return spark.read.text(folder, recursiveFileLookup=True).select(place.alias("line_id"), F.col("value").alias("line"))
+    return spark.read.text(folder, recursiveFileLookup=True).select(place, "value").toDF("line_id", "line")
 
 
 def _string(value: Column) -> Column:
@@ -33,8 +33,8 @@ def _string(value: Column) -> Column:
 
 
 def _number(value: Column) -> Column:
-    wrapped = F.regexp_extract(F.to_json(value), _WRAPPED_NUMBER, 1)
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint")).otherwise(wrapped.try_cast("bigint"))
+    wrapped = F.regexp_extract(F.to_json(value), _WRAPPED_NUMBER, 1).try_cast("bigint")
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint")).otherwise(wrapped)
 
 
 def _members(value: Column, form: StructType) -> Column:

@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -65,13 +65,13 @@ class Table(Folder):
     def read(self) -> DataFrame:
         """The current rows. Using them after the table was replaced is an error, never a mix of old and new."""
         if self.exists:
-            return self.spark.read.schema(self.schema).options(recursiveFileLookup="true", **_STRICT_READ).parquet(self.path)
+            return self._reader(self.schema).parquet(self.path, recursiveFileLookup=True)
         return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
 
     def read_partitions(self) -> DataFrame:
         """The rows of a partitioned table with the partition column. A filter on it skips whole folders."""
         schema = self.spark.createDataFrame([], self.schema).select("*", self.partitioning.column).schema
-        return self.spark.read.schema(schema).options(**_STRICT_READ).parquet(self.path)
+        return self._reader(schema).parquet(self.path)
 
     def create(self, partitioning: Partitioning | None = None) -> None:
         """Make the table exist with its schema and, if given, this partitioning. Rows that it has stay."""
@@ -110,7 +110,7 @@ class Table(Folder):
             self._describe(self.path)
         else:
             self._swap_in(batch)
-        return self.spark.read.schema(self.schema).parquet(*files)
+        return self._reader(self.schema).parquet(*files)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows and return them as written."""
@@ -142,6 +142,9 @@ class Table(Folder):
         rows = self.read()
         self.replace(rows.repartitionByRange(rows.columns[0], F.xxhash64(*rows.columns)))
 
+    def _reader(self, schema: StructType) -> DataFrameReader:
+        return self.spark.read.schema(schema).options(**_STRICT_READ)
+
     def _describe(self, folder: str) -> None:
         """Note the schema and the partitioning in a folder, unless it has them."""
         partitioning = self.partitioning and asdict(self.partitioning)

@@ -116,9 +116,10 @@ class ResponseFeed:
         if self.settings.json_lines:
             lines = _read_lines(self.spark, self.landing, kinds or self.kinds, self.settings)
             return parse_envelopes(lines).where("NOT damaged").select(*schemas.RESPONSE.names, "kind")
+        folders = {kind: f"{self.landing}/{kind}" for kind in kinds or self.kinds}
         return union_all(
-            read_folder(self.spark, f"{self.landing}/{kind}", schemas.RESPONSE, self.settings).withColumn("kind", F.lit(kind))
-            for kind in kinds or self.kinds
+            read_folder(self.spark, folder, schemas.RESPONSE, self.settings).withColumn("kind", F.lit(kind))
+            for kind, folder in folders.items()
         )
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], None]) -> StreamingQuery:

@@ -29,7 +29,8 @@ def quarantine_without(quarantine: DataFrame, authors: DataFrame) -> DataFrame:
 
 def _without_positions(video: Column, video_pos: Column) -> Column:
     comments, erased = video["comments"], F.try_element_at("erased", video_pos)
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(comments) - 1), erased), lambda place: comments[place])
+    positions = F.array_except(F.sequence(F.lit(0), F.size(comments) - 1), erased)
+    kept = F.transform(positions, lambda position: comments[position])
     return F.when(erased.isNull(), video).otherwise(video.withField("comments", kept))
 
 

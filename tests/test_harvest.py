@@ -184,7 +184,8 @@ def test_a_late_comment_page_does_not_erase_the_reject_of_the_document_that_lack
 def test_statistics_must_be_an_object_but_may_be_empty(spark, tmp_path):
     tables = samples.combined(*(harvest(number, "a", v1=[]) for number in (1, 2)))
     tables["video_responses"][1] = attempt(2, "v1", page(video_item() | {"statistics": ""}))
-    assert_same_rows(queries.harvest_rejects(spark, samples.write_folder(tmp_path, **tables)), [(2, "v1", "video_incomplete")])
+    rejects = queries.harvest_rejects(spark, samples.write_folder(tmp_path, **tables))
+    assert_same_rows(rejects, [(2, "v1", "video_incomplete")])
 
 
 def test_an_export_is_imported_in_insert_order_and_once(spark, tmp_path):
@@ -193,7 +194,8 @@ def test_an_export_is_imported_in_insert_order_and_once(spark, tmp_path):
 
     # Made-up object ids, and lines that are damaged on purpose.
     earlier, later, last = (f"6400000{second}" + digit * 16 for second, digit in enumerate("f0a"))
-    numbers = {"Like_Count": {"$numberInt": "0"}, "Total_Time": {"$numberLong": "761"}, "View_Count": "x", "comments": []}
+    numbers = {"Like_Count": {"$numberInt": "0"}, "Total_Time": {"$numberLong": "761"}}
+    video = numbers | {"View_Count": "x", "comments": []}
     unsound = {
         exported(earlier)[:30]: "not_an_object",
         exported(earlier) + "]": "not_an_object",
@@ -203,13 +205,14 @@ def test_an_export_is_imported_in_insert_order_and_once(spark, tmp_path):
         exported(earlier, videos=[{"Total_Time": "5"}]): "malformed_field",
         exported(earlier, videos=[{"comments": [{"Comment_Text": 1.0}]}]): "malformed_field",
     }
-    lines = [exported(later, videos=[numbers]), *unsound, exported(earlier, videos=None), exported(later)]
+    lines = [exported(later, videos=[video]), *unsound, exported(earlier, videos=None), exported(later)]
     lake = samples.write_file(tmp_path / "lake.parquet", schemas.LAKE, [samples.document(40, "UCa", "UUa")])
     imported = []
     for name, own in (("first.jsonl", lines), ("second.jsonl", [exported(last), *lines])):
         (tmp_path / name).write_text("\n".join(own))
         added = importing.import_document_export(spark, str(tmp_path / name), lake, json_lines=True)
-        imported += rows_of(added.select("harvest_id", "harvested_at", "channel.Channel_Id", *(f"videos.{f}" for f in numbers)))
+        fields = (f"videos.{field}" for field in video)
+        imported += rows_of(added.select("harvest_id", "harvested_at", "channel.Channel_Id", *fields))
 
     times = [datetime(2023, 3, 2, 1, 46, second) for second in (40, 41, 42)]
     contents = [[None] * 4, [["0"], [761], ["x"], [[]]], [None] * 4]
@@ -223,7 +226,8 @@ def test_schema_drift_counts_values_at_any_depth(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(drift, "LEVELS_PER_JOB", 2)
     first = attempt(1, "v1", '{"items": [{"n": "1"}, {"n": "2"}, {"n": true, "\\u006e": 2.5}], "a.b": [[null]]}')
     ignored = [attempt(3, "v1", '{"items": {}}'), attempt(4, "v1", page(), error="500"), attempt(5, "v1", page() + "}")]
-    folder = samples.write_folder(tmp_path, video_responses=[first, first, attempt(2, "v1", page(), second=9), *ignored])
+    good = [first, first, attempt(2, "v1", page(), second=9)]
+    folder = samples.write_folder(tmp_path, video_responses=good + ignored)
     once = (1, 0.5, samples.START, samples.START)
     expected = [
         ("$.items", "array", 2, 2, 1.0, samples.START, samples.START.replace(second=9)),

@@ -165,7 +165,8 @@ def test_a_video_returns_to_the_leaderboard_with_its_full_count(spark, feed, tmp
 def test_streams_follow_the_committed_rows_of_the_lake_and_the_warehouse(spark, feed, tmp_path):
     lake, streamed, batched, board = (str(tmp_path / name) for name in ("lake", "streamed", "batched", "board"))
     for number, responses in enumerate([harvest(1, "a", v1=["c1", "c2"]), harvest(2, "a", v1=["c1", "c3"], v2=[])]):
-        lake_building.build_lake(spark, samples.write_folder(tmp_path / str(number), **responses), lake, f"{lake}_rejects")
+        landed = samples.write_folder(tmp_path / str(number), **responses)
+        lake_building.build_lake(spark, landed, lake, f"{lake}_rejects")
         Table(spark, lake).prepare(samples.frame(spark, schemas.LAKE, [document(9, "never committed", "UUx")]))
         loads.migrate_lake(spark, lake, streamed, feed.settings).awaitTermination()
         counting = StreamSettings(str(tmp_path / "counting"))

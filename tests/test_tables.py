@@ -74,7 +74,7 @@ def test_any_tool_reads_a_table_as_plain_parquet_with_its_own_columns(spark, reo
 
 
 @pytest.mark.parametrize("change, expected", [("append", [1, 2, 3]), ("replace", [2, 3])])
-def test_a_change_that_stops_between_its_renames_is_completed_by_the_next_reader(reopen, rows, monkeypatch, change, expected):
+def test_the_next_reader_completes_a_change_that_stopped_between_renames(reopen, rows, monkeypatch, change, expected):
     reopen().append(rows((1, "a")))
     move = Location.move_to
 
