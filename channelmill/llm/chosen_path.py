@@ -28,7 +28,7 @@ from channelmill.functions.numbers import or_zero
 from channelmill.graph.algorithms import component_labels
 from channelmill.llm.arrays import flat_bytes, merge_labels, mix, owners, ranges, run_bounds, text_pieces, whole_groups
 from channelmill.llm.documents import doc_key, whole_text
-from channelmill.llm.neighbourhoods import link_neighbours
+from channelmill.llm.neighbourhoods import connect_neighbours, link_neighbours
 from channelmill.llm.words import Words, min_hashes
 from channelmill.llm.workspace import Workspace
 from channelmill.operators.joins import join_skewed
@@ -221,8 +221,11 @@ def _candidates(sets: DataFrame, paths: ChosenPaths, workspace: Workspace) -> Da
     return union_all(found).select("source", "target").where("source != target")
 
 
-def _classified(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """For every row: ``doc_id``, ``class_id``, ``links``, and the ``doc_key`` of the first document of its class."""
+def _classified(docs: DataFrame, paths: ChosenPaths, count_links: bool) -> DataFrame:
+    """For every row: ``doc_id``, ``class_id``, ``links``, and the ``doc_key`` of the first document of its class.
+
+    Without ``count_links``, only the links to exact copies are counted.
+    """
     document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key")
     with Workspace(docs.sparkSession) as workspace:
         signed = workspace.materialize(_signed(docs, paths))
@@ -234,7 +237,10 @@ def _classified(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
         neighbours = component_labels(candidates, workspace).toDF("set_id", "neighbourhood")
         neighbours = neighbours.join(sets.select("set_id", "copies", "first.doc_key"), "set_id")
         members = join_skewed(docs.select(doc_key(), whole_text().alias("text")), neighbours, "doc_key").distinct()
-        links = link_neighbours(members, paths.threshold, paths.width, workspace)
+        if count_links:
+            links = link_neighbours(members, paths.threshold, paths.width, workspace)
+        else:
+            links = connect_neighbours(members, paths.threshold, paths.width, workspace).withColumn("links", F.lit(0))
 
         linked = workspace.materialize(
             sets.join(links, "set_id", "left").select(
@@ -264,7 +270,7 @@ def jaccard_join(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFra
     one shingle. Null and wordless texts have no links and are classes of their own. Repeated rows
     are copies of each other, and rows without an id take part but name no class.
     """
-    return _classified(docs, paths).drop("doc_key")
+    return _classified(docs, paths, count_links=True).drop("doc_key")
 
 
 def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFrame:
@@ -272,4 +278,5 @@ def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
     other_columns = F.to_json(F.col("doc").dropFields("text"))
     copy = F.row_number().over(Window.partitionBy("doc_key").orderBy(other_columns))
     once = docs.select(doc_key(), F.struct("*").alias("doc")).withColumn("copy", copy).where("copy = 1")
-    return once.join(_classified(docs, paths).select("doc_key").distinct(), "doc_key", "left_semi").select("doc.*")
+    firsts = _classified(docs, paths, count_links=False).select("doc_key").distinct()
+    return once.join(firsts, "doc_key", "left_semi").select("doc.*")

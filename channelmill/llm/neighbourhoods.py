@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.graph.algorithms import component_labels
@@ -19,9 +19,11 @@ from channelmill.llm.arrays import list_sums, merge_labels, run_bounds, whole_gr
 from channelmill.llm.words import Words
 from channelmill.llm.workspace import Workspace
 from channelmill.operators.joins import join_skewed
+from channelmill.operators.keyed import union_all
 
 SLICE_TEXTS = 768
 _SLICE_BYTES = 1 << 21
+_REACH = 3
 _MATRIX_CELLS = 1 << 22
 
 
@@ -75,33 +77,77 @@ def _compare_tile(tile: pa.RecordBatch, threshold: float, width: int) -> tuple[n
     return ids[labels], links
 
 
-def link_neighbours(members: DataFrame, threshold: float, width: int, workspace: Workspace) -> DataFrame:
-    """Each ``set_id`` with a link, the ``label`` of its component and its number of ``links``.
+def _in_slices(members: DataFrame) -> DataFrame:
+    """Add each neighbourhood's number of ``slices`` and each member's ``slice``."""
+    needed = F.ceil(F.greatest(F.count("*") / SLICE_TEXTS, F.sum(F.octet_length("text")) / _SLICE_BYTES))
+    counts = members.groupBy("neighbourhood").agg(F.least(needed, F.count("*")).alias("slices"))
+    return join_skewed(members, counts, "neighbourhood").withColumn("slice", F.pmod("set_id", "slices"))
 
-    ``members`` has one row per ``set_id``, with its ``neighbourhood``, a ``text`` that has words and
-    the number of ``copies`` that a link to it counts for.
-    """
+
+def _tiles(sliced: DataFrame, others: Column) -> DataFrame:
+    """Each member once for every one of the other slices, or its own, that it is to be compared with."""
+    pair = F.least("slice", "other"), F.greatest("slice", "other")
+    tile = F.xxhash64("neighbourhood", *pair).alias("tile"), (F.col("slice") != F.col("other")).alias("crosses")
+    return sliced.withColumn("other", F.explode(others)).select(*tile, "slice", "set_id", "copies", "text")
+
+
+def _forest(tiles: DataFrame, threshold: float, width: int) -> DataFrame:
+    """For each tile and set with a link there: the set as ``source``, a connected ``target``, its ``links``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             cuts = run_bounds(batch["tile"].to_numpy()).tolist()
-            tiles = [_compare_tile(batch[start:end], threshold, width) for start, end in zip(cuts, cuts[1:])]
-            roots, links = map(np.concatenate, zip(*tiles))
+            compared = [_compare_tile(batch[start:end], threshold, width) for start, end in zip(cuts, cuts[1:])]
+            roots, links = map(np.concatenate, zip(*compared))
             yield pa.record_batch({"source": batch["set_id"], "target": roots, "links": links}).filter(links > 0)
 
+    gathered = tiles.repartition("tile").sortWithinPartitions("tile", "set_id")
+    return gathered.mapInArrow(compare, "source long, target long, links long")
+
+
+def _labels(forest: DataFrame, workspace: Workspace) -> DataFrame:
+    return component_labels(forest.drop("links").where("source != target"), workspace).toDF("set_id", "label")
+
+
+def _all_slices() -> Column:
+    return F.sequence(F.lit(0), F.col("slices") - 1)
+
+
+def link_neighbours(members: DataFrame, threshold: float, width: int, workspace: Workspace) -> DataFrame:
+    """Each ``set_id`` with a link, the ``label`` of its component and its number of ``links``.
+
+    ``members`` has one row per ``set_id``, with its ``neighbourhood``, a ``text`` that has words and
+    the number of ``copies`` that a link to it counts for. Counting takes every tile of a neighbourhood.
+    """
     members = workspace.materialize(members)
-    needed = F.ceil(F.greatest(F.count("*") / SLICE_TEXTS, F.sum(F.octet_length("text")) / _SLICE_BYTES))
-    sliced = members.groupBy("neighbourhood").agg(F.least(needed, F.count("*")).alias("slices"))
-    pair = F.least("slice", "other"), F.greatest("slice", "other")
-    tiles = (
-        join_skewed(members, sliced, "neighbourhood")
-        .withColumn("slice", F.pmod("set_id", "slices"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumns({"tile": F.xxhash64("neighbourhood", *pair), "crosses": F.col("slice") != F.col("other")})
-        .select("tile", "crosses", "slice", "set_id", "copies", "text")
-    )
-    compared = tiles.repartition("tile").sortWithinPartitions("tile", "set_id")
-    forest = workspace.materialize(compared.mapInArrow(compare, "source long, target long, links long"))
+    forest = workspace.materialize(_forest(_tiles(_in_slices(members), _all_slices()), threshold, width))
     workspace.release(members)
-    labels = component_labels(forest.drop("links").where("source != target"), workspace).toDF("set_id", "label")
-    return labels.join(forest.groupBy(F.col("source").alias("set_id")).agg(F.sum("links").alias("links")), "set_id")
+    links = forest.groupBy(F.col("source").alias("set_id")).agg(F.sum("links").alias("links"))
+    return _labels(forest, workspace).join(links, "set_id")
+
+
+def connect_neighbours(members: DataFrame, threshold: float, width: int, workspace: Workspace) -> DataFrame:
+    """The components of ``link_neighbours`` without the counts, in linear time for a large group of near copies.
+
+    Each slice is compared with the few next to it, which connects most of such a group. Only the
+    stragglers outside its largest component are then compared with all slices.
+    """
+    members, slices = workspace.materialize(members), F.col("slices")
+    sliced = _in_slices(members)
+    nearby = F.array_distinct(F.array(*(F.pmod(F.col("slice") + step, slices) for step in range(-_REACH, _REACH + 1))))
+    forest = workspace.materialize(_forest(_tiles(sliced, nearby), threshold, width))
+    labels, unfinished = _labels(forest, workspace), sliced.where(slices > 2 * _REACH + 1)
+    if unfinished.isEmpty():
+        return labels
+
+    labelled = unfinished.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    labelled = workspace.materialize(labelled)
+    sizes = labelled.groupBy("neighbourhood", "label").count()
+    largest = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "label"))["label"].alias("label"))
+    outside = join_skewed(labelled, largest, ["neighbourhood", "label"], "left_anti")
+    stragglers = _in_slices(outside.withColumn("others", _all_slices()).drop("slices"))
+    # Stragglers get negative slice numbers, so that their tiles differ from all others.
+    their_slices = stragglers.select("neighbourhood", F.sequence(-slices, F.lit(-1)).alias("others")).distinct()
+    sides = stragglers.withColumn("slice", -1 - F.col("slice")), join_skewed(labelled, their_slices, "neighbourhood")
+    tiles = union_all(_tiles(side, F.col("others")) for side in sides)
+    return _labels(forest.union(workspace.materialize(_forest(tiles, threshold, width))), workspace)

@@ -22,7 +22,7 @@ from channelmill.graph.algorithms import component_labels
 from channelmill.llm.arrays import flat_bytes, mix, owners, ranges, run_bounds, text_pieces
 from channelmill.llm.documents import doc_key, whole_text
 from channelmill.llm.expressions import let
-from channelmill.llm.neighbourhoods import link_neighbours
+from channelmill.llm.neighbourhoods import connect_neighbours
 from channelmill.llm.words import Words, min_hashes
 from channelmill.llm.workspace import Workspace
 from channelmill.operators.joins import join_skewed
@@ -134,8 +134,8 @@ def _similar_paragraphs(docs: DataFrame, paragraphs: DataFrame, passages: Passag
     text = _between(F.col("text"), F.col("start"), F.col("end")).alias("text")
     members = join_skewed(docs.select(doc_key(), whole_text().alias("text")), placed, "doc_key")
     members = members.select("set_id", "neighbourhood", text, F.lit(1).alias("copies")).distinct()
-    links = link_neighbours(members, passages.threshold, passages.width, workspace)
-    labelled = workspace.materialize(links.join(placed, "set_id").select("set_id", "label", "doc_id"))
+    labels = connect_neighbours(members, passages.threshold, passages.width, workspace)
+    labelled = workspace.materialize(labels.join(placed, "set_id").select("set_id", "label", "doc_id"))
     keepers = labelled.groupBy("label").agg(F.min("doc_id").alias("doc_id"))
     return join_skewed(labelled.drop("doc_id"), keepers, "label").drop("label")
 

@@ -41,6 +41,13 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch, paths):
     assert_same_rows(jaccard_join(documents(spark, rows), paths), brute_force(rows, paths.threshold))
 
 
+def test_classes_are_the_same_when_most_tiles_of_a_large_group_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "SLICE_TEXTS", 2)
+    rows = list(enumerate(varied_texts()))
+    firsts = {(class_id,) for _, class_id, _ in brute_force(rows)}
+    assert_same_rows(drop_near_duplicates(documents(spark, rows)).select("doc_id"), firsts)
+
+
 def test_few_runs_still_reach_their_recall_on_pairs_at_the_threshold(spark, monkeypatch):
     monkeypatch.setattr(chosen_path, "_PLANNED_DEPTH", 0)
     texts = [prose(n, length) for n in range(1000) for length in (44, 54)]
