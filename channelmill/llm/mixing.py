@@ -187,10 +187,10 @@ class Mix:
             used["start"].alias("starts"),
         )
 
-    def write_shards(self, docs: DataFrame, path: str) -> None:
-        """Write the blocks to a new folder, with one file for each shard in the order of its slots."""
-        ordered = self.blocks(docs).repartition("shard").sortWithinPartitions("shard", "slot")
-        ordered.write.partitionBy("shard").parquet(path)
+
+def write_shards(blocks: DataFrame, path: str) -> None:
+    """Write the blocks of a mix to a new folder, with one file for each shard in the order of its slots."""
+    blocks.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def plan_mix(

@@ -59,7 +59,7 @@ def test_shards_are_full_and_mixed_and_no_block_comes_twice_in_an_epoch(mix):
 
 
 def test_written_blocks_hold_exactly_the_words_of_their_spans(spark, mix, tmp_path):
-    mix.write_shards(documents(spark, ROWS), str(tmp_path / "shards"))
+    mixing.write_shards(mix.blocks(documents(spark, ROWS)), str(tmp_path / "shards"))
     spans = grouped(((row.shard, row.slot), row) for row in mix.spans().orderBy("offset").collect())
     blocks = spark.read.parquet(str(tmp_path / "shards")).collect()
     assert len(blocks) == len(spans) and sum(block.words < 16 for block in blocks) <= 8
