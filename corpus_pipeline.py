@@ -4,12 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder.
 return documents with the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from channelmill.llm import chosen_path, decontamination, language, lines
+from channelmill.llm import chosen_path, decontamination, language, lines, mixing
 from channelmill.llm.documents import read_table
 from channelmill.llm.queries import standard_mix
 from channelmill.llm.workspace import Workspace
+from channelmill.session import start_session
 from channelmill.sources.scratch import materialize
 
 
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 workspace.release(earlier)
             result = last(spark, docs, sf_dir)
         return materialize(result)
+
+
+def main() -> None:
+    """Run the pipeline on a data folder and write its blocks as one file per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder with the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    options = parser.parse_args()
+    mixing.write_shards(run(start_session("corpus-pipeline"), options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
