@@ -1,6 +1,7 @@
 """A data folder: the tables of all three stages under their usual names."""
 
 from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +41,10 @@ class Stored(NamedTuple):
 
 def find_table(spark: SparkSession, folder: str, name: str) -> str | None:
     """The path of a table in a folder: as the jobs write it, or as a Parquet extract."""
-    paths = (f"{folder}/{entry}" for entry in (name, f"{name}.parquet", f"stored_{name}.parquet"))
-    return next((path for path in paths if Location(spark, Folder(spark, path).path).exists()), None)
+    paths = [f"{folder}/{entry}" for entry in (name, f"{name}.parquet", f"stored_{name}.parquet")]
+    # A table whose swap was stopped halfway is missing until it is opened.
+    reopened = (path for path in paths if Folder(spark, path).version)
+    return next((path for path in chain(paths, reopened) if Location(spark, path).exists()), None)
 
 
 class Dataset:

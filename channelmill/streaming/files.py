@@ -54,12 +54,13 @@ def _reader(spark: SparkSession, settings: StreamSettings) -> DataStreamReader:
     return reader.option("maxFilesPerTrigger", settings.files_per_batch) if settings.files_per_batch else reader
 
 
-def read_folder(spark: SparkSession, folder: str, schema: StructType, settings: StreamSettings) -> DataFrame:
-    """The rows of the Parquet files under a folder or table, oldest file first, as they land.
+def follow_table(spark: SparkSession, folder: str, schema: StructType, settings: StreamSettings) -> DataFrame:
+    """The rows of a table or any other Parquet folder, oldest file first, as they are committed.
 
-    A table shows only committed files. When it is rewritten, all its rows arrive again.
+    When a table is rewritten, all its rows arrive again. So a file that is gone by the time its turn
+    comes can be passed over.
     """
-    return _reader(spark, settings).schema(schema).parquet(folder)
+    return _reader(spark, settings).option("ignoreMissingFiles", "true").schema(schema).parquet(folder)
 
 
 def for_each_batch(stream: DataFrame, settings: StreamSettings, handle: Callable[[DataFrame], None]) -> StreamingQuery:
@@ -116,10 +117,9 @@ class ResponseFeed:
         if self.settings.json_lines:
             lines = _read_lines(self.spark, self.landing, kinds or self.kinds, self.settings)
             return parse_envelopes(lines).where("NOT damaged").select(*schemas.RESPONSE.names, "kind")
-        folders = {kind: f"{self.landing}/{kind}" for kind in kinds or self.kinds}
+        reader = _reader(self.spark, self.settings).schema(schemas.RESPONSE)
         return union_all(
-            read_folder(self.spark, folder, schemas.RESPONSE, self.settings).withColumn("kind", F.lit(kind))
-            for kind, folder in folders.items()
+            reader.parquet(f"{self.landing}/{kind}").withColumn("kind", F.lit(kind)) for kind in kinds or self.kinds
         )
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], None]) -> StreamingQuery:

@@ -21,7 +21,7 @@ from channelmill.sources.dataset import Dataset, Responses
 from channelmill.sources.scratch import Scratch, materialize
 from channelmill.sources.table import Partitioning, Table
 from channelmill.sources.warehouse import Warehouse
-from channelmill.streaming.files import ResponseFeed, StreamSettings, for_each_batch, read_folder
+from channelmill.streaming.files import ResponseFeed, StreamSettings, follow_table, for_each_batch
 
 _BY_DAY = Partitioning("harvest_day", "date(harvested_at)", key=["harvest_id"])
 # The leading eight bits of an id give ranges of a useful width, however densely the fetcher numbers harvests.
@@ -74,7 +74,7 @@ def migrate_lake(spark: SparkSession, documents: str, warehouse: str, settings:
         # A batch is read whole each time it is used. From Parquet each table reads its own fields.
         load_snapshots(unnest(materialize(batch)), target)
 
-    return for_each_batch(read_folder(spark, documents, schemas.LAKE, settings), settings, load)
+    return for_each_batch(follow_table(spark, documents, schemas.LAKE, settings), settings, load)
 
 
 def new_comments(

@@ -14,7 +14,7 @@ from channelmill.operators.ranking import top_per_group
 from channelmill.sources.dataset import Dataset
 from channelmill.sources.scratch import Scratch, materialize
 from channelmill.sources.table import Partitioning, Table
-from channelmill.streaming.files import ResponseFeed, StreamSettings, for_each_batch, read_folder
+from channelmill.streaming.files import ResponseFeed, StreamSettings, follow_table, for_each_batch
 from channelmill.warehouse.relations import dated_comments
 
 
@@ -117,7 +117,7 @@ def top_commented(
     new board is therefore the best of the old board and the changed counts. ``comments`` may be the
     warehouse's own table: an id counts once, also when a rewrite of that table delivers it again.
     """
-    dated = dated_comments(read_folder(spark, comments, schemas.COMMENTS.schema, settings))
+    dated = dated_comments(follow_table(spark, comments, schemas.COMMENTS.schema, settings))
     dated = dated.select("comment_id", "video_id", "written")
     counts = (
         dated.where("comment_id IS NOT NULL")
