@@ -147,21 +147,24 @@ FROM ({" UNION ALL BY NAME ".join(_LISTED_REPORTS)})
 """
 
 
-def _served(stage: int, loaded_if: str) -> str:
-    snapshots = SNAPSHOTS.replace("FROM lake_documents", f"FROM lake_documents WHERE {loaded_if}")
-    tables = " UNION ALL ".join(
+def _served(stage: int, prefix: str) -> str:
+    return " UNION ALL ".join(
         f"""
-SELECT '{spec.name}' AS table_name, count(*) AS row_count, count(DISTINCT {spec.key}) AS distinct_keys,
+SELECT {stage} AS stage, unnest(['bare', 'qualified', 'files']) AS route, '{spec.name}' AS table_name,
+       count(*) AS row_count, count(DISTINCT {spec.key}) AS distinct_keys,
        coalesce(sum(length({text})), 0)::BIGINT AS text_length, {sorted(spec.columns)} AS column_names
-FROM {"final" if stage else "stored"}_{spec.name}"""
+FROM {prefix}_{spec.name}"""
         for spec, text in zip(WAREHOUSE, ("channel_name", "channel_id", "video_name", "comment_text"))
     )
-    return f"""(
-WITH {snapshots}, {_migration()}
-SELECT {stage} AS stage, unnest(['bare', 'qualified', 'files']) AS route, * FROM ({tables}))"""
 
 
-SERVED_TABLES = " UNION ALL ".join(map(_served, range(3), ("false", "harvested_at < '2024-06-01'", "true")))
+_EARLY_MIGRATION = MIGRATION.replace("FROM lake_documents", "FROM lake_documents WHERE harvested_at < '2024-06-01'")
+
+SERVED_TABLES = f"""
+WITH {", ".join(f"early_{spec.name} AS (WITH {_EARLY_MIGRATION} FROM final_{spec.name})" for spec in WAREHOUSE)},
+{MIGRATION.replace("FROM stored_", "FROM early_")}
+{" UNION ALL ".join(map(_served, range(3), ("stored", "early", "final")))}
+"""
 
 COMPACTED_LAKE = f"""
 WITH {SNAPSHOTS}
