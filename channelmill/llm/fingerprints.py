@@ -7,12 +7,12 @@ describes what a page says and ignores what surrounds it. Sets are compared by J
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.llm.documents import whole_text
 from channelmill.llm.expressions import let
-from channelmill.llm.set_join import earlier_matches
+from channelmill.llm.set_join import earlier_matches, store_sets, token_set
 from channelmill.llm.workspace import Workspace
 from channelmill.operators.joins import join_skewed
 from channelmill.sources.scratch import materialize
@@ -99,14 +99,14 @@ def match_fingerprints(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
     Empty fingerprints and rows without an id match nothing.
     """
     prints = prints.withColumn("_digest", F.xxhash64("fingerprint"))
-    copy = F.row_number().over(Window.partitionBy("_digest").orderBy("doc_id"))
-    first_copies = prints.where("doc_id IS NOT NULL AND fingerprint != ''").withColumn("_copy", copy).where("_copy = 1")
+    place = F.struct("doc_id", "_digest").alias("place")
+    signed = prints.where("doc_id IS NOT NULL AND fingerprint != ''").select(
+        place, token_set(F.col("fingerprint")).alias("tokens"), F.col("_digest").alias("digest")
+    )
     with Workspace(prints.sparkSession) as workspace:
-        sets = workspace.materialize(
-            first_copies.selectExpr("_digest AS item", "struct(doc_id, _digest) AS place", "fingerprint AS content")
-        )
-        matched = sets.drop("content").join(earlier_matches(sets, threshold, workspace), "item", "left")
-        lowest = materialize(matched.selectExpr("item AS _digest", "coalesce(match, place).doc_id AS _lowest"))
+        sets = store_sets(signed, workspace)
+        matched = sets.join(earlier_matches(sets, threshold, workspace), "item", "left")
+        lowest = materialize(matched.selectExpr("digest AS _digest", "coalesce(match, place).doc_id AS _lowest"))
     near_copy_of = F.when(F.col("_lowest") < F.col("doc_id"), F.col("_lowest"))
     joined = join_skewed(prints, lowest, "_digest", "left")
     return joined.withColumn("near_copy_of", near_copy_of).drop("_digest", "_lowest")

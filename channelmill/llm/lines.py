@@ -1,45 +1,33 @@
 """Removing every line that repeats, exactly or nearly, an earlier line of the corpus."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.functions.expressions import evaluated_once
-from channelmill.llm.documents import beside_documents, doc_key, with_text
-from channelmill.llm.set_join import earlier_matches
+from channelmill.llm.documents import WORD, beside_documents, doc_key, with_text
+from channelmill.llm.set_join import earlier_matches, store_sets, token_set
 from channelmill.llm.workspace import Workspace
 from channelmill.sources.scratch import materialize
 
-_OTHER_SPACES = "\t\v\f\r"
 
-
-def _is_blank(line: Column) -> Column:
-    return ~line.rlike(r"[^\x20\x09-\x0D]")
-
-
-def _first_copies(docs: DataFrame) -> DataFrame:
-    """Each distinct ``content`` of a line, lower-cased and with plain spaces, at its first ``place``."""
-    text = F.col("text")
-    for space in _OTHER_SPACES:
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    lines = docs.select("doc_id", doc_key(), "text").select(
-        "doc_id", "doc_key", F.posexplode(F.split(text, "\n")).alias("line_no", "line")
-    )
+def _line_sets(docs: DataFrame) -> DataFrame:
+    """The ``place`` and the lower-cased words of each line that has any."""
+    lines = F.split(F.regexp_replace("text", r"[\x09\x0B-\x0D]", " "), "\n")
+    listed = docs.select("doc_id", doc_key(), "text").select("*", F.posexplode(lines).alias("line_no", "line"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key", "line_no").alias("place")
-    contents = lines.where(~_is_blank(F.col("line"))).select(place, F.lower("line").alias("content"))
-    copy = F.row_number().over(Window.partitionBy(F.xxhash64("content"), "content").orderBy("place"))
-    first = contents.withColumn("copy", copy).where("copy = 1")
-    return first.select(F.monotonically_increasing_id().alias("item"), "place", "content")
+    worded = listed.where(F.ltrim("line") != "")
+    return worded.select(place, token_set(F.lower("line")).alias("tokens")).withColumn("digest", F.xxhash64("tokens"))
 
 
 def _deduplicated(docs: DataFrame, threshold: float) -> DataFrame:
     """Each row as the struct ``doc``, with the ``kept`` lines of its text and the number of ``removed_lines``."""
     with Workspace(docs.sparkSession) as workspace:
-        lines = workspace.materialize(_first_copies(docs))
+        lines = store_sets(_line_sets(docs), workspace)
         novel = lines.select("item", "place.*").join(earlier_matches(lines, threshold, workspace), "item", "anti")
         staying = materialize(novel.groupBy("doc_key").agg(F.collect_list("line_no").alias("novel")))
 
     lines = F.col("lines")
-    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
+    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(WORD), number)))
     numbers = F.sort_array(F.concat(F.coalesce("novel", F.array()), blank))
     split = beside_documents(docs, staying).withColumn("lines", evaluated_once(F.split("doc.text", "\n")))
     kept = split.withColumn("kept", evaluated_once(F.transform(numbers, lambda number: lines[number])))
@@ -66,6 +54,6 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The rows with the texts of ``remove_repeated_lines`` and their new ``n_chars``, less those that lose every word."""
+    """The rows with the texts of ``remove_repeated_lines`` and new ``n_chars``, less those that lose every word."""
     left = _deduplicated(docs, threshold).where("novel IS NOT NULL OR removed_lines = 0")
     return left.select(with_text(docs, F.array_join("kept", "\n"))).select("doc.*")

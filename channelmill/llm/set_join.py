@@ -12,13 +12,13 @@ join first finds the few sets that have any candidate. Each tries the earliest h
 tokens, and only those that this leaves open are verified against all their earlier candidates.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelmill.functions.expressions import evaluated_once
 from channelmill.llm.expressions import quotient
 from channelmill.llm.workspace import Workspace
 from channelmill.operators.joins import join_skewed
@@ -29,23 +29,31 @@ from channelmill.operators.keyed import union_all
 _CELL_BITS = 18
 _CELL_SHIFT = 64 - _CELL_BITS
 _LENGTH_RATIO = 1.5
-# The first length partitions whose bitmaps have two and four words: sizes from 58 and from 130.
-_WIDER_BITMAPS = (10, 12)
-_BITMAP = ("bits0", "bits1", "bits2", "bits3")
-# Postings are shuffled in this many parts, one after the other, to bound the disk that they take.
-_PARTS = 2
+# For bitmaps of one, two and four words, the length partitions that use them: sizes from 1, 58 and 130.
+# The three ranges are joined one after the other, which also bounds the disk that the postings take.
+_PARTITIONS_BY_WORDS = {1: (0, 9), 2: (10, 11), 4: (12, 63)}
+_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
 
 
-def _tokens(content: Column | str) -> Column:
-    return F.array_remove(F.split(content, " "), "")
+def token_set(text: Column) -> Column:
+    """The distinct hashes of the tokens between the spaces of a text."""
+    hashes = F.array_distinct(F.transform(F.split(text, " "), lambda token: F.xxhash64(token)))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
+
+
+def store_sets(sets: DataFrame, workspace: Workspace) -> DataFrame:
+    """Of rows with a ``place``, a set of ``tokens`` and its ``digest``, store each set's first as an ``item``."""
+    copy = F.row_number().over(Window.partitionBy("digest").orderBy("place"))
+    first = sets.withColumn("copy", copy).where("copy = 1").drop("copy")
+    return workspace.materialize(first.withColumn("item", F.monotonically_increasing_id()), **_NO_DICTIONARY)
 
 
 def _length_partition(size: Column) -> Column:
-    return F.floor(F.log(_LENGTH_RATIO, size)).cast("int")
+    return F.floor(F.ln(size) / math.log(_LENGTH_RATIO)).cast("int")
 
 
-def _bitmap_words(partition: Column) -> Column:
-    return F.when(partition < _WIDER_BITMAPS[0], 1).when(partition < _WIDER_BITMAPS[1], 2).otherwise(4)
+def _bitmap(words: int) -> list[str]:
+    return [f"bits{word}" for word in range(words)]
 
 
 @dataclass(frozen=True)
@@ -70,9 +78,9 @@ class _Threshold:
 
 
 def _rarity_flips(sets: DataFrame) -> Column:
-    """An array with, for each cell, the bits that turn the cell's number into its rank from the rarest up."""
-    cell = F.shiftrightunsigned(F.xxhash64("token"), _CELL_SHIFT).cast("int").alias("cell")
-    counted = sets.select(F.explode(F.split("content", " ")).alias("token")).groupBy(cell).count()
+    """An array with, for each cell, the bits that turn a token's cell number into its rank from the rarest up."""
+    cell = F.shiftrightunsigned("token", _CELL_SHIFT).cast("int").alias("cell")
+    counted = sets.select(F.explode("tokens").alias("token")).groupBy(cell).count()
     flips = [0] * (1 << _CELL_BITS)
     for rank, (_, number) in enumerate(sorted((count, number) for number, count in counted.collect())):
         flips[number] = number ^ rank ^ 1 << _CELL_BITS - 1  # The last term makes the signed order the unsigned one.
@@ -83,99 +91,93 @@ def _prefixes(sets: DataFrame, threshold: _Threshold) -> DataFrame:
     """Each ``item``'s ``size``, the words of its bitmap and its ``prefix`` of rarest tokens."""
     flips, size = _rarity_flips(sets), F.size("tokens")
 
-    def ranked(hashed: Column) -> Column:
-        flip = F.get(flips, F.shiftrightunsigned(hashed, _CELL_SHIFT).cast("int"))
-        return F.coalesce(hashed.bitwiseXOR(F.shiftleft(flip, _CELL_SHIFT)), F.lit(0))
+    def ranked(token: Column) -> Column:
+        flip = F.shiftleft(flips[F.shiftrightunsigned(token, _CELL_SHIFT)], _CELL_SHIFT)
+        return F.coalesce(token.bitwiseXOR(flip), F.lit(0))  # An array that cannot hold nulls is sorted unboxed.
 
-    def bitmap_word(words: int, word: int) -> str:
-        bit = "shiftleft(1L, int(token & 63))"
-        return bit if words == 1 else f"if((token & {64 * words - 64}) = {64 * word}, {bit}, 0L)"
-
-    def bitmap(word: int) -> Column:
+    def bitmap_word(word: int) -> Column:
         value = F.lit(0).cast("long")
-        for words in (words for words in (1, 2, 4) if word < words):
-            flipped = F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {bitmap_word(words, word)})")
-            value = F.when(_bitmap_words(_length_partition(size)) == words, flipped).otherwise(value)
-        return value.alias(_BITMAP[word])
-
-    hashes = F.array_distinct(F.transform(_tokens("content"), lambda token: F.xxhash64(token)))
-    distinct = sets.select("item", evaluated_once(hashes).alias("hashes"))
-    ordered = distinct.select("item", F.sort_array(F.transform("hashes", ranked)).alias("tokens"))
-    prefix = F.slice("tokens", 1, (size - threshold.smallest_partner(size) + 1).cast("int"))
-    return ordered.select("item", size.alias("size"), *map(bitmap, range(4)), prefix.alias("prefix"))
-
-
-def _postings(prefixes: DataFrame, threshold: _Threshold, part: int) -> DataFrame:
-    """A row for each prefix token and each length partition in which it could be the first shared token."""
-    size = F.col("size")
-    tokens = prefixes.select("*", F.posexplode("prefix").alias("position", "token"))
-    tokens = tokens.where(F.pmod("token", F.lit(_PARTS)) == part).withColumn("rest", size - F.col("position"))
-    smaller_sizes = threshold.smallest_partner(size), F.least(size, threshold.largest_partner(size, F.col("rest")))
-    placed = tokens.withColumn("partition", F.explode(F.sequence(*map(_length_partition, smaller_sizes))))
-
-    words, bits = _bitmap_words(F.col("partition")), list(map(F.col, _BITMAP))
-    even, odd = bits[0].bitwiseXOR(bits[2]), bits[1].bitwiseXOR(bits[3])
-    folded = [
-        F.when(words == 1, even.bitwiseXOR(odd)).when(words == 2, even).otherwise(bits[0]),
-        F.when(words == 1, 0).when(words == 2, odd).otherwise(bits[1]),
-        *(F.when(words == 4, word).otherwise(0) for word in bits[2:]),
-    ]
-    key = F.hash("token", "partition")
-    return placed.select(key, "item", "size", "rest", *folded).toDF("key", "item", "size", "rest", *_BITMAP)
-
-
-def _may_match(threshold: _Threshold) -> Column:
+        for words, partitions in _PARTITIONS_BY_WORDS.items():
+            flip = "bits ^ shiftleft(1L, int(token & 63))"
+            flip = flip if words == 1 else f"if((token & {64 * words - 64}) = {64 * word}, {flip}, bits)"
+            if word < words:
+                flipped = F.expr(f"aggregate(tokens, 0L, (bits, token) -> {flip})")
+                value = F.when(_length_partition(size).between(*partitions), flipped).otherwise(value)
+        return value
+
+    ordered = F.sort_array(F.transform("tokens", ranked))
+    prefix = F.slice(ordered, 1, (size - threshold.smallest_partner(size) + 1).cast("int"))
+    return sets.select("item", size, *map(bitmap_word, range(4)), prefix).toDF("item", "size", *_bitmap(4), "prefix")
+
+
+def _postings(prefixes: DataFrame, threshold: _Threshold, words: int) -> DataFrame:
+    """A row for each prefix token and each length partition of one range in which it could be the first shared one."""
+    size, (lowest, highest) = F.col("size"), _PARTITIONS_BY_WORDS[words]
+    first = F.greatest(_length_partition(threshold.smallest_partner(size)), F.lit(lowest)).alias("first")
+    folded = (F.expr(" ^ ".join(_bitmap(4)[word::words])).alias(name) for word, name in enumerate(_bitmap(words)))
+    in_range = prefixes.where((_length_partition(size) >= lowest) & (first <= highest))
+    tokens = in_range.select("item", "size", first, "prefix", *folded)
+    last = F.least(_length_partition(F.least(size, threshold.largest_partner(size, F.col("rest")))), F.lit(highest))
+    return (
+        tokens.select("*", F.posexplode("prefix").alias("position", "token"))
+        .withColumn("rest", size - F.col("position"))
+        .withColumn("last", last)
+        .withColumn("partition", F.explode(F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))))
+        .select(F.hash("token", "partition").alias("key"), "item", "size", "rest", *_bitmap(words))
+    )
+
+
+def _may_match(threshold: _Threshold, words: int) -> Column:
     """Whether the postings ``own`` and ``other`` pass all filters."""
-    own, other = ({name: F.col(f"{side}.{name}") for name in ("size", "rest", *_BITMAP)} for side in ("own", "other"))
-    sizes = own["size"] + other["size"]
-    differences = sum(F.bit_count(own[word].bitwiseXOR(other[word])) for word in _BITMAP)
+    sizes = F.col("own.size") + F.col("other.size")
+    differences = F.expr(" + ".join(f"bit_count(own.{word} ^ other.{word})" for word in _bitmap(words)))
     return (
         (F.col("own.key") == F.col("other.key"))
         & threshold.allows(differences, sizes)
-        & threshold.reached(F.least(own["size"], other["size"]), sizes)
-        & threshold.reached(F.least(own["rest"], other["rest"]), sizes)
+        & threshold.reached(F.least("own.size", "other.size"), sizes)
+        & threshold.reached(F.least("own.rest", "other.rest"), sizes)
     )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: _Threshold) -> DataFrame:
-    """Of candidate pairs ``item`` and ``partner``, for each item the place of the earliest true ``match``."""
-    own = sets.select("item", "content")
-    other = sets.selectExpr("item AS partner", "content AS partner_content", "place")
-    both = join_skewed(join_skewed(pairs.distinct(), own, "item"), other, "partner")
-    left, right = (F.array_distinct(_tokens(content)) for content in ("content", "partner_content"))
-    split = both.select("item", "place", evaluated_once(F.struct(left.alias("own"), right.alias("other"))).alias("sets"))
-    overlap = F.size(F.array_intersect("sets.own", "sets.other"))
-    similar = split.where(threshold.reached(overlap, F.size("sets.own") + F.size("sets.other")))
-    return similar.groupBy("item").agg(F.min("place").alias("match"))
+    """Of candidate pairs ``item`` and ``partner``, the true ones, as the item and the place of its ``match``."""
+    other = sets.selectExpr("item AS partner", "tokens AS partner_tokens", "place AS match")
+    both = join_skewed(join_skewed(pairs, other, "partner"), sets.select("item", "tokens"), "item")
+    overlap = F.size(F.array_intersect("tokens", "partner_tokens"))
+    return both.where(threshold.reached(overlap, F.size("tokens") + F.size("partner_tokens"))).select("item", "match")
 
 
 def earlier_matches(sets: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:
     """Each ``item`` that reaches the threshold with an earlier one, and as ``match`` the place of such a one.
 
-    ``sets`` is a stored table with a unique long ``item``, a unique ``place`` that orders the items,
-    and as ``content`` at least one token, separated by spaces. Repeated tokens count once.
+    ``sets`` comes from ``store_sets``. No set may be empty, and no two may have the same place.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     exact = _Threshold(*Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
-    prefixes = workspace.materialize(_prefixes(sets, exact), **{"parquet.enable.dictionary": "false"})
-    parts = []
-    for part in range(_PARTS):
-        postings = _postings(prefixes, exact, part)
-        has_candidate = _may_match(exact) & (F.col("own.item") != F.col("other.item"))
-        parts.append(workspace.materialize(postings.alias("own").join(postings.alias("other"), has_candidate, "semi")))
+    prefixes, parts = workspace.materialize(_prefixes(sets, exact), **_NO_DICTIONARY), []
+    for words in _PARTITIONS_BY_WORDS:
+        postings = _postings(prefixes, exact, words)
+        has_candidate = _may_match(exact, words) & (F.col("own.item") != F.col("other.item"))
+        live = workspace.materialize(postings.alias("own").join(postings.alias("other"), has_candidate, "semi"))
+        parts.append(live.withColumns(dict.fromkeys(_bitmap(4)[words:], F.lit(0).cast("long"))))
     workspace.release(prefixes)
 
-    suspects = workspace.materialize(sets.join(union_all(parts).select("item").distinct(), "item", "semi"))
-    postings = workspace.materialize(union_all(parts).join(suspects.select("item", "place"), "item"))
-    earliest = postings.groupBy("key").agg(F.min_by(F.struct(*postings.columns), "place").alias("posting"))
+    live = union_all(parts)
+    held = live.groupBy("item").agg(F.collect_list(F.struct(*live.drop("item").columns)).alias("postings"))
+    suspects = workspace.materialize(sets.join(held, "item"), **_NO_DICTIONARY)
+    postings = suspects.select("item", "place", F.inline("postings"))
+    turn = F.row_number().over(Window.partitionBy("key").orderBy("place"))
+    earliest = postings.withColumn("turn", turn).where("turn = 1")
 
     def candidates(own: DataFrame, other: DataFrame) -> DataFrame:
         # The second, redundant key gives the join a shuffle of its own, whose hot keys Spark can split.
         splittable = F.hash("own.key") == F.hash("other.key")
-        is_earlier = _may_match(exact) & splittable & (F.col("other.place") < F.col("own.place"))
-        return own.alias("own").join(other.alias("other"), is_earlier).selectExpr("own.item", "other.item AS partner")
-
-    settled = workspace.materialize(_verified(candidates(postings, earliest.select("posting.*")), suspects, exact))
-    still_open = postings.join(settled, "item", "anti")
-    return settled.unionByName(workspace.materialize(_verified(candidates(still_open, postings), suspects, exact)))
+        is_earlier = _may_match(exact, 4) & splittable & (F.col("other.place") < F.col("own.place"))
+        pairs = own.alias("own").join(other.alias("other"), is_earlier)
+        return pairs.selectExpr("own.item", "other.item AS partner").distinct()
+
+    settled = workspace.materialize(_verified(candidates(postings, earliest), suspects, exact))
+    still_open = suspects.join(settled, "item", "anti").select("item", "place", F.inline("postings"))
+    matches = settled.unionByName(_verified(candidates(still_open, postings), suspects, exact))
+    return matches.groupBy("item").agg(F.min("match").alias("match"))
