@@ -21,6 +21,7 @@ from channelmill.llm.documents import whole_text
 from channelmill.llm.sums import sum_over_batches
 from channelmill.llm.words import is_letter
 from channelmill.llm.workspace import Workspace
+from channelmill.operators.joins import join_skewed
 
 UNDETERMINED = "und"
 
@@ -122,7 +123,10 @@ def _balanced_sample(labelled: DataFrame, per_language: int, total: int) -> Data
     texts = labelled.select("lang", whole_text().alias("text")).where(F.col("lang").isNotNull())
     texts = texts.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("lang", "text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = texts.select("lang", "draw").distinct().select("draw", rank.alias("rank"))
+    draws = texts.select("lang", "draw").distinct()
+    # Only about twice as many as are needed get ranked, so that a large language does not gather in one task.
+    is_low = (F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * per_language + 50
+    ranked = join_skewed(draws, draws.groupBy("lang").count(), "lang").where(is_low).select("draw", rank.alias("rank"))
     drawn = ranked.where(F.col("rank") <= per_language).orderBy("rank", "draw").limit(total)
     return texts.join(F.broadcast(drawn), "draw").distinct()
 
