@@ -27,6 +27,8 @@ FACTORS = 40
 CONFIDENCE = 100.0
 # The ridge penalty per visit. It is strong, because most authors have only a few.
 PENALTY = 50.0
+# The solver takes one block per file of visits, and at least this many.
+LEAST_BLOCKS = 8
 # An author searches this many buckets, and more if those do not hold enough new channels.
 SEARCHED_BUCKETS = 6
 
@@ -50,9 +52,9 @@ def _factors(visits: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
     authors, channels = _numbered(visits, "comment_author"), _numbered(visits, "channel_id")
     pairs = join_skewed(visits, authors.selectExpr("comment_author", "id AS user"), "comment_author")
     pairs = join_skewed(pairs, channels.selectExpr("channel_id", "id AS item"), "channel_id")
-    blocks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ratings = materialize(pairs.select("user", "item", F.lit(1.0).alias("rating")))
     solver = ALS(rank=FACTORS, maxIter=iterations, regParam=PENALTY, alpha=CONFIDENCE, implicitPrefs=True, seed=SEED)
-    model = solver.setNumBlocks(blocks).fit(materialize(pairs.select("user", "item", F.lit(1.0).alias("rating"))))
+    model = solver.setNumBlocks(max(LEAST_BLOCKS, len(ratings.inputFiles()))).fit(ratings)
     return (
         materialize(authors.join(model.userFactors.toDF("id", "taste"), "id")),
         materialize(channels.join(model.itemFactors.toDF("id", "profile"), "id").sortWithinPartitions("id")),
