@@ -37,7 +37,7 @@ def test_top_lists_do_not_sort_whole_tables(plan_of, query):
         analytics.top_videos_per_channel,
         analytics.top_commenters_per_channel,
         analytics.search_videos,
-        analytics.channel_keywords,
+        analytics.channel_keywords.__wrapped__,
     ],
 )
 def test_groups_are_cut_to_their_leaders_before_the_shuffle(plan_of, query):
