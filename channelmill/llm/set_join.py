@@ -19,6 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelmill.functions.numbers import or_zero
 from channelmill.llm.expressions import quotient
 from channelmill.llm.workspace import Workspace
 from channelmill.operators.joins import join_skewed
@@ -33,6 +34,7 @@ _LENGTH_RATIO = 1.5
 # The three ranges are joined one after the other, which also bounds the disk that the postings take.
 _PARTITIONS_BY_WORDS = {1: (0, 9), 2: (10, 11), 4: (12, 63)}
 _NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
+_COMPACT = _NO_DICTIONARY | {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def token_set(text: Column) -> Column:
@@ -45,7 +47,7 @@ def store_sets(sets: DataFrame, workspace: Workspace) -> DataFrame:
     """Of rows with a ``place``, a set of ``tokens`` and its ``digest``, store each set's first as an ``item``."""
     copy = F.row_number().over(Window.partitionBy("digest").orderBy("place"))
     first = sets.withColumn("copy", copy).where("copy = 1").drop("copy")
-    return workspace.materialize(first.withColumn("item", F.monotonically_increasing_id()), **_NO_DICTIONARY)
+    return workspace.materialize(first.withColumn("item", F.monotonically_increasing_id()), **_COMPACT)
 
 
 def _length_partition(size: Column) -> Column:
@@ -77,23 +79,30 @@ class _Threshold:
         return differences.cast("long") * (self.part + self.whole) <= sizes.cast("long") * (self.whole - self.part)
 
 
-def _rarity_flips(sets: DataFrame) -> Column:
-    """An array with, for each cell, the bits that turn a token's cell number into its rank from the rarest up."""
-    cell = F.shiftrightunsigned("token", _CELL_SHIFT).cast("int").alias("cell")
+def _rarity_flips(sets: DataFrame) -> DataFrame:
+    """One array with, for each cell, the bits that turn a token's cell number into its rank from the rarest up."""
+    cell, last_cell = F.shiftrightunsigned("token", _CELL_SHIFT).cast("int").alias("cell"), (1 << _CELL_BITS) - 1
     counted = sets.select(F.explode("tokens").alias("token")).groupBy(cell).count()
-    flips = [0] * (1 << _CELL_BITS)
-    for rank, (_, number) in enumerate(sorted((count, number) for number, count in counted.collect())):
-        flips[number] = number ^ rank ^ 1 << _CELL_BITS - 1  # The last term makes the signed order the unsigned one.
-    return F.split(F.lit(",".join(map(str, flips))), ",").cast("array<long>")
+    cells = sets.sparkSession.range(last_cell + 1).toDF("cell").join(counted, "cell", "left")
+    rarest_first = F.sort_array(F.collect_list(F.shiftleft(or_zero("count"), _CELL_BITS) + F.col("cell")))
 
+    def cell_and_rank(entry: Column, rank: Column) -> Column:
+        return F.shiftleft(entry.bitwiseAND(last_cell), _CELL_BITS) + rank
 
-def _prefixes(sets: DataFrame, threshold: _Threshold) -> DataFrame:
+    def flip(entry: Column, number: Column) -> Column:
+        # Flipping the sign bit as well makes the signed order of the tokens that of their ranks.
+        return F.shiftleft(entry.bitwiseXOR(number).bitwiseXOR(1 << _CELL_BITS - 1), _CELL_SHIFT)
+
+    return cells.agg(F.transform(F.sort_array(F.transform(rarest_first, cell_and_rank)), flip).alias("flips"))
+
+
+def _prefixes(sets: DataFrame, rarity_flips: DataFrame, threshold: _Threshold) -> DataFrame:
     """Each ``item``'s ``size``, the words of its bitmap and its ``prefix`` of rarest tokens."""
-    flips, size = _rarity_flips(sets), F.size("tokens")
+    size = F.size("tokens")
 
     def ranked(token: Column) -> Column:
-        flip = F.shiftleft(flips[F.shiftrightunsigned(token, _CELL_SHIFT)], _CELL_SHIFT)
-        return F.coalesce(token.bitwiseXOR(flip), F.lit(0))  # An array that cannot hold nulls is sorted unboxed.
+        flipped = token.bitwiseXOR(F.col("flips")[F.shiftrightunsigned(token, _CELL_SHIFT)])
+        return F.coalesce(flipped, F.lit(0))  # An array that cannot hold nulls is sorted unboxed.
 
     def bitmap_word(word: int) -> Column:
         value = F.lit(0).cast("long")
@@ -105,7 +114,8 @@ def _prefixes(sets: DataFrame, threshold: _Threshold) -> DataFrame:
                 value = F.when(_length_partition(size).between(*partitions), flipped).otherwise(value)
         return value
 
-    ordered = F.sort_array(F.transform("tokens", ranked))
+    # The table is used in one place only, so Spark reads it there and copies it into no row.
+    sets, ordered = sets.withColumn("flips", rarity_flips.scalar()), F.sort_array(F.transform("tokens", ranked))
     prefix = F.slice(ordered, 1, (size - threshold.smallest_partner(size) + 1).cast("int"))
     return sets.select("item", size, *map(bitmap_word, range(4)), prefix).toDF("item", "size", *_bitmap(4), "prefix")
 
@@ -155,7 +165,8 @@ def earlier_matches(sets: DataFrame, threshold: float, workspace: Workspace) ->
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     exact = _Threshold(*Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
-    prefixes, parts = workspace.materialize(_prefixes(sets, exact), **_NO_DICTIONARY), []
+    flips = workspace.materialize(_rarity_flips(sets), **_NO_DICTIONARY)
+    prefixes, parts = workspace.materialize(_prefixes(sets, flips, exact), **_NO_DICTIONARY), []
     for words in _PARTITIONS_BY_WORDS:
         postings = _postings(prefixes, exact, words)
         has_candidate = _may_match(exact, words) & (F.col("own.item") != F.col("other.item"))

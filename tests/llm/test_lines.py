@@ -5,8 +5,10 @@ from fractions import Fraction
 
 import pytest
 
+from channelmill.llm import set_join
 from channelmill.llm.lines import remove_repeated_lines, without_repeated_lines
-from tests.comparing import assert_same_rows, rows_of
+from channelmill.sources.scratch import materialize
+from tests.comparing import assert_same_rows, final_plan, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, odd_documents, words_of
 
 
@@ -54,3 +56,11 @@ def test_documents_keep_their_columns_and_go_when_no_word_is_left(spark):
     result = without_repeated_lines(docs)
     assert result.dtypes == docs.dtypes
     assert_same_rows(result, rows_of(expected))
+
+
+def test_the_rarest_token_comes_first_and_the_rarity_table_is_copied_into_no_row(spark):
+    lines = spark.range(50).selectExpr("id AS item", "concat('a b rare', id div 2, ' c') AS line")
+    sets = lines.withColumn("tokens", set_join.token_set(lines["line"])).repartition(2)
+    prefixes = set_join._prefixes(sets, materialize(set_join._rarity_flips(sets)), set_join._Threshold(4, 5))
+    assert "AS flips" not in final_plan(prefixes)
+    assert len({tuple(row.prefix) for row in prefixes.collect()}) == 25
