@@ -156,11 +156,12 @@ def fit_language_model(
     ``landmarks`` of them, again from each language in turn, span the model.
     """
     with Workspace(labelled.sparkSession) as workspace:
-        sample = workspace.materialize(_balanced_sample(labelled, texts_per_language, max_texts))
+        texts = _balanced_sample(labelled, texts_per_language, max_texts)
+        described = texts.mapInArrow(_with_grams, "lang string, rank int, draw long, grams array<int>")
+        sample = workspace.materialize(described)
         languages = sorted(row["lang"] for row in sample.select("lang").distinct().collect())
         if not languages:
             return LanguageModel([], np.empty(0, np.int32), np.empty((0, 0), np.float32))
-        sample = sample.mapInArrow(_with_grams, "lang string, rank int, draw long, grams array<int>")
         landmark_sets = _gram_sets(sample.orderBy("rank", "draw").limit(landmarks).toArrow())
         basis = _Landmarks.of(landmark_sets)
 
