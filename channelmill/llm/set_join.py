@@ -34,7 +34,7 @@ _LENGTH_RATIO = 1.5
 # The three ranges are joined one after the other, which also bounds the disk that the postings take.
 _PARTITIONS_BY_WORDS = {1: (0, 9), 2: (10, 11), 4: (12, 63)}
 _NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
-_COMPACT = _NO_DICTIONARY | {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_COMPACT = _NO_DICTIONARY | {"compression": "zstd", "parquet.compression.codec.zstd.level": "4"}
 
 
 def token_set(text: Column) -> Column:
