@@ -17,12 +17,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.llm.arrays import mix
+from channelmill.llm.arrays import list_sums, mix, run_bounds
 from channelmill.llm.packets import PACKETS, Exchange, unpacked
 from channelmill.operators.keyed import union_all
 
+# The counts that discounting has to know about, and the columns that say how many n-grams have each.
+RARE_COUNTS = {count: f"seen_{count}" for count in range(1, 7)}
+# A row lists some of the words of one context, with their counts and the sum of those.
+GRAM_ROWS = "context long, shorter long, words array<long>, counts array<long>, seen long" + "".join(
+    f", {name} long" for name in RARE_COUNTS.values()
+)
+
+_GRAMS_PER_ROW = 64
 _GRAMS, _CONTEXTS, _QUESTIONS, _RESULTS = range(4)
-_GRAM_FIELDS = ("context", "word", "count")
 _CONTEXT_FIELDS = ("context", "total", "backoff")
 _ROWS_AT_ONCE = 1 << 18
 
@@ -32,21 +39,45 @@ def gram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(contexts).view(np.int64) + words
 
 
-def as_matrix(rows: pa.Table) -> np.ndarray:
+def as_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """Columns of 64-bit numbers as the rows of an int64 matrix. Doubles keep their bits."""
     return np.vstack([column.to_numpy().view(np.int64) for column in rows.columns])
 
 
-def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The rows of all batches as matrices of a bounded size."""
+def _joined(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= _ROWS_AT_ONCE:
-            yield as_matrix(pa.Table.from_batches(waiting))
+    for part in parts:
+        waiting.append(part)
+        if sum(held.shape[1] for held in waiting) >= _ROWS_AT_ONCE:
+            yield np.hstack(waiting)
             waiting = []
     if waiting:
-        yield as_matrix(pa.Table.from_batches(waiting))
+        yield np.hstack(waiting)
+
+
+def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The rows of all batches as matrices of a bounded size."""
+    return _joined(map(as_matrix, batches))
+
+
+def gram_rows(grams: np.ndarray) -> pa.RecordBatch:
+    """A matrix of words, shorter contexts, contexts and counts as ``GRAM_ROWS``."""
+    words, shorter, contexts, counts = grams.take(np.argsort(grams[2]), axis=1)
+    bounds = np.union1d(run_bounds(contexts), np.arange(0, len(words), _GRAMS_PER_ROW)).astype(np.int32)
+    lists = (pa.ListArray.from_arrays(bounds, values) for values in (words, counts))
+    rare = (np.diff(np.flatnonzero(counts == count).searchsorted(bounds)) for count in RARE_COUNTS)
+    columns = [contexts[bounds[:-1]], shorter[bounds[:-1]], *lists, list_sums(counts, bounds), *rare]
+    return pa.record_batch(columns, ["context", "shorter", "words", "counts", "seen", *RARE_COUNTS.values()])
+
+
+def gram_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Some columns of ``GRAM_ROWS``, with ``words`` among them, as matrices with a column for each n-gram."""
+
+    def flattened(batch: pa.RecordBatch) -> np.ndarray:
+        lengths = batch["words"].value_lengths().to_numpy()
+        return np.vstack([own.flatten() if own.type.num_fields else np.repeat(own, lengths) for own in batch.columns])
+
+    return _joined(map(flattened, batches))
 
 
 @dataclass(frozen=True)
@@ -91,7 +122,7 @@ class _Entries:
 class GramTable:
     """One order of the model, as two stored tables.
 
-    ``grams`` has the ``count`` of each ``context`` and ``word``. ``contexts`` has the ``total`` and the
+    ``grams`` has the counts of the n-grams as ``GRAM_ROWS``. ``contexts`` has the ``total`` and the
     ``backoff`` weight of each ``context``. An n-gram's probability is its count, times the discount
     for that count, over its context's total. Entries with at least ``frequent`` uses are in ``head``.
     """
@@ -108,7 +139,9 @@ class GramTable:
         cls, grams: DataFrame, contexts: DataFrame, discounts: Sequence[float], layout: Layout, frequent: int
     ) -> "GramTable":
         """Broadcast the head: of N training tokens, at most ``N / (frequent - 1)`` n-grams and as many contexts."""
-        head_grams = grams.where(F.col("count") >= frequent).select(*_GRAM_FIELDS)
+        listed = grams.where(F.array_max("counts") >= frequent)
+        listed = listed.select("context", F.inline(F.arrays_zip("words", "counts")))
+        head_grams = listed.where(F.col("counts") >= frequent)
         head_contexts = contexts.where(F.col("total") >= frequent).select(*_CONTEXT_FIELDS)
         head = as_matrix(head_grams.toArrow()), as_matrix(head_contexts.toArrow())
         return cls(grams, contexts, discounts, layout, frequent, grams.sparkSession.sparkContext.broadcast(head))
@@ -117,12 +150,12 @@ class GramTable:
         layout = self.layout
 
         def pack_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (layout.pack(_GRAMS, grams, grams[0], grams[1]) for grams in matrices(batches))
+            return (layout.pack(_GRAMS, grams, grams[0], grams[1]) for grams in gram_matrices(batches))
 
         def pack_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (layout.pack(_CONTEXTS, rows, rows[0], np.zeros_like(rows[0])) for rows in matrices(batches))
 
-        grams = self.grams.where(F.col("count") < self.frequent).select(*_GRAM_FIELDS)
+        grams = self.grams.select("context", "words", "counts")
         contexts = self.contexts.where(F.col("total") < self.frequent).select(*_CONTEXT_FIELDS)
         return [grams.mapInArrow(pack_grams, PACKETS), contexts.mapInArrow(pack_contexts, PACKETS)]
 

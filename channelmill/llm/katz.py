@@ -4,7 +4,7 @@ Counts of up to five are discounted by Good-Turing. What that frees in a context
 unseen there, in proportion to their probability in the next shorter context; the backoff weight
 makes each context add up to exactly one. What the unigrams free is the probability of an unknown
 word. No n-gram is pruned. Scoring asks the highest order about every token, and passes the tokens
-that it has not seen on to the order below. All sums are in fixed point, so reruns agree to the bit.
+that it has not seen on to the order below. Sums are in fixed point, so their order does not matter.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
 """
@@ -18,14 +18,23 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.functions.numbers import or_zero
 from channelmill.llm.arrays import run_bounds, sum_by_key, text_pieces
 from channelmill.llm.documents import doc_key, whole_text
-from channelmill.llm.expressions import quotient
-from channelmill.llm.gram_tables import Found, GramTable, Layout, gram_keys, matrices
+from channelmill.llm.gram_tables import (
+    GRAM_ROWS,
+    RARE_COUNTS,
+    Found,
+    GramTable,
+    Layout,
+    gram_keys,
+    gram_matrices,
+    gram_rows,
+    matrices,
+)
 from channelmill.llm.packets import PACKETS, Exchange, unpacked
 from channelmill.llm.words import Words
 from channelmill.llm.workspace import Workspace
@@ -33,7 +42,7 @@ from channelmill.operators.joins import join_skewed
 from channelmill.operators.keyed import union_all
 from channelmill.sources.scratch import materialize
 
-_LARGEST_DISCOUNTED = 5
+_COMPACT = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 _END = 0x2545F4914F6CDD1D
 _PIECE_BYTES = 1 << 21
 # An entry is broadcast if it has at least this many uses and this share of all tokens, which bounds their number.
@@ -50,7 +59,7 @@ def good_turing_discounts(grams_by_count: Mapping[int, int]) -> list[float]:
     Where the counts of counts are too irregular to give a factor between 0 and 1, as in a tiny or
     much-copied corpus, half an occurrence is taken off instead.
     """
-    top = _LARGEST_DISCOUNTED
+    top = max(RARE_COUNTS) - 1
     grams = [grams_by_count.get(count, 0) for count in range(top + 2)]
     undiscounted = (top + 1) * grams[top + 1] / grams[1] if grams[1] else 1.0
     factors = []
@@ -120,13 +129,14 @@ def _count_words(texts: DataFrame) -> DataFrame:
 def _unigrams(word_counts: DataFrame, vocabulary: Broadcast) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(vocabulary)
-        return (batch.set_column(0, "word", pa.array(encoder.codes(batch["word"].to_numpy()))) for batch in batches)
+        for hashes, counts in matrices(batches):
+            yield gram_rows(np.vstack([encoder.codes(hashes), np.zeros((2, len(counts)), np.int64), counts]))
 
-    return word_counts.mapInArrow(encode, "word long, count long").withColumn("context", F.lit(0).cast("long"))
+    return word_counts.mapInArrow(encode, GRAM_ROWS)
 
 
 def _count_grams(texts: DataFrame, order: int, vocabulary: Broadcast, layout: Layout) -> DataFrame:
-    """The ``count`` of each ``word`` and ``context``, with the ``shorter`` context. Each task sums before it sends."""
+    """The counts of all n-grams of one order. Each task sums before it sends."""
 
     def summed(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         places, totals = sum_by_key(gram_keys(grams[2], grams[0]), counts)
@@ -139,12 +149,9 @@ def _count_grams(texts: DataFrame, order: int, vocabulary: Broadcast, layout: La
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = np.hstack([np.empty((4, 0), np.int64), *(matrix for _, matrix in unpacked(batches))])
-        grams = summed(grams[:3], grams[3])
-        grams = grams.take(np.argsort(grams[2]), axis=1)
-        yield from pa.table(list(grams), ["word", "shorter", "context", "count"]).to_batches(1 << 16)
+        yield gram_rows(summed(grams[:3], grams[3]))
 
-    received = layout.exchange.deliver(texts.mapInArrow(send, PACKETS))
-    return received.mapInArrow(merge, "word long, shorter long, context long, count long")
+    return layout.exchange.deliver(texts.mapInArrow(send, PACKETS)).mapInArrow(merge, GRAM_ROWS)
 
 
 def _contexts(grams: DataFrame, discounts: list[float], lower: GramTable | None) -> DataFrame:
@@ -152,25 +159,25 @@ def _contexts(grams: DataFrame, discounts: list[float], lower: GramTable | None)
 
     A context whose counts are all too high to be discounted frees one more occurrence instead.
     """
-    count = F.col("count")
-    factor = F.get(F.lit(discounts), F.least(count, F.lit(len(discounts) - 1)).cast("int"))
-    freed = F.sum((count * (1 - factor) * _LOG_UNIT + 0.5).cast("long") / _LOG_UNIT)
-    contexts = grams.groupBy("context").agg(F.sum(count).alias("seen"), freed.alias("freed"))
+    freed = sum(F.sum(name) * (count * (1 - discounts[count])) for count, name in RARE_COUNTS.items())
+    contexts = grams.groupBy("context").agg(F.sum("seen").alias("seen"), freed.alias("freed"))
     unseen_mass = F.lit(1.0)
     if lower:
 
         def seen_mass(questions: np.ndarray, found: Found) -> np.ndarray:
             return _sums(questions[0], found.probability * _MASS_UNIT)
 
-        masses = lower.answer(grams.select("context", "word", "shorter"), matrices, seen_mass, ["context", "mass"])
+        suffixes = grams.select("context", "words", "shorter")
+        masses = lower.answer(suffixes, gram_matrices, seen_mass, ["context", "mass"])
         contexts = contexts.join(masses.groupBy("context").agg(F.sum("mass").alias("mass")), "context")
         unseen_mass = (int(_MASS_UNIT) - F.col("mass")) / _MASS_UNIT
     extra = (F.col("freed") == 0).cast("long")
     total = F.col("seen") + extra
-    return contexts.select("context", total.alias("total"), ((F.col("freed") + extra) / total / unseen_mass).alias("backoff"))
+    backoff = (F.col("freed") + extra) / total / unseen_mass
+    return contexts.select("context", total.alias("total"), backoff.alias("backoff"))
 
 
-def fit_katz(docs: DataFrame, order: int = 2, shard_tokens: int = 1_000_000) -> KatzModel:
+def fit_katz(docs: DataFrame, order: int = 2, shard_tokens: int = 2_000_000) -> KatzModel:
     """Count all n-grams of all texts up to this order. The tables are written to the shared folder.
 
     Every row counts, also a repeated one; a null text is the empty text, which is one end token.
@@ -183,7 +190,8 @@ def fit_katz(docs: DataFrame, order: int = 2, shard_tokens: int = 1_000_000) ->
         words = workspace.materialize(_count_words(texts))
         tokens = words.agg(or_zero(F.sum("count"))).first()[0]
         frequent = max(_FREQUENT_COUNT, math.ceil(tokens * _FREQUENT_SHARE))
-        common = words.where(F.col("count") >= frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        common = words.where(F.col("count") >= frequent).toArrow()
+        common = common.sort_by([("count", "descending"), ("word", "ascending")])
         vocabulary = spark.sparkContext.broadcast(common["word"].to_numpy())
         exchange = Exchange(max(math.ceil(tokens / shard_tokens), int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
@@ -193,9 +201,9 @@ def fit_katz(docs: DataFrame, order: int = 2, shard_tokens: int = 1_000_000) ->
         for size in range(1, order + 1):
             layout = Layout(exchange, spread)
             grams = _count_grams(texts, size, vocabulary, layout) if tables else _unigrams(words, vocabulary)
-            grams = materialize(grams, compression="zstd")
-            low_counts = grams.where(F.col("count") <= _LARGEST_DISCOUNTED + 1).groupBy("count").agg(F.count("*"))
-            discounts = good_turing_discounts(dict(low_counts.collect()))
+            grams = materialize(grams, **_COMPACT)
+            rare = grams.agg(*(or_zero(F.sum(name)) for name in RARE_COUNTS.values())).first()
+            discounts = good_turing_discounts(dict(zip(RARE_COUNTS, rare)))
             contexts = materialize(_contexts(grams, discounts, tables[-1] if tables else None))
             tables.append(GramTable.of(grams, contexts, discounts, layout, frequent))
             head_contexts, head_words, head_counts = tables[-1].head.value[0]
@@ -211,6 +219,11 @@ def _back_off(questions: np.ndarray, found: Found) -> np.ndarray:
     return np.hstack([np.pad(sums, ((0, len(pending) - 2), (0, 0))), pending])
 
 
+def _total(name: str) -> Column:
+    """A sum of whole numbers that is exact up to 2 ** 53, and beyond that loses digits instead of overflowing."""
+    return F.sum(F.col(name).cast("double")).alias(name)
+
+
 def _log_probabilities(texts: DataFrame, model: KatzModel, workspace: Workspace) -> DataFrame:
     """For each ``doc_key``, the ``score`` of all its rows in fixed point."""
     vocabulary, order = model.vocabulary, len(model.tables)
@@ -220,7 +233,7 @@ def _log_probabilities(texts: DataFrame, model: KatzModel, workspace: Workspace)
         steps.append(workspace.materialize(model.tables[size - 1].answer(rows, ask, _back_off, columns)))
         rows, ask = steps[-1].where("pending = 1").drop("score", "pending"), matrices
     sums = union_all(step.where("pending = 0").select("doc_key", "score") for step in steps)
-    totals = workspace.materialize(sums.groupBy("doc_key").agg(F.sum("score").alias("score")))
+    totals = workspace.materialize(sums.groupBy("doc_key").agg(_total("score")))
     workspace.release(*steps)
     return totals
 
@@ -234,31 +247,32 @@ def _unigram_figures(texts: DataFrame, model: KatzModel, smoothing: float) -> Da
         return _sums(questions[0], np.ones(len(counts)), np.sign(counts), np.log10(counts + smoothing) * _LOG_UNIT)
 
     parts = model.tables[0].answer(texts, lambda batches: _Encoder(vocabulary).tokens(batches, 1), figures, columns)
-    return parts.groupBy("doc_key").agg(*(F.sum(name).alias(name) for name in columns[1:]))
+    return parts.groupBy("doc_key").agg(*map(_total, columns[1:]))
 
 
 def score_texts(docs: DataFrame, model: KatzModel, smoothing: float = 0.1) -> DataFrame:
-    """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``, ``perplexity``.
+    """For every row, ``doc_id`` and how well the model predicts its text.
 
+    The figures are ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score`` and ``perplexity``.
     ``score`` is the log10 probability of the whole text. ``base_score`` is the same under a unigram
     model with additive ``smoothing``, as a yardstick. A null text is scored as the empty one.
     Repeated rows and rows without an id each get their result. A model that was trained on no rows
     knows only the unknown word, and scores every text 0.
     """
     texts = _texts(docs)
-    tokens, distinct = model.tables[0].grams.agg(or_zero(F.sum("count")), F.count("*")).first()
+    tokens, distinct = model.tables[0].grams.agg(or_zero(F.sum("seen")), or_zero(F.sum(F.size("words")))).first()
     with Workspace(docs.sparkSession) as workspace:
         rows = workspace.materialize(docs.select("doc_id", doc_key()))
         sums = _log_probabilities(texts, model, workspace).join(_unigram_figures(texts, model, smoothing), "doc_key")
         sums = sums.join(rows.groupBy("doc_key").agg(F.count("*").alias("copies")), "doc_key")
         length, known, log_counts, score = (
-            quotient(F.col(name), F.col("copies")) for name in ("n_tokens", "n_known", "log_counts", "score")
+            F.col(name) / F.col("copies") for name in ("n_tokens", "n_known", "log_counts", "score")
         )
         return materialize(
             join_skewed(rows, sums, "doc_key").select(
                 "doc_id",
-                length.alias("n_tokens"),
-                known.alias("n_known"),
+                length.cast("long").alias("n_tokens"),
+                known.cast("long").alias("n_known"),
                 F.lit(tokens).cast("long").alias("train_tokens"),
                 (log_counts / _LOG_UNIT - length * math.log10(tokens + smoothing * (distinct + 1))).alias("base_score"),
                 (score / _LOG_UNIT).alias("score"),
