@@ -1,10 +1,10 @@
 """Removing every line that repeats, exactly or nearly, an earlier line of the corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.functions.expressions import evaluated_once
 from channelmill.llm.documents import WORD, beside_documents, doc_key, with_text
+from channelmill.llm.expressions import let
 from channelmill.llm.set_join import earlier_matches, store_sets, token_set
 from channelmill.llm.workspace import Workspace
 from channelmill.sources.scratch import materialize
@@ -19,20 +19,34 @@ def _line_sets(docs: DataFrame) -> DataFrame:
     return worded.select(place, token_set(F.lower("line")).alias("tokens")).withColumn("digest", F.xxhash64("tokens"))
 
 
+def _outcome(text: Column, novel: Column) -> Column:
+    """What is left of a text that keeps its blank lines and those numbered in ``novel``, with the counts."""
+
+    def described(left: Column, kept: Column, removed: Column) -> Column:
+        counts = kept.cast("long").alias("kept_lines"), removed.cast("long").alias("removed_lines")
+        return F.struct(left.alias("text"), *counts)
+
+    def rebuilt(lines: Column) -> Column:
+        blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(WORD), number)))
+        staying = F.transform(F.sort_array(F.concat(novel, blank)), lambda number: lines[number])
+        return let(
+            staying, lambda kept: described(F.array_join(kept, "\n"), F.size(kept), F.size(lines) - F.size(kept))
+        )
+
+    line_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    untouched = text.isNull() | (F.size(novel) > line_breaks)
+    return F.when(untouched, described(text, F.size(novel), F.lit(0))).otherwise(let(F.split(text, "\n"), rebuilt))
+
+
 def _deduplicated(docs: DataFrame, threshold: float) -> DataFrame:
-    """Each row as the struct ``doc``, with the ``kept`` lines of its text and the number of ``removed_lines``."""
+    """Each row as the struct ``doc``, with its new ``text`` and the numbers of ``kept_lines`` and ``removed_lines``."""
     with Workspace(docs.sparkSession) as workspace:
         lines = store_sets(_line_sets(docs), workspace)
         novel = lines.select("item", "place.*").join(earlier_matches(lines, threshold, workspace), "item", "anti")
         staying = materialize(novel.groupBy("doc_key").agg(F.collect_list("line_no").alias("novel")))
 
-    lines = F.col("lines")
-    blank = F.array_compact(F.transform(lines, lambda line, number: F.when(~line.rlike(WORD), number)))
-    numbers = F.sort_array(F.concat(F.coalesce("novel", F.array()), blank))
-    split = beside_documents(docs, staying).withColumn("lines", evaluated_once(F.split("doc.text", "\n")))
-    kept = split.withColumn("kept", evaluated_once(F.transform(numbers, lambda number: lines[number])))
-    removed = F.coalesce(F.array_size(lines) - F.array_size("kept"), F.lit(0))
-    return kept.withColumn("removed_lines", removed.cast("long"))
+    outcome = _outcome(F.col("doc.text"), F.coalesce("novel", F.array()))
+    return beside_documents(docs, staying).select("doc", "novel", F.inline(F.array(outcome)))
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -45,15 +59,11 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Blank lines always stay, and a null text stays null. Rows with the same id and text count as one
     document and each get its result.
     """
-    return _deduplicated(docs.select("doc_id", "text"), threshold).select(
-        "doc.doc_id",
-        F.array_join("kept", "\n").alias("text"),
-        F.coalesce(F.array_size("kept"), F.lit(0)).cast("long").alias("kept_lines"),
-        "removed_lines",
-    )
+    results = _deduplicated(docs.select("doc_id", "text"), threshold)
+    return results.select("doc.doc_id", "text", "kept_lines", "removed_lines")
 
 
 def without_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The rows with the texts of ``remove_repeated_lines`` and new ``n_chars``, less those that lose every word."""
     left = _deduplicated(docs, threshold).where("novel IS NOT NULL OR removed_lines = 0")
-    return left.select(with_text(docs, F.array_join("kept", "\n"))).select("doc.*")
+    return left.select(with_text(docs, F.col("text"))).select("doc.*")
