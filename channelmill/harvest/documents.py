@@ -58,4 +58,4 @@ def nest_documents(accepted: DataFrame, comment_pages: DataFrame) -> DataFrame:
     )
     # Both sides are partitioned alike already, and lists make size estimates too low to broadcast on.
     documents = harvests.join(_gather_comments(accepted, comment_pages).hint("merge"), "harvest_id", "left")
-    return documents.withColumn("videos", F.transform("videos", _with_comments)).drop("pages")
+    return documents.withColumn("videos", F.transform("videos", _with_comments)).drop("runs")

@@ -7,10 +7,13 @@ import pytest
 
 from channelmill import schemas
 from channelmill.harvest import drift, paging, queries
+from channelmill.harvest.documents import nest_documents
+from channelmill.harvest.linking import accepted_harvests
 from channelmill.lake.snapshots import comment_snapshots
 from channelmill.plans import importing, ingestion, lake_building
 from channelmill.sources.dataset import Dataset
 from channelmill.sources.lake_json import export_documents, import_documents
+from channelmill.sources.scratch import Scratch
 from channelmill.sources.table import Table
 from tests import samples
 from tests.comparing import assert_same_rows, rows_of
@@ -239,3 +242,9 @@ def test_schema_drift_counts_values_at_any_depth(spark, tmp_path, monkeypatch):
         ("$.a.b[][]", "null", 1, *once),
     ]
     assert_same_rows(queries.response_schema_drift(spark, folder), [("video", *row) for row in expected])
+
+
+def test_nested_documents_have_the_columns_of_the_lake_and_no_second_copy_of_their_comments(spark, empty_folder):
+    with Scratch(spark) as scratch:
+        linked, pages = lake_building.parse_once(Dataset(spark, empty_folder).responses, scratch)
+        assert sorted(nest_documents(accepted_harvests(linked), pages).columns) == sorted(schemas.LAKE.names)
