@@ -4,12 +4,16 @@ Texts are compared as shingles of words, whatever their case and punctuation. A
 the more items have it, so that a template which all items share proves little. A window slides
 over every position of every document, and its SimHash follows from running sums. Windows come in a
 few sizes, each within a fifth of the items that it stands for; an item is indexed by its first and
-last window of that size. Every window within the Hamming radius of one is found, and the stretch of
-the item's exact size at that place is then compared with the item shingle by shingle.
+last window of that size. Every window within the Hamming radius of one is found, which settles the
+items that are quoted whole.
+
+An edit can move a fingerprint beyond any useful radius. So each item is also indexed by its rarest
+shingles, its anchors: so many that no stretch reaches the threshold without one. Every stretch of the
+item's exact size around an anchor is compared with the item, so no leak is missed.
 """
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
@@ -19,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelmill.llm.arrays import bounds_of, ranges, text_pieces
+from channelmill.llm.arrays import bounds_of, owners, ranges, run_bounds, text_pieces
 from channelmill.llm.documents import beside_documents, doc_key, whole_text
 from channelmill.llm.words import Words
 from channelmill.llm.workspace import Workspace
@@ -125,14 +129,60 @@ class _Item:
     shingles: np.ndarray
 
 
+class _Anchors:
+    """Finds every place where a stretch can reach the threshold with an item.
+
+    A Dice similarity of ``t`` takes at least ``t / (2 - t)`` of the item's weight. The shingles that
+    are no anchors weigh less than that together.
+    """
+
+    def __init__(self, items: list[_Item], weights: list[np.ndarray], threshold: float):
+        self._sizes = np.array([len(item.shingles) for item in items])
+        self._needed = np.floor(np.array([own.sum() for own in weights]) * threshold / (2 - threshold))
+        codes, known = pd.factorize(np.concatenate([item.shingles for item in items]))
+        uses, bounds, is_anchor = np.bincount(codes), bounds_of(self._sizes), np.zeros(len(codes), bool)
+        for first, own, needed in zip(bounds, weights, self._needed):
+            commonest_first = np.lexsort((-uses[codes[first : first + len(own)]], own))
+            is_anchor[first + commonest_first] = own[commonest_first].cumsum() >= needed
+        self._known = pd.Index(known)
+        self._items = owners(bounds)[is_anchor][np.argsort(codes[is_anchor])]
+        self._bounds = bounds_of(np.bincount(codes[is_anchor], minlength=len(known)))
+
+    def search(self, shingles: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Texts and items, with the first shingle and the one after the last of the part that may hold a leak."""
+        codes = self._known.get_indexer(shingles)
+        known = np.flatnonzero(codes >= 0)
+        weight_before, starts = bounds_of(weights[known]), self._bounds[codes[known]]
+        counts = self._bounds[codes[known] + 1] - starts
+        places, items = np.repeat(known, counts), self._items[ranges(starts, counts)]
+        texts = bounds.searchsorted(places, "right") - 1
+        first = np.maximum(places - self._sizes[items] + 1, bounds[texts])
+        after = np.minimum(places + self._sizes[items], bounds[texts + 1])
+        within_reach = weight_before[known.searchsorted(after)] - weight_before[known.searchsorted(first)]
+
+        found = np.vstack([texts, items, first - bounds[texts], after - bounds[texts]])
+        found = found.compress(within_reach >= self._needed[items], axis=1)
+        found = found.take(np.argsort(found[1], kind="stable"), axis=1)
+        runs = run_bounds(found[1] * len(bounds) + found[0])
+        return zip(*found[:3, runs[:-1]].tolist(), found[3, runs[1:] - 1].tolist())
+
+
 class _ItemSearch:
     """The weights and indexes of items whose shingles have the same number of words."""
 
-    def __init__(self, items: list[_Item], width: int, radius: int, shared: np.ndarray, shared_weights: np.ndarray):
+    def __init__(
+        self,
+        items: list[_Item],
+        width: int,
+        radius: int,
+        threshold: float,
+        shared: np.ndarray,
+        shared_weights: np.ndarray,
+    ):
         self._items, self._width = items, width
         self._shared = pd.Index(shared)
         self._weights = np.append(shared_weights, _TOP_WEIGHT).astype(np.int8)
-        self._weight_of = dict(zip(shared.tolist(), shared_weights.tolist()))
+        self._anchors = _Anchors(items, [self._weigh(item.shingles) for item in items], threshold)
         places, fingerprints = defaultdict(list), defaultdict(list)
         for number, item in enumerate(items):
             size = _window_size(len(item.shingles))
@@ -145,12 +195,11 @@ class _ItemSearch:
     def _weigh(self, shingles: np.ndarray) -> np.ndarray:
         return self._weights[self._shared.get_indexer(shingles)]
 
-    def _total_weight(self, shingles: Counter) -> int:
-        return sum(count * self._weight_of.get(shingle, _TOP_WEIGHT) for shingle, count in shingles.items())
-
-    def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], set[int]]:
+    def _candidates(
+        self, shingles: np.ndarray, weights: np.ndarray, bounds: np.ndarray
+    ) -> dict[tuple[int, int], set[int]]:
         """By text and item, the shingles at which the item would start if a close window is part of it."""
-        weights, longest = self._weigh(shingles), max(self._indexes)
+        longest = max(self._indexes)
         step, starts = max(_WINDOWS_AT_ONCE, longest), defaultdict(set)
         for first in range(0, len(shingles), step):
             part = slice(first, first + step + longest - 1)
@@ -163,29 +212,42 @@ class _ItemSearch:
                         starts[text, item].add(max(first + window - offset - int(bounds[text]), 0))
         return starts
 
-    def _best_stretch(self, item: _Item, shingles: np.ndarray, starts: set[int]) -> tuple[int, float]:
-        """The start and the weighted Dice similarity of the best item-sized stretch at or next to the candidates."""
-        for start in sorted(starts):
+    def _similarities(self, item: _Item, shingles: np.ndarray) -> np.ndarray:
+        """The weighted Dice similarity of the item-sized stretch from each shingle on. The last ones are shorter."""
+        size, weights = len(item.shingles), self._weigh(shingles)
+        wanted, copies = np.unique(item.shingles, return_counts=True)
+        slots = np.minimum(wanted.searchsorted(shingles), len(wanted) - 1)
+        places = np.flatnonzero(wanted[slots] == shingles)
+        places = places[np.argsort(slots[places], kind="stable")]
+        # A shingle counts only in the stretches where fewer copies precede it than the item has.
+        earlier = np.arange(len(places)) - copies[slots[places]]
+        rivals = places.take(earlier, mode="clip")
+        rivals[(earlier < 0) | (slots[rivals] != slots[places])] = -1
+        changes = np.bincount(np.maximum(rivals, places - size) + 1, weights[places], len(shingles) + 1)
+        changes[places + 1] -= weights[places]
+        before = bounds_of(weights)
+        found_weights = before.take(np.arange(len(shingles)) + size, mode="clip") - before[:-1]
+        return 2 * changes.cumsum()[:-1] / (self._weigh(item.shingles).sum() + found_weights)
+
+    def _best_stretch(
+        self, item: _Item, shingles: np.ndarray, close: Collection[int], first: int, after: int
+    ) -> tuple[int, float]:
+        """The start and similarity of a whole quotation at a ``close`` start, or else of the part's best stretch."""
+        for start in sorted(close):
             if np.array_equal(shingles[start : start + len(item.shingles)], item.shingles):
                 return start, 1.0
-        wanted, similarities = Counter(item.shingles.tolist()), {}
-        wanted_weight = self._total_weight(wanted)
-        while starts:
-            for start in starts:
-                found = Counter(shingles[start : start + len(item.shingles)].tolist())
-                common_weight = self._total_weight(wanted & found)
-                similarities[start] = 2 * common_weight / (wanted_weight + self._total_weight(found))
-            best = max(sorted(similarities), key=similarities.get)
-            starts = {max(best - 1, 0), best + 1} - similarities.keys() if similarities[best] else set()
-        return best, similarities[best]
+        similarities = self._similarities(item, shingles[first : after + len(item.shingles)])[: after - first]
+        return first + int(similarities.argmax()), float(similarities.max())
 
     def best_matches(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
         """For each candidate text and item: text, item key, first word, words and similarity."""
         long_enough = np.where(words.counts >= self._width, words.bounds[1:], words.bounds[:-1])
         shingles, bounds = words.shingles(words.bounds[:-1], long_enough, self._width)
-        for (text, number), starts in self._candidates(shingles, bounds).items():
+        weights = self._weigh(shingles)
+        close = self._candidates(shingles, weights, bounds)
+        for text, number, first, after in self._anchors.search(shingles, weights, bounds):
             item, own = self._items[number], shingles[bounds[text] : bounds[text + 1]]
-            start, similarity = self._best_stretch(item, own, starts)
+            start, similarity = self._best_stretch(item, own, close.get((text, number), ()), first, after)
             yield text, item.key, start, min(len(item.shingles), len(own) - start) + self._width - 1, similarity
 
 
@@ -228,7 +290,7 @@ def _scan(docs: DataFrame, items: pa.Table, width: int, radius: int, threshold:
             for item_width, item in _items_by_width(piece, width):
                 by_width[item_width].append(item)
         weights = shared.field("weight").to_numpy()[first]
-        searches = [_ItemSearch(own, item_width, radius, shingles, weights) for item_width, own in by_width.items()]
+        searches = [_ItemSearch(own, size, radius, threshold, shingles, weights) for size, own in by_width.items()]
 
         for piece in text_pieces(batches):
             words, keys = Words.alphanumeric(piece["text"]), piece["doc_key"].to_pylist()
@@ -268,11 +330,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: float)
 
     ``benchmark`` has ``item_id`` and ``text``. A leak is an ``item_id`` with the ``first_word`` (from
     0), ``words`` and ``similarity`` of its best stretch in the document, the earliest of equally good
-    ones. An item that is quoted whole is always found. The options are
+    ones. Every stretch that reaches the threshold is found, however it was edited. The options are
 
     - ``threshold`` (0.8): the least weighted Dice similarity of a leak;
     - ``width`` (5): the words in a shingle. A shorter item has to occur word for word;
-    - ``radius`` (11): the bits in which fingerprints may differ. More finds more edited quotations;
+    - ``radius`` (11): the bits in which fingerprints may differ. The result does not depend on it;
     - ``block_bytes`` (2 MiB): how much of the benchmark is broadcast at once. Each block takes one
       pass over the documents, and the result does not depend on it.
 

@@ -1,5 +1,7 @@
 """The Hamming index against a full scan, and leaks against what was planted. The benchmark items are made up."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -52,6 +54,45 @@ def test_most_quotations_with_a_changed_word_are_found(spark):
     assert len(found) >= 75 and all(0.9 < row.similarity < 1 for row in found)
 
 
+def plain_leaks(rows: list[tuple], items: list[tuple], threshold: float) -> list[tuple]:
+    """Document, item, first word and similarity, from comparing every stretch with every item."""
+
+    def shingles(text: str) -> list[tuple]:
+        return list(zip(*(text.split()[shift:] for shift in range(5))))
+
+    def weight(bag: Counter) -> int:
+        return sum(count * max(1, 5 - max(uses[shingle], 1).bit_length()) for shingle, count in bag.items())
+
+    wanted = {item_id: Counter(shingles(text)) for item_id, text in items}
+    uses, leaks = Counter(shingle for bag in wanted.values() for shingle in bag), []
+    for doc_id, own in ((doc_id, shingles(text)) for doc_id, text in rows):
+        for item_id, bag in wanted.items():
+            if not bag.keys().isdisjoint(own):
+                stretches = (Counter(own[start : start + bag.total()]) for start in range(len(own)))
+                dice = [2 * weight(bag & found) / (weight(bag) + weight(found)) for found in stretches]
+                leaks.append((doc_id, item_id, dice.index(max(dice)), max(dice)))
+    return [leak for leak in leaks if leak[-1] >= threshold]
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.6])
+def test_edited_quotations_equal_the_comparison_of_every_stretch(spark, threshold):
+    texts = [prose(f"item {n}", 30 + n % 26) for n in range(260)]
+    texts += [f"{prose('template', 20)} {prose(f'question {n}', 25)}" for n in range(20)]
+    texts += [" ".join([prose(f"refrain {n}", 3 + n)] * 5) for n in range(20)]
+    items, rows = list(enumerate(texts)), []
+    for n, text in items:
+        words, place = text.split(), n % 15
+        dropped, added = words[:place] + words[place + 1 :], [*words[:place], "added", *words[place:]]
+        quotes = [edited(text, n, 1), edited(text, n, 2), *map(" ".join, (dropped, added, words[:-7]))]
+        quotes.append(f"{quotes[1]} {quotes[0]}")
+        rows += [(10 * n + k, f"{prose(n, n % 4 * 9)} {own} {prose(-n, n % 3 * 9)}") for k, own in enumerate(quotes)]
+    found = find_contamination(documents(spark, rows), table(spark, BENCHMARK, items), threshold=threshold)
+    leaks = rows_of(found.selectExpr("doc_id", "inline(leaks)").drop("words"))
+    expected = plain_leaks(rows, items, threshold)
+    assert len(leaks) == len(expected) > 1000
+    assert_same_rows(leaks, expected)
+
+
 def test_a_template_that_all_items_share_is_no_leak(spark):
     template = prose("template", 44)
     benchmark = table(spark, BENCHMARK, [(n, f"{template} {prose(n, 5)}") for n in range(20)])
