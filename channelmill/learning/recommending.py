@@ -1,12 +1,16 @@
 """Recommending channels by implicit matrix factorisation (Hu, Koren and Volinsky, 2008) of all visits.
 
-No author is scored against all channels. Channels are put into buckets by the direction of their
-factors, and an author is scored against the channels of the buckets that suit their own factors best.
+Channels are put into buckets by the direction of their factors. A bucket's centre, angular radius and
+longest vector bound the scores in it. An author searches the bucket that suits them best, and then every
+bucket whose bound reaches the last of their best scores so far. The result is that of scoring all channels.
 """
 
 import math
+from collections.abc import Iterator
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
@@ -16,7 +20,9 @@ from channelmill.functions.expressions import evaluated_once
 from channelmill.functions.text import has_author
 from channelmill.functions.times import instant
 from channelmill.learning.models import SEED, fit_k_means
+from channelmill.llm.arrays import ranges, run_bounds
 from channelmill.operators.joins import join_skewed
+from channelmill.operators.keyed import union_all
 from channelmill.operators.ordered import SlicedGroups
 from channelmill.operators.ranking import top_per_group
 from channelmill.sources.scratch import materialize
@@ -29,8 +35,13 @@ CONFIDENCE = 100.0
 PENALTY = 50.0
 # The solver takes one block per file of visits, and at least this many.
 LEAST_BLOCKS = 8
-# An author searches this many buckets, and more if those do not hold enough new channels.
-SEARCHED_BUCKETS = 6
+# About this many channels are broadcast at once. Each block takes one pass over the authors.
+BLOCK_CHANNELS = 1 << 18
+
+_SCORES_AT_ONCE = 1 << 20
+# Allowances for rounding, in radians and as a share of the highest possible score. Both only widen the search.
+_ANGLE_SLACK = 1e-6
+_SCORE_SLACK = 1e-12
 
 
 def _visits(channels: DataFrame, videos: DataFrame, comments: DataFrame, cutoff: datetime) -> DataFrame:
@@ -71,25 +82,95 @@ def _in_buckets(channels: DataFrame) -> DataFrame:
     sized = channels.withColumn("length", evaluated_once(F.sqrt(_dot(profile, profile)) + 1e-12))
     directions = sized.withColumn("features", array_to_vector(F.transform(profile, lambda one: one / F.col("length"))))
     buckets = fit_k_means(directions, math.isqrt(channels.count()) + 1, tolerance=0.05).transform(directions)
-    return materialize(buckets.selectExpr("channel_id", "profile", "length", "prediction AS bucket"))
-
-
-def _searched_buckets(bucketed: DataFrame, count: int) -> Column:
-    """An author's best buckets, judged by their weightiest channels, until they must hold ``count`` new ones."""
-    leaders = bucketed.groupBy("bucket").agg(F.count("*").alias("size"), F.max_by("profile", "length").alias("leader"))
-    summary = leaders.agg(F.to_json(F.collect_list(F.struct("*")))).first()[0]
-    buckets = F.from_json(F.lit(summary), f"array<{leaders.schema.simpleString()}>")
-
-    def rated(one: Column) -> Column:
-        return F.struct(_dot(F.col("taste"), one["leader"]), one["bucket"].alias("bucket"), one["size"].alias("size"))
-
-    def take(so_far: Column, one: Column) -> Column:
-        wants_more = (F.size(so_far["buckets"]) < SEARCHED_BUCKETS) | (so_far["size"] < F.col("visits") + count)
-        taken, size = F.array_append(so_far["buckets"], one["bucket"]), so_far["size"] + one["size"]
-        return F.when(wants_more, F.struct(taken.alias("buckets"), size.alias("size"))).otherwise(so_far)
-
-    nothing = F.struct(F.array().cast("array<int>").alias("buckets"), F.lit(0).cast("bigint").alias("size"))
-    return F.aggregate(F.sort_array(F.transform(buckets, rated), asc=False), nothing, take)["buckets"]
+    return materialize(buckets.selectExpr("id", "channel_id", "profile", "prediction AS bucket"))
+
+
+def _vectors(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lists of factors as the rows of a matrix, with their lengths and directions."""
+    vectors = lists.flatten().to_numpy().astype(np.float64).reshape(-1, FACTORS)
+    lengths = np.linalg.norm(vectors, axis=1)
+    return vectors, lengths, vectors / np.where(lengths > 0, lengths, 1)[:, None]
+
+
+def _angles(directions: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(directions @ centre, -1, 1))
+
+
+class _BucketIndex:
+    """Exact search for the highest inner products among some bucketed channels."""
+
+    def __init__(self, channels: pa.Table):
+        channels = channels.sort_by("bucket").combine_chunks().to_batches()[0]
+        self._names, self._ids = channels["channel_id"], channels["id"].to_numpy()
+        self._by_id = np.argsort(self._ids)
+        self._profiles, lengths, directions = _vectors(channels["profile"])
+        self._bounds = run_bounds(channels["bucket"].to_numpy())
+        starts = self._bounds[:-1]
+        self._longest = np.maximum.reduceat(lengths, starts)
+        self._centres = np.array([own / (np.linalg.norm(own) or 1) for own in np.add.reduceat(directions, starts)])
+        members = np.split(directions, starts[1:])
+        self._radii = [_angles(own, centre).max() + _ANGLE_SLACK for own, centre in zip(members, self._centres)]
+
+    def _ceilings(self, bucket: int, directions: np.ndarray) -> np.ndarray:
+        """For tastes of length one, a score that no channel of the bucket exceeds."""
+        gaps = np.clip(_angles(directions, self._centres[bucket]) - self._radii[bucket], 0, np.pi / 2)
+        return self._longest[bucket] * np.cos(gaps)
+
+    def _visits(self, known: pa.Array) -> list[np.ndarray]:
+        """For each bucket, a matrix of the authors and channels of its visits."""
+        ids, authors = known.flatten().to_numpy(), known.value_parent_indices().to_numpy()
+        channels = self._by_id.take(self._ids.searchsorted(ids, sorter=self._by_id), mode="clip")
+        visits = np.vstack([authors, channels]).compress(self._ids[channels] == ids, axis=1)
+        visits = visits.take(np.argsort(visits[1]), axis=1)
+        return np.split(visits, visits[1].searchsorted(self._bounds[1:-1]), axis=1)
+
+    def search(self, batch: pa.RecordBatch, count: int) -> pa.RecordBatch:
+        """The ``count`` best new channels of each author. Equal scores go to the lower id."""
+        tastes, lengths, directions = _vectors(batch["taste"])
+        visits, slack = self._visits(batch["known"]), lengths * self._longest.max() * _SCORE_SLACK
+        # The lowest of an author's best scores so far is kept first.
+        best, found = np.full((len(batch), count), -np.inf), []
+
+        def score(bucket: int, asking: np.ndarray) -> None:
+            first, after = self._bounds[bucket : bucket + 2]
+            step = _SCORES_AT_ONCE // (after - first) + 1
+            for authors in (asking[start : start + step] for start in range(0, len(asking), step)):
+                scores = tastes[authors] @ self._profiles[first:after].T
+                visitors, visited = visits[bucket].compress(np.isin(visits[bucket][0], authors), axis=1)
+                scores[authors.searchsorted(visitors), visited - first] = -np.inf
+                gains = scores.max(axis=1) >= best[authors, 0] - slack[authors]
+                authors, scores = authors[gains], scores[gains]
+                best[authors] = np.partition(np.hstack([best[authors], scores]), -count)[:, -count:]
+                rows, columns = np.nonzero((scores >= best[authors, :1] - slack[authors, None]) & (scores > -np.inf))
+                found.append((authors[rows], first + columns, scores[rows, columns]))
+
+        favourites = (directions @ self._centres.T * self._longest).argmax(axis=1)
+        for bucket in np.unique(favourites):
+            score(bucket, np.flatnonzero(favourites == bucket))
+        for bucket in np.argsort(-self._longest):
+            can_gain = lengths * self._ceilings(bucket, directions) >= best[:, 0] - slack
+            score(bucket, np.flatnonzero(can_gain & (favourites != bucket)))
+
+        authors, channels, scores = map(np.concatenate, zip(*found))
+        in_reach = scores >= best[authors, 0] - slack[authors]
+        authors, channels = authors[in_reach], channels[in_reach]
+        # A matrix product rounds by its shape. Summed factor by factor, a score is the same in every batch.
+        scores = sum(tastes[authors, factor] * self._profiles[channels, factor] for factor in range(FACTORS))
+        order = np.lexsort((self._ids[channels], -scores, authors))
+        kept = order[ranges(0, np.bincount(authors)) < count]
+        columns = [batch["comment_author"].take(authors[kept]), self._names.take(channels[kept]), scores[kept]]
+        return pa.record_batch(columns, ["comment_author", "channel_id", "score"])
+
+
+def _search_block(authors: DataFrame, channels: pa.Table, count: int) -> DataFrame:
+    """One pass over the authors for one block of channels."""
+    sent = authors.sparkSession.sparkContext.broadcast(channels.combine_chunks())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = _BucketIndex(sent.value)
+        return (index.search(batch, count) for batch in filter(len, batches))
+
+    return authors.mapInArrow(search, "comment_author string, channel_id string, score double")
 
 
 def recommend_channels(
@@ -97,14 +178,16 @@ def recommend_channels(
 ) -> DataFrame:
     """For each author with two or more channels before the cutoff, the best channels new to them."""
     visits = materialize(_visits(channels, videos, comments, cutoff))
-    if visits.isEmpty():
+    if count < 1 or visits.isEmpty():
         return visits.selectExpr("comment_author", "1 AS place", "channel_id", "0D AS score")
     authors, profiled = _factors(visits, iterations)
     bucketed = _in_buckets(profiled)
 
-    searches = authors.where("visits > 1").withColumn("bucket", F.explode(_searched_buckets(bucketed, count)))
-    score = _dot(F.col("taste"), F.col("profile")).alias("score")
-    scored = join_skewed(searches, bucketed, "bucket").select("comment_author", "channel_id", score)
-    new = scored.join(visits, ["comment_author", "channel_id"], "left_anti")
+    known = join_skewed(visits, bucketed.select("channel_id", "id"), "channel_id")
+    known = known.groupBy("comment_author").agg(F.collect_list("id").alias("known"))
+    active = materialize(authors.where("visits > 1").select("comment_author", "taste").join(known, "comment_author"))
+    blocks = math.ceil(bucketed.count() / BLOCK_CHANNELS)
+    tables = (bucketed.where(F.col("id") % blocks == block).toArrow() for block in range(blocks))
+    new = union_all(materialize(_search_block(active, table, count)) for table in tables)
     best = top_per_group(new, ["comment_author"], [F.desc("score"), "channel_id"], count)
     return best.select("comment_author", "place", "channel_id", "score")

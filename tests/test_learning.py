@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from channelmill import schemas
 from channelmill.analytics.sql import DATED
-from channelmill.learning import forecasting, queries, segments, spam, topics, views
+from channelmill.learning import forecasting, queries, recommending, segments, spam, topics, views
 from channelmill.sources.dataset import Dataset
 from tests import samples
 from tests.comparing import assert_same_rows, duck, rows_of
@@ -138,6 +138,31 @@ def test_recommendations_beat_the_most_popular_channels(spark, large_folder):
     assert hits > 1.5 * baseline
 
 
+@pytest.mark.parametrize("folder, block", [("odd_folder", 3), ("small_folder", 64), ("large_folder", 1 << 18)])
+def test_recommendations_equal_the_scoring_of_all_channels(spark, request, monkeypatch, folder, block):
+    fit, fitted = recommending._factors, []
+
+    def recorded_fit(visits, iterations):
+        authors, channels = fit(visits, iterations)
+        fitted.extend([authors.where("visits > 1").collect(), channels.orderBy("channel_id").collect()])
+        return authors, channels
+
+    monkeypatch.setattr(recommending, "_factors", recorded_fit)
+    monkeypatch.setattr(recommending, "BLOCK_CHANNELS", block)
+    recommended, earlier, _ = checked_recommendations(spark, request.getfixturevalue(folder))
+    authors, channels = fitted
+    names, profiles = np.array([row.channel_id for row in channels]), np.array([row.profile for row in channels])
+    expected = {}
+    for row in authors:
+        known, scores = earlier[row.comment_author], (profiles * row.taste).cumsum(axis=1)[:, -1]
+        ranked = names[np.argsort(-scores, kind="stable")[: len(known) + 5]].tolist()
+        if new := [name for name in ranked if name not in known]:
+            expected[row.comment_author] = new[:5]
+    found = sum(len(set(best).intersection(recommended[author])) for author, best in expected.items())
+    assert found == sum(map(len, expected.values()))
+    assert recommended == expected
+
+
 def test_authors_who_know_most_channels_still_get_the_rest(spark, odd_folder):
     recommended, _, _ = checked_recommendations(spark, odd_folder)
     assert recommended
