@@ -1,12 +1,14 @@
 """Removing text that repeats across documents, by MinHash banding of paragraphs.
 
-A paragraph is a line with enough words. Its MinHash values are cut into bands, paragraphs that
-agree on a band collide, and colliding ones are verified by the exact Jaccard similarity of their
-shingles. Each connected component keeps its text in one document and loses it in all others.
+A paragraph is a line, or a run of shorter lines, with enough words. Its MinHash values are cut into
+bands, paragraphs that agree on a band collide, and colliding ones are verified by the exact Jaccard
+similarity of their shingles. Each connected component keeps its text in one document and loses it
+in all others.
 
 Whole paragraphs cannot show a passage that was pasted into the middle of one, or that runs over
 many short lines. So each text also yields overlapping stretches of words, chosen by their content
-alone (winnowing; Schleimer et al., 2003). They are removed like paragraphs when repeated exactly.
+alone (winnowing; Schleimer et al., 2003). They are removed like paragraphs when repeated exactly,
+and each cut is extended word by word to the ends of the repeat.
 """
 
 from collections.abc import Iterator
@@ -28,6 +30,8 @@ from channelmill.llm.workspace import Workspace
 from channelmill.operators.joins import join_skewed
 from channelmill.sources.scratch import materialize
 
+_PLACES = "doc_id long, doc_key long, start long, end long, set_id long"
+
 
 def tune_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
     """The ``(bands, rows)`` with the most rows, so the fewest false collisions, that reach the recall."""
@@ -44,7 +48,7 @@ class Passages:
 
     Paragraphs of at least ``min_words`` match at a Jaccard ``threshold`` on shingles of ``width``
     words. An exact repeat of ``sure_words`` is always found, wherever it starts, and one of fewer
-    than ``min_words`` never is. At most the difference of the two is left over at each end.
+    than ``min_words`` never is. What is found is removed from its first word to its last.
     """
 
     threshold: float = 0.8
@@ -61,11 +65,17 @@ class Passages:
 
 
 def _paragraphs(words: Words, texts: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word, and the word after the last, of each line that is long enough."""
+    """The first word, and the word after the last, of each line or run of short lines that is long enough.
+
+    A run counts as a whole, and also in its parts between blank lines.
+    """
     line_breaks = words.byte_starts.searchsorted(np.flatnonzero(flat_bytes(texts)[0] == 10))
     cuts = np.union1d(words.bounds, line_breaks)
     long_enough = np.diff(cuts) >= min_words
-    return cuts[:-1][long_enough], cuts[1:][long_enough]
+    runs = np.unique(np.concatenate([words.bounds, cuts[:-1][long_enough], cuts[1:][long_enough]]))
+    parts = np.union1d(runs, line_breaks[1:][np.diff(line_breaks) == 0])
+    first, after = np.unique(np.hstack([[own[:-1], own[1:]] for own in (runs, parts)]), axis=1)
+    return first[after - first >= min_words], after[after - first >= min_words]
 
 
 def _sliding(reduce: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
@@ -87,8 +97,12 @@ def _stretches(words: Words, size: int, stride: int) -> tuple[np.ndarray, np.nda
 
 
 def _units(docs: DataFrame, passages: Passages) -> DataFrame:
-    """Paragraphs with their ``bands``, and stretches with none. Equal ones share a ``set_id``."""
+    """Paragraphs with their ``bands``, and stretches with none. Equal ones share a ``set_id``.
+
+    A repeat reaches at most ``lead`` characters before its first stretch and ``trail`` beyond its last.
+    """
     bands, rows = tune_bands(passages.threshold, passages.recall, passages.max_hashes)
+    reach = passages.sure_words - passages.min_words
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_pieces(batches):
@@ -97,19 +111,22 @@ def _units(docs: DataFrame, passages: Passages) -> DataFrame:
             first, after = _paragraphs(words, texts, passages.min_words)
             minima = min_hashes(*words.shingles(first, after, passages.width), bands * rows, passages.seed)
             keys = mix(minima).reshape(-1, rows).sum(1).view(np.int64)
-            stretches = _stretches(words, passages.min_words, passages.sure_words - passages.min_words + 1)
+            stretches = _stretches(words, passages.min_words, reach + 1)
             first, after, ids = map(np.concatenate, zip((first, after, words.digests(first, after)), stretches))
 
             starts, ends = words.char_positions(texts)
             key_bounds = np.minimum(np.arange(len(ids) + 1) * bands, len(keys)).astype(np.int32)
-            documents = piece.drop_columns("text").take(owners(words.bounds)[first])
+            owner, start, end = owners(words.bounds)[first], starts[first], ends[after - 1]
+            lead = start - starts[np.maximum(first - reach, words.bounds[owner])]
+            trail = ends[np.minimum(after + reach, words.bounds[owner + 1]) - 1] - end
+            documents = piece.drop_columns("text").take(owner)
             yield pa.record_batch(
-                [*documents.columns, starts[first], ends[after - 1], ids, pa.ListArray.from_arrays(key_bounds, keys)],
-                ["doc_id", "doc_key", "start", "end", "set_id", "bands"],
+                [*documents.columns, start, end, ids, lead, trail, pa.ListArray.from_arrays(key_bounds, keys)],
+                ["doc_id", "doc_key", "start", "end", "set_id", "lead", "trail", "bands"],
             )
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), doc_key(), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, doc_key long, start long, end long, set_id long, bands array<long>")
+    return texts.mapInArrow(cut, f"{_PLACES}, lead long, trail long, bands array<long>")
 
 
 def _between(text: Column, start: Column, end: Column) -> Column:
@@ -148,20 +165,68 @@ def _merged(starts: Column, ends: Column) -> Column:
     return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
 
 
+def _united(places: DataFrame) -> DataFrame:
+    """Each ``doc_key`` with the union of its places as ``removed_spans``."""
+    edges = [F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")]
+    spans = places.select("doc_key", "start", "end").distinct().groupBy("doc_key").agg(F.struct(*edges).alias("all"))
+    merged = let(F.col("all"), lambda edge: _merged(edge["start"], edge["end"]))
+    return spans.select("doc_key", merged.alias("removed_spans"))
+
+
+def _keepers(holders: DataFrame) -> DataFrame:
+    """Each ``set_id`` that several documents hold, with the lowest of them as its ``keeper``."""
+    keepers = holders.groupBy("set_id").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+    return keepers.where("keeper < last").drop("last")
+
+
+def _surroundings(stretches: DataFrame, spans: DataFrame) -> DataFrame:
+    """The reach of all copies of each stretch that is removed somewhere while words within its reach stay."""
+    start, end = F.col("start"), F.col("end")
+    widened = stretches.withColumns({"start": start - F.col("lead"), "end": end + F.col("trail")})
+    repeats = join_skewed(widened.where("doc_id > keeper"), spans.hint("merge"), "doc_key")
+    is_inner = F.exists("removed_spans", lambda span: (span["start"] <= start) & (end <= span["end"]))
+    return join_skewed(widened, repeats.where(~is_inner).select("set_id").distinct(), "set_id")
+
+
+def _every_stretch(docs: DataFrame, places: DataFrame, size: int) -> DataFrame:
+    """All stretches of ``size`` words within these places, one for each first word."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in text_pieces(batches):
+            texts = pc.utf8_lower(piece["text"])
+            words = Words.between_spaces(texts)
+            first = ranges(words.bounds[:-1], np.maximum(words.counts - size + 1, 0))
+            starts, ends = words.char_positions(texts)
+            *document, offset = piece.drop_columns("text").take(owners(words.bounds)[first]).columns
+            ids = words.span_hashes(first, first + size).view(np.int64)
+            yield pa.record_batch(
+                [*document, pc.add(offset, starts[first]), pc.add(offset, ends[first + size - 1]), ids],
+                ["doc_id", "doc_key", "start", "end", "set_id"],
+            )
+
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), doc_key(), whole_text().alias("text"))
+    text = _between(F.col("text"), F.col("start"), F.col("end")).alias("text")
+    return join_skewed(texts, places, "doc_key").select("doc_id", "doc_key", "start", text).mapInArrow(cut, _PLACES)
+
+
 def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
     """``doc_key`` and ``removed_spans`` of the documents that repeat something."""
     with Workspace(docs.sparkSession) as workspace:
         units = workspace.materialize(_units(docs, passages))
         near_copies = _similar_paragraphs(docs, units.where("size(bands) > 0"), passages, workspace)
         holders = units.select("set_id", "doc_id").unionByName(near_copies)
-        keepers = holders.groupBy("set_id").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
-        keepers = workspace.materialize(keepers.where("keeper < last").drop("last"))
-        repeats = join_skewed(units.drop("bands"), keepers, "set_id").where("doc_id > keeper")
-        edges = [F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")]
-        distinct = repeats.select("doc_key", "start", "end").distinct()
-        spans = distinct.groupBy("doc_key").agg(F.struct(*edges).alias("all"))
-        merged = let(F.col("all"), lambda edge: _merged(edge["start"], edge["end"]))
-        return materialize(spans.select("doc_key", merged.alias("removed_spans")))
+        keepers = workspace.materialize(_keepers(holders))
+        places = units.withColumn("is_stretch", F.size("bands") == 0).drop("bands")
+        shared = workspace.materialize(join_skewed(places, keepers, "set_id"))
+        workspace.release(units, keepers)
+        spans = workspace.materialize(_united(shared.where("doc_id > keeper")))
+
+        # Around the ends of the cuts nothing is winnowed, so each word that continues a repeat is found.
+        around = _united(_surroundings(shared.where("is_stretch"), spans)).select("doc_key", F.inline("removed_spans"))
+        stretches = workspace.materialize(_every_stretch(docs, workspace.materialize(around), passages.min_words))
+        ends = join_skewed(stretches, workspace.materialize(_keepers(stretches)), "set_id").where("doc_id > keeper")
+        cuts = spans.select("doc_key", F.inline("removed_spans"))
+        return materialize(_united(cuts.unionByName(ends.select(cuts.columns))))
 
 
 def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:

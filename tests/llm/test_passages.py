@@ -47,6 +47,32 @@ def test_passages_of_fifty_words_are_cut_out_of_paragraphs_and_shorter_repeats_s
             assert (text, removed, spans) == (whole, 0, [])
 
 
+def test_a_repeat_is_cut_to_its_ends_also_where_the_first_document_has_only_part_of_it(spark):
+    rows, expected = [], []
+    for n in range(40):
+        passage = prose(f"passage {n}", 50 + n, "ru")
+        before, after = prose(f"before {n}", n % 14, "de"), prose(f"after {n}", n % 13, "de")
+        earlier = [(100 + n, f"{prose(n, 70)} {passage} {prose(-n - 1, 30)}")]
+        rows += [*earlier, (200 + n, f"{before} {passage.upper().replace(' ', '\n', n % 7)} {after}")]
+        if n % 2:
+            rows.append((n, f"{prose(f'first {n}', 70)} {' '.join(passage.split()[3:-3])}"))
+        expected.append((200 + n, f"{before}  {after}"))
+    found = remove_repeated_passages(documents(spark, rows))
+    assert_same_rows(found.where("doc_id >= 200").select("doc_id", "text"), expected)
+
+
+def test_a_near_copy_on_short_lines_goes_like_one_on_a_single_line(spark):
+    rows, expected = [], []
+    for n in range(12):
+        words = prose(f"passage {n}", 70).split()
+        first, second = " ".join(words[:35]), " ".join(words[36:])
+        original = (" ", "\n")[n % 2].join([first, f"{words[35]} {second}"])
+        before = ["", f"{prose(n, 45)}\n", f"{prose(n, 30)}\n\n"][n % 3]
+        rows += [(n, original), (100 + n, f"{before}{first}\nchanged {second}")]
+        expected += [(n, original), (100 + n, before)]
+    assert_same_rows(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_of_the_odd_rows_only_the_copy_with_a_higher_id_loses_text(spark):
     expected = [(doc_id, "" if doc_id == 2**63 - 1 else text) for doc_id, text, *_ in ODD_ROWS]
     assert_same_rows(remove_repeated_passages(odd_documents(spark)).select("doc_id", "text"), expected)
