@@ -63,8 +63,8 @@ def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @keeps_result_only
-def language_model_scores(spark: SparkSession, folder: str, order: int = 2) -> DataFrame:
-    """Each document's log probability under a Katz model of the corpus. A tenth is held out for testing."""
+def language_model_scores(spark: SparkSession, folder: str, order: int = 3) -> DataFrame:
+    """Each document's log probability under a Katz trigram model of the corpus. A tenth is held out for testing."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(10, 0)
     scores = katz.score_texts(docs, katz.fit_katz(docs.where(~held_out), order))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

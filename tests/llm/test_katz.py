@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 from functools import cache, partial
 
@@ -90,6 +91,14 @@ def test_a_model_of_no_texts_knows_no_word(spark):
     assert_same_rows(scored.drop("base_score"), [(1, 3, 0, 0, 0.0, 1.0)])
 
 
+def test_corpus_scores_use_two_words_of_context(spark, tmp_path):
+    texts = list(map(chained_text, range(200)))
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    plain = PlainKatz([text for n, text in enumerate(texts) if zlib.crc32(str(n).encode()) % 10], 3)
+    scored = sorted(queries.language_model_scores(spark, str(tmp_path)).collect())
+    assert [row.score for row in scored] == pytest.approx(list(map(plain.score, texts)), abs=1e-6)
+
+
 def test_token_counts_and_base_scores_match_sql(spark, small_folder):
     scored = queries.language_model_scores(spark, small_folder)
     with duck(small_folder) as connection:
