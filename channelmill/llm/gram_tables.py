@@ -1,9 +1,8 @@
 """The partitioned tables of a backoff language model, and asking them about many tokens at once.
 
-An n-gram is a ``context`` and a ``word``, both 64-bit numbers. It lives in the shard of its
-context, unless that context is so frequent that its n-grams are spread over all shards. The most
-frequent n-grams, whose number is bounded, are also broadcast: they are answered where the question
-arises, so a hot n-gram never reaches a shuffle.
+An n-gram is a ``context`` and a ``word``, both 64-bit numbers. Questions are joined with the tables.
+The most frequent n-grams, whose number is bounded, are also broadcast: they are answered where the
+question arises, so a hot n-gram never reaches a shuffle.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.llm.arrays import list_sums, mix, run_bounds
-from channelmill.llm.packets import PACKETS, Exchange, unpacked
-from channelmill.operators.keyed import union_all
+from channelmill.operators.joins import join_skewed
 
 # The counts that discounting has to know about, and the columns that say how many n-grams have each.
 RARE_COUNTS = {count: f"seen_{count}" for count in range(1, 7)}
@@ -29,7 +27,6 @@ GRAM_ROWS = "context long, shorter long, words array<long>, counts array<long>,
 )
 
 _GRAMS_PER_ROW = 64
-_GRAMS, _CONTEXTS, _QUESTIONS, _RESULTS = range(4)
 _CONTEXT_FIELDS = ("context", "total", "backoff")
 _ROWS_AT_ONCE = 1 << 18
 
@@ -39,6 +36,11 @@ def gram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(contexts).view(np.int64) + words
 
 
+def long_columns(names: Sequence[str]) -> str:
+    """The schema of rows of 64-bit numbers."""
+    return ", ".join(f"{name} long" for name in names)
+
+
 def as_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """Columns of 64-bit numbers as the rows of an int64 matrix. Doubles keep their bits."""
     return np.vstack([column.to_numpy().view(np.int64) for column in rows.columns])
@@ -80,19 +82,6 @@ def gram_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return _joined(map(flattened, batches))
 
 
-@dataclass(frozen=True)
-class Layout:
-    """Where the n-grams of one order live. ``spread`` lists the contexts that are too frequent for one shard."""
-
-    exchange: Exchange
-    spread: np.ndarray
-
-    def pack(self, kind: int, matrix: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
-        """The packets that take each record to the shard of its n-gram."""
-        is_spread = pd.Index(contexts).isin(self.spread)
-        return self.exchange.pack(kind, matrix, mix(gram_keys(contexts, words * is_spread)))
-
-
 class Found(NamedTuple):
     """For each question, its n-gram's count and probability (0 if unseen) and its context's backoff (1 if unseen)."""
 
@@ -130,34 +119,18 @@ class GramTable:
     grams: DataFrame
     contexts: DataFrame
     discounts: Sequence[float]
-    layout: Layout
     frequent: int
     head: Broadcast
 
     @classmethod
-    def of(
-        cls, grams: DataFrame, contexts: DataFrame, discounts: Sequence[float], layout: Layout, frequent: int
-    ) -> "GramTable":
+    def of(cls, grams: DataFrame, contexts: DataFrame, discounts: Sequence[float], frequent: int) -> "GramTable":
         """Broadcast the head: of N training tokens, at most ``N / (frequent - 1)`` n-grams and as many contexts."""
         listed = grams.where(F.array_max("counts") >= frequent)
         listed = listed.select("context", F.inline(F.arrays_zip("words", "counts")))
         head_grams = listed.where(F.col("counts") >= frequent)
         head_contexts = contexts.where(F.col("total") >= frequent).select(*_CONTEXT_FIELDS)
         head = as_matrix(head_grams.toArrow()), as_matrix(head_contexts.toArrow())
-        return cls(grams, contexts, discounts, layout, frequent, grams.sparkSession.sparkContext.broadcast(head))
-
-    def _tail_packets(self) -> list[DataFrame]:
-        layout = self.layout
-
-        def pack_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (layout.pack(_GRAMS, grams, grams[0], grams[1]) for grams in gram_matrices(batches))
-
-        def pack_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (layout.pack(_CONTEXTS, rows, rows[0], np.zeros_like(rows[0])) for rows in matrices(batches))
-
-        grams = self.grams.select("context", "words", "counts")
-        contexts = self.contexts.where(F.col("total") < self.frequent).select(*_CONTEXT_FIELDS)
-        return [grams.mapInArrow(pack_grams, PACKETS), contexts.mapInArrow(pack_contexts, PACKETS)]
+        return cls(grams, contexts, discounts, frequent, grams.sparkSession.sparkContext.broadcast(head))
 
     def answer(
         self,
@@ -165,34 +138,42 @@ class GramTable:
         ask: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
         digest: Callable[[np.ndarray, Found], np.ndarray],
         columns: Sequence[str],
+        fields: int = 3,
     ) -> DataFrame:
         """Join questions with the table.
 
         ``ask`` turns batches of ``rows`` into matrices of questions, whose second row is the word and
         whose last is the context. ``digest`` turns some questions and what was found for them into a
-        matrix of results, which become rows with the long ``columns``.
+        matrix of results, which become rows with the long ``columns``. A question has ``fields`` numbers.
         """
-        layout, head, discounts = self.layout, self.head, self.discounts
+        head, discounts = self.head, self.discounts
+        names = ["tag", "word", *(f"shorter{number}" for number in range(fields - 3)), "context"]
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def from_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             entries = _Entries(*head.value, discounts)
             for questions in ask(batches):
                 counts = entries.counts(questions[-1], questions[1])
-                known, others = questions.compress(counts > 0, axis=1), questions.compress(counts == 0, axis=1)
+                known = questions.compress(counts > 0, axis=1)
                 results = digest(known, entries.describe(known[-1], counts.compress(counts > 0)))
-                yield layout.exchange.pack(_RESULTS, results, mix(results[0]))
-                yield layout.pack(_QUESTIONS, others, others[-1], others[1])
-
-        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            stored, entries = {_GRAMS: [np.empty((3, 0), np.int64)], _CONTEXTS: [head.value[1]]}, None
-            for kind, matrix in unpacked(batches):
-                if kind < _QUESTIONS:
-                    stored[kind].append(matrix)
-                    continue
-                if kind == _QUESTIONS:
-                    entries = entries or _Entries(*(np.hstack(stored.pop(k)) for k in (_GRAMS, _CONTEXTS)), discounts)
-                    matrix = digest(matrix, entries.describe(matrix[-1], entries.counts(matrix[-1], matrix[1])))
-                yield pa.record_batch(list(matrix), list(columns))
-
-        packets = union_all([rows.mapInArrow(send, PACKETS), *self._tail_packets()])
-        return layout.exchange.deliver(packets).mapInArrow(look_up, ", ".join(f"{name} long" for name in columns))
+                yield pa.record_batch(list(results), list(columns))
+
+        def beyond_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            entries = _Entries(*head.value, discounts)
+            for questions in ask(batches):
+                others = questions.compress(entries.counts(questions[-1], questions[1]) == 0, axis=1)
+                yield pa.record_batch(list(others), names)
+
+        def from_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for matrix in matrices(batches):
+                questions, (counts, totals, backoffs) = np.split(matrix.take(np.argsort(matrix[0]), axis=1), [fields])
+                discounted = counts * np.take(discounts, counts, mode="clip")
+                results = digest(questions, Found(counts, discounted / totals, backoffs.view(np.float64)))
+                yield pa.record_batch(list(results), list(columns))
+
+        grams = self.grams.select("context", F.inline(F.arrays_zip("words", "counts"))).toDF("context", "word", "count")
+        # Compressed lists are much larger in memory than on disk, so their size is no ground for a broadcast.
+        tail = grams.where(F.col("count") < self.frequent).hint("merge")
+        joined = join_skewed(rows.mapInArrow(beyond_head, long_columns(names)), tail, ["context", "word"], "left")
+        joined = join_skewed(joined, self.contexts, "context", "left").fillna({"count": 0, "total": 1, "backoff": 1.0})
+        answers = joined.select(*names, "count", "total", "backoff").mapInArrow(from_tables, long_columns(columns))
+        return rows.mapInArrow(from_head, long_columns(columns)).unionByName(answers)

@@ -29,13 +29,12 @@ from channelmill.llm.gram_tables import (
     RARE_COUNTS,
     Found,
     GramTable,
-    Layout,
     gram_keys,
     gram_matrices,
     gram_rows,
+    long_columns,
     matrices,
 )
-from channelmill.llm.packets import PACKETS, Exchange, unpacked
 from channelmill.llm.words import Words
 from channelmill.llm.workspace import Workspace
 from channelmill.operators.joins import join_skewed
@@ -77,7 +76,7 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Encoder:
-    """Numbers the frequent words from 1, which makes packets and tables small. Other words keep their hash."""
+    """Numbers the frequent words from 1, which makes shuffles and tables small. Other words keep their hash."""
 
     def __init__(self, vocabulary: Broadcast):
         self._frequent = pd.Index(vocabulary.value)
@@ -135,23 +134,17 @@ def _unigrams(word_counts: DataFrame, vocabulary: Broadcast) -> DataFrame:
     return word_counts.mapInArrow(encode, GRAM_ROWS)
 
 
-def _count_grams(texts: DataFrame, order: int, vocabulary: Broadcast, layout: Layout) -> DataFrame:
+def _count_grams(texts: DataFrame, order: int, vocabulary: Broadcast) -> DataFrame:
     """The counts of all n-grams of one order. Each task sums before it sends."""
+    names = ["word", "shorter", "context", "count"]
 
-    def summed(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        places, totals = sum_by_key(gram_keys(grams[2], grams[0]), counts)
-        return np.vstack([grams.take(places, axis=1), totals])
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in _Encoder(vocabulary).tokens(batches, order):
-            grams = summed(tokens[[1, -2, -1]], np.ones_like(tokens[0]))
-            yield layout.pack(0, grams, grams[2], grams[0])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = np.hstack([np.empty((4, 0), np.int64), *(matrix for _, matrix in unpacked(batches))])
-        yield gram_rows(summed(grams[:3], grams[3]))
+            places, totals = sum_by_key(gram_keys(tokens[-1], tokens[1]), np.ones_like(tokens[0]))
+            yield pa.record_batch([*tokens[[1, -2, -1]].take(places, axis=1), totals], names)
 
-    return layout.exchange.deliver(texts.mapInArrow(send, PACKETS)).mapInArrow(merge, GRAM_ROWS)
+    counts = texts.mapInArrow(count, long_columns(names)).groupBy(*names[:-1]).agg(F.sum("count").alias("count"))
+    return counts.mapInArrow(lambda batches: map(gram_rows, matrices(batches)), GRAM_ROWS)
 
 
 def _contexts(grams: DataFrame, discounts: list[float], lower: GramTable | None) -> DataFrame:
@@ -177,11 +170,10 @@ def _contexts(grams: DataFrame, discounts: list[float], lower: GramTable | None)
     return contexts.select("context", total.alias("total"), backoff.alias("backoff"))
 
 
-def fit_katz(docs: DataFrame, order: int = 2, shard_tokens: int = 2_000_000) -> KatzModel:
+def fit_katz(docs: DataFrame, order: int = 2) -> KatzModel:
     """Count all n-grams of all texts up to this order. The tables are written to the shared folder.
 
     Every row counts, also a repeated one; a null text is the empty text, which is one end token.
-    ``shard_tokens`` sizes the partitions and changes no result.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
@@ -193,21 +185,15 @@ def fit_katz(docs: DataFrame, order: int = 2, shard_tokens: int = 2_000_000) ->
         common = words.where(F.col("count") >= frequent).toArrow()
         common = common.sort_by([("count", "descending"), ("word", "ascending")])
         vocabulary = spark.sparkContext.broadcast(common["word"].to_numpy())
-        exchange = Exchange(max(math.ceil(tokens / shard_tokens), int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
-        # Only a context of the head can be spread, because every shard has to know its total.
-        too_frequent = max(frequent, tokens / exchange.shards / 4)
-        tables, spread = [], np.zeros(int(tokens >= too_frequent), np.int64)
+        tables = []
         for size in range(1, order + 1):
-            layout = Layout(exchange, spread)
-            grams = _count_grams(texts, size, vocabulary, layout) if tables else _unigrams(words, vocabulary)
+            grams = _count_grams(texts, size, vocabulary) if tables else _unigrams(words, vocabulary)
             grams = materialize(grams, **_COMPACT)
             rare = grams.agg(*(or_zero(F.sum(name)) for name in RARE_COUNTS.values())).first()
             discounts = good_turing_discounts(dict(zip(RARE_COUNTS, rare)))
             contexts = materialize(_contexts(grams, discounts, tables[-1] if tables else None))
-            tables.append(GramTable.of(grams, contexts, discounts, layout, frequent))
-            head_contexts, head_words, head_counts = tables[-1].head.value[0]
-            spread = np.union1d(spread, gram_keys(head_contexts, head_words)[head_counts >= too_frequent])
+            tables.append(GramTable.of(grams, contexts, discounts, frequent))
         return KatzModel(vocabulary, tables)
 
 
@@ -230,7 +216,7 @@ def _log_probabilities(texts: DataFrame, model: KatzModel, workspace: Workspace)
     rows, ask, steps = texts, lambda batches: _Encoder(vocabulary).tokens(batches, order), []
     for size in range(order, 0, -1):
         columns = ["doc_key", "score", "pending", "word", *(f"context{shorter}" for shorter in range(1, size))]
-        steps.append(workspace.materialize(model.tables[size - 1].answer(rows, ask, _back_off, columns)))
+        steps.append(workspace.materialize(model.tables[size - 1].answer(rows, ask, _back_off, columns, size + 2)))
         rows, ask = steps[-1].where("pending = 1").drop("score", "pending"), matrices
     sums = union_all(step.where("pending = 0").select("doc_key", "score") for step in steps)
     totals = workspace.materialize(sums.groupBy("doc_key").agg(_total("score")))

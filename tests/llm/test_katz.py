@@ -4,12 +4,12 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
-from functools import cache, partial
+from functools import cache
 
 import pytest
 
 from channelmill.llm import katz, queries, sql
-from channelmill.llm.packets import Exchange
+from channelmill.llm.gram_tables import gram_matrices
 from tests.comparing import assert_same_rows, duck, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, words_of
 
@@ -65,9 +65,8 @@ def test_good_turing_discounts_free_the_mass_of_the_singletons():
     assert katz.good_turing_discounts({2: 9})[:3] == [0, 0.5, 0.75]
 
 
-@pytest.mark.parametrize("order, fan_out", [(1, 1024), (2, 3), (3, 1024)])
-def test_scores_equal_the_recursion_whose_contexts_add_up_to_one(spark, monkeypatch, order, fan_out):
-    monkeypatch.setattr(katz, "Exchange", partial(Exchange, fan_out=fan_out))
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_scores_equal_the_recursion_whose_contexts_add_up_to_one(spark, order):
     texts = list(map(chained_text, range(400)))
     plain, model = PlainKatz(texts[:300], order), katz.fit_katz(documents(spark, enumerate(texts[:300])), order)
     for history in [(END,), (b"w1", b"w8"), (b"w8", b"w1"), (UNKNOWN, b"w2")]:
@@ -79,6 +78,14 @@ def test_scores_equal_the_recursion_whose_contexts_add_up_to_one(spark, monkeypa
     assert sum(row.score for row in scored[300:]) > sum(row.base_score for row in scored[300:])
 
 
+def test_rare_grams_are_looked_up_by_a_join_that_spark_plans(spark):
+    table = katz.fit_katz(documents(spark, [(1, "a b a b c")])).tables[1]
+    asked = table.grams.select("counts", "words", "context")
+    answers = table.answer(asked, gram_matrices, lambda own, found: [own[0], found.count], ["stored", "found"])
+    assert_same_rows(answers, [(2, 2), *[(1, 1)] * 4])
+    assert "Join" in answers._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_odd_rows_are_learned_and_scored(spark):
     docs, plain = odd_documents(spark), PlainKatz([row[1] for row in ODD_ROWS], 2)
     scored = katz.score_texts(docs, katz.fit_katz(docs)).selectExpr("doc_id", "n_tokens", "n_known", "round(score, 3)")
