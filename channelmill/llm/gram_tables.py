@@ -7,6 +7,7 @@ question arises, so a hot n-gram never reaches a shuffle.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -21,10 +22,9 @@ from channelmill.operators.joins import join_skewed
 
 # The counts that discounting has to know about, and the columns that say how many n-grams have each.
 RARE_COUNTS = {count: f"seen_{count}" for count in range(1, 7)}
+COUNT_SUMMARY = ", ".join(f"{name} long" for name in ("seen", *RARE_COUNTS.values()))
 # A row lists some of the words of one context, with their counts and the sum of those.
-GRAM_ROWS = "context long, shorter long, words array<long>, counts array<long>, seen long" + "".join(
-    f", {name} long" for name in RARE_COUNTS.values()
-)
+GRAM_ROWS = f"context long, shorter long, words array<long>, counts array<long>, {COUNT_SUMMARY}"
 
 _GRAMS_PER_ROW = 64
 _CONTEXT_FIELDS = ("context", "total", "backoff")
@@ -46,20 +46,27 @@ def as_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.vstack([column.to_numpy().view(np.int64) for column in rows.columns])
 
 
-def _joined(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+def joined(parts: Iterator[np.ndarray], limit: int = _ROWS_AT_ONCE) -> Iterator[np.ndarray]:
+    """Put matrices side by side until they have ``limit`` columns."""
     waiting = []
     for part in parts:
         waiting.append(part)
-        if sum(held.shape[1] for held in waiting) >= _ROWS_AT_ONCE:
-            yield np.hstack(waiting)
-            waiting = []
+        if sum(held.shape[1] for held in waiting) >= limit:
+            matrix, waiting = np.hstack(waiting), []
+            yield matrix
     if waiting:
         yield np.hstack(waiting)
 
 
 def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The rows of all batches as matrices of a bounded size."""
-    return _joined(map(as_matrix, batches))
+    return joined(map(as_matrix, batches))
+
+
+def count_summary(counts: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
+    """The columns of ``COUNT_SUMMARY`` for lists of counts."""
+    rare = {name: np.diff(np.flatnonzero(counts == count).searchsorted(bounds)) for count, name in RARE_COUNTS.items()}
+    return {"seen": list_sums(counts, bounds), **rare}
 
 
 def gram_rows(grams: np.ndarray) -> pa.RecordBatch:
@@ -67,9 +74,9 @@ def gram_rows(grams: np.ndarray) -> pa.RecordBatch:
     words, shorter, contexts, counts = grams.take(np.argsort(grams[2]), axis=1)
     bounds = np.union1d(run_bounds(contexts), np.arange(0, len(words), _GRAMS_PER_ROW)).astype(np.int32)
     lists = (pa.ListArray.from_arrays(bounds, values) for values in (words, counts))
-    rare = (np.diff(np.flatnonzero(counts == count).searchsorted(bounds)) for count in RARE_COUNTS)
-    columns = [contexts[bounds[:-1]], shorter[bounds[:-1]], *lists, list_sums(counts, bounds), *rare]
-    return pa.record_batch(columns, ["context", "shorter", "words", "counts", "seen", *RARE_COUNTS.values()])
+    summary = count_summary(counts, bounds)
+    columns = [contexts[bounds[:-1]], shorter[bounds[:-1]], *lists, *summary.values()]
+    return pa.record_batch(columns, ["context", "shorter", "words", "counts", *summary])
 
 
 def gram_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -79,7 +86,7 @@ def gram_matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         lengths = batch["words"].value_lengths().to_numpy()
         return np.vstack([own.flatten() if own.type.num_fields else np.repeat(own, lengths) for own in batch.columns])
 
-    return _joined(map(flattened, batches))
+    return joined(map(flattened, batches))
 
 
 class Found(NamedTuple):
@@ -90,10 +97,10 @@ class Found(NamedTuple):
     backoff: np.ndarray
 
 
-class _Entries:
+class Entries:
     """Some n-grams and contexts in memory. Each array of values ends with the value for an unseen key."""
 
-    def __init__(self, grams: np.ndarray, contexts: np.ndarray, discounts: Sequence[float]):
+    def __init__(self, grams: Sequence[np.ndarray], contexts: Sequence[np.ndarray], discounts: Sequence[float]):
         self._grams, self._contexts = pd.Index(gram_keys(grams[0], grams[1])), pd.Index(contexts[0])
         self._counts, self._totals = np.append(grams[2], 0), np.append(contexts[1], 1)
         self._backoffs, self._discounts = np.append(contexts[2].view(np.float64), 1.0), np.array(discounts)
@@ -120,17 +127,16 @@ class GramTable:
     contexts: DataFrame
     discounts: Sequence[float]
     frequent: int
-    head: Broadcast
 
-    @classmethod
-    def of(cls, grams: DataFrame, contexts: DataFrame, discounts: Sequence[float], frequent: int) -> "GramTable":
-        """Broadcast the head: of N training tokens, at most ``N / (frequent - 1)`` n-grams and as many contexts."""
-        listed = grams.where(F.array_max("counts") >= frequent)
+    @cached_property
+    def head(self) -> Broadcast:
+        """Of N training tokens, at most ``N / (frequent - 1)`` n-grams and as many contexts."""
+        listed = self.grams.where(F.array_max("counts") >= self.frequent)
         listed = listed.select("context", F.inline(F.arrays_zip("words", "counts")))
-        head_grams = listed.where(F.col("counts") >= frequent)
-        head_contexts = contexts.where(F.col("total") >= frequent).select(*_CONTEXT_FIELDS)
+        head_grams = listed.where(F.col("counts") >= self.frequent)
+        head_contexts = self.contexts.where(F.col("total") >= self.frequent).select(*_CONTEXT_FIELDS)
         head = as_matrix(head_grams.toArrow()), as_matrix(head_contexts.toArrow())
-        return cls(grams, contexts, discounts, frequent, grams.sparkSession.sparkContext.broadcast(head))
+        return self.grams.sparkSession.sparkContext.broadcast(head)
 
     def answer(
         self,
@@ -150,7 +156,7 @@ class GramTable:
         names = ["tag", "word", *(f"shorter{number}" for number in range(fields - 3)), "context"]
 
         def from_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            entries = _Entries(*head.value, discounts)
+            entries = Entries(*head.value, discounts)
             for questions in ask(batches):
                 counts = entries.counts(questions[-1], questions[1])
                 known = questions.compress(counts > 0, axis=1)
@@ -158,7 +164,7 @@ class GramTable:
                 yield pa.record_batch(list(results), list(columns))
 
         def beyond_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            entries = _Entries(*head.value, discounts)
+            entries = Entries(*head.value, discounts)
             for questions in ask(batches):
                 others = questions.compress(entries.counts(questions[-1], questions[1]) == 0, axis=1)
                 yield pa.record_batch(list(others), names)
@@ -173,7 +179,7 @@ class GramTable:
         grams = self.grams.select("context", F.inline(F.arrays_zip("words", "counts"))).toDF("context", "word", "count")
         # Compressed lists are much larger in memory than on disk, so their size is no ground for a broadcast.
         tail = grams.where(F.col("count") < self.frequent).hint("merge")
-        joined = join_skewed(rows.mapInArrow(beyond_head, long_columns(names)), tail, ["context", "word"], "left")
-        joined = join_skewed(joined, self.contexts, "context", "left").fillna({"count": 0, "total": 1, "backoff": 1.0})
-        answers = joined.select(*names, "count", "total", "backoff").mapInArrow(from_tables, long_columns(columns))
+        found = join_skewed(rows.mapInArrow(beyond_head, long_columns(names)), tail, ["context", "word"], "left")
+        found = join_skewed(found, self.contexts, "context", "left").fillna({"count": 0, "total": 1, "backoff": 1.0})
+        answers = found.select(*names, "count", "total", "backoff").mapInArrow(from_tables, long_columns(columns))
         return rows.mapInArrow(from_head, long_columns(columns)).unionByName(answers)

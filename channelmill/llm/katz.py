@@ -6,12 +6,17 @@ makes each context add up to exactly one. What the unigrams free is the probabil
 word. No n-gram is pruned. Scoring asks the highest order about every token, and passes the tokens
 that it has not seen on to the order below. Sums are in fixed point, so their order does not matter.
 
+Shuffled tokens take many times the space of the compressed texts. Counting and scoring therefore
+read the texts in a fixed number of passes, each of which shuffles the tokens of some shards only.
+
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,23 +27,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.functions.numbers import or_zero
-from channelmill.llm.arrays import run_bounds, sum_by_key, text_pieces
+from channelmill.llm.arrays import bounds_of, run_bounds, sum_by_key, text_pieces
 from channelmill.llm.documents import doc_key, whole_text
+from channelmill.llm.gram_shards import Shards, context_keys, list_matrices, list_rows, list_schema
 from channelmill.llm.gram_tables import (
+    COUNT_SUMMARY,
     GRAM_ROWS,
     RARE_COUNTS,
+    Entries,
     Found,
     GramTable,
+    count_summary,
     gram_keys,
     gram_matrices,
     gram_rows,
-    long_columns,
+    joined,
     matrices,
 )
 from channelmill.llm.words import Words
 from channelmill.llm.workspace import Workspace
 from channelmill.operators.joins import join_skewed
 from channelmill.operators.keyed import union_all
+from channelmill.session import session_settings
 from channelmill.sources.scratch import materialize
 
 _COMPACT = {"compression": "zstd", "parquet.enable.dictionary": "false"}
@@ -50,6 +60,17 @@ _FREQUENT_SHARE = 2.0**-21
 # The values that stand for a logarithm and a probability of one.
 _LOG_UNIT = 2.0**32
 _MASS_UNIT = 2.0**62
+# A shard has the n-grams of about this many training tokens. A task scores at most about this many bytes of text.
+_SHARD_TOKENS = 1 << 20
+_TASK_BYTES = 1 << 24
+_TOKENS_AT_ONCE = 1 << 19
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+# For each word of context, counting takes one pass and scoring this many.
+_SCORING_PASSES = 4
+# The kinds of rows in a shard, beside the n-grams, whose kind is their size; and the kinds of rows that it returns.
+_TOKENS, _WORD_CONTEXTS = 0, 1
+_SUMS, _UNSEEN = 0, 1
+_FIGURES = ("score", "n_tokens", "n_unknown", "log_counts")
 
 
 def good_turing_discounts(grams_by_count: Mapping[int, int]) -> list[float]:
@@ -86,15 +107,23 @@ class _Encoder:
         return np.where(ranks > 0, ranks, hashes)
 
     def tokens(self, batches: Iterator[pa.RecordBatch], order: int) -> Iterator[np.ndarray]:
-        """Matrices with a column per token: its document, its word, and its contexts from the empty one up."""
-        for piece in text_pieces(batches, _PIECE_BYTES):
+        """Matrices with a column per token: its document, its word, and the words before it from the nearest back."""
+        for piece in text_pieces(batches):
             hashes, lengths = _token_hashes(piece["text"])
-            words = self.codes(hashes)
-            contexts = [np.zeros_like(words)]
-            for _ in range(1, order):
-                contexts.append(np.roll(gram_keys(contexts[-1], words), 1))
-                contexts[-1][np.cumsum(lengths) - lengths] = words[-1]  # A text starts in the context of an end.
-            yield np.vstack([np.repeat(piece["doc_key"].to_numpy(), lengths), words, *contexts])
+            tokens = np.empty((order + 1, len(hashes)), np.int64)
+            tokens[0], tokens[1] = np.repeat(piece["doc_key"].to_numpy(), lengths), self.codes(hashes)
+            for row in range(2, order + 1):
+                tokens[row, 1:] = tokens[row - 1, :-1]
+                tokens[row, np.cumsum(lengths) - lengths] = tokens[1, -1]  # A text starts in the context of an end.
+            yield tokens
+
+    def tokens_in(
+        self, batches: Iterator[pa.RecordBatch], order: int, shards: Shards, share: range
+    ) -> Iterator[np.ndarray]:
+        """The ``tokens`` of some of the shards."""
+        wanted = np.isin(np.arange(shards.count), share)
+        own = (tokens.compress(wanted[shards.of(tokens)], axis=1) for tokens in self.tokens(batches, order))
+        return joined(own, _TOKENS_AT_ONCE)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -107,12 +136,20 @@ def _sums(tags: np.ndarray, *values: np.ndarray) -> np.ndarray:
     return np.vstack([tags[starts], *(np.add.reduceat(np.rint(own).astype(np.int64), starts) for own in values)])
 
 
+class LongGrams(NamedTuple):
+    """The counts of an order above two as rows of lists by shard, and their discounts."""
+
+    grams: DataFrame
+    discounts: Sequence[float]
+
+
 @dataclass(frozen=True)
 class KatzModel:
-    """The hashes of the frequent words, and a table for each order from the unigrams up."""
+    """The hashes of the frequent words, a table for each order from the unigrams up, and their shards."""
 
     vocabulary: Broadcast
-    tables: list[GramTable]
+    tables: list[GramTable | LongGrams]
+    shards: Shards
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -134,17 +171,61 @@ def _unigrams(word_counts: DataFrame, vocabulary: Broadcast) -> DataFrame:
     return word_counts.mapInArrow(encode, GRAM_ROWS)
 
 
-def _count_grams(texts: DataFrame, order: int, vocabulary: Broadcast) -> DataFrame:
-    """The counts of all n-grams of one order. Each task sums before it sends."""
-    names = ["word", "shorter", "context", "count"]
+def _summed(grams: np.ndarray) -> np.ndarray:
+    places, counts = sum_by_key(gram_keys(context_keys(grams), grams[1]), grams[0])
+    grams = grams.take(places, axis=1)
+    grams[0] = counts
+    return grams
+
+
+def _stored_rows(grams: np.ndarray, shards: Shards) -> pa.RecordBatch:
+    counts, words, *before = grams
+    if len(before) == 1:
+        return gram_rows(np.vstack([words, np.zeros_like(words), *before, counts]))
+    rows = shards.rows(len(before) + 1, grams)
+    summary = count_summary(rows["field0"].values.to_numpy(), rows["field0"].offsets.to_numpy())
+    return pa.record_batch([*rows.columns, *summary.values()], [*rows.column_names, *summary])
+
+
+def _count_grams(texts: DataFrame, order: int, vocabulary: Broadcast, shards: Shards, shares: int) -> DataFrame:
+    """The stored counts of all n-grams of one order. Each task sums before it sends.
+
+    Above order two, ``share`` says in which of as many scoring passes a row is needed, so the others skip its file.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = np.empty((order + 1, 0), np.int64)
+        for _, more in list_matrices(batches, _SHARD_TOKENS):
+            grams = _summed(np.hstack([grams, more]))
+        yield _stored_rows(grams, shards)
+
+    def count_share(share: range) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tokens in _Encoder(vocabulary).tokens_in(batches, order, shards, share):
+                tokens[0] = 1
+                yield shards.rows(order, _summed(tokens))
+
+        counts = texts.mapInArrow(count, list_schema(order + 1)).repartitionById(len(share), _place_in(share))
+        if order == 2:
+            return materialize(counts.mapInArrow(add_up, GRAM_ROWS), **_COMPACT)
+        grams = counts.mapInArrow(add_up, f"{list_schema(order + 1)}, {COUNT_SUMMARY}")
+        return materialize(grams.withColumn("share", F.col("shard") % shares), **_COMPACT)
+
+    with session_settings(texts.sparkSession, _SMALL_BATCHES):
+        return union_all(map(count_share, shards.passes(order - 1)))
+
+
+def _scoring_passes(shards: Shards, order: int) -> list[range]:
+    return shards.passes(_SCORING_PASSES * (order - 1))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _Encoder(vocabulary).tokens(batches, order):
-            places, totals = sum_by_key(gram_keys(tokens[-1], tokens[1]), np.ones_like(tokens[0]))
-            yield pa.record_batch([*tokens[[1, -2, -1]].take(places, axis=1), totals], names)
 
-    counts = texts.mapInArrow(count, long_columns(names)).groupBy(*names[:-1]).agg(F.sum("count").alias("count"))
-    return counts.mapInArrow(lambda batches: map(gram_rows, matrices(batches)), GRAM_ROWS)
+def _place_in(share: range) -> Column:
+    return (F.col("shard") / share.step).cast("int")
+
+
+def _discounts(grams: DataFrame) -> list[float]:
+    rare = grams.agg(*(or_zero(F.sum(name)) for name in RARE_COUNTS.values())).first()
+    return good_turing_discounts(dict(zip(RARE_COUNTS, rare)))
 
 
 def _contexts(grams: DataFrame, discounts: list[float], lower: GramTable | None) -> DataFrame:
@@ -170,6 +251,18 @@ def _contexts(grams: DataFrame, discounts: list[float], lower: GramTable | None)
     return contexts.select("context", total.alias("total"), backoff.alias("backoff"))
 
 
+def _table(grams: DataFrame, lower: GramTable | None, frequent: int) -> GramTable:
+    discounts = _discounts(grams)
+    return GramTable(grams, materialize(_contexts(grams, discounts, lower), **_COMPACT), discounts, frequent)
+
+
+def _with_few_copies(shards: Shards, uses: np.ndarray, bigrams: DataFrame) -> Shards:
+    """Every part of a word needs all its bigrams. Fewer parts keep these copies within the number of its ``uses``."""
+    sizes = bigrams.where(F.col("context").between(1, len(uses))).groupBy("context").agg(F.sum(F.size("words")))
+    followers = np.array([size for _, size in sorted(sizes.collect())], np.int64)
+    return Shards(shards.count, np.minimum(shards.parts, uses // followers))
+
+
 def fit_katz(docs: DataFrame, order: int = 2) -> KatzModel:
     """Count all n-grams of all texts up to this order. The tables are written to the shared folder.
 
@@ -186,23 +279,179 @@ def fit_katz(docs: DataFrame, order: int = 2) -> KatzModel:
         common = common.sort_by([("count", "descending"), ("word", "ascending")])
         vocabulary = spark.sparkContext.broadcast(common["word"].to_numpy())
 
-        tables = []
-        for size in range(1, order + 1):
-            grams = _count_grams(texts, size, vocabulary) if tables else _unigrams(words, vocabulary)
-            grams = materialize(grams, **_COMPACT)
-            rare = grams.agg(*(or_zero(F.sum(name)) for name in RARE_COUNTS.values())).first()
-            discounts = good_turing_discounts(dict(zip(RARE_COUNTS, rare)))
-            contexts = materialize(_contexts(grams, discounts, tables[-1] if tables else None))
-            tables.append(GramTable.of(grams, contexts, discounts, frequent))
-        return KatzModel(vocabulary, tables)
-
-
-def _back_off(questions: np.ndarray, found: Found) -> np.ndarray:
-    """Log probabilities and backoff weights summed by document, then the unseen tokens without their last context."""
-    sums = _sums(questions[0], np.log10(np.where(found.count > 0, found.probability, found.backoff)) * _LOG_UNIT)
-    unseen = questions[:-1].compress(found.count == 0, axis=1)
-    pending = np.vstack([unseen[0], np.zeros_like(unseen[0]), np.ones_like(unseen[0]), unseen[1:]])
-    return np.hstack([np.pad(sums, ((0, len(pending) - 2), (0, 0))), pending])
+        counts = common["count"].to_numpy()
+        uses = counts[counts > _SHARD_TOKENS]
+        shards = Shards(tokens // _SHARD_TOKENS + 1, uses // _SHARD_TOKENS + 1)
+        shares = len(_scoring_passes(shards, order))
+
+        tables = [_table(materialize(_unigrams(words, vocabulary), **_COMPACT), None, frequent)]
+        workspace.release(words)
+        if order > 1:
+            tables.append(_table(_count_grams(texts, 2, vocabulary, shards, shares), tables[0], frequent))
+            shards = _with_few_copies(shards, uses, tables[1].grams)
+        for size in range(3, order + 1):
+            grams = _count_grams(texts, size, vocabulary, shards, shares)
+            tables.append(LongGrams(grams, _discounts(grams)))
+        return KatzModel(vocabulary, tables, shards)
+
+
+def _fixed_log(values: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(values) * _LOG_UNIT).astype(np.int64)
+
+
+def _log_factors(found: Found) -> np.ndarray:
+    """The log probability of each seen n-gram, and the log backoff weight of each unseen one."""
+    return _fixed_log(np.where(found.count > 0, found.probability, found.backoff))
+
+
+def _figures(scores: np.ndarray, counts: np.ndarray, smoothing: float) -> np.ndarray:
+    """A row for each of the ``_FIGURES``, given the tokens' scores and unigram counts."""
+    return np.vstack([scores, np.ones_like(counts), counts == 0, _fixed_log(counts + smoothing)])
+
+
+def _long_entries(grams: np.ndarray, discounts: Sequence[float], lower: Entries) -> Entries:
+    """The n-grams of whole contexts, with the totals and backoff weights that ``_contexts`` describes."""
+    counts, words, keys, shorter = grams[0], grams[1], context_keys(grams), context_keys(grams[:-1])
+    places, contexts = pd.factorize(keys)
+    seen, mass = np.zeros((2, len(contexts)), np.int64)
+    below = lower.describe(shorter, lower.counts(shorter, words)).probability
+    np.add.at(seen, places, counts)
+    np.add.at(mass, places, np.rint(below * _MASS_UNIT).astype(np.int64))
+    freed = sum(
+        np.bincount(places[counts == count], minlength=len(contexts)) * (count * (1 - discounts[count]))
+        for count in RARE_COUNTS
+    )
+    extra = freed == 0
+    total = seen + extra
+    backoff = (freed + extra) / total / ((int(_MASS_UNIT) - mass) / _MASS_UNIT)
+    return Entries([keys, words, counts], [contexts, total, backoff], discounts)
+
+
+class _Shard:
+    """All orders from the bigrams up for some previous words, in memory."""
+
+    def __init__(self, held: dict[int, list[np.ndarray]], discounts: Sequence[Sequence[float]]):
+        def whole(kind: int, fields: int) -> np.ndarray:
+            return np.hstack([np.empty((fields, 0), np.int64), *held.pop(kind, [])])
+
+        bigrams = whole(2, 3)
+        places, previous = pd.factorize(bigrams[0])
+        self._previous, self._uses = pd.Index(previous), np.zeros(len(previous) + 1, np.int64)
+        np.add.at(self._uses, places, bigrams[2])
+        self._orders = {2: Entries(bigrams, whole(_WORD_CONTEXTS, 3), discounts[1])}
+        for size in range(3, len(discounts) + 1):
+            self._orders[size] = _long_entries(whole(size, size + 1), discounts[size - 1], self._orders[size - 1])
+
+    def score(self, tokens: np.ndarray, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each document with the sums of its ``_FIGURES``, and the documents and words that are left to the unigrams.
+
+        A text's previous words are its tokens in another order, so their counts serve as its unigram counts.
+        """
+        scores, unseen = np.zeros_like(tokens[0]), np.arange(tokens.shape[1])
+        for size, entries in reversed(self._orders.items()):
+            asked = tokens[: size + 1].take(unseen, axis=1)
+            contexts = context_keys(asked)
+            found = entries.describe(contexts, entries.counts(contexts, asked[1]))
+            scores[unseen] += _log_factors(found)
+            unseen = unseen[found.count == 0]
+        counts = self._uses[self._previous.get_indexer(tokens[2])]
+        places, sums = sum_by_key(tokens[0], _figures(scores, counts, smoothing))
+        return np.vstack([tokens[0, places], sums]), tokens[:2].take(unseen, axis=1)
+
+
+def _model_rows(model: KatzModel, share: range) -> DataFrame:
+    """What some shards need of the orders from the bigrams up."""
+    shards, bigrams = model.shards, model.tables[1]
+
+    def listed(kind: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        return (shards.rows_for_all_parts(kind, matrix, share) for matrix in parts)
+
+    grams, contexts = bigrams.grams.select("context", "words", "counts"), bigrams.contexts
+    rows = grams.mapInArrow(lambda batches: listed(2, gram_matrices(batches)), list_schema(3))
+    rows = rows.union(contexts.mapInArrow(lambda batches: listed(_WORD_CONTEXTS, matrices(batches)), list_schema(3)))
+    for table in model.tables[2:]:
+        own = table.grams.where(F.col("share") == share.start).drop("share", "seen", *RARE_COUNTS.values())
+        rows = rows.unionByName(own, allowMissingColumns=True)
+    return rows
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for kind, matrix in list_matrices(batches, _TOKENS_AT_ONCE):
+        if kind == _SUMS:
+            places, sums = sum_by_key(matrix[0], matrix[1:].astype(np.float64))
+            columns = [matrix[0, places], pa.nulls(len(places), pa.int64()), *sums]
+        else:
+            columns = [*matrix.take(np.argsort(matrix[0]), axis=1), *np.zeros((len(_FIGURES), matrix.shape[1]))]
+        yield pa.record_batch(columns, ["doc_key", "word", *_FIGURES])
+
+
+def _score_share(texts: DataFrame, model: KatzModel, share: range, tasks: np.ndarray, smoothing: float) -> DataFrame:
+    """For the tokens of some shards, sums of the ``_FIGURES`` by ``doc_key``, and each ``word`` that no bigram has.
+
+    Each shard is copied to its number of ``tasks``, which divide its tokens among them.
+    """
+    vocabulary, shards, order = model.vocabulary, model.shards, len(model.tables)
+    discounts, bounds = [table.discounts for table in model.tables], bounds_of(tasks[share]).tolist()
+    groups, fields = math.ceil(bounds[-1] / 2), 1 + len(_FIGURES)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _Encoder(vocabulary).tokens_in(batches, order, shards, share):
+            yield shards.rows(_TOKENS, tokens)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, shard = defaultdict(list), None
+        for kind, matrix in list_matrices(batches, _TOKENS_AT_ONCE):
+            if kind != _TOKENS:
+                held[kind].append(matrix)
+                continue
+            shard = shard or _Shard(held, discounts)
+            for result_kind, results in zip((_SUMS, _UNSEEN), shard.score(matrix, smoothing)):
+                yield list_rows(result_kind, results[0] % groups, results, results[-1], fields=fields)
+
+    starts = F.lit(bounds)
+    first, end = starts[_place_in(share)], starts[_place_in(share) + 1]
+    known = _model_rows(model, share).withColumn("task", F.explode(F.sequence(first, end - 1)))
+    asked = texts.mapInArrow(ask, list_schema(order + 1))
+    asked = asked.withColumn("task", first + F.pmod(F.hash("field0"), end - first))
+    both = known.unionByName(asked, allowMissingColumns=True).repartitionById(bounds[-1], "task").drop("task")
+    results = both.sortWithinPartitions(F.desc("kind")).mapInArrow(score, list_schema(fields))
+    results = results.repartitionById(groups, "shard").sortWithinPartitions("kind")
+    return results.mapInArrow(_by_document, "doc_key long, word long" + "".join(f", {n} double" for n in _FIGURES))
+
+
+def _tasks_per_shard(model: KatzModel, text_bytes: int) -> np.ndarray:
+    """More than one for a shard with a very frequent context, and where much more is scored than was learned."""
+    seen = np.ones(model.shards.count)
+    if len(model.tables) > 2:
+        for shard, tokens in model.tables[-1].grams.groupBy("shard").sum("seen").collect():
+            seen[shard] = tokens
+    return (seen / seen.sum() * text_bytes // _TASK_BYTES).astype(np.int64) + 1
+
+
+def _partial_sums(
+    texts: DataFrame, text_bytes: int, model: KatzModel, smoothing: float, workspace: Workspace
+) -> DataFrame:
+    """Rows that add up to the ``_FIGURES`` of each ``doc_key``. Logarithms are in fixed point."""
+    vocabulary, unigrams = model.vocabulary, model.tables[0]
+
+    def without_context(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (np.pad(tokens, ((0, 1), (0, 0))) for tokens in _Encoder(vocabulary).tokens(batches, 1))
+
+    def all_figures(questions: np.ndarray, found: Found) -> np.ndarray:
+        return _sums(questions[0], *_figures(_log_factors(found), found.count, smoothing))
+
+    def scores(questions: np.ndarray, found: Found) -> np.ndarray:
+        return _sums(questions[0], _log_factors(found))
+
+    if len(model.tables) == 1:
+        return unigrams.answer(texts, without_context, all_figures, ["doc_key", *_FIGURES])
+    tasks, passes = _tasks_per_shard(model, text_bytes), _scoring_passes(model.shards, len(model.tables))
+    with session_settings(texts.sparkSession, _SMALL_BATCHES):
+        shares = (_score_share(texts, model, share, tasks, smoothing) for share in passes)
+        rows = union_all(workspace.materialize(share, **_COMPACT) for share in shares)
+    unseen = rows.where("word IS NOT NULL").select("doc_key", "word", F.lit(0).cast("long").alias("context"))
+    last = unigrams.answer(unseen, matrices, scores, ["doc_key", "score"])
+    return rows.where("word IS NULL").drop("word").unionByName(last, allowMissingColumns=True)
 
 
 def _total(name: str) -> Column:
@@ -210,32 +459,6 @@ def _total(name: str) -> Column:
     return F.sum(F.col(name).cast("double")).alias(name)
 
 
-def _log_probabilities(texts: DataFrame, model: KatzModel, workspace: Workspace) -> DataFrame:
-    """For each ``doc_key``, the ``score`` of all its rows in fixed point."""
-    vocabulary, order = model.vocabulary, len(model.tables)
-    rows, ask, steps = texts, lambda batches: _Encoder(vocabulary).tokens(batches, order), []
-    for size in range(order, 0, -1):
-        columns = ["doc_key", "score", "pending", "word", *(f"context{shorter}" for shorter in range(1, size))]
-        steps.append(workspace.materialize(model.tables[size - 1].answer(rows, ask, _back_off, columns, size + 2)))
-        rows, ask = steps[-1].where("pending = 1").drop("score", "pending"), matrices
-    sums = union_all(step.where("pending = 0").select("doc_key", "score") for step in steps)
-    totals = workspace.materialize(sums.groupBy("doc_key").agg(_total("score")))
-    workspace.release(*steps)
-    return totals
-
-
-def _unigram_figures(texts: DataFrame, model: KatzModel, smoothing: float) -> DataFrame:
-    """For each ``doc_key``, over all its rows: tokens, known tokens, and the logarithms of the smoothed counts."""
-    vocabulary, columns = model.vocabulary, ["doc_key", "n_tokens", "n_known", "log_counts"]
-
-    def figures(questions: np.ndarray, found: Found) -> np.ndarray:
-        counts = found.count
-        return _sums(questions[0], np.ones(len(counts)), np.sign(counts), np.log10(counts + smoothing) * _LOG_UNIT)
-
-    parts = model.tables[0].answer(texts, lambda batches: _Encoder(vocabulary).tokens(batches, 1), figures, columns)
-    return parts.groupBy("doc_key").agg(*map(_total, columns[1:]))
-
-
 def score_texts(docs: DataFrame, model: KatzModel, smoothing: float = 0.1) -> DataFrame:
     """For every row, ``doc_id`` and how well the model predicts its text.
 
@@ -248,17 +471,17 @@ def score_texts(docs: DataFrame, model: KatzModel, smoothing: float = 0.1) -> Da
     texts = _texts(docs)
     tokens, distinct = model.tables[0].grams.agg(or_zero(F.sum("seen")), or_zero(F.sum(F.size("words")))).first()
     with Workspace(docs.sparkSession) as workspace:
-        rows = workspace.materialize(docs.select("doc_id", doc_key()))
-        sums = _log_probabilities(texts, model, workspace).join(_unigram_figures(texts, model, smoothing), "doc_key")
+        sized = docs.select("doc_id", doc_key(), (F.octet_length(whole_text()) + 1).alias("bytes"))
+        rows = workspace.materialize(sized)
+        parts = _partial_sums(texts, rows.agg(or_zero(F.sum("bytes"))).first()[0], model, smoothing, workspace)
+        sums = parts.groupBy("doc_key").agg(*map(_total, _FIGURES))
         sums = sums.join(rows.groupBy("doc_key").agg(F.count("*").alias("copies")), "doc_key")
-        length, known, log_counts, score = (
-            F.col(name) / F.col("copies") for name in ("n_tokens", "n_known", "log_counts", "score")
-        )
+        score, length, unknown, log_counts = (F.col(name) / F.col("copies") for name in _FIGURES)
         return materialize(
             join_skewed(rows, sums, "doc_key").select(
                 "doc_id",
                 length.cast("long").alias("n_tokens"),
-                known.cast("long").alias("n_known"),
+                (length - unknown).cast("long").alias("n_known"),
                 F.lit(tokens).cast("long").alias("train_tokens"),
                 (log_counts / _LOG_UNIT - length * math.log10(tokens + smoothing * (distinct + 1))).alias("base_score"),
                 (score / _LOG_UNIT).alias("score"),

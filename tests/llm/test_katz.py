@@ -10,6 +10,7 @@ import pytest
 
 from channelmill.llm import katz, queries, sql
 from channelmill.llm.gram_tables import gram_matrices
+from channelmill.sources.scratch import materialize
 from tests.comparing import assert_same_rows, duck, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, words_of
 
@@ -78,6 +79,33 @@ def test_scores_equal_the_recursion_whose_contexts_add_up_to_one(spark, order):
     assert sum(row.score for row in scored[300:]) > sum(row.base_score for row in scored[300:])
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_each_pass_shuffles_a_share_of_the_tokens_and_no_score_changes(spark, monkeypatch, order):
+    monkeypatch.setattr(katz, "_SHARD_TOKENS", 1000)
+    monkeypatch.setattr(katz, "_TASK_BYTES", 8000)
+    shuffled, tasks_used, score_share = [], [], katz._score_share
+
+    def counted_share(texts, model, share, tasks, smoothing):
+        rows = materialize(score_share(texts, model, share, tasks, smoothing))
+        shuffled.append(sum(row.n_tokens for row in rows.collect()))
+        tasks_used.extend(tasks[share])
+        return rows
+
+    monkeypatch.setattr(katz, "_score_share", counted_share)
+    texts = ["w1 w8 " * 700, *map(chained_text, range(300)), None, "new words only"]
+    plain, model = PlainKatz(texts[:220], order), katz.fit_katz(documents(spark, enumerate(texts[:220])), order)
+    scored = sorted(katz.score_texts(documents(spark, enumerate(texts)), model).collect())
+
+    tokens, counts = list(map(tokens_of, texts)), plain.followers[0][()]
+    smoothed = counts.total() + 0.1 * (len(counts) + 1)
+    base_scores = [sum(math.log10((counts[token] + 0.1) / smoothed) for token in own) for own in tokens]
+    assert [row.score for row in scored] == pytest.approx(list(map(plain.score, texts)), abs=1e-6)
+    assert [row.base_score for row in scored] == pytest.approx(base_scores, abs=1e-6)
+    assert [row.n_known for row in scored] == [sum(token in counts for token in own) for own in tokens]
+    assert sum(shuffled) == sum(map(len, tokens)) > 2 * max(shuffled)
+    assert max(model.shards.parts) > 1 and (order == 2 or max(tasks_used) > 1)
+
+
 def test_rare_grams_are_looked_up_by_a_join_that_spark_plans(spark):
     table = katz.fit_katz(documents(spark, [(1, "a b a b c")])).tables[1]
     asked = table.grams.select("counts", "words", "context")
