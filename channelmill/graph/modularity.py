@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 from channelmill.functions.numbers import or_zero
 from channelmill.graph.algorithms import both_ways, compose_labels, relabel
 from channelmill.operators.joins import join_skewed
+from channelmill.session import session_settings
 from channelmill.sources.scratch import Scratch, materialize
 
 # If all nodes moved at once, neighbours would keep swapping places. A level starts by moving this share per sweep.
 MOVING_SHARE = 0.7
+# A broadcast passes through the driver, and every sweep joins three new tables of up to a row per node.
+_TINY_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "64k",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64k",
+}
 
 
 def _choices(nodes: DataFrame, edges: DataFrame, total_degree: float) -> DataFrame:
@@ -83,7 +89,7 @@ def louvain(ties: DataFrame, tolerance: float = 0.002) -> DataFrame:
 
     A rise in modularity of at most ``tolerance`` counts as none.
     """
-    with Scratch(ties.sparkSession) as scratch:
+    with Scratch(ties.sparkSession) as scratch, session_settings(ties.sparkSession, _TINY_BROADCASTS):
         edges, graph = scratch.measure(_summed(both_ways(ties)), degree=F.sum("weight"))
         members = edges.select(F.col("source").alias("community"), F.col("weight").alias("degree"))
         levels, seeds = [], count()

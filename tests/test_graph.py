@@ -6,11 +6,11 @@ from itertools import combinations, pairwise
 
 import numpy as np
 
-from channelmill.graph import algorithms, queries
+from channelmill.graph import algorithms, modularity, queries
 from channelmill.graph.modularity import louvain
 from channelmill.graph.sql import LINKS
 from tests import samples
-from tests.comparing import assert_same_rows, duck, rows_of
+from tests.comparing import assert_same_rows, duck, final_plan, rows_of
 from tests.samples import table
 
 EDGES = "source int, target int"
@@ -53,6 +53,21 @@ def test_louvain_separates_cliques_that_are_joined_in_a_ring(spark):
     assert groups(rows_of(louvain(table(spark, f"{EDGES}, weight double", ties)))) == set(map(frozenset, cliques))
 
 
+def test_a_sweep_does_not_send_the_nodes_through_a_broadcast(spark, monkeypatch):
+    plans, choices = [], modularity._choices
+
+    def planned(*arguments):
+        plans.append(final_plan(choices(*arguments)))
+        return choices(*arguments)
+
+    monkeypatch.setattr(modularity, "_choices", planned)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    ties = spark.range(30_000).selectExpr("xxhash64(id) AS source", "xxhash64(id + 1) AS target", "1D AS weight")
+    assert louvain(ties, tolerance=2).count() == 30_001
+    assert plans and not any("Broadcast" in plan for plan in plans)
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+
+
 def test_communities_follow_commenters_and_links_despite_an_author_who_is_everywhere(spark, tmp_path):
     names, links = "abcdefghi", {"g": "/channel/h", "h": "/channel/g"}
     audiences = {"@fan1": "abc", "@fan2": "abc", "@fan3": "abc", "@fan4": "def", "@fan5": "def", "@all": "abcdefg"}
