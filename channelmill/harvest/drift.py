@@ -1,9 +1,12 @@
 """Which JSON paths and types the API's responses have, and when, with no list of fields known beforehand."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.functions.json_text import LAST_NAME_WINS, with_variant
+from channelmill.functions.numbers import or_zero
 from channelmill.harvest.answers import CALL
 from channelmill.operators.joins import join_skewed
 from channelmill.operators.keyed import union_all
@@ -13,6 +16,8 @@ from channelmill.sources.scratch import Scratch, materialize
 
 # One job opens this many levels of nesting. What lies deeper is left to the next.
 LEVELS_PER_JOB = 8
+# A task opens about this many bytes of JSON. Their paths take many times the memory of the compressed bodies.
+BYTES_PER_TASK = 1 << 24
 
 _ATTEMPT = ("kind", *CALL, "fetched_at")
 _BODY = "$"
@@ -41,22 +46,30 @@ def _open_level(nodes: DataFrame) -> DataFrame:
 
 
 def _values_per_body(responses: Responses, scratch: Scratch) -> DataFrame:
-    """For each good attempt, the ``count`` of its values of each ``path`` and ``json_type``."""
+    """One row for each good attempt, ``path`` and ``json_type``, with the ``count`` of those values."""
     landed = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in responses._asdict().items())
-    bodies = with_variant(landed.where("error IS NULL").dropDuplicates(list(_ATTEMPT)), "body")
+    succeeded = landed.where("error IS NULL")
+    size = succeeded.agg(or_zero(F.sum(F.octet_length("body")))).first()[0]
+    tasks = max(math.ceil(size / BYTES_PER_TASK), landed.sparkSession.sparkContext.defaultParallelism)
+    bodies = with_variant(succeeded.repartition(tasks, *_ATTEMPT).dropDuplicates(list(_ATTEMPT)), "body")
     good = bodies.where(F.try_variant_get("parsed", "$.items", "array<variant>").isNotNull())
     root = _node(F.lit(_BODY), value=F.col("parsed"))
     nodes = good.select(*_ATTEMPT, F.lit(1).alias("count"), F.inline(F.array(root)))
-    counted = []
+    counted, total = [], F.sum("count").alias("count")
     while True:
         for _ in range(LEVELS_PER_JOB):
             nodes = _open_level(nodes)
         sums = nodes.groupBy(*_ATTEMPT, "path", "json_type", F.to_json("value").alias("unopened"))
-        stored, left = scratch.measure(sums.agg(F.sum("count").alias("count")), values=F.count("unopened"))
+        stored, left = scratch.measure(sums.agg(total), values=F.count("unopened"))
         counted.append(stored.where("unopened IS NULL"))
         if not left["values"]:
-            return union_all(counted)
-        nodes = stored.where("unopened IS NOT NULL").withColumn("value", F.parse_json("unopened"))
+            break
+        deeper = stored.where("unopened IS NOT NULL").repartition(tasks, *_ATTEMPT)
+        nodes = deeper.withColumn("value", F.parse_json("unopened"))
+    if len(counted) == 1:
+        return counted[0]
+    # A name with a dot can spell the same path as deeper members, which a later job has counted.
+    return union_all(counted).repartition(tasks, *_ATTEMPT).groupBy(*_ATTEMPT, "path", "json_type").agg(total)
 
 
 def schema_drift(responses: Responses) -> DataFrame:
@@ -68,7 +81,7 @@ def schema_drift(responses: Responses) -> DataFrame:
             .groupBy("kind", "path", "json_type")
             .agg(
                 F.sum("count").alias("value_count"),
-                F.count_distinct(*_ATTEMPT[1:]).alias("body_count"),
+                F.call_function("count", *map(F.col, _ATTEMPT[1:])).alias("body_count"),
                 F.min("fetched_at").alias("first_seen"),
                 F.max("fetched_at").alias("last_seen"),
             )

@@ -244,6 +244,24 @@ def test_schema_drift_counts_values_at_any_depth(spark, tmp_path, monkeypatch):
     assert_same_rows(queries.response_schema_drift(spark, folder), [("video", *row) for row in expected])
 
 
+def test_schema_drift_counts_a_body_once_for_a_path_that_it_spells_at_two_depths(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(drift, "LEVELS_PER_JOB", 2)
+    body = '{"items": [], "a.b": 1, "a": {"b": 2}}'
+    folder = samples.write_folder(tmp_path, video_responses=[attempt(1, "v1", body)])
+    paths = queries.response_schema_drift(spark, folder).where("path = '$.a.b'")
+    assert_same_rows(paths.select("value_count", "body_count"), [(2, 1)])
+
+
+def test_schema_drift_opens_more_bodies_in_more_tasks(spark, tmp_path, monkeypatch):
+    body = page()
+    monkeypatch.setattr(drift, "BYTES_PER_TASK", 20 * len(body))
+    folder = samples.write_folder(tmp_path, video_responses=[attempt(n, "v1", body) for n in range(600)])
+    with Scratch(spark) as scratch:
+        bodies = drift._values_per_body(Dataset(spark, folder).responses, scratch).where("path = '$'")
+        sizes = [size for _, size in bodies.selectExpr("input_file_name() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 600 and max(sizes) <= 40
+
+
 def test_nested_documents_have_the_columns_of_the_lake_and_no_second_copy_of_their_comments(spark, empty_folder):
     with Scratch(spark) as scratch:
         linked, pages = lake_building.parse_once(Dataset(spark, empty_folder).responses, scratch)
