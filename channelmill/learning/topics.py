@@ -6,6 +6,8 @@ naive Bayes model, kept as a table, which weighs each video's own words with the
 videos in its playlist as the prior. No word is dropped: filler words just get little weight.
 """
 
+import math
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +19,14 @@ from channelmill.functions.text import words
 from channelmill.learning.models import fit_k_means
 from channelmill.operators.joins import join_skewed
 from channelmill.operators.ranking import top_per_group
+from channelmill.session import session_settings
 from channelmill.sources.scratch import Scratch, materialize
 
 LEADING_WORDS = 8
 # Words are hashed into this many signed dimensions for the clustering.
 DIMENSIONS = 256
+# A k-means task holds about this many vectors, and reads them all in every iteration.
+VECTORS_PER_TASK = 1 << 14
 # The weight of a word that spreads over the playlists just as chance would have it. The highest is about 1.
 FILLER_WEIGHT = 0.02
 # Clusters whose centres have at least this cosine are one topic.
@@ -102,6 +107,18 @@ def _merged_topics(centres: list[np.ndarray], sizes: list[int]) -> list[int]:
     return topic_of
 
 
+def _cluster(vectors: DataFrame, max_topics: int, max_iterations: int, scratch: Scratch) -> tuple[DataFrame, int]:
+    """Each video's ``topic`` by k-means, and the number of topics. More videos make more tasks, not larger ones."""
+    spark = vectors.sparkSession
+    vectors = scratch.materialize(vectors.sortWithinPartitions("video_id"), maxRecordsPerFile=str(VECTORS_PER_TASK))
+    tasks = max(math.ceil(vectors.count() / VECTORS_PER_TASK), spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
+        clusters = fit_k_means(vectors, max_topics, max_iterations, tolerance=0.02)
+        topic_of = _merged_topics(clusters.clusterCenters(), clusters.summary.clusterSizes)
+    topic = F.get(F.lit(topic_of), "prediction").alias("topic")
+    return clusters.transform(vectors).select("video_id", topic), max(topic_of) + 1
+
+
 def _word_shares(mentions: DataFrame, clustered: DataFrame, topics: int, scratch: Scratch) -> DataFrame:
     """Each ``word`` with its ``weight`` and its smoothed ``shares`` of the words of each topic."""
     uses = (F.count_if(F.col("topic") == topic) + SPARE_USES for topic in range(topics))
@@ -167,12 +184,7 @@ def video_topics(videos: DataFrame, max_topics: int = 24, max_iterations: int =
             unknown = ("int(NULL) AS topic", "double(NULL) AS topic_share", "string(NULL) AS topic_words")
             return videos.selectExpr("video_id", *unknown)
 
-        vectors = scratch.materialize(_vectors(mentions, scratch).sortWithinPartitions("video_id"))
-        clusters = fit_k_means(vectors, max_topics, max_iterations, tolerance=0.02)
-        topic_of = _merged_topics(clusters.clusterCenters(), clusters.summary.clusterSizes)
-        clustered = clusters.transform(vectors).select("video_id", F.get(F.lit(topic_of), "prediction").alias("topic"))
-
-        topics = max(topic_of) + 1
+        clustered, topics = _cluster(_vectors(mentions, scratch), max_topics, max_iterations, scratch)
         model = _word_shares(mentions, clustered, topics, scratch)
         best = _best_topics(scratch.materialize(_evidence(worded, model, topics)), topics)
         described = join_skewed(best, _leading_words(model), "topic", "left")

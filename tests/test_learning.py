@@ -233,6 +233,22 @@ def test_every_worded_video_gets_a_topic_however_many_words_there_are(spark):
     assert topics.video_topics(videos, max_topics=3).where("topic IS NOT NULL").count() == 31_000
 
 
+def test_more_videos_make_more_clustering_tasks_and_no_larger_ones(spark, monkeypatch):
+    sizes, fit = [], topics.fit_k_means
+
+    def measured_fit(vectors, *arguments, **options):
+        sizes.extend(size for _, size in vectors.groupBy(F.spark_partition_id()).count().collect())
+        return fit(vectors, *arguments, **options)
+
+    monkeypatch.setattr(topics, "fit_k_means", measured_fit)
+    monkeypatch.setattr(topics, "VECTORS_PER_TASK", 20)
+    videos = spark.range(600).selectExpr(
+        "string(id) AS video_id", "'UUa' AS playlist_id", "'w' || id % 3 AS video_name", "'' AS video_description"
+    )
+    assert_same_rows(topics.video_topics(videos, max_topics=3).groupBy("topic").count(), [(n, 200) for n in range(3)])
+    assert sum(sizes) == 600 and max(sizes) <= 40
+
+
 def test_a_fit_that_its_limit_ends_says_so(spark, small_folder, caplog):
     segments.segment_channels(Dataset(spark, small_folder).channels, max_iterations=1)
     assert "has not settled" in caplog.text
