@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 # Texts are worked on in pieces of about this many bytes, whose arrays stay in the processor's cache.
 PIECE_BYTES = 1 << 18
+# Multiplying by an odd number keeps keys apart, and makes their high bits differ.
+_SPREAD = 0x61C8864680B583EB
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -49,9 +51,17 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The positions of keys in the order of their high bits. A plain sort that carries them in the low bits is fast."""
+    low = (1 << len(keys).bit_length()) - 1
+    return np.sort((keys & ~low) | np.arange(len(keys))) & low
+
+
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key, one position that has it and the sums of ``values`` along their last axis."""
-    order = np.argsort(keys)
+    keys = keys * _SPREAD
+    order = rough_order(keys)
+    order = order[np.argsort(keys[order], kind="stable")]  # Nearly sorted keys take linear time.
     starts = run_bounds(keys[order])[:-1]
     return order[starts], np.add.reduceat(values.take(order, axis=-1), starts, axis=-1)
 
@@ -108,6 +118,18 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Lists of numbers as binaries. Spark copies those whole, but converts an array one element at a time."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def unpacked(lists: pa.Array, kind: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of ``packed`` lists, and their bounds."""
+    data, bounds = flat_bytes(lists)
+    return data.view(kind), bounds // np.dtype(kind).itemsize
+
+
 def as_lists(matrix: np.ndarray) -> pa.Array:
     """One Arrow list for each row of a matrix."""
     rows, width = matrix.shape

@@ -1,4 +1,4 @@
-"""Tokens and n-grams grouped by their previous word, as rows of lists.
+"""Tokens and n-grams grouped by their previous word, as rows of packed lists.
 
 An n-gram, its context and all that it backs off to down to the bigram have the same previous word.
 Grouped by it, a token meets all of them after one shuffle, and long contexts need no table of their own.
@@ -16,12 +16,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
-from channelmill.llm.arrays import bounds_of, owners, ranges, run_bounds
+from channelmill.llm.arrays import bounds_of, owners, packed, ranges, rough_order, run_bounds, unpacked
 from channelmill.llm.gram_tables import gram_keys, joined
 
 _LIST_LENGTH = 1 << 14
 _LEAST_SHARDS_PER_PASS = 4
 _SORT_BITS = 20
+# The golden ratio in 32 bits, whose multiples deal consecutive numbers evenly.
+_GOLDEN = 0x9E3779B9
 
 
 def context_keys(grams: np.ndarray) -> np.ndarray:
@@ -34,20 +36,22 @@ def context_keys(grams: np.ndarray) -> np.ndarray:
 
 def list_schema(fields: int) -> str:
     """The schema of rows that hold some columns of a matrix. ``kind`` tells the matrices of a shard apart."""
-    return "shard int, kind int" + "".join(f", field{number} array<long>" for number in range(fields))
+    return "shard int, kind int" + "".join(f", field{number} binary" for number in range(fields))
 
 
 def list_rows(
     kind: int, shards: np.ndarray, matrix: np.ndarray, *sort_by: np.ndarray, fields: int = 0
 ) -> pa.RecordBatch:
     """The columns of a matrix by shard, with nulls up to ``fields``. ``sort_by`` only helps the lists to compress."""
-    keys = shards
+    shift = 63 - int(shards.max(initial=0)).bit_length()
+    keys, bits = shards << shift, min(_SORT_BITS, (shift - len(shards).bit_length()) // max(len(sort_by), 1))
     for values in sort_by:
-        keys = (keys << _SORT_BITS) | (values & ((1 << _SORT_BITS) - 1))
-    order = np.argsort(keys)
+        shift -= bits
+        keys |= (values & ((1 << bits) - 1)) << shift
+    order = rough_order(keys)
     shards = shards[order].astype(np.int32)
     bounds = np.union1d(run_bounds(shards), np.arange(0, len(order), _LIST_LENGTH)).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(bounds, values[order]) for values in matrix]
+    lists = [packed(values[order], bounds) for values in matrix]
     lists += [pa.nulls(len(bounds) - 1, lists[0].type)] * (fields - len(lists))
     named = {f"field{number}": values for number, values in enumerate(lists)}
     return pa.record_batch({"shard": shards[bounds[:-1]], "kind": np.full(len(bounds) - 1, kind, np.int32), **named})
@@ -61,7 +65,7 @@ def list_matrices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tup
             kinds = batch["kind"].to_numpy()
             for start, end in pairwise(run_bounds(kinds)):
                 lists = batch[start:end].columns[2:]
-                yield int(kinds[start]), np.vstack([own.flatten() for own in lists if not own.null_count])
+                yield int(kinds[start]), np.vstack([unpacked(own)[0] for own in lists if not own.null_count])
 
     for kind, run in groupby(runs(), itemgetter(0)):
         for matrix in joined(map(itemgetter(1), run), limit):
@@ -86,7 +90,8 @@ class Shards:
     def of(self, grams: np.ndarray) -> np.ndarray:
         """The shard of each column. For a bigram, its word decides the part."""
         first, parts = self._spans(grams[2])
-        return (first + (grams[3 if len(grams) > 3 else 1] & 0xFFFFFFFF) % parts) % self.count
+        places = first + ((grams[3 if len(grams) > 3 else 1] * _GOLDEN & 0xFFFFFFFF) * parts >> 32)
+        return places - places // self.count * self.count  # Several times as fast as a remainder.
 
     def rows(self, kind: int, grams: np.ndarray) -> pa.RecordBatch:
         """Each column in its shard."""

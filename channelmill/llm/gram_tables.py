@@ -179,7 +179,8 @@ class GramTable:
         grams = self.grams.select("context", F.inline(F.arrays_zip("words", "counts"))).toDF("context", "word", "count")
         # Compressed lists are much larger in memory than on disk, so their size is no ground for a broadcast.
         tail = grams.where(F.col("count") < self.frequent).hint("merge")
-        found = join_skewed(rows.mapInArrow(beyond_head, long_columns(names)), tail, ["context", "word"], "left")
+        # The word comes first: Spark sorts fast only by the first key, and all unigrams have the same context.
+        found = join_skewed(rows.mapInArrow(beyond_head, long_columns(names)), tail, ["word", "context"], "left")
         found = join_skewed(found, self.contexts, "context", "left").fillna({"count": 0, "total": 1, "backoff": 1.0})
         answers = found.select(*names, "count", "total", "backoff").mapInArrow(from_tables, long_columns(columns))
         return rows.mapInArrow(from_head, long_columns(columns)).unionByName(answers)

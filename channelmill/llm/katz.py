@@ -7,7 +7,8 @@ word. No n-gram is pruned. Scoring asks the highest order about every token, and
 that it has not seen on to the order below. Sums are in fixed point, so their order does not matter.
 
 Shuffled tokens take many times the space of the compressed texts. Counting and scoring therefore
-read the texts in a fixed number of passes, each of which shuffles the tokens of some shards only.
+take a fixed number of passes, each of which shuffles the tokens of some shards only. The texts are
+split and numbered once beforehand, and the passes read those numbers.
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
 """
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelmill.functions.numbers import or_zero
-from channelmill.llm.arrays import bounds_of, run_bounds, sum_by_key, text_pieces
+from channelmill.llm.arrays import bounds_of, packed, run_bounds, slices_of, sum_by_key, text_pieces, unpacked
 from channelmill.llm.documents import doc_key, whole_text
 from channelmill.llm.gram_shards import Shards, context_keys, list_matrices, list_rows, list_schema
 from channelmill.llm.gram_tables import (
@@ -64,6 +65,7 @@ _MASS_UNIT = 2.0**62
 _SHARD_TOKENS = 1 << 20
 _TASK_BYTES = 1 << 24
 _TOKENS_AT_ONCE = 1 << 19
+_PIECE_TOKENS = 1 << 15
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 # For each word of context, counting takes one pass and scoring this many.
 _SCORING_PASSES = 4
@@ -102,28 +104,49 @@ class _Encoder:
     def __init__(self, vocabulary: Broadcast):
         self._frequent = pd.Index(vocabulary.value)
 
+    def ranks(self, hashes: np.ndarray) -> np.ndarray:
+        return self._frequent.get_indexer(hashes) + 1
+
     def codes(self, hashes: np.ndarray) -> np.ndarray:
-        ranks = self._frequent.get_indexer(hashes) + 1
+        ranks = self.ranks(hashes)
         return np.where(ranks > 0, ranks, hashes)
 
-    def tokens(self, batches: Iterator[pa.RecordBatch], order: int) -> Iterator[np.ndarray]:
-        """Matrices with a column per token: its document, its word, and the words before it from the nearest back."""
+
+def _encoded(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """Each text as the ``ranks`` of its tokens, and the hashes of the ``rare`` ones, whose rank is 0."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _Encoder(vocabulary)
         for piece in text_pieces(batches):
             hashes, lengths = _token_hashes(piece["text"])
-            tokens = np.empty((order + 1, len(hashes)), np.int64)
-            tokens[0], tokens[1] = np.repeat(piece["doc_key"].to_numpy(), lengths), self.codes(hashes)
+            ranks, bounds = encoder.ranks(hashes).astype(np.int32), bounds_of(lengths)
+            rare = np.flatnonzero(ranks == 0)
+            lists = packed(ranks, bounds), packed(hashes[rare], rare.searchsorted(bounds))
+            yield pa.record_batch([piece["doc_key"], *lists], ["doc_key", "ranks", "rare"])
+
+    return texts.mapInArrow(encode, "doc_key long, ranks binary, rare binary")
+
+
+def _tokens(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[np.ndarray]:
+    """Encoded texts as matrices with a column per token: its document, its word, and those before, nearest first."""
+    for batch in batches:
+        for rows in slices_of(np.diff(unpacked(batch["ranks"], np.int32)[1]), _PIECE_TOKENS):
+            piece = batch[rows]
+            ranks, bounds = unpacked(piece["ranks"], np.int32)
+            tokens = np.empty((order + 1, len(ranks)), np.int64)
+            tokens[0], tokens[1] = np.repeat(piece["doc_key"].to_numpy(), np.diff(bounds)), ranks
+            tokens[1][np.flatnonzero(ranks == 0)] = unpacked(piece["rare"])[0]
             for row in range(2, order + 1):
                 tokens[row, 1:] = tokens[row - 1, :-1]
-                tokens[row, np.cumsum(lengths) - lengths] = tokens[1, -1]  # A text starts in the context of an end.
+                tokens[row, bounds[:-1]] = tokens[1, -1]  # A text starts in the context of an end.
             yield tokens
 
-    def tokens_in(
-        self, batches: Iterator[pa.RecordBatch], order: int, shards: Shards, share: range
-    ) -> Iterator[np.ndarray]:
-        """The ``tokens`` of some of the shards."""
-        wanted = np.isin(np.arange(shards.count), share)
-        own = (tokens.compress(wanted[shards.of(tokens)], axis=1) for tokens in self.tokens(batches, order))
-        return joined(own, _TOKENS_AT_ONCE)
+
+def _tokens_in(batches: Iterator[pa.RecordBatch], order: int, shards: Shards, share: range) -> Iterator[np.ndarray]:
+    """The ``_tokens`` of some of the shards."""
+    wanted = np.isin(np.arange(shards.count), share)
+    own = (tokens.compress(wanted[shards.of(tokens)], axis=1) for tokens in _tokens(batches, order))
+    return joined(own, _TOKENS_AT_ONCE)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -145,11 +168,15 @@ class LongGrams(NamedTuple):
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The hashes of the frequent words, a table for each order from the unigrams up, and their shards."""
+    """The hashes of the frequent words, a table for each order from the unigrams up, and their shards.
+
+    A shard adds up its bigrams from its trigrams. ``sent_bigrams`` are those that it cannot get this way.
+    """
 
     vocabulary: Broadcast
     tables: list[GramTable | LongGrams]
     shards: Shards
+    sent_bigrams: DataFrame | None = None
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -183,12 +210,12 @@ def _stored_rows(grams: np.ndarray, shards: Shards) -> pa.RecordBatch:
     if len(before) == 1:
         return gram_rows(np.vstack([words, np.zeros_like(words), *before, counts]))
     rows = shards.rows(len(before) + 1, grams)
-    summary = count_summary(rows["field0"].values.to_numpy(), rows["field0"].offsets.to_numpy())
+    summary = count_summary(*unpacked(rows["field0"]))
     return pa.record_batch([*rows.columns, *summary.values()], [*rows.column_names, *summary])
 
 
-def _count_grams(texts: DataFrame, order: int, vocabulary: Broadcast, shards: Shards, shares: int) -> DataFrame:
-    """The stored counts of all n-grams of one order. Each task sums before it sends.
+def _count_grams(texts: DataFrame, order: int, shards: Shards, shares: int) -> DataFrame:
+    """The stored counts of all n-grams of one order in encoded texts. Each task sums before it sends.
 
     Above order two, ``share`` says in which of as many scoring passes a row is needed, so the others skip its file.
     """
@@ -201,7 +228,7 @@ def _count_grams(texts: DataFrame, order: int, vocabulary: Broadcast, shards: Sh
 
     def count_share(share: range) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tokens in _Encoder(vocabulary).tokens_in(batches, order, shards, share):
+            for tokens in _tokens_in(batches, order, shards, share):
                 tokens[0] = 1
                 yield shards.rows(order, _summed(tokens))
 
@@ -286,13 +313,19 @@ def fit_katz(docs: DataFrame, order: int = 2) -> KatzModel:
 
         tables = [_table(materialize(_unigrams(words, vocabulary), **_COMPACT), None, frequent)]
         workspace.release(words)
-        if order > 1:
-            tables.append(_table(_count_grams(texts, 2, vocabulary, shards, shares), tables[0], frequent))
-            shards = _with_few_copies(shards, uses, tables[1].grams)
+        if order == 1:
+            return KatzModel(vocabulary, tables, shards)
+
+        encoded = workspace.materialize(_encoded(texts, vocabulary), **_COMPACT)
+        tables.append(_table(_count_grams(encoded, 2, shards, shares), tables[0], frequent))
+        shards = _with_few_copies(shards, uses, tables[1].grams)
         for size in range(3, order + 1):
-            grams = _count_grams(texts, size, vocabulary, shards, shares)
+            grams = _count_grams(encoded, size, shards, shares)
             tables.append(LongGrams(grams, _discounts(grams)))
-        return KatzModel(vocabulary, tables, shards)
+        sent = tables[1].grams.select("context", "words", "counts")
+        if order > 2:
+            sent = materialize(sent.where(F.col("context").between(1, len(shards.parts))), **_COMPACT)
+        return KatzModel(vocabulary, tables, shards, sent)
 
 
 def _fixed_log(values: np.ndarray) -> np.ndarray:
@@ -328,19 +361,22 @@ def _long_entries(grams: np.ndarray, discounts: Sequence[float], lower: Entries)
 
 
 class _Shard:
-    """All orders from the bigrams up for some previous words, in memory."""
+    """All orders from the bigrams up for some previous words, in memory. The first ``cut`` words may be in parts."""
 
-    def __init__(self, held: dict[int, list[np.ndarray]], discounts: Sequence[Sequence[float]]):
+    def __init__(self, held: dict[int, list[np.ndarray]], discounts: Sequence[Sequence[float]], cut: int):
         def whole(kind: int, fields: int) -> np.ndarray:
             return np.hstack([np.empty((fields, 0), np.int64), *held.pop(kind, [])])
 
-        bigrams = whole(2, 3)
+        bigrams, longer = whole(2, 3), {size: whole(size, size + 1) for size in range(3, len(discounts) + 1)}
+        if longer:
+            uncut = (longer[3][2] < 1) | (longer[3][2] > cut)
+            bigrams = np.hstack([bigrams, _summed(longer[3][:3].compress(uncut, axis=1))[::-1]])
         places, previous = pd.factorize(bigrams[0])
         self._previous, self._uses = pd.Index(previous), np.zeros(len(previous) + 1, np.int64)
         np.add.at(self._uses, places, bigrams[2])
         self._orders = {2: Entries(bigrams, whole(_WORD_CONTEXTS, 3), discounts[1])}
         for size in range(3, len(discounts) + 1):
-            self._orders[size] = _long_entries(whole(size, size + 1), discounts[size - 1], self._orders[size - 1])
+            self._orders[size] = _long_entries(longer.pop(size), discounts[size - 1], self._orders[size - 1])
 
     def score(self, tokens: np.ndarray, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
         """Each document with the sums of its ``_FIGURES``, and the documents and words that are left to the unigrams.
@@ -361,12 +397,11 @@ class _Shard:
 
 def _model_rows(model: KatzModel, share: range) -> DataFrame:
     """What some shards need of the orders from the bigrams up."""
-    shards, bigrams = model.shards, model.tables[1]
+    shards, grams, contexts = model.shards, model.sent_bigrams, model.tables[1].contexts
 
     def listed(kind: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         return (shards.rows_for_all_parts(kind, matrix, share) for matrix in parts)
 
-    grams, contexts = bigrams.grams.select("context", "words", "counts"), bigrams.contexts
     rows = grams.mapInArrow(lambda batches: listed(2, gram_matrices(batches)), list_schema(3))
     rows = rows.union(contexts.mapInArrow(lambda batches: listed(_WORD_CONTEXTS, matrices(batches)), list_schema(3)))
     for table in model.tables[2:]:
@@ -388,14 +423,14 @@ def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _score_share(texts: DataFrame, model: KatzModel, share: range, tasks: np.ndarray, smoothing: float) -> DataFrame:
     """For the tokens of some shards, sums of the ``_FIGURES`` by ``doc_key``, and each ``word`` that no bigram has.
 
-    Each shard is copied to its number of ``tasks``, which divide its tokens among them.
+    The ``texts`` are encoded. Each shard is copied to its number of ``tasks``, which divide its tokens among them.
     """
-    vocabulary, shards, order = model.vocabulary, model.shards, len(model.tables)
+    shards, order = model.shards, len(model.tables)
     discounts, bounds = [table.discounts for table in model.tables], bounds_of(tasks[share]).tolist()
     groups, fields = math.ceil(bounds[-1] / 2), 1 + len(_FIGURES)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _Encoder(vocabulary).tokens_in(batches, order, shards, share):
+        for tokens in _tokens_in(batches, order, shards, share):
             yield shards.rows(_TOKENS, tokens)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -404,7 +439,7 @@ def _score_share(texts: DataFrame, model: KatzModel, share: range, tasks: np.nda
             if kind != _TOKENS:
                 held[kind].append(matrix)
                 continue
-            shard = shard or _Shard(held, discounts)
+            shard = shard or _Shard(held, discounts, len(shards.parts))
             for result_kind, results in zip((_SUMS, _UNSEEN), shard.score(matrix, smoothing)):
                 yield list_rows(result_kind, results[0] % groups, results, results[-1], fields=fields)
 
@@ -432,10 +467,10 @@ def _partial_sums(
     texts: DataFrame, text_bytes: int, model: KatzModel, smoothing: float, workspace: Workspace
 ) -> DataFrame:
     """Rows that add up to the ``_FIGURES`` of each ``doc_key``. Logarithms are in fixed point."""
-    vocabulary, unigrams = model.vocabulary, model.tables[0]
+    encoded, unigrams = _encoded(texts, model.vocabulary), model.tables[0]
 
     def without_context(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (np.pad(tokens, ((0, 1), (0, 0))) for tokens in _Encoder(vocabulary).tokens(batches, 1))
+        return (np.pad(tokens, ((0, 1), (0, 0))) for tokens in _tokens(batches, 1))
 
     def all_figures(questions: np.ndarray, found: Found) -> np.ndarray:
         return _sums(questions[0], *_figures(_log_factors(found), found.count, smoothing))
@@ -444,11 +479,13 @@ def _partial_sums(
         return _sums(questions[0], _log_factors(found))
 
     if len(model.tables) == 1:
-        return unigrams.answer(texts, without_context, all_figures, ["doc_key", *_FIGURES])
+        return unigrams.answer(encoded, without_context, all_figures, ["doc_key", *_FIGURES])
     tasks, passes = _tasks_per_shard(model, text_bytes), _scoring_passes(model.shards, len(model.tables))
     with session_settings(texts.sparkSession, _SMALL_BATCHES):
-        shares = (_score_share(texts, model, share, tasks, smoothing) for share in passes)
+        stored = workspace.materialize(encoded, **_COMPACT)
+        shares = (_score_share(stored, model, share, tasks, smoothing) for share in passes)
         rows = union_all(workspace.materialize(share, **_COMPACT) for share in shares)
+    workspace.release(stored)
     unseen = rows.where("word IS NOT NULL").select("doc_key", "word", F.lit(0).cast("long").alias("context"))
     last = unigrams.answer(unseen, matrices, scores, ["doc_key", "score"])
     return rows.where("word IS NULL").drop("word").unionByName(last, allowMissingColumns=True)

@@ -106,6 +106,25 @@ def test_each_pass_shuffles_a_share_of_the_tokens_and_no_score_changes(spark, mo
     assert max(model.shards.parts) > 1 and (order == 2 or max(tasks_used) > 1)
 
 
+def test_passes_neither_read_the_texts_again_nor_send_all_bigrams(spark, monkeypatch):
+    monkeypatch.setattr(katz, "_SHARD_TOKENS", 1000)
+    texts, read = ["w1 w8 " * 1100, *map(chained_text, range(100))], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, enumerate(texts))
+    docs = docs.mapInArrow(counted, docs.schema)
+    model = katz.fit_katz(docs, 3)
+    assert read.value == 2 * len(texts)
+    scored = sorted(katz.score_texts(docs, model).collect())
+    assert read.value == 4 * len(texts) and len(katz._scoring_passes(model.shards, 3)) > 1
+    assert {row.context for row in model.sent_bigrams.collect()} == {1, 2}
+    assert [row.score for row in scored] == pytest.approx(list(map(PlainKatz(texts, 3).score, texts)), abs=1e-6)
+
+
 def test_rare_grams_are_looked_up_by_a_join_that_spark_plans(spark):
     table = katz.fit_katz(documents(spark, [(1, "a b a b c")])).tables[1]
     asked = table.grams.select("counts", "words", "context")
