@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from channelmill.llm.documents import whole_text
 from channelmill.llm.expressions import let
-from channelmill.llm.set_join import earlier_matches, store_sets, token_set
+from channelmill.llm.set_join import earlier_matches, store_sets
 from channelmill.llm.workspace import Workspace
 from channelmill.operators.joins import join_skewed
 from channelmill.sources.scratch import materialize
@@ -101,7 +101,7 @@ def match_fingerprints(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
     prints = prints.withColumn("_digest", F.xxhash64("fingerprint"))
     place = F.struct("doc_id", "_digest").alias("place")
     signed = prints.where("doc_id IS NOT NULL AND fingerprint != ''").select(
-        place, token_set(F.col("fingerprint")).alias("tokens"), F.col("_digest").alias("digest")
+        place, F.col("fingerprint").alias("text"), F.col("_digest").alias("digest")
     )
     with Workspace(prints.sparkSession) as workspace:
         sets = store_sets(signed, workspace)

@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from channelmill.llm.documents import WORD, beside_documents, doc_key, with_text
 from channelmill.llm.expressions import let
-from channelmill.llm.set_join import earlier_matches, store_sets, token_set
+from channelmill.llm.set_join import earlier_matches, store_sets
 from channelmill.llm.workspace import Workspace
 from channelmill.sources.scratch import materialize
 
 
-def _line_sets(docs: DataFrame) -> DataFrame:
-    """The ``place`` and the lower-cased words of each line that has any."""
+def _worded_lines(docs: DataFrame) -> DataFrame:
+    """The ``place`` and the lower-cased ``text`` of each line that has any words, with spaces between them."""
     lines = F.split(F.regexp_replace("text", r"[\x09\x0B-\x0D]", " "), "\n")
     listed = docs.select("doc_id", doc_key(), "text").select("*", F.posexplode(lines).alias("line_no", "line"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "doc_key", "line_no").alias("place")
     worded = listed.where(F.ltrim("line") != "")
-    return worded.select(place, token_set(F.lower("line")).alias("tokens")).withColumn("digest", F.xxhash64("tokens"))
+    return worded.select(place, F.lower("line").alias("text")).withColumn("digest", F.xxhash64("text"))
 
 
 def _outcome(text: Column, novel: Column) -> Column:
@@ -41,7 +41,7 @@ def _outcome(text: Column, novel: Column) -> Column:
 def _deduplicated(docs: DataFrame, threshold: float) -> DataFrame:
     """Each row as the struct ``doc``, with its new ``text`` and the numbers of ``kept_lines`` and ``removed_lines``."""
     with Workspace(docs.sparkSession) as workspace:
-        lines = store_sets(_line_sets(docs), workspace)
+        lines = store_sets(_worded_lines(docs), workspace)
         novel = lines.select("item", "place.*").join(earlier_matches(lines, threshold, workspace), "item", "anti")
         staying = materialize(novel.groupBy("doc_key").agg(F.collect_list("line_no").alias("novel")))
 

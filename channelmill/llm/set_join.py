@@ -10,6 +10,7 @@ It follows PPJoin (Xiao et al., 2008) with built-in functions only. No filter ca
 One match is enough for a set, so groups of near copies are never expanded into their pairs. A semi
 join first finds the few sets that have any candidate. Each tries the earliest holder of its prefix
 tokens, and only those that this leaves open are verified against all their earlier candidates.
+A bitmap of the items picks those few sets out, so the tokens of the others need no shuffle.
 """
 
 import math
@@ -34,7 +35,9 @@ _LENGTH_RATIO = 1.5
 # The three ranges are joined one after the other, which also bounds the disk that the postings take.
 _PARTITIONS_BY_WORDS = {1: (0, 9), 2: (10, 11), 4: (12, 63)}
 _NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
-_COMPACT = _NO_DICTIONARY | {"compression": "zstd", "parquet.compression.codec.zstd.level": "4"}
+# A bitmap of items has a row for each block of this many words. Up to about 30 MB of rows are broadcast.
+_BLOCK_WORDS = 8
+_BROADCAST_BLOCKS = 1 << 18
 
 
 def token_set(text: Column) -> Column:
@@ -43,11 +46,23 @@ def token_set(text: Column) -> Column:
     return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
-def store_sets(sets: DataFrame, workspace: Workspace) -> DataFrame:
-    """Of rows with a ``place``, a set of ``tokens`` and its ``digest``, store each set's first as an ``item``."""
+def store_sets(texts: DataFrame, workspace: Workspace) -> DataFrame:
+    """Of rows with a ``place``, a ``text`` and its ``digest``, store each text's first as an ``item`` of ``tokens``."""
     copy = F.row_number().over(Window.partitionBy("digest").orderBy("place"))
-    first = sets.withColumn("copy", copy).where("copy = 1").drop("copy")
-    return workspace.materialize(first.withColumn("item", F.monotonically_increasing_id()), **_COMPACT)
+    first = texts.withColumn("copy", copy).where("copy = 1")
+    sets = first.select("place", token_set(F.col("text")).alias("tokens"), "digest")
+    return workspace.materialize(sets.withColumn("item", F.monotonically_increasing_id()), **_NO_DICTIONARY)
+
+
+def _join_items(rows: DataFrame, items: DataFrame, how: str, workspace: Workspace) -> DataFrame:
+    """A semi or anti join on ``item``. Items are numbered in runs, so a bit for each is mostly small enough to send."""
+    block, word = quotient(F.col("item"), 64 * _BLOCK_WORDS), F.shiftright("item", 6) % _BLOCK_WORDS
+    bit = F.expr("shiftleft(1L, int(item & 63))")
+    words = F.array(*(F.bit_or(F.when(word == number, bit).otherwise(0)) for number in range(_BLOCK_WORDS)))
+    bitmap = workspace.materialize(items.groupBy(block.alias("block")).agg(words.alias("marks")))
+    if bitmap.count() <= _BROADCAST_BLOCKS:
+        bitmap = F.broadcast(bitmap)
+    return rows.join(bitmap, (block == F.col("block")) & (F.col("marks")[word].bitwiseAND(bit) != 0), how)
 
 
 def _length_partition(size: Column) -> Column:
@@ -68,8 +83,8 @@ class _Threshold:
     def smallest_partner(self, size: Column) -> Column:
         return quotient(size.cast("long") * self.part + self.whole - 1, self.whole)
 
-    def largest_partner(self, size: Column, overlap: Column) -> Column:
-        return quotient(overlap.cast("long") * (self.part + self.whole), self.part) - size
+    def least_overlap(self, sizes: Column) -> Column:
+        return quotient(sizes.cast("long") * self.part + self.part + self.whole - 1, self.part + self.whole)
 
     def reached(self, overlap: Column, sizes: Column) -> Column:
         """Whether this overlap is enough for two sets whose sizes add up to ``sizes``."""
@@ -123,16 +138,17 @@ def _prefixes(sets: DataFrame, rarity_flips: DataFrame, threshold: _Threshold) -
 def _postings(prefixes: DataFrame, threshold: _Threshold, words: int) -> DataFrame:
     """A row for each prefix token and each length partition of one range in which it could be the first shared one."""
     size, (lowest, highest) = F.col("size"), _PARTITIONS_BY_WORDS[words]
-    first = F.greatest(_length_partition(threshold.smallest_partner(size)), F.lit(lowest)).alias("first")
+    first = F.greatest(_length_partition(threshold.smallest_partner(size)), F.lit(lowest))
+    last = F.least(_length_partition(size), F.lit(highest))
     folded = (F.expr(" ^ ".join(_bitmap(4)[word::words])).alias(name) for word, name in enumerate(_bitmap(words)))
-    in_range = prefixes.where((_length_partition(size) >= lowest) & (first <= highest))
-    tokens = in_range.select("item", "size", first, "prefix", *folded)
-    last = F.least(_length_partition(F.least(size, threshold.largest_partner(size, F.col("rest")))), F.lit(highest))
+    # The smallest size in the partition. Rounding can only lower it, which loses no posting.
+    smallest = F.ceil(F.pow(_LENGTH_RATIO, "partition") * (1 - 1e-12))
+    usable = F.slice("prefix", 1, (size - threshold.least_overlap(size + smallest) + 1).cast("int"))
     return (
-        tokens.select("*", F.posexplode("prefix").alias("position", "token"))
+        prefixes.where(first <= last)
+        .select("item", "size", "prefix", *folded, F.explode(F.sequence(first, last)).alias("partition"))
+        .select("*", F.posexplode(usable).alias("position", "token"))
         .withColumn("rest", size - F.col("position"))
-        .withColumn("last", last)
-        .withColumn("partition", F.explode(F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))))
         .select(F.hash("token", "partition").alias("key"), "item", "size", "rest", *_bitmap(words))
     )
 
@@ -175,9 +191,9 @@ def earlier_matches(sets: DataFrame, threshold: float, workspace: Workspace) ->
     workspace.release(prefixes)
 
     live = union_all(parts)
-    held = live.groupBy("item").agg(F.collect_list(F.struct(*live.drop("item").columns)).alias("postings"))
-    suspects = workspace.materialize(sets.join(held, "item"), **_NO_DICTIONARY)
-    postings = suspects.select("item", "place", F.inline("postings"))
+    suspects = _join_items(sets.select("item", "place", "tokens"), live, "semi", workspace)
+    suspects = workspace.materialize(suspects, **_NO_DICTIONARY)
+    postings = workspace.materialize(live.join(suspects.drop("tokens"), "item"), **_NO_DICTIONARY)
     turn = F.row_number().over(Window.partitionBy("key").orderBy("place"))
     earliest = postings.withColumn("turn", turn).where("turn = 1")
 
@@ -189,6 +205,7 @@ def earlier_matches(sets: DataFrame, threshold: float, workspace: Workspace) ->
         return pairs.selectExpr("own.item", "other.item AS partner").distinct()
 
     settled = workspace.materialize(_verified(candidates(postings, earliest), suspects, exact))
-    still_open = suspects.join(settled, "item", "anti").select("item", "place", F.inline("postings"))
-    matches = settled.unionByName(_verified(candidates(still_open, postings), suspects, exact))
+    pairs = workspace.materialize(candidates(_join_items(postings, settled, "anti", workspace), postings))
+    paired = _join_items(suspects, pairs.selectExpr("explode(array(item, partner)) AS item"), "semi", workspace)
+    matches = settled.unionByName(_verified(pairs, paired, exact))
     return matches.groupBy("item").agg(F.min("match").alias("match"))

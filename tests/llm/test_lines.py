@@ -1,12 +1,14 @@
 """Line deduplication against the comparison of every line with every earlier one."""
 
 import random
+import re
 from fractions import Fraction
 
 import pytest
 
 from channelmill.llm import set_join
 from channelmill.llm.lines import remove_repeated_lines, without_repeated_lines
+from channelmill.llm.workspace import Workspace
 from channelmill.sources.scratch import materialize
 from tests.comparing import assert_same_rows, final_plan, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, edited, odd_documents, words_of
@@ -58,6 +60,27 @@ def test_documents_keep_their_columns_and_go_when_no_word_is_left(spark):
     assert_same_rows(result, rows_of(expected))
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_only_the_tokens_of_lines_with_a_candidate_are_shuffled(spark, configure, monkeypatch, capsys, broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    if not broadcast:
+        monkeypatch.setattr(set_join, "_BROADCAST_BLOCKS", 0)
+    steps, store = [], Workspace.materialize
+
+    def watched(workspace, rows, **options):
+        stored = store(workspace, rows, **options)
+        if "tokens" in rows.columns:
+            rows.explain("formatted")
+            steps.append((stored.count(), bool(re.search(r"\) Exchange\nInput.*tokens#", capsys.readouterr().out))))
+        return stored
+
+    monkeypatch.setattr(Workspace, "materialize", watched)
+    texts = [" ".join(f"w{line}-{word}" for word in range(10)) for line in range(1200)]
+    texts += [f"{text} more" for text in texts[::12]] + [texts[1].upper(), texts[2].replace(" ", " \t")]
+    assert_same_rows(remove_repeated_lines(documents(spark, enumerate(texts))), brute_force(texts, Fraction(4, 5)))
+    assert steps == [(1301, False), (202, not broadcast)]
+
+
 def test_the_rarest_token_comes_first_and_the_rarity_table_is_copied_into_no_row(spark):
     lines = spark.range(50).selectExpr("id AS item", "concat('a b rare', id div 2, ' c') AS line")
     sets = lines.withColumn("tokens", set_join.token_set(lines["line"])).repartition(2)
