@@ -8,7 +8,7 @@ and the words before it from the nearest back.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -39,24 +39,33 @@ def list_schema(fields: int) -> str:
     return "shard int, kind int" + "".join(f", field{number} binary" for number in range(fields))
 
 
-def list_rows(
-    kind: int, shards: np.ndarray, matrix: np.ndarray, *sort_by: np.ndarray, fields: int = 0
-) -> pa.RecordBatch:
-    """The columns of a matrix by shard, with nulls up to ``fields``. ``sort_by`` only helps the lists to compress."""
+def _list_order(shards: np.ndarray, *sort_by: np.ndarray) -> np.ndarray:
+    """The positions by shard, and within a shard by the low bits of ``sort_by``."""
     shift = 63 - int(shards.max(initial=0)).bit_length()
     keys, bits = shards << shift, min(_SORT_BITS, (shift - len(shards).bit_length()) // max(len(sort_by), 1))
     for values in sort_by:
         shift -= bits
         keys |= (values & ((1 << bits) - 1)) << shift
-    order = rough_order(keys)
-    shards = shards[order].astype(np.int32)
-    bounds = np.union1d(run_bounds(shards), np.arange(0, len(order), _LIST_LENGTH)).astype(np.int32)
-    lists = [packed(values[order], bounds) for values in matrix]
+    return rough_order(keys)
+
+
+def _sorted_rows(kind: int, shards: np.ndarray, matrix: Iterable[np.ndarray], fields: int = 0) -> pa.RecordBatch:
+    shards = shards.astype(np.int32)
+    bounds = np.union1d(run_bounds(shards), np.arange(0, len(shards), _LIST_LENGTH)).astype(np.int32)
+    lists = [packed(values, bounds) for values in matrix]
     lists += [pa.nulls(len(bounds) - 1, lists[0].type)] * (fields - len(lists))
     named = {f"field{number}": values for number, values in enumerate(lists)}
     return pa.record_batch({"shard": shards[bounds[:-1]], "kind": np.full(len(bounds) - 1, kind, np.int32), **named})
 
 
+def list_rows(
+    kind: int, shards: np.ndarray, matrix: np.ndarray, *sort_by: np.ndarray, fields: int = 0
+) -> pa.RecordBatch:
+    """The columns of a matrix by shard, with nulls up to ``fields``. ``sort_by`` only helps the lists to compress."""
+    order = _list_order(shards, *sort_by)
+    return _sorted_rows(kind, shards.take(order), (values.take(order) for values in matrix), fields)
+
+
 def list_matrices(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[int, np.ndarray]]:
     """Rows of lists as their kinds and matrices of about ``limit`` columns."""
 
@@ -85,9 +94,9 @@ class Shards:
     def _spans(self, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         parts = np.concatenate([[1], self.parts, [1]])
         places = np.minimum(previous.view(np.uint64), len(parts) - 1).view(np.int64)
-        return (previous & 0xFFFFFFFF) + bounds_of(parts - 1)[places], parts[places]
+        return (previous & 0xFFFFFFFF) + bounds_of(parts - 1).take(places), parts.take(places)
 
-    def of(self, grams: np.ndarray) -> np.ndarray:
+    def of(self, grams: Sequence[np.ndarray]) -> np.ndarray:
         """The shard of each column. For a bigram, its word decides the part."""
         first, parts = self._spans(grams[2])
         places = first + ((grams[3 if len(grams) > 3 else 1] * _GOLDEN & 0xFFFFFFFF) * parts >> 32)
@@ -97,6 +106,20 @@ class Shards:
         """Each column in its shard."""
         return list_rows(kind, self.of(grams), grams, *grams[2:4])
 
+    def counted_rows(self, kind: int, tokens: np.ndarray) -> pa.RecordBatch:
+        """Each n-gram in its shard, with a count as its tag.
+
+        The sort by shard also brings equal n-grams together. The few that it leaves apart are listed more than once.
+        """
+        shards = self.of(tokens)
+        order = _list_order(shards, *tokens[2:], tokens[1])
+        grams = [words.take(order) for words in tokens[1:]]
+        is_first = np.ones(len(order), bool)
+        is_first[1:] = np.any([words[1:] != words[:-1] for words in grams], axis=0)
+        firsts = np.flatnonzero(is_first)
+        counted = np.diff(firsts, append=len(order)), *(words.take(firsts) for words in grams)
+        return _sorted_rows(kind, shards.take(order.take(firsts)), counted)
+
     def rows_for_all_parts(self, kind: int, matrix: np.ndarray, share: range) -> pa.RecordBatch:
         """Each column in every shard of the share that has a part of the word in its first row."""
         first, parts = self._spans(matrix[0])

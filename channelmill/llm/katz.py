@@ -10,12 +10,15 @@ Shuffled tokens take many times the space of the compressed texts. Counting and
 take a fixed number of passes, each of which shuffles the tokens of some shards only. The texts are
 split and numbered once beforehand, and the passes read those numbers.
 
+The trigrams around a word show both the words after it and those before it. From order three up, the
+bigrams and their backoff weights are therefore derived from the trigrams, and not counted and joined.
+
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -52,7 +55,7 @@ from channelmill.operators.keyed import union_all
 from channelmill.session import session_settings
 from channelmill.sources.scratch import materialize
 
-_COMPACT = {"compression": "zstd", "parquet.enable.dictionary": "false"}
+_COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
 _END = 0x2545F4914F6CDD1D
 _PIECE_BYTES = 1 << 21
 # An entry is broadcast if it has at least this many uses and this share of all tokens, which bounds their number.
@@ -74,6 +77,8 @@ _TOKENS, _WORD_CONTEXTS = 0, 1
 _SUMS, _UNSEEN = 0, 1
 _FIGURES = ("score", "n_tokens", "n_unknown", "log_counts")
 
+_Choice = Callable[[Sequence[np.ndarray]], np.ndarray]
+
 
 def good_turing_discounts(grams_by_count: Mapping[int, int]) -> list[float]:
     """The factor for each count from 0 up, given how many n-grams have each count. The last holds for all higher.
@@ -127,26 +132,40 @@ def _encoded(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
     return texts.mapInArrow(encode, "doc_key long, ranks binary, rare binary")
 
 
-def _tokens(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[np.ndarray]:
-    """Encoded texts as matrices with a column per token: its document, its word, and those before, nearest first."""
+def _token_rows(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[list[np.ndarray]]:
+    """Encoded texts as arrays with an entry per token: its document, its word, and those before, nearest first."""
     for batch in batches:
-        for rows in slices_of(np.diff(unpacked(batch["ranks"], np.int32)[1]), _PIECE_TOKENS):
-            piece = batch[rows]
-            ranks, bounds = unpacked(piece["ranks"], np.int32)
-            tokens = np.empty((order + 1, len(ranks)), np.int64)
-            tokens[0], tokens[1] = np.repeat(piece["doc_key"].to_numpy(), np.diff(bounds)), ranks
-            tokens[1][np.flatnonzero(ranks == 0)] = unpacked(piece["rare"])[0]
-            for row in range(2, order + 1):
-                tokens[row, 1:] = tokens[row - 1, :-1]
-                tokens[row, bounds[:-1]] = tokens[1, -1]  # A text starts in the context of an end.
-            yield tokens
-
-
-def _tokens_in(batches: Iterator[pa.RecordBatch], order: int, shards: Shards, share: range) -> Iterator[np.ndarray]:
-    """The ``_tokens`` of some of the shards."""
+        (ranks, bounds), (rare, rare_bounds) = unpacked(batch["ranks"], np.int32), unpacked(batch["rare"])
+        keys, lengths = batch["doc_key"].to_numpy(), np.diff(bounds)
+        for texts in slices_of(lengths, _PIECE_TOKENS):
+            own = ranks[bounds[texts.start] : bounds[texts.stop]]
+            words = own.astype(np.int64)
+            words[np.flatnonzero(own == 0)] = rare[rare_bounds[texts.start] : rare_bounds[texts.stop]]
+            rows = [np.repeat(keys[texts], lengths[texts]), words]
+            for _ in range(1, order):
+                rows.append(np.concatenate([words[-1:], rows[-1][:-1]]))
+                rows[-1][bounds[texts] - bounds[texts.start]] = words[-1]  # A text starts in the context of an end.
+            yield rows
+
+
+def _tokens(batches: Iterator[pa.RecordBatch], order: int, wanted: _Choice) -> Iterator[np.ndarray]:
+    """The ``wanted`` ones of the ``_token_rows``, as matrices with a column per token."""
+
+    def chosen(rows: list[np.ndarray]) -> np.ndarray:
+        places = np.flatnonzero(wanted(rows))
+        return np.vstack([row.take(places) for row in rows])
+
+    return joined(map(chosen, _token_rows(batches, order)), _TOKENS_AT_ONCE)
+
+
+def _in_share(shards: Shards, share: range) -> _Choice:
     wanted = np.isin(np.arange(shards.count), share)
-    own = (tokens.compress(wanted[shards.of(tokens)], axis=1) for tokens in _tokens(batches, order))
-    return joined(own, _TOKENS_AT_ONCE)
+    return lambda tokens: wanted.take(shards.of(tokens))
+
+
+def _among_first(codes: np.ndarray, count: int) -> np.ndarray:
+    """Which codes are those of the ``count`` most frequent words."""
+    return (codes >= 1) & (codes <= count)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -159,24 +178,50 @@ def _sums(tags: np.ndarray, *values: np.ndarray) -> np.ndarray:
     return np.vstack([tags[starts], *(np.add.reduceat(np.rint(own).astype(np.int64), starts) for own in values)])
 
 
+def _sums_at(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros(size, np.int64)
+    np.add.at(sums, places, values)
+    return sums
+
+
+def _fixed_mass(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(probabilities * _MASS_UNIT).astype(np.int64)
+
+
 class LongGrams(NamedTuple):
-    """The counts of an order above two as rows of lists by shard, and their discounts."""
+    """One order of a model with trigrams as rows of lists by shard, and its discounts.
+
+    The lists hold the counts. For the bigrams, they hold the unigram mass of the rare words seen after each word.
+    """
 
     grams: DataFrame
     discounts: Sequence[float]
 
 
+class _Unigrams(NamedTuple):
+    """How many words have a rank, and what turns the count of any word into its probability."""
+
+    ranked: int
+    discounts: Sequence[float]
+    total: int
+
+    def masses(self, counts: np.ndarray) -> np.ndarray:
+        return _fixed_mass(counts * np.take(self.discounts, counts, mode="clip") / self.total)
+
+
 @dataclass(frozen=True)
 class KatzModel:
     """The hashes of the frequent words, a table for each order from the unigrams up, and their shards.
 
     A shard adds up its bigrams from its trigrams. ``sent_bigrams`` are those that it cannot get this way.
+    For their backoff weights, ``rank_masses`` has the unigram mass at each rank, between two zeros.
     """
 
     vocabulary: Broadcast
     tables: list[GramTable | LongGrams]
     shards: Shards
     sent_bigrams: DataFrame | None = None
+    rank_masses: Broadcast | None = None
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -205,41 +250,96 @@ def _summed(grams: np.ndarray) -> np.ndarray:
     return grams
 
 
-def _stored_rows(grams: np.ndarray, shards: Shards) -> pa.RecordBatch:
-    counts, words, *before = grams
-    if len(before) == 1:
-        return gram_rows(np.vstack([words, np.zeros_like(words), *before, counts]))
-    rows = shards.rows(len(before) + 1, grams)
-    summary = count_summary(*unpacked(rows["field0"]))
-    return pa.record_batch([*rows.columns, *summary.values()], [*rows.column_names, *summary])
+def _count_share(
+    texts: DataFrame,
+    order: int,
+    wanted: _Choice,
+    shards: Shards,
+    share: range,
+    rows: Callable[[np.ndarray], list[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Count the ``wanted`` n-grams, and store the ``rows`` of each shard's counts. Each task sums before it sends."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in _tokens(batches, order, wanted):
+            yield shards.counted_rows(order, tokens)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = None
+        for _, more in list_matrices(batches, 2 * _SHARD_TOKENS):
+            grams = _summed(more if grams is None else np.hstack([grams, more]))
+        if grams is not None:
+            yield from rows(grams)
+
+    counts = texts.mapInArrow(count, list_schema(order + 1)).repartitionById(len(share), _place_in(share))
+    with session_settings(texts.sparkSession, _SMALL_BATCHES):
+        return materialize(counts.mapInArrow(add_up, schema), **_COMPACT)
+
+
+def _count_bigrams(texts: DataFrame, shards: Shards, wanted: _Choice) -> DataFrame:
+    """The stored counts of the ``wanted`` bigrams in encoded texts, as ``GRAM_ROWS``."""
 
+    def rows(grams: np.ndarray) -> list[pa.RecordBatch]:
+        counts, words, previous = grams
+        return [gram_rows(np.vstack([words, np.zeros_like(words), previous, counts]))]
 
-def _count_grams(texts: DataFrame, order: int, shards: Shards, shares: int) -> DataFrame:
-    """The stored counts of all n-grams of one order in encoded texts. Each task sums before it sends.
+    return _count_share(texts, 2, wanted, shards, range(shards.count), rows, GRAM_ROWS)
 
-    Above order two, ``share`` says in which of as many scoring passes a row is needed, so the others skip its file.
+
+def _uncut_bigrams(trigrams: np.ndarray, cut: int) -> np.ndarray:
+    """The counts of all bigrams of a shard whose previous word is not among the first ``cut``."""
+    return _summed(trigrams[:3].compress(~_among_first(trigrams[2], cut), axis=1))
+
+
+def _bigram_row(trigrams: np.ndarray, cut: int, unigrams: _Unigrams) -> dict[str, pa.Array | np.ndarray]:
+    """The summary of a shard's bigram counts, and for each word ``before`` its rare words the sum of their ``masses``.
+
+    A rare word is never cut and never the end, so each of its uses is the middle of a trigram in its shard.
     """
+    counts, _, words, before = trigrams.compress(~_among_first(trigrams[2], unigrams.ranked), axis=1)
+    counts, words, before = _summed(np.vstack([counts, words, before]))
+    places, distinct = pd.factorize(words)
+    firsts, masses = sum_by_key(before, unigrams.masses(_sums_at(places, counts, len(distinct)))[places])
+    counts, bounds = _uncut_bigrams(trigrams, cut)[0], bounds_of([len(masses)])
+    summary = count_summary(counts, bounds_of([len(counts)]))
+    return {**summary, "before": packed(before[firsts], bounds), "masses": packed(masses, bounds)}
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = np.empty((order + 1, 0), np.int64)
-        for _, more in list_matrices(batches, _SHARD_TOKENS):
-            grams = _summed(np.hstack([grams, more]))
-        yield _stored_rows(grams, shards)
-
-    def count_share(share: range) -> DataFrame:
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tokens in _tokens_in(batches, order, shards, share):
-                tokens[0] = 1
-                yield shards.rows(order, _summed(tokens))
-
-        counts = texts.mapInArrow(count, list_schema(order + 1)).repartitionById(len(share), _place_in(share))
-        if order == 2:
-            return materialize(counts.mapInArrow(add_up, GRAM_ROWS), **_COMPACT)
-        grams = counts.mapInArrow(add_up, f"{list_schema(order + 1)}, {COUNT_SUMMARY}")
-        return materialize(grams.withColumn("share", F.col("shard") % shares), **_COMPACT)
 
-    with session_settings(texts.sparkSession, _SMALL_BATCHES):
-        return union_all(map(count_share, shards.passes(order - 1)))
+def _count_grams(texts: DataFrame, order: int, shards: Shards, shares: int, unigrams: _Unigrams) -> DataFrame:
+    """The stored counts of all n-grams of an order above two. A shard of trigrams adds its ``_bigram_row`` as kind 2.
+
+    ``share`` says in which of as many scoring passes a row is needed, so the others skip its file.
+    """
+
+    def rows(grams: np.ndarray) -> list[pa.RecordBatch]:
+        shard = int(shards.of(grams[:, :1])[0])
+        lists = list_rows(order, np.full(grams.shape[1], shard), grams, *grams[2:4])
+        table = pa.table(dict(zip(lists.column_names, lists.columns)) | count_summary(*unpacked(lists["field0"])))
+        if order == 3:
+            row = {"shard": np.int32([shard]), "kind": np.int32([2]), **_bigram_row(grams, len(shards.parts), unigrams)}
+            table = pa.concat_tables([table, pa.table(row)], promote_options="default")
+        return table.append_column("share", [np.full(len(table), shard % shares, np.int32)]).to_batches()
+
+    extra = "before binary, masses binary, " if order == 3 else ""
+    schema = f"{list_schema(order + 1)}, {COUNT_SUMMARY}, {extra}share int"
+    return union_all(
+        _count_share(texts, order, _in_share(shards, share), shards, share, rows, schema)
+        for share in shards.passes(order - 1)
+    )
+
+
+def _derived_bigrams(bigram_rows: DataFrame, sent: DataFrame, shards: Shards, shares: int) -> LongGrams:
+    """The table of the bigrams, from each shard's ``_bigram_row`` and the counts of those that are ``sent``."""
+
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (before, masses) in list_matrices(batches, _TOKENS_AT_ONCE):
+            firsts, masses = sum_by_key(before, masses)
+            yield shards.rows_for_all_parts(_WORD_CONTEXTS, np.vstack([before[firsts], masses]), range(shards.count))
+
+    lists = bigram_rows.select("shard", "kind", "before", "masses").mapInArrow(address, list_schema(2))
+    stored = materialize(lists.withColumn("share", F.col("shard") % shares), **_COMPACT)
+    return LongGrams(stored, _discounts(bigram_rows.unionByName(sent, allowMissingColumns=True)))
 
 
 def _scoring_passes(shards: Shards, order: int) -> list[range]:
@@ -290,6 +390,23 @@ def _with_few_copies(shards: Shards, uses: np.ndarray, bigrams: DataFrame) -> Sh
     return Shards(shards.count, np.minimum(shards.parts, uses // followers))
 
 
+def _with_long_grams(model: KatzModel, counts: np.ndarray, texts: DataFrame, order: int) -> KatzModel:
+    """Extend a unigram model to three or more orders, given the ``counts`` of its ranks and the encoded ``texts``."""
+    words, parts = model.tables[0], model.shards.parts
+    unigrams = _Unigrams(len(counts), words.discounts, words.contexts.agg(F.sum("total")).first()[0] or 1)
+    sent = _count_bigrams(texts, Shards(int(parts.sum()) or 1, parts), lambda rows: _among_first(rows[2], len(parts)))
+    shards = _with_few_copies(model.shards, counts[: len(parts)], sent)
+    tables, shares = [words], len(_scoring_passes(shards, order))
+    for size in range(3, order + 1):
+        grams = _count_grams(texts, size, shards, shares, unigrams)
+        if size == 3:
+            tables.append(_derived_bigrams(grams.where("kind = 2"), sent, shards, shares))
+            grams = grams.where("kind = 3").drop("before", "masses")
+        tables.append(LongGrams(grams, _discounts(grams)))
+    masses = texts.sparkSession.sparkContext.broadcast(np.pad(unigrams.masses(counts), 1))
+    return KatzModel(model.vocabulary, tables, shards, sent.select("context", "words", "counts"), masses)
+
+
 def fit_katz(docs: DataFrame, order: int = 2) -> KatzModel:
     """Count all n-grams of all texts up to this order. The tables are written to the shared folder.
 
@@ -302,14 +419,13 @@ def fit_katz(docs: DataFrame, order: int = 2) -> KatzModel:
         words = workspace.materialize(_count_words(texts))
         tokens = words.agg(or_zero(F.sum("count"))).first()[0]
         frequent = max(_FREQUENT_COUNT, math.ceil(tokens * _FREQUENT_SHARE))
-        common = words.where(F.col("count") >= frequent).toArrow()
+        common = words.where((F.col("count") >= frequent) | (F.col("word") == _END)).toArrow()
         common = common.sort_by([("count", "descending"), ("word", "ascending")])
         vocabulary = spark.sparkContext.broadcast(common["word"].to_numpy())
 
         counts = common["count"].to_numpy()
         uses = counts[counts > _SHARD_TOKENS]
         shards = Shards(tokens // _SHARD_TOKENS + 1, uses // _SHARD_TOKENS + 1)
-        shares = len(_scoring_passes(shards, order))
 
         tables = [_table(materialize(_unigrams(words, vocabulary), **_COMPACT), None, frequent)]
         workspace.release(words)
@@ -317,15 +433,11 @@ def fit_katz(docs: DataFrame, order: int = 2) -> KatzModel:
             return KatzModel(vocabulary, tables, shards)
 
         encoded = workspace.materialize(_encoded(texts, vocabulary), **_COMPACT)
-        tables.append(_table(_count_grams(encoded, 2, shards, shares), tables[0], frequent))
-        shards = _with_few_copies(shards, uses, tables[1].grams)
-        for size in range(3, order + 1):
-            grams = _count_grams(encoded, size, shards, shares)
-            tables.append(LongGrams(grams, _discounts(grams)))
-        sent = tables[1].grams.select("context", "words", "counts")
         if order > 2:
-            sent = materialize(sent.where(F.col("context").between(1, len(shards.parts))), **_COMPACT)
-        return KatzModel(vocabulary, tables, shards, sent)
+            return _with_long_grams(KatzModel(vocabulary, tables, shards), counts, encoded, order)
+        bigrams = _count_bigrams(encoded, shards, _in_share(shards, range(shards.count)))
+        tables.append(_table(bigrams, tables[0], frequent))
+        return KatzModel(vocabulary, tables, shards, bigrams.select("context", "words", "counts"))
 
 
 def _fixed_log(values: np.ndarray) -> np.ndarray:
@@ -342,39 +454,48 @@ def _figures(scores: np.ndarray, counts: np.ndarray, smoothing: float) -> np.nda
     return np.vstack([scores, np.ones_like(counts), counts == 0, _fixed_log(counts + smoothing)])
 
 
-def _long_entries(grams: np.ndarray, discounts: Sequence[float], lower: Entries) -> Entries:
-    """The n-grams of whole contexts, with the totals and backoff weights that ``_contexts`` describes."""
-    counts, words, keys, shorter = grams[0], grams[1], context_keys(grams), context_keys(grams[:-1])
-    places, contexts = pd.factorize(keys)
-    seen, mass = np.zeros((2, len(contexts)), np.int64)
-    below = lower.describe(shorter, lower.counts(shorter, words)).probability
-    np.add.at(seen, places, counts)
-    np.add.at(mass, places, np.rint(below * _MASS_UNIT).astype(np.int64))
+def _weights(places: np.ndarray, counts: np.ndarray, mass: np.ndarray, discounts: Sequence[float]) -> list[np.ndarray]:
+    """The totals and backoff weights that ``_contexts`` describes, given each n-gram's context and their seen mass."""
     freed = sum(
-        np.bincount(places[counts == count], minlength=len(contexts)) * (count * (1 - discounts[count]))
+        np.bincount(places.compress(counts == count), minlength=len(mass)) * (count * (1 - discounts[count]))
         for count in RARE_COUNTS
     )
     extra = freed == 0
-    total = seen + extra
-    backoff = (freed + extra) / total / ((int(_MASS_UNIT) - mass) / _MASS_UNIT)
-    return Entries([keys, words, counts], [contexts, total, backoff], discounts)
+    total = _sums_at(places, counts, len(mass)) + extra
+    return [total, (freed + extra) / total / ((int(_MASS_UNIT) - mass) / _MASS_UNIT)]
+
+
+def _long_entries(grams: np.ndarray, discounts: Sequence[float], lower: Entries) -> Entries:
+    """The n-grams of whole contexts, with their totals and backoff weights."""
+    counts, words, keys, shorter = grams[0], grams[1], context_keys(grams), context_keys(grams[:-1])
+    places, contexts = pd.factorize(keys)
+    below = lower.describe(shorter, lower.counts(shorter, words)).probability
+    mass = _sums_at(places, _fixed_mass(below), len(contexts))
+    return Entries([keys, words, counts], [contexts, *_weights(places, counts, mass, discounts)], discounts)
 
 
 class _Shard:
     """All orders from the bigrams up for some previous words, in memory. The first ``cut`` words may be in parts."""
 
-    def __init__(self, held: dict[int, list[np.ndarray]], discounts: Sequence[Sequence[float]], cut: int):
+    def __init__(
+        self, held: dict[int, list[np.ndarray]], discounts: list[Sequence[float]], cut: int, masses: Broadcast | None
+    ):
         def whole(kind: int, fields: int) -> np.ndarray:
             return np.hstack([np.empty((fields, 0), np.int64), *held.pop(kind, [])])
 
         bigrams, longer = whole(2, 3), {size: whole(size, size + 1) for size in range(3, len(discounts) + 1)}
         if longer:
-            uncut = (longer[3][2] < 1) | (longer[3][2] > cut)
-            bigrams = np.hstack([bigrams, _summed(longer[3][:3].compress(uncut, axis=1))[::-1]])
+            bigrams = np.hstack([bigrams, _uncut_bigrams(longer[3], cut)[::-1]])
         places, previous = pd.factorize(bigrams[0])
-        self._previous, self._uses = pd.Index(previous), np.zeros(len(previous) + 1, np.int64)
-        np.add.at(self._uses, places, bigrams[2])
-        self._orders = {2: Entries(bigrams, whole(_WORD_CONTEXTS, 3), discounts[1])}
+        self._previous, self._uses = pd.Index(previous), _sums_at(places, bigrams[2], len(previous) + 1)
+        if longer:
+            before, rare = whole(_WORD_CONTEXTS, 2)
+            mass = _sums_at(places, masses.value.take(bigrams[1], mode="clip"), len(previous))
+            np.add.at(mass, self._previous.get_indexer(before), rare)
+            contexts = [previous, *_weights(places, bigrams[2], mass, discounts[1])]
+        else:
+            contexts = whole(_WORD_CONTEXTS, 3)
+        self._orders = {2: Entries(bigrams, contexts, discounts[1])}
         for size in range(3, len(discounts) + 1):
             self._orders[size] = _long_entries(longer.pop(size), discounts[size - 1], self._orders[size - 1])
 
@@ -391,21 +512,24 @@ class _Shard:
             scores[unseen] += _log_factors(found)
             unseen = unseen[found.count == 0]
         counts = self._uses[self._previous.get_indexer(tokens[2])]
-        places, sums = sum_by_key(tokens[0], _figures(scores, counts, smoothing))
-        return np.vstack([tokens[0, places], sums]), tokens[:2].take(unseen, axis=1)
+        places, documents = pd.factorize(tokens[0])
+        sums = (_sums_at(places, figure, len(documents)) for figure in _figures(scores, counts, smoothing))
+        return np.vstack([documents, *sums]), tokens[:2].take(unseen, axis=1)
 
 
 def _model_rows(model: KatzModel, share: range) -> DataFrame:
     """What some shards need of the orders from the bigrams up."""
-    shards, grams, contexts = model.shards, model.sent_bigrams, model.tables[1].contexts
+    shards = model.shards
 
     def listed(kind: int, parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         return (shards.rows_for_all_parts(kind, matrix, share) for matrix in parts)
 
-    rows = grams.mapInArrow(lambda batches: listed(2, gram_matrices(batches)), list_schema(3))
-    rows = rows.union(contexts.mapInArrow(lambda batches: listed(_WORD_CONTEXTS, matrices(batches)), list_schema(3)))
-    for table in model.tables[2:]:
-        own = table.grams.where(F.col("share") == share.start).drop("share", "seen", *RARE_COUNTS.values())
+    rows = model.sent_bigrams.mapInArrow(lambda batches: listed(2, gram_matrices(batches)), list_schema(3))
+    for table in model.tables[1:]:
+        if isinstance(table, GramTable):
+            own = table.contexts.mapInArrow(lambda batches: listed(_WORD_CONTEXTS, matrices(batches)), list_schema(3))
+        else:
+            own = table.grams.where(F.col("share") == share.start).drop("share", "seen", *RARE_COUNTS.values())
         rows = rows.unionByName(own, allowMissingColumns=True)
     return rows
 
@@ -425,12 +549,12 @@ def _score_share(texts: DataFrame, model: KatzModel, share: range, tasks: np.nda
 
     The ``texts`` are encoded. Each shard is copied to its number of ``tasks``, which divide its tokens among them.
     """
-    shards, order = model.shards, len(model.tables)
+    shards, order, masses = model.shards, len(model.tables), model.rank_masses
     discounts, bounds = [table.discounts for table in model.tables], bounds_of(tasks[share]).tolist()
     groups, fields = math.ceil(bounds[-1] / 2), 1 + len(_FIGURES)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens in _tokens_in(batches, order, shards, share):
+        for tokens in _tokens(batches, order, _in_share(shards, share)):
             yield shards.rows(_TOKENS, tokens)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -439,7 +563,7 @@ def _score_share(texts: DataFrame, model: KatzModel, share: range, tasks: np.nda
             if kind != _TOKENS:
                 held[kind].append(matrix)
                 continue
-            shard = shard or _Shard(held, discounts, len(shards.parts))
+            shard = shard or _Shard(held, discounts, len(shards.parts), masses)
             for result_kind, results in zip((_SUMS, _UNSEEN), shard.score(matrix, smoothing)):
                 yield list_rows(result_kind, results[0] % groups, results, results[-1], fields=fields)
 
@@ -470,7 +594,7 @@ def _partial_sums(
     encoded, unigrams = _encoded(texts, model.vocabulary), model.tables[0]
 
     def without_context(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (np.pad(tokens, ((0, 1), (0, 0))) for tokens in _tokens(batches, 1))
+        return (np.pad(tokens, ((0, 1), (0, 0))) for tokens in _token_rows(batches, 1))
 
     def all_figures(questions: np.ndarray, found: Found) -> np.ndarray:
         return _sums(questions[0], *_figures(_log_factors(found), found.count, smoothing))

@@ -6,9 +6,11 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 
 from channelmill.llm import katz, queries, sql
+from channelmill.llm.gram_shards import Shards, list_matrices
 from channelmill.llm.gram_tables import gram_matrices
 from channelmill.sources.scratch import materialize
 from tests.comparing import assert_same_rows, duck, rows_of
@@ -125,6 +127,34 @@ def test_passes_neither_read_the_texts_again_nor_send_all_bigrams(spark, monkeyp
     assert [row.score for row in scored] == pytest.approx(list(map(PlainKatz(texts, 3).score, texts)), abs=1e-6)
 
 
+def test_a_trigram_fit_stores_only_the_bigrams_of_cut_words_and_joins_nothing(spark, monkeypatch):
+    monkeypatch.setattr(katz, "_SHARD_TOKENS", 1000)
+    plans, contexts = [], set()
+
+    def watched(rows, **options):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        stored = materialize(rows, **options)
+        if "context" in stored.columns:
+            contexts.update(row.context for row in stored.collect())
+        return stored
+
+    monkeypatch.setattr(katz, "materialize", watched)
+    texts = ["w1 w8 " * 1100, None, "", "alone", *map(chained_text, range(40))]
+    model = katz.fit_katz(documents(spark, enumerate(texts[:25])), 3)
+    assert contexts == {0, 1, 2} and not any("Join" in plan for plan in plans)
+    scored = sorted(katz.score_texts(documents(spark, enumerate(texts)), model).collect())
+    assert [row.score for row in scored] == pytest.approx(list(map(PlainKatz(texts[:25], 3).score, texts)), abs=1e-6)
+
+
+def test_a_task_sums_frequent_grams_and_keeps_apart_those_that_sort_alike():
+    grams = [(1, 2, 3), (4, 2, 3), (5, 6, 7), (5 + 2**40, 6, 7)] * 50
+    rows = Shards(3, np.array([2, 2])).counted_rows(3, np.array([(0, *gram) for gram in grams]).T)
+    ((_, matrix),) = list_matrices([rows], 1000)
+    listed = matrix.T.tolist()
+    assert [50, 1, 2, 3] in listed and [50, 4, 2, 3] in listed
+    assert Counter(tuple(gram) for count, *gram in listed for _ in range(count)) == Counter(grams)
+
+
 def test_rare_grams_are_looked_up_by_a_join_that_spark_plans(spark):
     table = katz.fit_katz(documents(spark, [(1, "a b a b c")])).tables[1]
     asked = table.grams.select("counts", "words", "context")
