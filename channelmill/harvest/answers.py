stream_build_lake: stop rereading and reshuffling responses in each batch

Symptom: every batch scanned the received table nine times, opening the files of all four kinds each time, shuffled each answer twice, parsed the comments of harvests it then rejected, and stored its documents only to read them back three times.
Evidence: on ten times sf0.1 the query read 1,694,758 rows for 139,925 responses, in 97 scans, 137 stages and 2,957 tasks; listing the harvest ids again took 852 of those tasks.
Fix: keep received responses in folders by kind (an older checkpoint is rewritten once), reuse the batch's harvest ids, group first-page answers by the key they are joined on, parse comments of accepted harvests only, and hand the documents straight to the upsert.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1484 -> 1136 s, shuffle 5.20 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 4.14 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 241 -> 239 MB; at 6 GB of input CPU 3736 -> 2852 s, shuffle 32.71 -> 21.80 GB, spill 0.00 -> 0.00 GB, read 28.86 -> 23.54 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 289 -> 287 MB; with hot keys, at 1 GB of input CPU 1428 -> 1066 s, shuffle 5.20 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 4.14 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 241 -> 239 MB.

@@ -1,12 +1,15 @@
 """Choosing, among the landed attempts at an API call, the one that answers it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from channelmill.functions.json_text import with_parsed
 
-CALL = ("harvest_id", "request_key", "page_no")
+REQUEST = ("harvest_id", "request_key")
+CALL = (*REQUEST, "page_no")
 
 
 def good_rows(responses: DataFrame, body: StructType) -> DataFrame:
@@ -21,14 +24,15 @@ def good_rows(responses: DataFrame, body: StructType) -> DataFrame:
     return pages.where(F.col("items").isNotNull())
 
 
-def answers(responses: DataFrame, body: StructType, **values: Column) -> DataFrame:
+def answers(responses: DataFrame, body: StructType, call: Sequence[str] = CALL, **values: Column) -> DataFrame:
     """One row per answered call, with ``values`` taken from its earliest good attempt.
 
-    The values are computed before the shuffle, so that no raw body crosses the network.
+    The values are computed before the shuffle, so that no raw body crosses the network. Among
+    ``first_pages`` the ``REQUEST`` alone names a ``call``, and a join on it then shares that shuffle.
     """
     attempts = good_rows(responses, body).withColumns(values)
     earliest = (F.min_by(name, "fetched_at").alias(name) for name in values)
-    return attempts.groupBy(*CALL).agg(F.min("fetched_at").alias("answered_at"), *earliest)
+    return attempts.groupBy(*call).agg(F.min("fetched_at").alias("answered_at"), *earliest)
 
 
 def first_pages(responses: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from channelmill.operators.keyed import first_per_key, union_all
 from channelmill.sources.dataset import Responses
 
 
-def _harvests(responses: Responses) -> DataFrame:
+def _harvests(responses: Responses, harvest_ids: DataFrame | None) -> DataFrame:
     """Every harvest that left any row, with the channel it asked for (of several, the smallest)."""
     requests = [responses.channel.select("harvest_id", "request_key")]
-    for others in (responses.playlist, responses.video, responses.comment):
+    sources = (responses.playlist, responses.video, responses.comment) if harvest_ids is None else (harvest_ids,)
+    for others in sources:
         requests.append(others.select("harvest_id", F.lit(None).cast("string").alias("request_key")))
     return union_all(requests).groupBy("harvest_id").agg(F.min("request_key").alias("channel_id"))
 
@@ -25,11 +26,12 @@ def _fault(request_key: str, reason: Column | str) -> Column:
     return F.struct(F.col(request_key).alias("request_key"), F.lit(reason).alias("reason"))
 
 
-def link_responses(responses: Responses) -> DataFrame:
+def link_responses(responses: Responses, harvest_ids: DataFrame | None = None) -> DataFrame:
     """One row per harvest and listed video, with the channel's and the video's fields.
 
     ``item_pos`` is the place in the playlist. A harvest that lists no video keeps one row, with
     nulls in the video's fields. ``fault`` holds the first thing wrong on the way to this row.
+    A caller that has the ``harvest_ids`` of all the responses saves the scans that would list them.
     """
     listing_fault = (
         F.when(F.col("complete").isNull(), _fault("channel_id", "channel_unanswered"))
@@ -38,7 +40,7 @@ def link_responses(responses: Responses) -> DataFrame:
         .when(F.exists("video_ids", F.isnull), _fault("playlist_id", "playlist_incomplete"))
     )
     listed = (
-        _harvests(responses)
+        _harvests(responses, harvest_ids)
         .join(channel_answers(responses.channel), ["harvest_id", "channel_id"], "left")
         .join(playlist_answers(responses.playlist), ["harvest_id", "playlist_id"], "left")
         .withColumn("listing_fault", listing_fault)

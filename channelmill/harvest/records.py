@@ -7,7 +7,7 @@ from channelmill import schemas
 from channelmill.functions.durations import duration_clock, duration_seconds, is_duration
 from channelmill.functions.expressions import all_present
 from channelmill.functions.numbers import counter_text_or_zero
-from channelmill.harvest.answers import answers, first_item, first_pages
+from channelmill.harvest.answers import REQUEST, answers, first_item, first_pages
 
 # A harvest takes this many videos, all from the first page of the uploads playlist.
 VIDEOS_PER_HARVEST = 50
@@ -25,9 +25,9 @@ def channel_answers(responses: DataFrame) -> DataFrame:
         "playlist_id": item["contentDetails"]["relatedPlaylists"]["uploads"],
     }
     answered = answers(
-        first_pages(responses), schemas.CHANNEL_BODY, **fields, complete=all_present(fields.values())
+        first_pages(responses), schemas.CHANNEL_BODY, REQUEST, **fields, complete=all_present(fields.values())
     )
-    return answered.withColumnRenamed("request_key", "channel_id").drop("page_no")
+    return answered.withColumnRenamed("request_key", "channel_id")
 
 
 def channel_records(responses: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def listed_video_ids(count: int | None = VIDEOS_PER_HARVEST) -> Column:
 
 def playlist_answers(responses: DataFrame, count: int = VIDEOS_PER_HARVEST) -> DataFrame:
     """Every answered first playlist page, with the ``video_ids`` that a harvest takes from it."""
-    answered = answers(first_pages(responses), schemas.PLAYLIST_BODY, video_ids=listed_video_ids(count))
+    answered = answers(first_pages(responses), schemas.PLAYLIST_BODY, REQUEST, video_ids=listed_video_ids(count))
     return answered.select("harvest_id", F.col("request_key").alias("playlist_id"), "video_ids")
 
 
@@ -86,6 +86,7 @@ def video_answers(responses: DataFrame) -> DataFrame:
     answered = answers(
         first_pages(responses),
         schemas.VIDEO_BODY,
+        REQUEST,
         **required,
         **counters,
         video_statistics=counters["comment_count"],
@@ -95,7 +96,7 @@ def video_answers(responses: DataFrame) -> DataFrame:
         available=is_available(),
         fault=F.when(is_available(), fault),
     )
-    return answered.withColumnRenamed("request_key", "video_id").drop("page_no", "answered_at")
+    return answered.withColumnRenamed("request_key", "video_id").drop("answered_at")
 
 
 def video_records(responses: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """From response tables to the lake."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from channelmill import schemas
@@ -13,11 +15,23 @@ from channelmill.sources.scratch import Scratch
 from channelmill.sources.table import Table
 
 
-def parse_once(responses: Responses, scratch: Scratch) -> list[DataFrame]:
-    """The linked responses and the comment pages, stored so that their readers share one parse."""
+def parse_once(
+    responses: Responses,
+    scratch: Scratch,
+    link: Callable[[Responses], DataFrame] = link_responses,
+    comments_of: Callable[[DataFrame], DataFrame] | None = None,
+) -> list[DataFrame]:
+    """The linked responses and the comment pages, stored so that their readers share one parse.
+
+    A caller's own ``link`` can drop harvests before they are stored. If ``comments_of`` can look up
+    the comment responses of the linked rows that are left, only those are parsed.
+    """
+    if comments_of:
+        linked = scratch.materialize(link(responses))
+        return [linked, scratch.materialize(comment_pages(comments_of(linked)))]
     return run_together(
         responses.channel.sparkSession,
-        lambda: scratch.materialize(link_responses(responses)),
+        lambda: scratch.materialize(link(responses)),
         lambda: scratch.materialize(comment_pages(responses.comment)),
     )
 

@@ -122,15 +122,17 @@ class Table(Folder):
         self._swap_in(self.prepare(rows))
         return self.read()
 
-    def upsert(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, outdated: DataFrame | None = None, covers_rows: bool = False) -> None:
         """Put stored rows in place of those with their key. Only the partitions that they touch are read and rewritten.
 
         ``outdated`` names more rows to remove, by their key and the columns that give their partition.
+        With ``covers_rows`` it must name each of ``rows`` too, which are then read once and need not be stored.
         """
         name, key = self.partitioning.name, list(self.partitioning.key)
         changed = rows.select(*key, self.partitioning.column)
         if outdated is not None:
-            changed = changed.union(outdated.select(*key, self.partitioning.column))
+            named = outdated.select(*key, self.partitioning.column)
+            changed = named if covers_rows else changed.union(named)
         touched = [value for (value,) in changed.select(name).distinct().collect()]
         if touched:
             others = self.read_partitions().where(F.col(name).isin(touched)).join(changed, key, "left_anti")

@@ -1,7 +1,5 @@
 """Streams that keep the lake and the warehouse up to date. Their tables are their only state."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from channelmill import schemas
 from channelmill.harvest.answers import good_rows
 from channelmill.harvest.documents import nest_documents
-from channelmill.harvest.linking import accepted_harvests
+from channelmill.harvest.linking import accepted_harvests, link_responses
 from channelmill.harvest.records import comment_record
 from channelmill.lake.snapshots import unnest
 from channelmill.operators.joins import join_skewed
@@ -26,15 +24,25 @@ from channelmill.streaming.files import ResponseFeed, StreamSettings, follow_tab
 _BY_DAY = Partitioning("harvest_day", "date(harvested_at)", key=["harvest_id"])
 # The leading eight bits of an id give ranges of a useful width, however densely the fetcher numbers harvests.
 _SPARE_BITS = "greatest(length(bin(harvest_id)) - 8, 0)"
-_BY_HARVEST_RANGE = Partitioning("harvest_range", f"shiftleft(shiftright(harvest_id, {_SPARE_BITS}), {_SPARE_BITS})")
+_HARVEST_RANGE = f"shiftleft(shiftright(harvest_id, {_SPARE_BITS}), {_SPARE_BITS})"
+_BY_KIND_AND_RANGE = Partitioning("kind_range", f"concat(kind, '_', {_HARVEST_RANGE})")
+
+
+def _harvests_in(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[int]]:
+    """The stored ids of the rows' harvests, and the ranges that they fall into."""
+    harvests = rows.select("harvest_id").distinct()
+    stored, seen = scratch.measure(harvests, ranges=F.collect_set(F.expr(_HARVEST_RANGE)))
+    return stored, list(seen["ranges"])
+
+
+def _responses_of(harvests: DataFrame, ranges: list[int], received: DataFrame) -> Responses:
+    """All received responses of some harvests, each kind read from its own partitions only."""
 
+    def of_kind(kind: str) -> DataFrame:
+        nearby = received.where(F.col(_BY_KIND_AND_RANGE.name).isin([f"{kind}_{start}" for start in ranges]))
+        return join_skewed(nearby, harvests, "harvest_id", "left_semi")
 
-def _responses_of(harvests: DataFrame, received: Table) -> Responses:
-    """All received responses of some harvests, read from their own partitions only."""
-    ranges = [value for (value,) in harvests.select(_BY_HARVEST_RANGE.column).distinct().collect()]
-    nearby = received.read_partitions().where(F.col(_BY_HARVEST_RANGE.name).isin(ranges))
-    rows = join_skewed(nearby, harvests, "harvest_id", "left_semi")
-    return Responses(*(rows.where(F.col("kind") == kind) for kind in schemas.RESPONSE_KINDS))
+    return Responses(*map(of_kind, schemas.RESPONSE_KINDS))
 
 
 def build_lake(spark: SparkSession, landing: str, lake: str, settings: StreamSettings) -> StreamingQuery:
@@ -42,25 +50,37 @@ def build_lake(spark: SparkSession, landing: str, lake: str, settings: StreamSet
 
     A late row can complete a harvest, change its document or spoil it. So responses are kept in a
     table beside the checkpoint, and each batch judges the harvests that it touches anew from all
-    their rows. The lake has a folder per day, and only the days of those harvests are rewritten.
+    their rows. Comments have no say in that, so they are parsed only for harvests that are accepted.
+    The lake has a folder per day, and only the days of the touched harvests are rewritten.
     """
     feed = ResponseFeed(spark, landing, settings)
     stream = feed.read()
     received = Table(spark, f"{settings.checkpoint}/received", stream.schema)
-    received.create(_BY_HARVEST_RANGE)
+    received.create(_BY_KIND_AND_RANGE)
     documents = Table(spark, lake, schemas.LAKE)
     if not documents.takes_upserts:
         documents.create(_BY_DAY)
 
     def rebuild_touched(batch: DataFrame) -> None:
         with Scratch(spark) as scratch:
-            touched = scratch.materialize(received.append(batch).select("harvest_id").distinct())
-            responses = _responses_of(touched, received)
-            linked, pages = parse_once(responses, scratch)
-            # A document is dated by one of its harvest's channel responses, so they lead to any earlier one.
-            earlier = responses.channel.selectExpr("harvest_id", "fetched_at AS harvested_at")
-            parts = nest_documents(accepted_harvests(linked), pages), earlier
-            Table(spark, lake).upsert(*run_together(spark, *(partial(scratch.materialize, rows) for rows in parts)))
+            touched, ranges = _harvests_in(received.append(batch), scratch)
+            so_far = received.read_partitions()
+            responses = _responses_of(touched, ranges, so_far)
+
+            def link_accepted(responses: Responses) -> DataFrame:
+                return accepted_harvests(link_responses(responses, touched))
+
+            def comments_of(accepted: DataFrame) -> DataFrame:
+                return _responses_of(*_harvests_in(accepted, scratch), so_far).comment
+
+            # A document is dated by one of its harvest's channel responses, so they lead to the old and the new one.
+            dates = responses.channel.selectExpr("harvest_id", "fetched_at AS harvested_at")
+            (accepted, pages), outdated = run_together(
+                spark,
+                lambda: parse_once(responses, scratch, link_accepted, comments_of),
+                lambda: scratch.materialize(dates),
+            )
+            Table(spark, lake).upsert(nest_documents(accepted, pages), outdated, covers_rows=True)
 
     return feed.for_each_batch(stream, rebuild_touched)
 

@@ -7,6 +7,7 @@ import pytest
 from channelmill import schemas
 from channelmill.analytics import queries as analytics
 from channelmill.harvest import queries as harvest
+from channelmill.harvest.linking import link_responses
 from channelmill.lake import queries as lake
 from channelmill.lake.snapshots import comment_snapshots, video_history
 from channelmill.reports import queries as reports
@@ -67,6 +68,13 @@ def test_each_body_is_parsed_once(plan_of, query):
     assert plan_of(query).count("from_json(") == 1
 
 
+def test_answers_are_shuffled_once_on_their_way_into_the_links(plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(lambda spark, folder: link_responses(Dataset(spark, folder).responses))
+    # One shuffle lists the harvests, and each join takes one per side.
+    assert (plan.count("Join"), plan.count("Exchange")) == (3, 7)
+
+
 def test_a_load_reads_the_lakes_comments_once_and_joins_them_once(plan_of, configure):
     def load(spark, folder):
         data = Dataset(spark, folder)

@@ -8,13 +8,15 @@ from pathlib import Path
 import pytest
 
 from channelmill import cli, schemas
+from channelmill.harvest.paging import comment_pages
 from channelmill.plans import ingestion, lake_building, migration
-from channelmill.sources.table import Table
+from channelmill.sources.table import Partitioning, Table
 from channelmill.sources.warehouse import Warehouse
 from channelmill.streaming import loads, monitors
 from channelmill.streaming.files import StreamSettings
 from tests import samples
 from tests.comparing import assert_same_rows
+from tests.reads import recorded_scans, scans_of
 from tests.samples import START, attempt, comment_item, document, harvest, lake_video, page, playlist_item, video_item
 
 
@@ -77,6 +79,60 @@ def test_late_responses_complete_change_and_withdraw_documents(feed):
     assert_same_rows(documents(), [(1, ["v1"], ["c1"]), (2, ["earlier"], []), (4, [], [])])
 
 
+def comment_ids(feed):
+    return feed.result().selectExpr("harvest_id", "flatten(videos.comments).Comment_Id")
+
+
+def test_a_batch_opens_each_received_file_once_for_its_bodies(spark, feed):
+    feed.land(**harvest(1, "a", v1=["c1"], v2=["c2"]))
+    with recorded_scans(spark) as scans:
+        feed.run(loads.build_lake)
+    assert [scan.files for scan in scans_of(scans, "/received]", "body:")] == [1, 1, 1, 1]
+    assert len(scans_of(scans, "/received]")) == 6
+    assert not scans_of(scans, "/step-", "Comment_Text")
+    assert_same_rows(comment_ids(feed), [(1, ["c1", "c2"])])
+
+
+def test_comments_are_not_parsed_until_their_harvest_is_accepted(feed, monkeypatch):
+    parsed = []
+
+    def noted_pages(responses):
+        parsed.append(sorted(row.harvest_id for row in responses.select("harvest_id").collect()))
+        return comment_pages(responses)
+
+    monkeypatch.setattr(lake_building, "comment_pages", noted_pages)
+    waiting = harvest(1, "a", v1=["c1"])
+    late_details = waiting.pop("video_responses")
+    for delivery in (waiting, harvest(2, "b", v2=["c2"]), {"video": late_details}):
+        feed.land(**delivery)
+        feed.run(loads.build_lake)
+    assert parsed == [[], [2], [1]]
+    assert_same_rows(comment_ids(feed), [(1, ["c1"]), (2, ["c2"])])
+
+
+def test_nulls_repeats_empty_files_and_a_change_of_day_leave_each_document_once(feed):
+    whole = samples.combined(harvest(-5, "a", v1=["c1"]), harvest(2**40 + 1, "b", v2=["c2"]))
+    strays = {"comment_responses": [attempt(-5, None, page(comment_item("c3"))), attempt(9, "v9", page_no=None)]}
+    day_before = attempt(-5, "UCa", page(samples.channel_item("UUa")), second=-86_400)
+    deliveries = samples.combined(whole, whole, harvest(None, "c", v3=["c4"]), strays), {"video": []}
+    for delivery in (*deliveries, {"channel": [day_before]}):
+        feed.land(**delivery)
+        feed.run(loads.build_lake)
+        assert_same_rows(comment_ids(feed), [(-5, ["c1"]), (2**40 + 1, ["c2"])])
+    assert_same_rows(feed.result().select("harvested_at"), [(at(-86_400),), (START,)])
+
+
+def test_responses_received_under_another_layout_still_count(spark, feed):
+    waiting = harvest(1, "a", v1=["c1"])
+    late_details = waiting.pop("video_responses")
+    feed.land(**waiting)
+    feed.run(loads.build_lake)
+    Table(spark, f"{feed.settings.checkpoint}/received").create(Partitioning("harvest_range", "harvest_id"))
+    feed.land(video=late_details)
+    feed.run(loads.build_lake)
+    assert_same_rows(comment_ids(feed), [(1, ["c1"])])
+
+
 def test_a_replayed_or_repeated_document_adds_nothing(spark, feed):
     first = document(1, "UCa", "UUa", [lake_video("v1", ["c1", None], Video_Name="first")])
     feed.land(schemas.LAKE, documents=[first])
