@@ -15,7 +15,7 @@ from channelmill.plans import end_to_end, importing, ingestion, lake_building, m
 from channelmill.reports.menu import REPORTS
 from channelmill.session import start_session
 from channelmill.sources.database import SETTINGS_PREFIX, Database
-from channelmill.sources.dataset import Dataset
+from channelmill.sources.dataset import Dataset, Stored
 from channelmill.sources.lake_json import export_documents
 from channelmill.sources.report_files import FORMATS
 from channelmill.sources.scratch import temporary_results
@@ -132,7 +132,7 @@ def _parameter(text: str) -> tuple[str, object]:
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     """An option for each location that the job requires, and for a stream's or report run's settings."""
     for name, parameter in inspect.signature(job).parameters.items():
-        if parameter.annotation in (str, str | Database) and parameter.default is parameter.empty:
+        if parameter.annotation in (str, str | Stored | Database) and parameter.default is parameter.empty:
             command.add_argument(f"--{name}", required=True)
         elif parameter.annotation is StreamSettings:
             command.add_argument("--checkpoint", required=True, help="where the stream saves its progress")

@@ -1,20 +1,28 @@
 """The whole chain in one job: responses to lake, lake to warehouse, warehouse to reports."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from channelmill.plans.lake_building import build_lake
 from channelmill.plans.migration import migrate
 from channelmill.plans.publishing import publish_reports
+from channelmill.reports.standard import VIDEO_COLUMNS
+from channelmill.sources.dataset import Dataset
+from channelmill.sources.scratch import materialize
+from channelmill.warehouse.relations import with_comments_held
 
 
 def harvest_to_reports(
     spark: SparkSession, responses: str, lake: str, warehouse: str, reports: str, since: int | None = None
-) -> None:
+) -> DataFrame:
     """Build the lake, migrate it into the warehouse and publish the ten reports.
 
     Rejected harvests go to ``<warehouse>/rejects``. Each stage works out from storage what is left
-    to do, so after a stop the job is just run again.
+    to do, so after a stop the job is just run again. Returns the videos as the reports saw them:
+    their ``VIDEO_COLUMNS`` and ``comments_held``, which is counted once for all its readers.
     """
     build_lake(spark, responses, lake, rejects=f"{warehouse}/rejects", since=since)
     migrate(spark, lake, warehouse)
-    publish_reports(spark, warehouse, reports)
+    stored = Dataset(spark, warehouse).stored
+    videos = materialize(with_comments_held(stored.videos.select(*VIDEO_COLUMNS), stored.comments))
+    publish_reports(spark, stored._replace(videos=videos), reports)
+    return videos

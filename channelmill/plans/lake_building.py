@@ -54,9 +54,12 @@ def build_lake(spark: SparkSession, responses: str, lake: str, rejects: str, sin
     that say what it lacks stay too. Returns the appended documents.
     """
     documents = Table(spark, lake, schemas.LAKE)
+
+    def link_unseen(landed: Responses) -> DataFrame:
+        return _unseen(link_responses(landed), documents)
+
     with Scratch(spark) as scratch:
-        linked, pages = parse_once(Dataset(spark, responses).responses.since(since), scratch)
-        unseen = _unseen(linked, documents)
+        unseen, pages = parse_once(Dataset(spark, responses).responses.since(since), scratch, link_unseen)
         batch, _ = run_together(
             spark,
             lambda: documents.prepare(nest_documents(accepted_harvests(unseen), pages)),

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from channelmill import schemas
-from channelmill.plans import end_to_end, migration, publishing
+from channelmill.plans import end_to_end, lake_building, migration, publishing, queries
 from channelmill.reports import standard
 from channelmill.reports.menu import REPORTS
 from channelmill.sources.dataset import Dataset
@@ -15,6 +15,7 @@ from channelmill.sources.table import Partitioning, Table
 from channelmill.sources.warehouse import Warehouse, read_registered, trial_warehouse
 from tests import samples
 from tests.comparing import assert_same_rows, rows_of
+from tests.reads import recorded_scans, scans_of
 from tests.samples import document, lake_video
 
 
@@ -226,3 +227,42 @@ def test_the_restarted_chain_ends_where_a_direct_load_does(spark, odd_folder, tm
     added = migration.load_responses(spark, odd_folder, direct.location, str(tmp_path / "rejects"))
     assert not added["comments"].isEmpty()
     assert_same_tables(chained, direct)
+
+
+def test_the_chain_counts_the_comments_once_for_its_reports_and_its_listing(spark, tmp_path):
+    folder = samples.write_folder(tmp_path, lake_documents=LAKE)
+    with recorded_scans(spark) as scans:
+        listed = rows_of(queries.harvest_to_reports(spark, folder).select("video_id", "comments_held"))
+    assert [scan.rows for scan in scans_of(scans, "/comments]", "video_id:")] == [7]
+    assert_same_rows(listed, [("v1", 3), ("v2", 0), ("v3", 1), ("v4", 1), ("v5", 0)])
+
+
+def test_the_chains_reports_equal_separate_ones_on_null_and_repeated_ids(spark, tmp_path):
+    videos = [("v1", "UUa"), ("v1", "UUa"), (None, "UUa"), ("", "UUb"), ("v8", None)]
+    commented = ["v1", "v1", None, "", "v8", "gone"]
+    folder = samples.write_folder(
+        tmp_path,
+        lake_documents=LAKE,
+        stored_videos=[{"video_id": video_id, "playlist_id": playlist_id} for video_id, playlist_id in videos],
+        stored_comments=[{"comment_id": video_id, "video_id": video_id} for video_id in commented],
+    )
+    data = Dataset(spark, folder)
+    target = trial_warehouse(data)
+    counted = end_to_end.harvest_to_reports(spark, folder, data.lake_table.path, target.location, f"{folder}/reports")
+    for report in REPORTS:
+        published = spark.read.parquet(f"{folder}/reports/{report.folder_name}")
+        assert_same_rows(published, report.run(target.read()), ordered=report.number in (3, 5, 10))
+    unnamed = counted.where("video_name IS NULL").select("video_id", "comments_held")
+    assert_same_rows(unnamed, [("v1", 5), ("v1", 5), (None, 0), ("", 1), ("v8", 1)])
+
+
+def test_harvests_that_the_lake_holds_are_looked_up_once(spark, tmp_path):
+    responses = samples.combined(samples.harvest(1, "a", v1=["c1"]), samples.harvest(7, "g", v7=["c8"]))
+    responses["video_responses"] += [samples.attempt(harvest_id, "v9") for harvest_id in (2, 8, None)]
+    folder = samples.write_folder(tmp_path, lake_documents=LAKE * 2, **responses)
+    lake = Dataset(spark, folder).lake_table.copy_to(f"{folder}/lake")
+    with recorded_scans(spark) as scans:
+        appended = lake_building.build_lake(spark, folder, lake.path, f"{folder}/rejects")
+    assert len(scans_of(scans, "/lake]")) == 1
+    assert_same_rows(appended.select("harvest_id"), [(7,)])
+    assert_same_rows(Table(spark, f"{folder}/rejects").read().select("harvest_id"), [(8,), (None,)])
